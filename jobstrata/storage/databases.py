@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from contextlib import closing
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from jobstrata.session import runs_in_one_process, setting
@@ -32,10 +32,10 @@ class JdbcDatabase:
         A task that is lost just after its commit is run again and leaves its rows twice. The stored
         count shows this, and the load is then repeated.
         """
+        expected = rows.count()
         for _ in range(LOAD_ATTEMPTS):
-            sent = Observation()
-            self._writer(table, rows.observe(sent, F.count("*").alias("rows")), options).mode("overwrite").save()
-            if self._query(f"SELECT COUNT(*) AS stored FROM {table}").first()[0] == sent.get["rows"]:
+            self._writer(table, rows, options).mode("overwrite").save()
+            if self._query(f"SELECT COUNT(*) AS stored FROM {table}").first()[0] == expected:
                 return
         raise RuntimeError(f"{table} does not hold the rows that were sent to it")
 
