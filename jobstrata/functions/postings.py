@@ -26,18 +26,11 @@ def country_or_unknown() -> Column:
     return F.coalesce("country", F.lit("unknown")).alias("country")
 
 
-def job_state() -> Column:
-    """A compact struct that is equal for two deliveries exactly if the posting didn't change."""
-    stand_ins = {"company": F.col("company.name"), "description": digest("description")}
-    return F.struct(*(stand_ins.get(name, F.col(name)).alias(name) for name in STATE_FIELDS))
-
-
 def job_fingerprint() -> Column:
-    """:func:`job_state` in 32 bytes. Adding zero gives 0.0 and -0.0 one spelling."""
-    state = job_state()
-    for name in SALARY_FIELDS:
-        state = state.withField(name, F.col(name) + 0.0)
-    return digest(F.to_json(state))
+    """32 bytes that are equal for two deliveries exactly if the posting didn't change."""
+    # Adding zero gives 0.0 and -0.0 one spelling.
+    compared = {"company": F.col("company.name")} | {name: F.col(name) + 0.0 for name in SALARY_FIELDS}
+    return digest(F.to_json(F.struct(*(compared.get(name, F.col(name)).alias(name) for name in STATE_FIELDS))))
 
 
 def job_json() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobstrata.operators.salting import lookup, with_group_totals
-from jobstrata.storage.workspace import materialise_and_count
+from jobstrata.storage.workspace import materialise
 
 
 def star_links(members: DataFrame, group: str, node: str) -> DataFrame:
@@ -22,11 +22,11 @@ def star_links(members: DataFrame, group: str, node: str) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """Each linked ``node`` with its ``component``, which is named after one of its nodes."""
     renamings = []
-    links, remaining = materialise_and_count(links.where(F.col("a") != F.col("b")))
-    while remaining or not renamings:
+    links = materialise(links.where(F.col("a") != F.col("b")))
+    while not renamings or not links.isEmpty():
         ends = _ends(links, step=len(renamings))
         renamings.append(ends.groupBy("node").agg(F.min("choice")["name"].alias("name")))
-        links, remaining = materialise_and_count(_contract(ends))
+        links = materialise(_contract(ends))
 
     components = renamings.pop().withColumnRenamed("name", "component")
     for renaming in reversed(renamings):

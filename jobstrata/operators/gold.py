@@ -14,10 +14,14 @@ from jobstrata.schemas import DELIVERY_ORDER, GOLD_ATTRIBUTES, MONEY, SALARY_FIE
 GOLD_NAMES = {"title": "job_title", "location": "location_name", "description": "job_description"}
 
 
+def is_acceptable() -> Column:
+    """Whether a job has the id and the title that Gold requires. Empty text will do."""
+    return F.col("id").isNotNull() & F.col("title").isNotNull()
+
+
 def split_by_gold_rules(jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The jobs that Gold accepts and those it rejects, so that one bad row cannot fail a batch."""
-    acceptable = F.col("id").isNotNull() & F.col("title").isNotNull()
-    return jobs.where(acceptable), jobs.where(~acceptable)
+    return jobs.where(is_acceptable()), jobs.where(~is_acceptable())
 
 
 def to_gold_columns(jobs: DataFrame, *extras: Column | str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobstrata.storage.workspace import materialise
+from jobstrata.storage.workspace import job_folder, materialise
 
 FOLDS = 3
 FEATURE_SLOTS = 1 << 16
@@ -49,11 +49,15 @@ def cross_predict(
     fold, sizes = _deal(rows)
     training_rows = [sum(sizes.values()) - sizes.get(held_out, 0) for held_out in range(FOLDS)]
     best_trained = training_rows.index(max(training_rows))
+    folder = job_folder(examples.sparkSession)
 
     def fit(held_out: int) -> Model | None:
         if not training_rows[held_out]:
             return None
-        return learner(training_rows[held_out]).fit(rows.where(fold != held_out))
+        model = learner(training_rows[held_out]).fit(rows.where(fold != held_out))
+        # A stored model has shed its training summary, which holds the session and cannot always reach the tasks.
+        model.save(f"{folder}/fold-{held_out}")
+        return type(model).load(f"{folder}/fold-{held_out}")
 
     def predict(held_out: int, model: Model | None) -> DataFrame:
         part = rows.where(F.coalesce(fold, F.lit(best_trained)) == held_out)
@@ -62,7 +66,7 @@ def cross_predict(
         return model.transform(part).select(*kept, prediction.alias("predicted"))
 
     with ThreadPoolExecutor(FOLDS) as pool:
-        fitting = [pool.submit(inheritable_thread_target(fit), held_out) for held_out in range(FOLDS)]
+        fitting = [pool.submit(inheritable_thread_target(rows.sparkSession)(fit), number) for number in range(FOLDS)]
     return reduce(DataFrame.union, (predict(held_out, done.result()) for held_out, done in enumerate(fitting)))
 
 

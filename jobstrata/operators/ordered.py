@@ -1,9 +1,9 @@
 """Ordered window functions that stay parallel when one key holds much of the table.
 
-``Window.partitionBy(key)`` sends a whole key to one task. :func:`scan_in_order` first cuts large
-keys into blocks of consecutive rows, runs the window inside each block, and completes the result
-from a one-row summary of every other block. The cuts are randomly drawn rows, so a key gets blocks
-in proportion to its size however its rows are spread. They affect only speed, never the result.
+``Window.partitionBy(key)`` sends a whole key to one task. :class:`KeyOrder` cuts the large keys into
+blocks of consecutive rows, runs the window inside each block, and completes the result from a one-row
+summary of the key's other blocks. The cuts come from a sample, so a key gets blocks in proportion to
+its size however its rows are spread over time. They affect only speed, never the result.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,22 +12,26 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from jobstrata.session import setting
+from jobstrata.session import setting, shuffle_partitions
 from jobstrata.storage.workspace import materialise
 
-BLOCK_ROWS = 8_192
-MAX_CUTS = 200_000
+SMALLEST_BLOCK = 10_000
+BLOCKS_PER_PARTITION = 16
+MOST_BLOCKS = 50_000
+DRAWS_PER_BLOCK = 8
+
+_BLOCK = ["_key", "_is_cut", "_block"]
 
 
 @dataclass(frozen=True)
 class Scan:
-    """A window function taken apart into what it does within a block and across blocks."""
+    """A window function, taken apart into what it does within a block and across blocks."""
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
     across: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
-    backwards: bool = False
+    direction: Callable[[str], Column] = F.asc
 
 
 def running_sum(value: Column) -> Scan:
@@ -47,7 +51,7 @@ def running_max(value: Column) -> Scan:
 
 def remaining_min(value: Column) -> Scan:
     """The least non-null ``value`` from the row onwards."""
-    return _running(F.min, value, F.least, backwards=True)
+    return _running(F.min, value, F.least, F.desc)
 
 
 def key_total(value: Column) -> Scan:
@@ -62,87 +66,96 @@ def key_total(value: Column) -> Scan:
 
 
 def previous(value: Column) -> Scan:
-    """``value`` in the row before; null in a key's first row."""
+    """``value`` in the row before; null in a key's first row. It must not be null itself."""
     return _neighbour(F.lag, F.max_by, value)
 
 
 def following(value: Column) -> Scan:
-    """``value`` in the row after; null in a key's last row."""
+    """``value`` in the row after; null in a key's last row. It must not be null itself."""
     return _neighbour(F.lead, F.min_by, value)
 
 
-def scan_in_order(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, cut_from: DataFrame | None = None, **scans: Scan
-) -> DataFrame:
-    """Adds one column per scan, computed over each key's rows in ascending ``order``.
+class KeyOrder:
+    """The ascending ``order`` of the rows of each key.
 
-    Choosing the cuts reads the key and order columns twice. If ``rows`` are costly to compute, pass
-    a cheap frame with those columns and a similar spread as ``cut_from``.
+    Choosing the cuts reads the key and order columns of ``like`` twice, so it should be cheap to read.
+    It need only be spread like the rows that are scanned later.
     """
-    placed = {"_key": F.struct(*keys), "_position": F.struct(*order)}
-    places = (rows if cut_from is None else cut_from).withColumns(placed).select(*placed)
-    blocked = _with_block(rows.withColumns(placed), places)
 
-    def in_block(scan: Scan) -> WindowSpec:
-        return Window.partitionBy("_key", "_block").orderBy(*map(F.desc if scan.backwards else F.asc, order))
+    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self.keys = keys
+        self.order = order
+        spark, size = like.sparkSession, like.count()
+        smallest = int(setting(spark, "smallestBlock") or SMALLEST_BLOCK)
+        blocks = min(size // smallest, BLOCKS_PER_PARTITION * shuffle_partitions(spark), MOST_BLOCKS)
+        self._most_cuts = 2 * blocks
+        self._cuts = self._draw_cuts(like, min(blocks * DRAWS_PER_BLOCK / size, 1.0)) if blocks > 1 else None
+
+    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
+        """Adds one column per scan. A result keeps its blocks, so scanning it again needs no further shuffle."""
+        if self._cuts is None:
+            alone = {name: scan.combine(self._within(scan, self.keys), F.lit(None)) for name, scan in scans.items()}
+            return rows.withColumns(alone)
+
+        blocked = rows if "_block" in rows.columns else self._with_blocks(rows)
+        summaries = (
+            blocked.where("_is_cut")
+            .groupBy(*_BLOCK)
+            .agg(*(scan.summary(F.struct(*self.order)).alias(name) for name, scan in scans.items()))
+        )
+        other_blocks = (
+            scan.across(F.col(name), Window.partitionBy("_key").orderBy(scan.direction("_block"))).alias(name)
+            for name, scan in scans.items()
+        )
+        return (
+            blocked.withColumns({name: self._within(scan, _BLOCK) for name, scan in scans.items()})
+            .join(summaries.select(*_BLOCK, F.struct(*other_blocks).alias("_others")), _BLOCK, "left")
+            .withColumns({name: scan.combine(F.col(name), F.col("_others")[name]) for name, scan in scans.items()})
+            .drop("_others")
+        )
 
-    def over_blocks(scan: Scan) -> WindowSpec:
-        return Window.partitionBy("_key").orderBy(F.desc("_block") if scan.backwards else F.asc("_block"))
+    def _within(self, scan: Scan, group: Sequence[str]) -> Column:
+        return scan.within(Window.partitionBy(*group).orderBy(*map(scan.direction, self.order)))
 
-    summaries = (
-        blocked.where(F.col("_block").isNotNull())
-        .groupBy("_key", "_block")
-        .agg(*(scan.summary(F.col("_position")).alias(name) for name, scan in scans.items()))
-    )
-    carried = summaries.select(
-        "_key",
-        "_block",
-        *(scan.across(F.col(name), over_blocks(scan)).alias(f"_carried_{name}") for name, scan in scans.items()),
-    )
-    return (
-        blocked.withColumns({f"_own_{name}": scan.within(in_block(scan)) for name, scan in scans.items()})
-        .join(carried, ["_key", "_block"], "left")
-        .select(
-            *rows.columns,
-            *(s.combine(F.col(f"_own_{name}"), F.col(f"_carried_{name}")).alias(name) for name, s in scans.items()),
-        )
-    )
+    def _draw_cuts(self, like: DataFrame, fraction: float) -> DataFrame | None:
+        """The sorted ``_cuts`` of every key that fills a block. The limit bounds what is broadcast."""
+        places = like.select(F.struct(*self.keys).alias("_key"), F.struct(*self.order).alias("position"))
+        drawn = places.sample(fraction, seed=0).limit(self._most_cuts * DRAWS_PER_BLOCK)
+        block_starts = F.filter(F.sort_array(F.collect_list("position")), lambda _, at: (at + 1) % DRAWS_PER_BLOCK == 0)
+        cuts = materialise(drawn.groupBy("_key").agg(block_starts.alias("_cuts")).where(F.size("_cuts") > 0))
+        return None if cuts.isEmpty() else cuts
 
+    def _with_blocks(self, rows: DataFrame) -> DataFrame:
+        """Adds ``_block``: how many cuts of the row's key lie at or before it."""
+        placed = rows.withColumns({"_key": F.struct(*self.keys), "_position": F.struct(*self.order)})
+        blocked = placed.join(F.broadcast(self._cuts), "_key", "left").withColumn("_block", F.lit(0))
+        # An unrolled binary search stays in generated code, where the list of cuts is not copied per row.
+        # Nothing may filter on its result, or the optimizer would inline every step into the next.
+        for step in (1 << bit for bit in reversed(range(self._most_cuts.bit_length()))):
+            advanced = F.expr(f"_block + if(get(_cuts, _block + {step - 1}) <= _position, {step}, 0)")
+            blocked = blocked.withColumn("_block", advanced)
+        return blocked.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_position")
 
-def _with_block(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """Adds ``_block``: how many cuts of the row's key lie at or before it; null if the key is not cut."""
-    size = places.count()
-    wanted = min(size // int(setting(rows.sparkSession, "blockRows") or BLOCK_ROWS), MAX_CUTS // 2)
-    if wanted == 0:
-        return rows.withColumn("_block", F.lit(None).cast("int"))
 
-    most = min(2 * wanted + 8, MAX_CUTS)
-    drawn = places.sample(wanted / size, seed=0).limit(most)
-    cuts = materialise(drawn.groupBy("_key").agg(F.sort_array(F.collect_list("_position")).alias("_cuts")))
-    blocked = rows.join(F.broadcast(cuts), "_key", "left").withColumn("_block", F.when(F.col("_cuts").isNotNull(), 0))
-    # An unrolled binary search stays in generated code, where the list of cuts is not copied per row.
-    for step in (1 << bit for bit in reversed(range(most.bit_length()))):
-        advance = F.expr(f"_block + if(get(_cuts, _block + {step - 1}) <= _position, {step}, 0)")
-        blocked = blocked.withColumn("_block", advance)
-    return blocked.drop("_cuts")
+def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    """Adds one column per scan to rows that are cheap to read, over each key in ascending ``order``."""
+    return KeyOrder(rows, keys, order).scan(rows, **scans).select(*rows.columns, *scans)
 
 
-def _running(fold: Callable, value: Column, combine: Callable, backwards: bool = False) -> Scan:
+def _running(fold: Callable, value: Column, combine: Callable, direction: Callable = F.asc) -> Scan:
     return Scan(
         within=lambda block: fold(value).over(block.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         summary=lambda position: fold(value),
         across=lambda summary, blocks: fold(summary).over(blocks.rowsBetween(Window.unboundedPreceding, -1)),
         combine=combine,
-        backwards=backwards,
+        direction=direction,
     )
 
 
 def _neighbour(shift: Callable, at_edge: Callable, value: Column) -> Scan:
-    # The wrapper tells a neighbour whose value is null from no neighbour.
-    wrapped = F.struct(value.alias("value"))
     return Scan(
-        within=lambda block: shift(wrapped).over(block),
-        summary=lambda position: at_edge(wrapped, position),
+        within=lambda block: shift(value).over(block),
+        summary=lambda position: at_edge(value, position),
         across=lambda summary, blocks: shift(summary).over(blocks),
-        combine=lambda own, beyond: F.coalesce(own, beyond)["value"],
+        combine=F.coalesce,
     )

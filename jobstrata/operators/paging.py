@@ -6,14 +6,15 @@ that each page names, until a page names none, a request fails or the page cap i
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType
 
 from jobstrata.functions.json_text import item_json, item_object, list_items, object_columns, object_keys
 from jobstrata.operators.dedupe import first_per_key
-from jobstrata.operators.ordered import running_sum, scan_in_order
+from jobstrata.operators.ordered import key_total, running_sum, scan_in_order
 from jobstrata.operators.ranking import top_per_group
 from jobstrata.operators.salting import lookup
-from jobstrata.storage.workspace import materialise, materialise_and_count
+from jobstrata.schemas import record
+from jobstrata.storage.workspace import materialise
 
 # Settings of a run that names none, and the API's retry rule.
 DEFAULT_TITLE = "data engineer"
@@ -28,7 +29,7 @@ SHORT_CHAIN = 256
 
 _SEARCH = ["run_id", "country"]
 _REQUEST = ["run_id", "location", "cursor"]
-_PAGE = StructType().add("data", ArrayType(StringType())).add("pagination", StructType().add("next_page", "string"))
+_PAGE = record(data=ArrayType(StringType()), pagination=record(next_page="string"))
 
 
 def searches(runs: DataFrame) -> DataFrame:
@@ -81,14 +82,14 @@ def follow_cursors(runs: DataFrame, responses: DataFrame, short_chain: int = SHO
     """
     answered = materialise(answers(responses))
     links = answered.where(F.col("next_cursor").isNotNull()).select(*_REQUEST, "next_cursor")
-    starts = searches(runs).where(F.col("max_pages") > 0).select(*_SEARCH, "location", "max_pages")
+    starts = searches(runs).where(F.col("max_pages") > 0).drop("search_title", "page_limit")
     sizes = links.groupBy("run_id", "location").count().select("count").union(starts.select("max_pages"))
     walk = _walk_in_rows if sizes.where(F.col("count") > short_chain).isEmpty() else _walk_by_doubling
     return (
         walk(starts, links)
         .join(answered, _REQUEST, "left")
         .withColumn("fault", F.when(F.col("response_id").isNull(), "no_answer").otherwise(F.col("fault")))
-        .select(*_SEARCH, "page_no", "response_id", "fault", "item_count", "next_cursor")
+        .select(*_SEARCH, "started_at", "places", "page_no", "response_id", "fault", "item_count", "next_cursor")
     )
 
 
@@ -120,16 +121,22 @@ def page_items(pages: DataFrame) -> DataFrame:
     )
 
 
-def found_jobs(runs: DataFrame, responses: DataFrame, requests: DataFrame) -> DataFrame:
+def found_jobs(requests: DataFrame, responses: DataFrame) -> DataFrame:
     """Everything that the runs without a failed request found, duplicates kept, as topic messages.
 
     A run is one partition. Its offsets follow the country list, then the pages, then each page.
+    ``requests`` is a stored result of :func:`follow_cursors`.
     """
-    failed_runs = requests.where(F.col("fault").isNotNull()).select("run_id")
-    wanted = searches(runs).join(failed_runs, "run_id", "left_anti").select(*_SEARCH, "started_at", "places")
-    pages = materialise(requests.join(wanted, _SEARCH).withColumn("place", F.explode("places")))
-    counted = scan_in_order(pages, ["run_id"], ["place", "page_no"], items_so_far=running_sum(F.col("item_count")))
-    return page_items(counted.join(responses.select("response_id", "body"), "response_id")).select(
+    pages = scan_in_order(
+        requests.withColumn("place", F.explode("places")).fillna({"item_count": 0}),
+        ["run_id"],
+        ["place", "page_no"],
+        items_so_far=running_sum(F.col("item_count")),
+        faults=key_total(F.col("fault").isNotNull().cast("int")),
+    )
+    # Bodies compress so well that Spark, judging by file size, would take them for small enough to broadcast.
+    bodies = responses.select("response_id", "body").hint("merge")
+    return page_items(pages.where(F.col("faults") == 0).join(bodies, "response_id")).select(
         F.col("run_id").alias("partition_id"),
         (F.col("items_so_far") - F.col("item_count") + F.col("item_no") - 1).alias("msg_offset"),
         F.col("started_at").alias("arrived_at"),
@@ -152,7 +159,7 @@ def _walk_in_rows(starts: DataFrame, links: DataFrame) -> DataFrame:
 
     path = F.aggregate(F.array_repeat(F.lit(0), F.col("max_pages") - 1), F.lit([""]).cast("array<string>"), step)
     walked = starts.join(successors, ["run_id", "location"], "left").select(
-        *_SEARCH, "location", F.posexplode(path).alias("index", "cursor")
+        *starts.columns, F.posexplode(path).alias("index", "cursor")
     )
     return walked.withColumn("page_no", F.col("index") + 1)
 
@@ -164,11 +171,11 @@ def _walk_by_doubling(starts: DataFrame, links: DataFrame) -> DataFrame:
     while True:
         onward = reached.where(F.col("page_no") <= F.col("max_pages") - stride).join(links, _REQUEST)
         moved = onward.withColumns({"cursor": F.col("next_cursor"), "page_no": F.col("page_no") + stride})
-        further, found = materialise_and_count(moved.select(*reached.columns))
-        if not found:
+        further = materialise(moved.select(*reached.columns))
+        if further.isEmpty():
             return reached
         reached = reached.union(further)
-        halfway = links.select("run_id", "location", F.col("cursor").alias("origin"), F.col("next_cursor").alias("cursor"))
+        halfway = links.toDF("run_id", "location", "origin", "cursor")
         skips = lookup(halfway, links, _REQUEST, spread_by="origin").where(F.col("next_cursor").isNotNull())
         links = materialise(skips.select("run_id", "location", F.col("origin").alias("cursor"), "next_cursor"))
         stride *= 2

@@ -33,10 +33,14 @@ def dead_messages(messages: DataFrame) -> DataFrame:
     return parse_jobs(messages, "id").where(F.col("id").isNull()).drop("id")
 
 
-def dead_letter_json(error: str = DEAD_LETTER_ERROR) -> Column:
-    """The envelope of a dead message: one line of JSON with its ``raw`` text and the ``error``."""
-    envelope = F.struct(payload_text().alias("raw"), F.lit(error).alias("error"))
-    return F.to_json(envelope, {"ignoreNullFields": "false"})
+def dead_letter_fields() -> list[Column]:
+    """What is kept of a dead message: its ``raw`` text and the ``error``."""
+    return [payload_text().alias("raw"), F.lit(DEAD_LETTER_ERROR).alias("error")]
+
+
+def dead_letter_json() -> Column:
+    """:func:`dead_letter_fields` as one line of JSON."""
+    return F.to_json(F.struct(*dead_letter_fields()), {"ignoreNullFields": "false"})
 
 
 def skill_events(messages: DataFrame, *fields: str) -> DataFrame:

@@ -9,9 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobstrata.session import shuffle_partitions
+from jobstrata.session import setting, shuffle_partitions
 
 SLICES_PER_PARTITION = 8
+BROADCAST_BYTES = 8 << 20
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -36,6 +37,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     return salted.join(answers, [*keys, "_slice"], "left").drop("_slice")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is small enough to send to every executor, which makes salting needless. It is measured."""
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= int(setting(table.sparkSession, "broadcastBytes") or BROADCAST_BYTES)
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     slices = SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     return rows.withColumn("_slice", F.pmod(F.xxhash64(spread_by), F.lit(slices)))

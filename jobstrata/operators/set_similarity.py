@@ -1,15 +1,14 @@
 """The most similar sets by Jaccard similarity, exactly, without comparing all pairs.
 
-Equal sets are searched once. Short sets are never compared at all: two sets meet in their
-intersection, and of the sets that hold a given subset the smallest are the most similar, so each
-subset needs to remember only as many holders as there are neighbours to find.
+Equal sets are searched once. Short sets are not compared to find each other: two sets meet in their
+intersection, and of the sets that hold a given subset the smallest are the most similar, so a subset
+needs to remember only as many holders as there are neighbours to find.
 
-Long sets have too many subsets. They meet under a few that are drawn by min-hashing, and a prefix
-filter (Xiao et al., "Top-k set similarity joins", ICDE 2009) then fetches exactly those other sets
-that could still beat the neighbours found so far.
+Long sets have too many subsets and offer only those that lack one member. A prefix filter (Xiao et al.,
+"Top-k set similarity joins", ICDE 2009) then fetches every other set that could still do better.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobstrata.operators.ranking import top_per_group
@@ -17,7 +16,6 @@ from jobstrata.operators.salting import lookup, with_group_totals
 from jobstrata.storage.workspace import materialise
 
 SHORT_SET = 12
-MIN_HASH_WIDTHS = (2, 2, 3, 3, 4, 4, 6, 6)
 
 _SLACK = 1e-9
 
@@ -30,97 +28,112 @@ def nearest_sets(sets: DataFrame, count: int, threshold: float, short_set: int =
     # A set is its own best match, so one more is kept until the end.
     keep = count + 1
     sets = materialise(sets)
-    holders = materialise(top_per_group(sets, ["members"], ["id"], keep).withColumn("size", F.size("members")))
-
-    short = holders.where(F.col("size") <= short_set)
-    shared = F.size("subset")
-    found = _meet(_all_subsets(short, threshold), keep).select(
-        "id", "neighbour", _jaccard(shared, F.col("size"), F.col("neighbour_size")).alias("similarity")
+    distinct = materialise(
+        top_per_group(sets, ["members"], ["id"], keep)
+        .groupBy("members")
+        .agg(F.min("id").alias("id"), F.collect_list("id").alias("holders"))
+        .withColumns({"size": F.size("members"), "needs_others": F.size("holders") < keep})
     )
-    if not holders.where(F.col("size") > short_set).isEmpty():
-        drawn = _meet(_min_hash_subsets(holders.where(F.col("size") > short_set)), keep)
-        found = materialise(_best(found.union(_compared(drawn, holders)), keep, threshold))
-        near_long = holders.where(F.col("size") > short_set * threshold)
-        found = found.union(_compared(_contenders(near_long, found, keep, threshold, short_set), holders))
-
-    entry = F.struct((-F.col("similarity")).alias("rank"), "neighbour", "similarity")
-    lists = _best(found, keep, threshold).groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("best"))
-    per_set = lists.join(holders, "id").select("members", "best")
-    others = F.slice(F.filter("best", lambda match: match["neighbour"] != F.col("id")), 1, count)
+    pairs = _meet(_subsets(distinct, threshold, short_set), keep, threshold)
+    if not distinct.where(F.col("size") > short_set).isEmpty():
+        pairs = materialise(pairs)
+        pairs = _contenders(distinct, pairs, keep, threshold, short_set).union(pairs.drop("similarity")).distinct()
+
+    others = F.slice(F.filter("matches", lambda match: match["neighbour"] != F.col("id")), 1, count)
     return (
-        lookup(sets, per_set, ["members"], spread_by="id")
+        lookup(sets, _best_holders(pairs, distinct, keep, threshold), ["members"], spread_by="id")
         .select("id", F.posexplode(others).alias("index", "match"))
         .select("id", (F.col("index") + 1).alias("place"), "match.neighbour", "match.similarity")
     )
 
 
-def _all_subsets(sets: DataFrame, threshold: float) -> DataFrame:
-    """Every subset that is large enough to be the intersection with a neighbour."""
-    masks = sets.withColumn("mask", F.explode(F.expr("sequence(1, shiftleft(1, size) - 1)")))
-    large = masks.where(F.bit_count("mask") >= F.col("size") * threshold - _SLACK)
-    return large.withColumn("subset", F.filter("members", lambda _, index: F.bit_get("mask", index) == 1))
-
+def _subsets(sets: DataFrame, threshold: float, short_set: int) -> DataFrame:
+    """The subsets that are large enough to be ``shared`` with a neighbour, each as the XOR of its members' hashes."""
+    is_short, nothing = F.col("size") <= short_set, F.lit(0).cast("long")
 
-def _min_hash_subsets(sets: DataFrame) -> DataFrame:
-    def lowest(seed: int, width: int) -> Column:
-        hashed = F.transform("members", lambda member: F.struct(F.xxhash64(F.lit(seed), member), member.alias("member")))
-        return F.slice(F.sort_array(hashed), 1, width)["member"]
+    def with_and_without(choices: Column, member: Column) -> Column:
+        return F.concat(choices, F.transform(choices, lambda choice: choice.bitwiseXOR(member)))
 
-    return sets.withColumn("subset", F.explode(F.array(*(lowest(*draw) for draw in enumerate(MIN_HASH_WIDTHS)))))
+    any_members = F.aggregate("hashes", F.array(nothing), with_and_without)
+    omissions = F.when(is_short, any_members).otherwise(F.array_prepend("hashes", nothing))
+    omitted = F.when(is_short, F.bit_count("index")).otherwise(F.least("index", F.lit(1)))
+    return (
+        sets.withColumn("hashes", F.transform("members", lambda member: F.xxhash64(member)))
+        .withColumn("whole", F.aggregate("hashes", nothing, lambda total, member: total.bitwiseXOR(member)))
+        .select("id", "size", "needs_others", "whole", F.posexplode(omissions).alias("index", "omission"))
+        .withColumns({"subset": F.col("whole").bitwiseXOR(F.col("omission")), "shared": F.col("size") - omitted})
+        .where(F.col("shared") >= F.col("size") * threshold - _SLACK)
+    )
 
 
-def _meet(subsets: DataFrame, keep: int) -> DataFrame:
-    """Pairs each distinct set with the smallest holders of each of its subsets."""
-    entries = subsets.select("subset", F.col("id").alias("neighbour"), F.col("size").alias("neighbour_size"))
+def _meet(subsets: DataFrame, keep: int, threshold: float) -> DataFrame:
+    """Each set's best matches among the smallest holders of its subsets."""
+    offers = subsets.select("subset", F.col("id").alias("neighbour"), F.col("size").alias("neighbour_size"))
     smallest = (
-        top_per_group(entries, ["subset"], ["neighbour_size", "neighbour"], keep)
+        top_per_group(offers, ["subset"], ["neighbour_size", "neighbour"], keep)
         .groupBy("subset")
         .agg(F.collect_list(F.struct("neighbour", "neighbour_size")).alias("smallest"))
     )
-    askers = subsets.where(F.col("place") == 1).select("subset", "id", "size")
-    return lookup(askers, smallest, ["subset"], spread_by="id").select("subset", "id", "size", F.inline("smallest"))
+    asked = subsets.where(F.col("needs_others") | (F.col("shared") == F.col("size")))
+    met = (
+        lookup(asked, smallest, ["subset"], spread_by="id")
+        .select("id", "size", "shared", F.inline("smallest"))
+        .withColumn("at_least", _jaccard(F.col("shared")))
+        .where(F.col("at_least") >= threshold)
+        .groupBy("id", "neighbour")
+        .agg(F.max("at_least").alias("similarity"))
+    )
+    return _most_similar(met, keep)
 
 
 def _contenders(sets: DataFrame, found: DataFrame, keep: int, threshold: float, short_set: int) -> DataFrame:
-    """The pairs with a long set that might be more similar than the asker's weakest neighbour so far.
+    """The pairs with a long set that might be more similar than the asker's weakest match so far.
 
-    With members ordered from rare to common, a pair cannot share more than what follows its first
-    shared member. That bound is tested once per member, size and position, before any set is fetched.
+    With members ordered from rare to common, a pair cannot share more than the ``rest`` that starts at its
+    first shared member. That bound is tested once per member, size and position, before any set is fetched.
     """
-    members = sets.select("id", "place", "size", F.explode("members").alias("member"))
-    counted = with_group_totals(members, ["member"], spread_by="id", frequency=(F.sum, F.lit(1)))
-    rare_first = F.sort_array(F.collect_list(F.struct("frequency", "member")))["member"]
+    in_reach = sets.where(F.col("size") > short_set * threshold)
+    members = in_reach.select("id", "size", "needs_others", F.explode("members").alias("member"))
     prefixes = materialise(
-        counted.groupBy("id", "place", "size")
-        .agg(rare_first.alias("members"))
-        .select("id", "place", "size", F.posexplode("members").alias("index", "member"))
-        .withColumn("rest", F.col("size") - F.col("index"))
+        with_group_totals(members, ["member"], spread_by="id", frequency=(F.sum, F.lit(1)))
+        .withColumn("rest", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("frequency"), "member")))
         .where(F.col("rest") >= F.col("size") * threshold - _SLACK)
     )
     bars = found.groupBy("id").agg(F.when(F.count("*") == keep, F.min("similarity")).alias("bar"))
-    askers = prefixes.where(F.col("place") == 1).join(bars, "id", "left").fillna({"bar": threshold - _SLACK})
-    entries = prefixes.select(
-        "member", F.col("size").alias("neighbour_size"), F.col("rest").alias("neighbour_rest"), F.col("id").alias("neighbour")
-    )
+    askers = prefixes.where("needs_others").join(bars, "id", "left").fillna({"bar": threshold - _SLACK})
     shape = ["member", "neighbour_size", "neighbour_rest"]
-    at_most = _jaccard(F.least("rest", "neighbour_rest"), F.col("size"), F.col("neighbour_size"))
-    promising = askers.join(entries.select(shape).distinct(), "member").where(
-        (at_most > F.col("bar")) & (F.greatest("size", "neighbour_size") > short_set)
+    offers = prefixes.select("member", "size", "rest", "id").toDF(*shape, "neighbour")
+    could_do_better = _jaccard(F.least("rest", "neighbour_rest")) > F.col("bar")
+    return (
+        askers.join(offers.select(shape).distinct(), "member")
+        .where(could_do_better & (F.greatest("size", "neighbour_size") > short_set))
+        .join(offers, shape)
+        .select("id", "neighbour")
     )
-    return promising.join(entries, shape)
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    theirs = sets.select(F.col("id").alias("neighbour"), F.col("members").alias("theirs"))
-    both = lookup(pairs.select("id", "neighbour").distinct(), theirs, ["neighbour"], spread_by="id").join(sets, "id")
-    shared = F.size(F.array_intersect("members", "theirs"))
-    return both.select("id", "neighbour", _jaccard(shared, F.size("members"), F.size("theirs")).alias("similarity"))
+def _best_holders(pairs: DataFrame, sets: DataFrame, keep: int, threshold: float) -> DataFrame:
+    """Measures the pairs on their real members and lists, per set, the ids that hold its best ``matches``."""
+    theirs = sets.select("id", "size", "members", "holders").toDF("neighbour", "neighbour_size", "theirs", "holders")
+    measured = (
+        lookup(pairs, theirs, ["neighbour"], spread_by="id")
+        .join(sets.drop("holders"), "id")
+        .withColumn("similarity", _jaccard(F.size(F.array_intersect("members", "theirs"))))
+        .where(F.col("similarity") >= threshold)
+    )
+    match = F.struct((-F.col("similarity")).alias("rank"), "neighbour", "similarity")
+    return (
+        _most_similar(measured, keep)
+        .withColumn("neighbour", F.explode("holders"))
+        .groupBy("id", "members")
+        .agg(F.slice(F.sort_array(F.collect_list(match)), 1, keep).alias("matches"))
+        .drop("id")
+    )
 
 
-def _best(found: DataFrame, keep: int, threshold: float) -> DataFrame:
-    pairs = found.where(F.col("similarity") >= threshold).groupBy("id", "neighbour").agg(F.max("similarity").alias("similarity"))
+def _most_similar(pairs: DataFrame, keep: int) -> DataFrame:
     return top_per_group(pairs, ["id"], [F.desc("similarity"), "neighbour"], keep).drop("place")
 
 
-def _jaccard(shared: Column, size: Column, other_size: Column) -> Column:
-    return shared / (size + other_size - shared)
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("neighbour_size") - shared)

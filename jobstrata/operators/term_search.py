@@ -8,24 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstrata.functions.text import WORD_CHARACTER, WORD_SEPARATOR, ascii_lower, contains_word
+from jobstrata.operators.salting import fits_broadcast
 
-BROADCAST_BYTES = 8 << 20
 
-
-def find_terms(texts: DataFrame, terms: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def find_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
     """One row per text ``id`` and distinct lower-cased ``term`` and ``skill`` that its ``text`` holds.
 
-    A term list of up to ``broadcast_bytes`` goes to the texts, which then don't move at all. With a
-    longer one only words are shuffled, and the texts are joined to the hits afterwards.
+    A short term list goes to the texts, which then don't move at all. With a long one only words are
+    shuffled, and the texts are joined to the hits afterwards.
     """
     wanted = terms.select(ascii_lower("term").alias("term"), "skill").where(F.col("term") != "").distinct()
     # A term of symbols alone has an empty first word, which every text is given too.
     wanted = wanted.withColumn("word", F.regexp_extract("term", f"{WORD_CHARACTER}+", 0))
     texts = texts.where(F.col("text").isNotNull())
-    words = texts.withColumn("word", F.explode(F.array_union(F.split(ascii_lower("text"), WORD_SEPARATOR), F.lit([""]))))
+    distinct_words = F.array_union(F.split(ascii_lower("text"), WORD_SEPARATOR), F.lit([""]))
+    words = texts.withColumn("word", F.explode(distinct_words))
 
-    size = terms.agg(F.sum(F.octet_length("term") + F.octet_length("skill"))).first()[0] or 0
-    if size <= broadcast_bytes:
+    if fits_broadcast(terms):
         candidates = words.join(F.broadcast(wanted), "word")
     else:
         candidates = words.drop("text").join(wanted, "word").join(texts, "id")

@@ -5,40 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobstrata.functions.postings import STATE_FIELDS, job_state
+from jobstrata.functions.postings import STATE_FIELDS
 from jobstrata.functions.text import names_where
 from jobstrata.functions.times import utc_date
 from jobstrata.operators.dedupe import last_per_key
 from jobstrata.operators.gold import gold_state, split_by_gold_rules, to_gold_columns, with_decimal_salaries
-from jobstrata.operators.ordered import following, key_total, previous, row_number, scan_in_order
+from jobstrata.operators.ordered import KeyOrder, following, key_total, previous, row_number
 from jobstrata.schemas import DELIVERY_ORDER, GOLD_ATTRIBUTES, JOB_FIELDS
 from jobstrata.sources.tables import read_table
 from jobstrata.storage.versioned import SnapshotTable
-from jobstrata.storage.workspace import job_folder, materialise
+from jobstrata.storage.workspace import job_folder
 
 
 def job_versions(silver: DataFrame) -> DataFrame:
     """Each successive state of each job, with all its fields and its period of validity."""
-    compared = scan_in_order(
-        silver.drop("country").distinct().withColumn("state", job_state()),
-        ["id"],
-        DELIVERY_ORDER,
-        cut_from=silver,
-        before=previous(F.col("state")),
-        delivery_no=row_number(),
-        delivery_count=key_total(F.lit(1)),
-    )
-    changed_fields = F.when(F.col("before").isNotNull(), _differing("state", "before", STATE_FIELDS))
-    starts = compared.where(~F.col("state").eqNullSafe(F.col("before"))).withColumn("changed_fields", changed_fields)
-    versions = scan_in_order(
-        materialise(starts.drop("state", "before")),
-        ["id"],
-        ["delivery_no"],
-        version_no=row_number(),
-        successor=following(F.struct("ingested_at", "delivery_no")),
+    order = KeyOrder(silver, ["id"], DELIVERY_ORDER)
+    deliveries = silver.drop("country").distinct().select("id", *DELIVERY_ORDER, F.struct(*STATE_FIELDS).alias("job"))
+    compared = order.scan(
+        deliveries, before=previous(F.col("job")), delivery_no=row_number(), delivery_count=key_total(F.lit(1))
     )
+    paths = ["company.name" if name == "company" else name for name in STATE_FIELDS]
+    changed_fields = F.when(F.col("before").isNotNull(), _differing("job", "before", paths))
+    starts = compared.withColumn("changed_fields", changed_fields).where(~F.col("changed_fields").eqNullSafe(""))
+    versions = order.scan(starts, version_no=row_number(), successor=following(F.struct("ingested_at", "delivery_no")))
     end_no = F.coalesce("successor.delivery_no", F.col("delivery_count") + 1)
-    return versions.select(
+    return versions.select("*", "job.*").select(
         *JOB_FIELDS,
         "version_no",
         F.col("ingested_at").alias("valid_from"),
@@ -51,9 +42,9 @@ def job_versions(silver: DataFrame) -> DataFrame:
 def job_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the history that Gold overwrites: every successive state of each job and what changed in it."""
     table = SnapshotTable(spark, f"{job_folder(spark, output_dir)}/job_history")
-    return table.replace(job_versions(read_table(spark, data_dir, "silver_jobs"))).select(
-        "id", "version_no", "valid_from", "valid_to", "deliveries", "changed_fields", "title", "salary_min", "salary_max"
-    )
+    stored = table.replace(job_versions(read_table(spark, data_dir, "silver_jobs")))
+    period = ("version_no", "valid_from", "valid_to", "deliveries", "changed_fields")
+    return stored.select("id", *period, "title", "salary_min", "salary_max")
 
 
 def gold_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,15 +84,18 @@ def gold_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("same")
     )
     differing = F.when(differs, _differing("state", "served", sorted(GOLD_ATTRIBUTES)))
-    return _last_states(accepted).join(served, "id", "full").select("id", status.alias("status"), differing.alias("differing"))
+    compared = _last_states(accepted).join(served, "id", "full")
+    return compared.select("id", status.alias("status"), differing.alias("differing"))
 
 
 def _last_states(accepted: DataFrame, *within: str) -> DataFrame:
     """The ``state`` that Gold would hold after each job's last delivery."""
-    projected = with_decimal_salaries(to_gold_columns(accepted, *within, *DELIVERY_ORDER))
-    states = projected.select("id", *within, *DELIVERY_ORDER, gold_state().alias("state"))
-    return last_per_key(states, ["id", *within], DELIVERY_ORDER).drop(*DELIVERY_ORDER)
+    latest = last_per_key(accepted.drop("country", "has_remote"), ["id", *within], DELIVERY_ORDER)
+    return with_decimal_salaries(to_gold_columns(latest, *within)).select("id", *within, gold_state().alias("state"))
 
 
-def _differing(left: str, right: str, fields: Sequence[str]) -> Column:
-    return names_where({name: ~F.col(left)[name].eqNullSafe(F.col(right)[name]) for name in fields})
+def _differing(left: str, right: str, paths: Sequence[str]) -> Column:
+    """The top-level fields in which two structs differ, each compared at its path."""
+    return names_where(
+        {path.split(".")[0]: ~F.col(f"{left}.{path}").eqNullSafe(F.col(f"{right}.{path}")) for path in paths}
+    )

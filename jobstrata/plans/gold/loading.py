@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstrata.functions.text import names_where
+from jobstrata.operators.dedupe import last_per_key
 from jobstrata.operators.gold import (
+    is_acceptable,
     latest_deliveries,
     split_by_gold_rules,
     to_gold_columns,
@@ -12,7 +14,7 @@ from jobstrata.operators.gold import (
     with_double_salaries,
 )
 from jobstrata.operators.ranking import top
-from jobstrata.schemas import GOLD_ATTRIBUTES, MONEY, SALARY_FIELDS
+from jobstrata.schemas import DELIVERY_ORDER, GOLD_ATTRIBUTES, MONEY, SALARY_FIELDS
 from jobstrata.sources.tables import read_table
 from jobstrata.storage.databases import serving_database
 from jobstrata.storage.gold import changes_from_deliveries, is_from_feed
@@ -29,11 +31,10 @@ def gold_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show whether Gold would accept each delivery, the salaries that it would store, and any that it would lose."""
-    accepted, rejected = split_by_gold_rules(read_table(spark, data_dir, "silver_jobs"))
-    judged = accepted.withColumn("is_accepted", F.lit(True)).union(rejected.withColumn("is_accepted", F.lit(False)))
-    lost = names_where({name: F.col(name).isNotNull() & F.col(name).try_cast(MONEY).isNull() for name in SALARY_FIELDS})
-    checked = judged.select("delivery_id", "id", "is_accepted", *SALARY_FIELDS, lost.alias("lost_salaries"))
-    return with_double_salaries(with_decimal_salaries(checked))
+    lost = {name: F.col(name).isNotNull() & F.col(name).try_cast(MONEY).isNull() for name in SALARY_FIELDS}
+    verdicts = {"is_accepted": is_acceptable(), "lost_salaries": names_where(lost)}
+    checked = with_decimal_salaries(read_table(spark, data_dir, "silver_jobs").withColumns(verdicts))
+    return with_double_salaries(checked).select("delivery_id", "id", "is_accepted", *SALARY_FIELDS, "lost_salaries")
 
 
 def gold_stage_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -51,7 +52,7 @@ def gold_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     lake = Lake(spark, output_dir)
     restored, silver = read_table(spark, data_dir, "jobs_gold"), read_table(spark, data_dir, "silver_jobs")
     lake.gold.start_from(restored)
-    lake.gold.upsert(changes_from_deliveries(_store_rejects(lake, silver)))
+    lake.gold.upsert(changes_from_deliveries(last_per_key(_store_rejects(lake, silver), ["id"], DELIVERY_ORDER)))
 
     merged = lake.gold.read(is_from_feed().alias("is_merged"))
     compared = merged.join(restored.select("id", F.lit(True).alias("was_there")), "id", "left")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstrata.functions.json_text import object_keys
-from jobstrata.operators.ordered import row_number, running_max, scan_in_order
+from jobstrata.operators.ordered import KeyOrder, row_number, running_max
 from jobstrata.operators.paging import follow_cursors, found_jobs, has_failed, page_items, search_outcomes
 from jobstrata.sources.search_api import SearchApi
 from jobstrata.sources.tables import read_table
@@ -26,7 +26,7 @@ def publish_runs(runs: DataFrame, responses: DataFrame, topic: Topic, lake: Lake
     requests that failed are kept in the lake's ``failed_requests`` folder.
     """
     requests = materialise(follow_cursors(runs, responses))
-    topic.publish(found_jobs(runs, responses, requests))
+    topic.publish(found_jobs(requests, responses))
     failures = requests.where(F.col("fault").isNotNull()).select("run_id", "country", "page_no", "fault")
     failed_runs = failures.select("run_id").distinct().count()
     if failed_runs:
@@ -79,7 +79,7 @@ def unnest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def union_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each successful run's per-country results end to end, duplicates kept, and number them."""
     runs, responses = _recorded(spark, data_dir)
-    jobs = found_jobs(runs, responses, materialise(follow_cursors(runs, responses)))
+    jobs = found_jobs(materialise(follow_cursors(runs, responses)), responses)
     return jobs.select("run_id", (F.col("msg_offset") + 1).alias("feed_no"), "country", "job_id")
 
 
@@ -102,10 +102,10 @@ def ingestion_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     no_searches = {"search_count": 0, "capped_searches": 0, "succeeded": True, "jobs_found": 0}
     judged = materialise(runs.join(totals, "run_id", "left").fillna(no_searches))
 
-    schedule, order = ["search_title", "countries"], ["started_at", "run_id"]
-    numbered = scan_in_order(judged, schedule, order, run_no=row_number())
+    schedules = KeyOrder(runs, ["search_title", "countries"], ["started_at", "run_id"])
+    numbered = schedules.scan(judged, run_no=row_number())
     success = F.when(F.col("succeeded"), F.struct("run_no", "started_at"))
-    return scan_in_order(numbered, schedule, order, cut_from=judged, last_success=running_max(success)).select(
+    return schedules.scan(numbered, last_success=running_max(success)).select(
         "run_id",
         "search_count",
         "capped_searches",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobstrata.functions.json_text import object_keys
 from jobstrata.functions.postings import job_json
-from jobstrata.operators.ordered import row_number, scan_in_order
+from jobstrata.operators.ordered import KeyOrder, row_number
 from jobstrata.schemas import DELIVERY_ORDER
 from jobstrata.sources.json_files import is_json_file
 from jobstrata.sources.tables import read_table
@@ -16,7 +16,7 @@ from jobstrata.storage.workspace import job_folder
 def republish_deliveries(silver: DataFrame, topic: Topic, partitions: int = 64) -> None:
     """Sends each distinct delivery once, keyed by job id and numbered within its key as ``key_seq``."""
     deliveries = silver.drop("country").distinct()
-    numbered = scan_in_order(deliveries, ["id"], DELIVERY_ORDER, cut_from=silver, key_seq=row_number())
+    numbered = KeyOrder(silver, ["id"], DELIVERY_ORDER).scan(deliveries, key_seq=row_number())
     messages = numbered.select(
         F.pmod(F.xxhash64("id"), F.lit(partitions)).alias("partition_id"),
         F.col("delivery_id").alias("msg_offset"),

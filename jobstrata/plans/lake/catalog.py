@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from jobstrata.functions.postings import company_name, flat_job_columns
 from jobstrata.operators.ranking import top
-from jobstrata.schemas import DELIVERY_ORDER
+from jobstrata.schemas import DELIVERY_FIELDS, DELIVERY_ORDER
 from jobstrata.sources.tables import read_table, table_path
 from jobstrata.sources.topics import recorded_topic
 from jobstrata.storage.catalog import BRONZE_TABLE, COMPANY_VIEW, FLAT_VIEW, SILVER_TABLE, LakeCatalog
@@ -63,7 +63,7 @@ def silver_flat_view(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def silver_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read Silver straight from Parquet, with each delivery's id, time and country."""
-    return read_table(spark, data_dir, "silver_jobs").select("delivery_id", "ingested_at", "country", *flat_job_columns())
+    return read_table(spark, data_dir, "silver_jobs").select(*DELIVERY_FIELDS, *flat_job_columns())
 
 
 def preview_rows(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:

@@ -10,8 +10,11 @@ from jobstrata.operators.dedupe import last_per_key
 from jobstrata.operators.ranking import top, top_per_group
 from jobstrata.schemas import DELIVERY_ORDER, SALARY_FIELDS
 from jobstrata.sources.tables import read_table
+from jobstrata.storage.databases import serving_database
 from jobstrata.storage.versioned import SnapshotTable
-from jobstrata.storage.workspace import job_folder
+from jobstrata.storage.workspace import job_folder, materialise
+
+SERVED_TABLE = "company_jobs"
 
 
 def jobs_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +45,13 @@ def distinct_jobs_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def serve_company_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the database table from which dashboards read each company's jobs and deliveries."""
+    database = serving_database(spark, job_folder(spark, output_dir))
+    database.replace(SERVED_TABLE, materialise(distinct_jobs_by_company(spark, data_dir)))
+    return database.read(SERVED_TABLE, split_by="first_seen")
+
+
 def top_companies_by_location(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """Name the largest employers of every location in Gold and their share of its jobs."""
     employers = (

@@ -31,7 +31,8 @@ def jobs_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("job_share", F.col("job_count") / F.sum("counted_once").over(Window.partitionBy()))
     )
     employers = deliveries.groupBy("country").agg(F.count_distinct("company_name").alias("company_count"))
-    return countries.join(employers, "country").select("country", "job_count", "company_count", "shared_jobs", "job_share")
+    report = countries.join(employers, "country")
+    return report.select("country", "job_count", "company_count", "shared_jobs", "job_share")
 
 
 def remote_vs_onsite(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,8 +50,12 @@ def remote_vs_onsite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the older feed's adverts and employers at every level of its place hierarchy, with map centres."""
-    adverts = latest_adverts(read_table(spark, data_dir, "legacy_files"), "location", "company", "latitude", "longitude")
-    levels = adverts.withColumn("area", F.array_compact("location.area")).select("*", F.posexplode("area").alias("index", "name"))
+    files = read_table(spark, data_dir, "legacy_files")
+    levels = (
+        latest_adverts(files, "location", "company", "latitude", "longitude")
+        .withColumn("area", F.array_compact("location.area"))
+        .select("*", F.posexplode("area").alias("index", "name"))
+    )
     depth = F.col("index") + 1
     is_placed = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
     return levels.groupBy(depth.alias("depth"), F.array_join(F.slice("area", 1, depth), " > ").alias("area_path")).agg(

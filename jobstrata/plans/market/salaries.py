@@ -14,8 +14,11 @@ DASHBOARD_PERCENTILES = (10, 25, 50, 75, 90)
 
 def salary_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the salary range, mean and exact quartiles of each job title per currency."""
-    priced = read_table(spark, data_dir, "jobs_gold").where(pay.is_priced())
-    jobs = priced.withColumns({"currency": pay.currency(), "title": F.lower(F.trim("job_title")), "pay": pay.midpoint()})
+    jobs = (
+        read_table(spark, data_dir, "jobs_gold")
+        .where(pay.is_priced())
+        .withColumns({"currency": pay.currency(), "title": F.lower(F.trim("job_title")), "pay": pay.midpoint()})
+    )
     keys = ["currency", "title"]
     return (
         ranked_values(jobs, keys, "pay", lowest=F.min("salary_min"), highest=F.max("salary_max"))
@@ -34,13 +37,15 @@ def salary_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate pay percentiles per currency over each job's last delivery, from a sketch of bounded size."""
-    deliveries = read_table(spark, data_dir, "silver_jobs").select("id", *SALARY_FIELDS, "salary_currency", *DELIVERY_ORDER)
+    silver = read_table(spark, data_dir, "silver_jobs")
+    deliveries = silver.select("id", *SALARY_FIELDS, "salary_currency", *DELIVERY_ORDER)
     estimates = F.percentile_approx(pay.midpoint(), [percent / 100 for percent in DASHBOARD_PERCENTILES])
-    currencies = (
+    each_percentile = F.explode(F.map_from_arrays(F.lit(list(DASHBOARD_PERCENTILES)), "estimates"))
+    return (
         last_per_key(deliveries, ["id"], DELIVERY_ORDER)
         .where(pay.is_priced())
         .groupBy(pay.currency().alias("currency"))
         .agg(F.count("*").alias("job_count"), estimates.alias("estimates"))
+        .select("*", each_percentile.alias("pct", "approx_pay"))
+        .select("currency", "pct", "job_count", "approx_pay")
     )
-    each_percentile = F.explode(F.map_from_arrays(F.lit(list(DASHBOARD_PERCENTILES)), "estimates"))
-    return currencies.select("*", each_percentile.alias("pct", "approx_pay")).select("currency", "pct", "job_count", "approx_pay")

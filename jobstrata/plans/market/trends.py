@@ -95,8 +95,8 @@ def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ending_now = F.coalesce(F.try_element_at("endings", "weeks_after"), F.lit(0))
     listed = F.sum(ending_now).over(Window.partitionBy("cohort_week").orderBy(F.desc("weeks_after")))
-    share = listed / F.col("cohort_size")
-    return cohorts.select("cohort_week", "weeks_after", "cohort_size", listed.alias("still_listed"), share.alias("listed_share"))
+    counted = cohorts.select("cohort_week", "weeks_after", "cohort_size", listed.alias("still_listed"))
+    return counted.withColumn("listed_share", F.col("still_listed") / F.col("cohort_size"))
 
 
 def _listing_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,17 +21,18 @@ def forecast_days(daily: DataFrame, origins: DataFrame, horizon: int) -> DataFra
     that follows it.
     """
     first_day = daily.agg(F.min("day")).scalar()
-    recent = origins.select("origin", each_date(F.date_sub("origin", HISTORY_DAYS), F.date_sub("origin", 1)).alias("day"))
+    recent = origins.withColumn("day", each_date(F.date_sub("origin", HISTORY_DAYS), F.date_sub("origin", 1)))
     history = recent.where(F.col("day") >= first_day).join(daily, "day", "left").fillna({"jobs": 0})
 
     trimmed_mean = F.try_divide(F.sum("jobs") - F.min("jobs") - F.max("jobs"), F.greatest(F.count("*") - 2, F.lit(0)))
+    by_weekday = F.map_from_entries(F.collect_list(F.struct("weekday", "typical")))
     weekdays = (
         history.groupBy("origin", "day")
         .agg(F.sum("jobs").alias("jobs"))
         .groupBy("origin", F.weekday("day").alias("weekday"))
         .agg(F.coalesce(trimmed_mean, F.avg("jobs")).alias("typical"))
         .groupBy("origin")
-        .agg(F.map_from_entries(F.collect_list(F.struct("weekday", "typical"))).alias("week"), F.avg("typical").alias("any_day"))
+        .agg(by_weekday.alias("week"), F.avg("typical").alias("any_day"))
     )
     shares = (
         history.groupBy("origin", "country")
@@ -56,9 +57,12 @@ def posting_forecast(spark: SparkSession, data_dir: str, horizon: int = 14) -> D
     counts = daily.drop("last_day")
     first, last = F.date_sub("today", horizon - 1), F.date_add("today", horizon)
     origins = end.select(F.explode(F.array(first, F.date_add("today", 1))).alias("origin"))
-    calendar = daily.select("country").distinct().withColumn("today", end.scalar()).withColumn("day", each_date(first, last))
     return (
-        calendar.join(counts, ["country", "day"], "left")
+        daily.select("country")
+        .distinct()
+        .withColumn("today", end.scalar())
+        .withColumn("day", each_date(first, last))
+        .join(counts, ["country", "day"], "left")
         .join(forecast_days(counts, origins, horizon), ["country", "day"], "left")
         .fillna(0)
         .select(

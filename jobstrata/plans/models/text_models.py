@@ -11,7 +11,7 @@ from jobstrata.functions import pay
 from jobstrata.operators.dedupe import last_per_key
 from jobstrata.operators.learning import cross_predict, with_word_pairs, words
 from jobstrata.operators.quantiles import interpolated, ranked_values
-from jobstrata.operators.salting import lookup
+from jobstrata.operators.salting import fits_broadcast, lookup
 from jobstrata.schemas import DELIVERY_ORDER
 from jobstrata.sources.json_files import latest_adverts
 from jobstrata.sources.tables import read_table
@@ -29,22 +29,24 @@ PLAUSIBLE_LOG_INDEX = 1.2
 def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each Gold job's pay from its text, as a multiple of the median pay in its currency.
 
-    A ridge regression learns the logarithm of that index. Implausible salaries are pulled in and
-    weighted down by their distance, so that they do not drag the estimates of ordinary jobs.
+    A ridge regression learns the logarithm of that index. Jobs whose pay cannot be a yearly figure are
+    estimated like all others, but teach the model nothing.
     """
     jobs = read_table(spark, data_dir, "jobs_gold").withColumns(
         {"currency": pay.currency(), "pay": F.when(pay.is_priced(), pay.midpoint())}
     )
     ranked = ranked_values(jobs.where(F.col("pay").isNotNull()), ["currency"], "pay")
     medians = materialise(ranked.groupBy("currency").agg(interpolated(50).alias("median")))
+    if fits_broadcast(medians):
+        jobs = jobs.join(F.broadcast(medians), "currency", "left")
+    else:
+        jobs = lookup(jobs, medians, ["currency"], spread_by="id")
 
     index = F.col("pay") / F.col("median")
-    excess = F.greatest(F.abs(F.log(index)) - PLAUSIBLE_LOG_INDEX, F.lit(0.0))
-    examples = lookup(jobs, medians, ["currency"], spread_by="id").select(
+    examples = jobs.select(
         "id",
         index.alias("actual_index"),
-        (F.log(index) - F.signum(F.log(index)) * excess).alias("label"),
-        F.pow(1 + excess, -4).alias("weight"),
+        F.when(F.abs(F.log(index)) <= PLAUSIBLE_LOG_INDEX, F.log(index)).alias("label"),
         F.concat(
             words("job_title", "title"),
             words("job_description"),
@@ -52,26 +54,24 @@ def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
             words("company_name", "company"),
         ).alias("tokens"),
     )
-
-    def learner(rows: int) -> LinearRegression:
-        return LinearRegression(
-            weightCol="weight", regParam=PRIOR_ROWS / rows, standardization=False, solver="l-bfgs", maxIter=ITERATIONS
-        )
-
     bounded = F.least(F.greatest("prediction", F.lit(-PLAUSIBLE_LOG_INDEX)), F.lit(PLAUSIBLE_LOG_INDEX))
-    estimates = cross_predict(examples, learner, F.exp(bounded), fallback=1.0)
+    estimates = cross_predict(examples, _regressor, F.exp(bounded), fallback=1.0)
     return estimates.select("id", "actual_index", F.col("predicted").alias("predicted_index"))
 
 
 def remote_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from each job's last title, location and description how likely it is to be remote."""
-    fields = ("id", "title", "location", "description", "has_remote")
-    jobs = last_per_key(read_table(spark, data_dir, "silver_jobs").select(*fields, *DELIVERY_ORDER), ["id"], DELIVERY_ORDER)
+    silver = read_table(spark, data_dir, "silver_jobs")
+    deliveries = silver.select("id", "title", "location", "description", "has_remote", *DELIVERY_ORDER)
     tokens = F.concat(words("title", "title"), words("location", "place"), with_word_pairs(words("description")))
-    examples = jobs.select("id", "has_remote", F.col("has_remote").cast("double").alias("label"), tokens.alias("tokens"))
+    examples = last_per_key(deliveries, ["id"], DELIVERY_ORDER).select(
+        "id", "has_remote", F.col("has_remote").cast("double").alias("label"), tokens.alias("tokens")
+    )
     scored = cross_predict(examples, _classifier, 1 - vector_to_array(F.col("probability"))[0], fallback=0.5)
     probability = F.col("predicted")
-    return scored.select("id", "has_remote", probability.alias("remote_probability"), (probability >= 0.5).alias("predicted_remote"))
+    return scored.select(
+        "id", "has_remote", probability.alias("remote_probability"), (probability >= 0.5).alias("predicted_remote")
+    )
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,3 +92,7 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _classifier(rows: int) -> LogisticRegression:
     return LogisticRegression(regParam=PRIOR_ROWS / rows, standardization=False, maxIter=ITERATIONS)
+
+
+def _regressor(rows: int) -> LinearRegression:
+    return LinearRegression(regParam=PRIOR_ROWS / rows, standardization=False, solver="l-bfgs", maxIter=ITERATIONS)

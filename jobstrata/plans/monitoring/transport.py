@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstrata.functions.times import utc_date
-from jobstrata.operators.ordered import previous, running_max, scan_in_order
+from jobstrata.operators.ordered import KeyOrder, previous, running_max, scan_in_order
 from jobstrata.operators.quantiles import nearest_rank, ranked_values
 from jobstrata.sources.tables import read_table
 
@@ -38,21 +38,16 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     Commits and messages are put on one timeline per partition, where a running maximum gives the end
     of the topic at each commit. No commit is compared with more than its neighbour.
     """
-    commits = (
-        read_table(spark, data_dir, "sink_commits")
-        .groupBy("sink", "partition_id", F.col("committed_at").alias("instant"))
-        .agg(F.max("next_offset").alias("next_offset"))
-    )
+    commits = read_table(spark, data_dir, "sink_commits").withColumnRenamed("committed_at", "instant")
+    furthest = commits.groupBy("sink", "partition_id", "instant").agg(F.max("next_offset").alias("next_offset"))
+    arrivals = read_table(spark, data_dir, "job_messages").drop("payload").withColumnRenamed("arrived_at", "instant")
+
+    def with_arrivals(rows: DataFrame) -> DataFrame:
+        return rows.unionByName(arrivals, allowMissingColumns=True)
+
     # A message has no sink, which sorts it before the commits of the same instant.
-    arrivals = read_table(spark, data_dir, "job_messages").select(
-        "partition_id", F.col("arrived_at").alias("instant"), F.lit(None).cast("string").alias("sink"), "msg_offset"
-    )
-    timeline = scan_in_order(
-        arrivals.unionByName(commits, allowMissingColumns=True),
-        ["partition_id"],
-        ["instant", "sink", "msg_offset"],
-        end_offset=running_max(F.col("msg_offset") + 1),
-    )
+    order = KeyOrder(with_arrivals(commits), ["partition_id"], ["instant", "sink", "msg_offset"])
+    timeline = order.scan(with_arrivals(furthest), end_offset=running_max(F.col("msg_offset") + 1))
     return timeline.where(F.col("sink").isNotNull()).select(
         "sink",
         "partition_id",
@@ -66,7 +61,8 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ranges of offsets that are missing from the topic, which the streams skip without complaint."""
     messages = read_table(spark, data_dir, "job_messages").drop("payload")
-    paired = scan_in_order(messages, ["partition_id"], ["msg_offset"], lower=previous(F.struct("msg_offset", "arrived_at")))
+    message = F.struct("msg_offset", "arrived_at")
+    paired = scan_in_order(messages, ["partition_id"], ["msg_offset"], lower=previous(message))
     missing = F.col("msg_offset") - F.col("lower.msg_offset") - 1
     return paired.where(missing > 0).select(
         "partition_id",

@@ -1,9 +1,9 @@
 """How much the feed delivers, and how soon."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from jobstrata.functions.postings import company_name, country_or_unknown
+from jobstrata.functions.postings import country_or_unknown
 from jobstrata.functions.times import (
     MICROS_PER_HOUR,
     each_date,
@@ -29,6 +29,7 @@ SKETCH_BITS = 14
 # at this size, overcounts by less than 0.1% of the rows.
 FLOOD_SHARE = 0.005
 TRACKED_VALUES = 4_096
+SKETCHES_PER_MERGE = 1_000
 
 
 def freshness_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +97,11 @@ def merge_job_sketches(sketches: DataFrame) -> DataFrame:
     """Deliveries and estimated distinct jobs per country and day, week and month."""
     periods = {"day": F.col("day"), "week": week_start("day"), "month": month_start("day")}
     each_period = F.explode(F.create_map(*(part for grain, start in periods.items() for part in (F.lit(grain), start))))
+    distinct_jobs = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
         sketches.select("*", each_period.alias("grain", "period_start"))
         .groupBy("country", "grain", "period_start")
-        .agg(F.sum("deliveries").alias("deliveries"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_jobs"))
+        .agg(F.sum("deliveries").alias("deliveries"), distinct_jobs.alias("approx_jobs"))
     )
 
 
@@ -110,15 +112,26 @@ def approx_distinct_jobs(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def approx_top_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the jobs and companies that flood the feed, in one pass and without counting every key."""
-    silver = read_table(spark, data_dir, "silver_jobs").select(F.col("id").alias("job"), company_name().alias("company"))
-    most = F.lit(2 * int(1 / FLOOD_SHARE))
-    sketches = silver.agg(
-        F.count("*").alias("all_rows"),
-        *(F.call_function("approx_top_k", F.col(kind), most, F.lit(TRACKED_VALUES)).alias(kind) for kind in silver.columns),
-    )
+    """Find the jobs and companies that flood the feed, in one pass and without counting every key.
+
+    Every task makes a frequent-items sketch. They are merged in two levels, so that no task gets them all.
+    """
+    values = {"job": F.col("id"), "company": F.col("company.name")}
+    tracked, reported = F.lit(TRACKED_VALUES), F.lit(2 * int(1 / FLOOD_SHARE))
+
+    def sketch(kind: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", values[kind], tracked).alias(kind)
+
+    def frequent(kind: str) -> Column:
+        merged = F.call_function("approx_top_k_combine", F.col(kind), tracked)
+        return F.call_function("approx_top_k_estimate", merged, reported).alias(kind)
+
     return (
-        sketches.unpivot("all_rows", silver.columns, "kind", "frequent")
+        read_table(spark, data_dir, "silver_jobs")
+        .groupBy(F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .agg(F.count("*").alias("rows"), *map(sketch, values))
+        .agg(F.sum("rows").alias("all_rows"), *map(frequent, values))
+        .unpivot("all_rows", list(values), "kind", "frequent")
         .select("all_rows", "kind", F.inline("frequent").alias("key_value", "approx_rows"))
         .where(F.col("key_value").isNotNull() & (F.col("approx_rows") > F.col("all_rows") * FLOOD_SHARE))
         .drop("all_rows")

@@ -8,7 +8,7 @@ from jobstrata.operators.set_similarity import nearest_sets
 from jobstrata.operators.skill_sets import count_pairs, job_skill_sets
 from jobstrata.session import shuffle_partitions
 from jobstrata.sources.tables import read_table
-from jobstrata.storage.workspace import materialise, materialise_and_count
+from jobstrata.storage.workspace import materialise
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,8 @@ def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_bundles(spark: SparkSession, data_dir: str, min_percent: int = 1, min_jobs: int = 5) -> DataFrame:
     """Mine the sets of skills, of any size, that at least 1% of the jobs and five jobs ask for together."""
-    sets, jobs = materialise_and_count(job_skill_sets(read_table(spark, data_dir, "skill_messages")))
+    sets = materialise(job_skill_sets(read_table(spark, data_dir, "skill_messages")).select("skills"))
+    jobs = sets.count()
     needed = max(min_jobs, -(-jobs * min_percent // 100))
     if jobs < needed:
         return spark.createDataFrame([], "bundle string, skill_count int, job_count long, support double")

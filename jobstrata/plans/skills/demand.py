@@ -37,10 +37,12 @@ def skill_salary_premium(spark: SparkSession, data_dir: str, skills: Sequence[st
         .select(pay.currency().alias("currency"), pay.midpoint().alias("pay"), each_skill("job_description", skills))
     )
     keys = ["currency", "skill", "is_asked"]
-    sides = ranked_values(jobs, keys, "pay").groupBy(*keys).agg(F.sum("copies").alias("jobs"), interpolated(50).alias("median"))
     asked = F.col("is_asked")
     return (
-        sides.groupBy("currency", "skill")
+        ranked_values(jobs, keys, "pay")
+        .groupBy(*keys)
+        .agg(F.sum("copies").alias("jobs"), interpolated(50).alias("median"))
+        .groupBy("currency", "skill")
         .agg(
             F.sum(F.when(asked, F.col("jobs")).otherwise(0)).alias("jobs_with"),
             F.sum(F.when(~asked, F.col("jobs")).otherwise(0)).alias("jobs_without"),
@@ -60,8 +62,8 @@ def skill_source_agreement(spark: SparkSession, data_dir: str, skills: Sequence[
         .groupBy("id")
         .agg(F.array(*(F.bool_or(F.array_contains("skills", skill.lower())) for skill in skills)).alias("declared"))
     )
-    jobs = _latest_texts(spark, data_dir).join(declared, "id")
-    flags = jobs.select("declared", F.array(*(contains_word("text", F.lit(skill)) for skill in skills)).alias("described"))
+    in_text = F.array(*(contains_word("text", F.lit(skill)) for skill in skills))
+    flags = _latest_texts(spark, data_dir).select("id", in_text.alias("described")).join(declared, "id")
 
     def counts(index: int, skill: str) -> Column:
         described, declared = F.col("described")[index], F.col("declared")[index]

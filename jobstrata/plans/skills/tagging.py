@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from jobstrata.functions.postings import flat_job_columns
 from jobstrata.functions.skills import CORE_SKILLS, flag_columns
 from jobstrata.operators.term_search import find_terms
+from jobstrata.schemas import DELIVERY_FIELDS
 from jobstrata.sources.tables import read_table
 from jobstrata.storage.databases import serving_database
 from jobstrata.storage.workspace import job_folder
@@ -29,7 +30,7 @@ def skill_serving_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, skills: Sequence[str] = CORE_SKILLS
 ) -> DataFrame:
     """Replace the database table that serves Silver with its skill flags and without the descriptions."""
-    silver = read_table(spark, data_dir, "silver_jobs").select("delivery_id", "ingested_at", "country", *flat_job_columns())
+    silver = read_table(spark, data_dir, "silver_jobs").select(*DELIVERY_FIELDS, *flat_job_columns())
     database = serving_database(spark, job_folder(spark, output_dir))
     database.replace(SERVED_TABLE, silver.withColumns(flag_columns("description", skills)).drop("description"))
     return database.read(SERVED_TABLE, split_by="delivery_id")

@@ -1,74 +1,72 @@
 """The record shapes that the feeds send and the lake stores."""
 
-from pyspark.sql.types import ArrayType, DecimalType, StringType, StructType
-
-JOB = (
-    StructType()
-    .add("id", "string")
-    .add("title", "string")
-    .add("location", "string")
-    .add("published", "string")
-    .add("description", "string")
-    .add("application_url", "string")
-    .add("has_remote", "boolean")
-    .add("salary_min", "double")
-    .add("salary_max", "double")
-    .add("salary_currency", "string")
-    .add("company", StructType().add("name", "string"))
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructType
+
+
+def record(**fields: DataType | str) -> StructType:
+    """A struct of nullable fields. Unlike a DDL string, it can be built before there is a session."""
+    schema = StructType()
+    for name, kind in fields.items():
+        schema.add(name, kind)
+    return schema
+
+
+JOB = record(
+    id="string",
+    title="string",
+    location="string",
+    published="string",
+    description="string",
+    application_url="string",
+    has_remote="boolean",
+    salary_min="double",
+    salary_max="double",
+    salary_currency="string",
+    company=record(name="string"),
 )
 JOB_FIELDS = tuple(JOB.fieldNames())
 SALARY_FIELDS = ("salary_min", "salary_max")
 
-SKILL_EVENT = (
-    StructType()
-    .add("job_id", "string")
-    .add("title", "string")
-    .add("skills", ArrayType(StringType()))
-    .add("timestamp", "double")
-)
+# What Silver records about each delivery of a job.
+DELIVERY = record(delivery_id="long", ingested_at="timestamp", country="string")
+DELIVERY_FIELDS = tuple(DELIVERY.fieldNames())
 
-ADVERT = (
-    StructType()
-    .add("id", "string")
-    .add("title", "string")
-    .add("description", "string")
-    .add("created", "string")
-    .add("redirect_url", "string")
-    .add("contract_type", "string")
-    .add("contract_time", "string")
-    .add("salary_is_predicted", "string")
-    .add("salary_min", "double")
-    .add("salary_max", "double")
-    .add("latitude", "double")
-    .add("longitude", "double")
-    .add("location", StructType().add("area", ArrayType(StringType())).add("display_name", "string"))
-    .add("company", StructType().add("display_name", "string"))
-    .add("category", StructType().add("tag", "string"))
-)
+SKILL_EVENT = record(job_id="string", title="string", skills=ArrayType(StringType()), timestamp="double")
 
-MESSAGE = (
-    StructType()
-    .add("partition_id", "long")
-    .add("msg_offset", "long")
-    .add("arrived_at", "timestamp")
-    .add("payload", "binary")
+ADVERT = record(
+    id="string",
+    title="string",
+    description="string",
+    created="string",
+    redirect_url="string",
+    contract_type="string",
+    contract_time="string",
+    salary_is_predicted="string",
+    salary_min="double",
+    salary_max="double",
+    latitude="double",
+    longitude="double",
+    location=record(area=ArrayType(StringType()), display_name="string"),
+    company=record(display_name="string"),
+    category=record(tag="string"),
 )
 
+MESSAGE = record(partition_id="long", msg_offset="long", arrived_at="timestamp", payload="binary")
+
 MONEY = DecimalType(38, 6)
 
-GOLD = (
-    StructType()
-    .add("id", "string")
-    .add("job_title", "string")
-    .add("location_name", "string")
-    .add("published", "timestamp")
-    .add("job_description", "string")
-    .add("application_url", "string")
-    .add("company_name", "string")
-    .add("salary_min", MONEY)
-    .add("salary_max", MONEY)
-    .add("salary_currency", "string")
-    .add("updated_at", "timestamp")
+GOLD = record(
+    id="string",
+    job_title="string",
+    location_name="string",
+    published="timestamp",
+    job_description="string",
+    application_url="string",
+    company_name="string",
+    salary_min=MONEY,
+    salary_max=MONEY,
+    salary_currency="string",
+    updated_at="timestamp",
 )
 GOLD_FIELDS = tuple(GOLD.fieldNames())
 GOLD_ATTRIBUTES = tuple(name for name in GOLD_FIELDS if name not in ("id", "updated_at"))

@@ -1,6 +1,8 @@
 """Session defaults and the library's own settings, which live under ``spark.jobstrata``."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,3 +33,13 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks share the application's own JVM."""
     master = spark.sparkContext.master
     return master == "local" or master.startswith("local[")
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(0).limit(0).select(F.inline(F.array(F.lit(None).cast(schema))))
+
+
+def one_row(spark: SparkSession, **values: object) -> DataFrame:
+    """A frame of one row of literals, which needs no Python worker."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))

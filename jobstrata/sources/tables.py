@@ -1,28 +1,36 @@
 """The feed's input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from jobstrata.schemas import GOLD, JOB, MESSAGE, overlay
+from jobstrata.schemas import DELIVERY, GOLD, JOB, MESSAGE, overlay, record
 
-_DELIVERY = StructType().add("delivery_id", "long").add("ingested_at", "timestamp").add("country", "string")
-
-TABLE_SCHEMAS: dict[str, StructType | str] = {
+TABLE_SCHEMAS = {
     "job_messages": MESSAGE,
     "skill_messages": MESSAGE,
-    "silver_jobs": overlay(JOB, _DELIVERY),
+    "silver_jobs": overlay(JOB, DELIVERY),
     "jobs_gold": GOLD,
-    "poll_runs": (
-        "run_id long, started_at timestamp, search_title string, countries string, max_pages int, page_limit int"
+    "poll_runs": record(
+        run_id="long",
+        started_at="timestamp",
+        search_title="string",
+        countries="string",
+        max_pages="integer",
+        page_limit="integer",
     ),
-    "api_responses": (
-        "response_id long, run_id long, country string, page_cursor string, "
-        "requested_at timestamp, elapsed_ms int, status int, body string"
+    "api_responses": record(
+        response_id="long",
+        run_id="long",
+        country="string",
+        page_cursor="string",
+        requested_at="timestamp",
+        elapsed_ms="integer",
+        status="integer",
+        body="string",
     ),
-    "sink_commits": "sink string, partition_id long, committed_at timestamp, next_offset long",
-    "dump_lines": "file_name string, line_no long, line_text string",
-    "legacy_files": "file_name string, file_text string",
-    "skill_terms": "term string, skill string",
+    "sink_commits": record(sink="string", partition_id="long", committed_at="timestamp", next_offset="long"),
+    "dump_lines": record(file_name="string", line_no="long", line_text="string"),
+    "legacy_files": record(file_name="string", file_text="string"),
+    "skill_terms": record(term="string", skill="string"),
 }
 
 

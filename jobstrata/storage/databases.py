@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 from contextlib import closing
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from jobstrata.functions.pay import is_finite
 from jobstrata.session import runs_in_one_process, setting
 from jobstrata.storage.catalog import LakeCatalog
 from jobstrata.storage.versioned import SnapshotTable
 
+CONNECTIONS = 8
 ROWS_PER_TRIP = 5_000
 LOAD_ATTEMPTS = 3
 
@@ -19,7 +20,7 @@ class JdbcDatabase:
     """Tables behind a JDBC URL, written and read over at most ``connections`` connections at a time."""
 
     def __init__(
-        self, spark: SparkSession, url: str, properties: dict[str, str] | None = None, connections: int = 8
+        self, spark: SparkSession, url: str, properties: dict[str, str] | None = None, connections: int = CONNECTIONS
     ):
         self.spark = spark
         self.url = url
@@ -86,9 +87,13 @@ class JdbcDatabase:
         )
 
     def _connect(self):
-        properties = self.spark._jvm.java.util.Properties()
+        jvm = self.spark._jvm
+        if "driver" in self.properties:
+            # A class that came with --jars or --packages is hidden from JDBC until Spark has registered it.
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
+        properties = jvm.java.util.Properties()
         properties.putAll(self.properties)
-        return self.spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        return jvm.java.sql.DriverManager.getConnection(self.url, properties)
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(url=self.url, fetchsize=ROWS_PER_TRIP, **self.properties)
@@ -101,6 +106,21 @@ class JdbcDatabase:
         return rows.write.format("jdbc").options(**target, **self.properties, **options)
 
 
+class EmbeddedDatabase(JdbcDatabase):
+    """The Derby that ships with Spark, inside this process, for trying the jobs without a server.
+
+    Derby has no NaN or infinity and would fail the whole load over one. Like Gold, it gets null instead.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
+        super().__init__(spark, f"jdbc:derby:{folder};create=true")
+
+    def _writer(self, table: str, rows: DataFrame, options: dict[str, str]) -> DataFrameWriter:
+        finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name, kind in rows.dtypes if kind == "double"}
+        return super()._writer(table, rows.withColumns(finite), options)
+
+
 class CatalogDatabase:
     """The same tables as Parquet in a Spark catalog database, for a cluster without a database server."""
 
@@ -137,16 +157,22 @@ class CatalogDatabase:
 Database = JdbcDatabase | CatalogDatabase
 
 
+def configured_database(spark: SparkSession) -> JdbcDatabase | None:
+    """The database that ``spark.jobstrata.jdbc.url`` and its sibling settings name, if any."""
+    if not (url := setting(spark, "jdbc.url")):
+        return None
+    properties = {name: value for name in ("user", "password", "driver") if (value := setting(spark, f"jdbc.{name}"))}
+    return JdbcDatabase(spark, url, properties, int(setting(spark, "jdbc.connections") or CONNECTIONS))
+
+
 def serving_database(spark: SparkSession, folder: str) -> Database:
-    """The database at ``spark.jobstrata.jdbc.url``, or else one that lives in ``folder``.
+    """The configured database, or else one that lives in ``folder``.
 
     A one-process session embeds Derby there. Executors on other machines could not open an embedded
     database, so a cluster falls back to catalog tables.
     """
-    if url := setting(spark, "jdbc.url"):
-        login = {name: value for name in ("user", "password") if (value := setting(spark, f"jdbc.{name}"))}
-        return JdbcDatabase(spark, url, login, int(setting(spark, "jdbc.connections") or 8))
-    location = urlparse(folder)
-    if runs_in_one_process(spark) and location.scheme in ("", "file"):
-        return JdbcDatabase(spark, f"jdbc:derby:{location.path}/database;create=true")
+    if configured := configured_database(spark):
+        return configured
+    if runs_in_one_process(spark) and folder.startswith(("/", "file:")):
+        return EmbeddedDatabase(spark, f"{folder.removeprefix('file:')}/database")
     return CatalogDatabase(spark, f"{folder}/database")

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
-from jobstrata.operators.dedupe import last_per_key
 from jobstrata.operators.gold import to_gold_columns, with_decimal_salaries
-from jobstrata.schemas import GOLD, GOLD_FIELDS
+from jobstrata.schemas import ARRIVAL_ORDER, GOLD, GOLD_FIELDS
 from jobstrata.storage import files
 from jobstrata.storage.databases import JdbcDatabase
 from jobstrata.storage.versioned import KeyedTable
@@ -20,22 +19,22 @@ _SOURCE = ("source_partition", "source_offset")
 _STORED = StructType(list(GOLD)).add("source_partition", "long").add("source_offset", "long")
 
 
-def changes_from_messages(jobs: DataFrame) -> DataFrame:
+def changes_from_messages(jobs: DataFrame, *extras: str) -> DataFrame:
     """Parsed topic messages as Gold changes, stamped with their arrival."""
-    return _changes(jobs, F.col("arrived_at"), F.col("partition_id"), F.col("msg_offset"))
+    return to_gold_columns(jobs, *_stamp(*map(F.col, ARRIVAL_ORDER)), *extras)
 
 
 def changes_from_deliveries(silver: DataFrame) -> DataFrame:
     """Silver deliveries as Gold changes, stamped with their ingestion."""
-    return _changes(silver, F.col("ingested_at"), F.lit(0).cast("long"), F.col("delivery_id"))
+    return to_gold_columns(silver, *_stamp(F.col("ingested_at"), F.lit(0).cast("long"), F.col("delivery_id")))
 
 
 class LakeGold:
     """Gold as Parquet. With ``newest_wins`` a later publication date counts before a later arrival."""
 
     def __init__(self, spark: SparkSession, path: str, newest_wins: bool = False):
-        self._order = ["published", *_feed_order()] if newest_wins else _feed_order()
-        self.table = KeyedTable(spark, path, _STORED, ["id"], self._order)
+        self.precedence = ["published", *_feed_order()] if newest_wins else _feed_order()
+        self.table = KeyedTable(spark, path, _STORED, ["id"], self.precedence)
 
     def start_from(self, restored: DataFrame) -> None:
         """Fills the table from a copy of Gold unless it has content already."""
@@ -46,9 +45,9 @@ class LakeGold:
         """Makes rows in Gold's columns the table's whole content."""
         self.table.replace(_without_source(rows))
 
-    def upsert(self, changes: DataFrame) -> int:
-        """Stages one change per id, commits them at once and returns the number of files written."""
-        version = self.table.upsert(with_decimal_salaries(last_per_key(changes, ["id"], self._order)))
+    def upsert(self, staged: DataFrame) -> int:
+        """Commits one change per id, all at once, and returns the number of files written."""
+        version = self.table.upsert(with_decimal_salaries(staged))
         return len(files.matching(self.table.spark, version.path, "part-*"))
 
     def read(self, *extras: Column) -> DataFrame:
@@ -66,17 +65,18 @@ class DatabaseGold:
     def __init__(self, database: JdbcDatabase, table: str = "jobs_gold"):
         self.database = database
         self.table = table
+        self.precedence = _feed_order()
 
     def start_from(self, restored: DataFrame) -> None:
         """Adds the rows of a copy of Gold whose ids the table lacks."""
         self._merge(_without_source(restored), replace_if="1 = 0")
 
-    def upsert(self, changes: DataFrame) -> int:
-        """Stages one change per id and merges them in one transaction. It writes no files, so returns 0."""
+    def upsert(self, staged: DataFrame) -> int:
+        """Merges one change per id in one transaction. It writes no files, so returns 0."""
         later = 's."source_offset" > t."source_offset"'
         for name in ("source_partition", "updated_at"):
             later = f's."{name}" > t."{name}" OR (s."{name}" = t."{name}" AND ({later}))'
-        self._merge(last_per_key(changes, ["id"], _feed_order()), f't."source_offset" IS NULL OR {later}')
+        self._merge(staged, f't."source_offset" IS NULL OR {later}')
         return 0
 
     def read(self) -> DataFrame:
@@ -106,8 +106,8 @@ def _feed_order() -> list[Column | str]:
     return [is_from_feed(), "updated_at", *_SOURCE]
 
 
-def _changes(jobs: DataFrame, *stamp: Column) -> DataFrame:
-    return to_gold_columns(jobs, *(value.alias(name) for value, name in zip(stamp, ("updated_at", *_SOURCE))))
+def _stamp(instant: Column, partition: Column, offset: Column) -> list[Column]:
+    return [instant.alias("updated_at"), partition.alias("source_partition"), offset.alias("source_offset")]
 
 
 def _without_source(rows: DataFrame) -> DataFrame:

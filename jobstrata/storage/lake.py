@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from jobstrata.schemas import JOB, MESSAGE, MESSAGE_KEY
+from jobstrata.session import no_rows
 from jobstrata.sources.bronze import read_bronze
 from jobstrata.storage import files
 from jobstrata.storage.gold import LakeGold
@@ -48,4 +49,4 @@ class Lake:
         """Silver in the job schema: what the stream wrote and what batch jobs have added."""
         folders = files.matching(self.spark, self.folder, "{silver,silver_additions/*}")
         reader = self.spark.read.schema(JOB)
-        return reduce(DataFrame.unionByName, map(reader.parquet, folders), reader.parquet())
+        return reduce(DataFrame.unionByName, map(reader.parquet, folders), no_rows(self.spark, JOB))

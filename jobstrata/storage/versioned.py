@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobstrata.operators.dedupe import last_per_key
+from jobstrata.session import no_rows
 from jobstrata.storage import files
 
 _COMMIT = "commit_no"
@@ -59,8 +60,10 @@ class _VersionedFolder:
         return max((version.last + 1 for version in self.versions()), default=0)
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if self.schema is None and not versions:
-            raise FileNotFoundError(f"No committed table at {self.path}")
+        if not versions:
+            if self.schema is None:
+                raise FileNotFoundError(f"No committed table at {self.path}")
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
         return reader.parquet(*(version.path for version in versions))
 
@@ -162,11 +165,11 @@ class KeyedTable(_VersionedFolder):
         """The keys of stored rows, current or outdated, that meet a condition, which reaches the file scan."""
         return self._scan(self.versions()).where(condition).select(*self.keys)
 
-    def compact(self) -> None:
-        """Rewrites the table as one folder, which is then read without a shuffle, by any Parquet reader."""
-        versions = self.versions()
-        if len(versions) > 1:
+    def compact(self) -> str | None:
+        """Rewrites the table as one folder, which any Parquet reader can read, and returns its path."""
+        if len(versions := self.versions()) > 1:
             self._merge(versions)
+        return self.versions()[0].path if versions else None
 
     def _stamped(self, rows: DataFrame, commit: int) -> DataFrame:
         return rows.select(*self.columns, F.lit(commit).cast("long").alias(_COMMIT))

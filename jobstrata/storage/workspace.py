@@ -3,8 +3,7 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from jobstrata.session import runs_in_one_process
 from jobstrata.storage import files
@@ -21,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def job_folder(spark: SparkSession, output_dir: str | None) -> str:
+def job_folder(spark: SparkSession, output_dir: str | None = None) -> str:
     """The folder a job writes to: ``output_dir``, or a new one that lasts as long as the application."""
     if output_dir is not None:
         return files.make_folder(spark, output_dir)
@@ -34,10 +33,3 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Computes ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def materialise_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialise`, counting the rows in the same pass."""
-    seen = Observation()
-    stored = materialise(rows.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]

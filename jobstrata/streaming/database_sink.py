@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from jobstrata.schemas import MESSAGE_KEY
+from jobstrata.session import no_rows
 from jobstrata.storage.databases import Database
 from jobstrata.streaming.runner import run_streams
 
@@ -24,7 +25,7 @@ class DatabaseSink:
         """Appends the stream ``rows``, continuing from the table's checkpoint."""
         self._may_be_replay = self.database.has_table(self.table)
         if not self._may_be_replay:
-            self.database.append(self.table, rows.sparkSession.read.schema(rows.schema).parquet())
+            self.database.append(self.table, no_rows(rows.sparkSession, rows.schema))
         run_streams({self.table: rows.writeStream.foreachBatch(self._append)}, checkpoints, interval)
 
     def read(self) -> DataFrame:

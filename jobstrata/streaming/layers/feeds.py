@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobstrata.operators.parsing import DEAD_LETTER_ERROR, dead_messages, payload_text, skill_events
+from jobstrata.operators.parsing import dead_letter_fields, dead_messages, payload_text, skill_events
 from jobstrata.schemas import MESSAGE, MESSAGE_KEY
 from jobstrata.sources.topics import Topic, recorded_topic
 from jobstrata.storage.databases import serving_database
@@ -82,7 +82,7 @@ def serve_dead_letters(
     """Append each dead message, with its place in the topic, to a database table where support can look it up."""
     lake = Lake(spark, output_dir)
     dead = dead_messages(recorded_topic(data_dir, "job_messages", files_per_batch).read_stream(spark))
-    letters = dead.select(*MESSAGE_KEY, "arrived_at", payload_text().alias("raw"), F.lit(DEAD_LETTER_ERROR).alias("error"))
+    letters = dead.select(*MESSAGE_KEY, "arrived_at", *dead_letter_fields())
     sink = DatabaseSink(serving_database(spark, lake.folder), "dead_messages")
     sink.run(letters, lake.checkpoints)
     return sink.read()

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from jobstrata.operators.gold import split_by_gold_rules
+from jobstrata.operators.dedupe import last_per_key
+from jobstrata.operators.gold import is_acceptable
 from jobstrata.operators.parsing import dead_letter_json, dead_messages, valid_messages
 from jobstrata.schemas import JOB_FIELDS
 from jobstrata.sources.bronze import bronze_text
 from jobstrata.sources.topics import KafkaTopic, Topic
 from jobstrata.storage.gold import GoldStore, changes_from_messages
 from jobstrata.storage.lake import Lake
-from jobstrata.streaming.runner import Watcher, cached, run_streams
+from jobstrata.streaming.runner import Watcher, cached, run_one_batch, run_streams
 
 OUTPUTS = ("bronze", "dead_letters", "silver", "gold")
 
@@ -36,22 +37,33 @@ class MainStream:
 
     def run(self, outputs: Sequence[str] = OUTPUTS, interval: str | None = None, watch: Watcher | None = None) -> None:
         """Continues the ``outputs`` from their checkpoints, or from the start of the topic."""
-        messages = self.topic.read_stream(self.lake.spark)
-        builders = dict(zip(OUTPUTS, (self._bronze, self._dead_letters, self._silver, self._gold)))
-        run_streams({name: builders[name](messages) for name in outputs}, self.lake.checkpoints, interval, watch)
+        run_streams(self._writers(outputs), self.lake.checkpoints, interval, watch)
+
+    def run_one_batch(self) -> None:
+        """Commits one batch per output and stops, however many messages are still unread."""
+        run_one_batch(self._writers(OUTPUTS), self.lake.checkpoints)
 
     def upsert_gold(self, batch: DataFrame, batch_id: int) -> None:
-        """Merges one micro-batch into Gold, setting aside the messages that break Gold's rules."""
-        payload_if_rejected = F.when(F.col("title").isNull(), F.col("payload"))
-        with cached(valid_messages(batch).withColumn("payload", payload_if_rejected)) as jobs:
-            accepted, rejected = split_by_gold_rules(jobs)
-            valid, titled = jobs.agg(F.count("*"), F.count("title")).first()
-            if titled < valid:
-                self.lake.gold_rejects.upsert(rejected)
-            written = self.gold.upsert(changes_from_messages(accepted)) if titled else 0
+        """Stages one row per id of a micro-batch and merges them into Gold. An empty batch commits nothing.
+
+        Messages that break Gold's rules are set aside. Each is a group of its own, so one pass finds both.
+        """
+        rejected = F.when(~is_acceptable(), F.struct(*batch.columns))
+        changes = changes_from_messages(valid_messages(batch).withColumn("rejected", rejected), "rejected")
+        with cached(last_per_key(changes, ["id", "rejected"], self.gold.precedence)) as groups:
+            all_groups, rejects = groups.agg(F.count("*"), F.count("rejected")).first()
+            if rejects:
+                self.lake.gold_rejects.upsert(groups.where(F.col("rejected").isNotNull()).select("rejected.*"))
+            staged = groups.where(F.col("rejected").isNull()).drop("rejected")
+            written = self.gold.upsert(staged) if all_groups > rejects else 0
         if self.gold_files is not None:
             self.gold_files[batch_id] = written
 
+    def _writers(self, outputs: Sequence[str]) -> dict[str, DataStreamWriter]:
+        messages = self.topic.read_stream(self.lake.spark)
+        builders = dict(zip(OUTPUTS, (self._bronze, self._dead_letters, self._silver, self._gold)))
+        return {name: builders[name](messages) for name in outputs}
+
     def _bronze(self, messages: DataFrame) -> DataStreamWriter:
         return bronze_text(messages).writeStream.format("text").option("path", self.lake.bronze)
 

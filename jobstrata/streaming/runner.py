@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 WATCH_SECONDS = 10
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.05
+_BETWEEN_BATCHES = "Waiting for next trigger"
 
 Watcher = Callable[[dict[str, StreamingQuery]], None]
 
@@ -24,13 +25,7 @@ def run_streams(
     """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     keep_going = any if interval is None else all
-    queries: dict[str, StreamingQuery] = {}
-    with ExitStack() as at_the_end:
-        if watch:
-            at_the_end.callback(watch, queries)
-        for name, writer in writers.items():
-            queries[name] = writer.option("checkpointLocation", f"{checkpoints}/{name}").trigger(**trigger).start()
-            at_the_end.callback(queries[name].stop)
+    with _started(writers, checkpoints, trigger, watch) as queries:
         watched_at = time.monotonic()
         while keep_going(query.isActive for query in queries.values()):
             _raise_failure(queries)
@@ -38,7 +33,17 @@ def run_streams(
             if watch and time.monotonic() - watched_at > WATCH_SECONDS:
                 watch(queries)
                 watched_at = time.monotonic()
-        _raise_failure(queries)
+
+
+def run_one_batch(writers: dict[str, DataStreamWriter], checkpoints: str) -> None:
+    """Lets every writer commit one batch of its source's usual size, and stops it.
+
+    Spark's own single-batch trigger ignores that size, so the queries are stopped while they wait for a second.
+    """
+    with _started(writers, checkpoints, {"processingTime": "1000 days"}) as queries:
+        while not all(query.status["message"] == _BETWEEN_BATCHES for query in queries.values() if query.isActive):
+            _raise_failure(queries)
+            time.sleep(_POLL_SECONDS)
 
 
 @contextmanager
@@ -50,6 +55,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _started(
+    writers: dict[str, DataStreamWriter], checkpoints: str, trigger: dict, watch: Watcher | None = None
+) -> Iterator[dict[str, StreamingQuery]]:
+    queries: dict[str, StreamingQuery] = {}
+    with ExitStack() as at_the_end:
+        if watch:
+            at_the_end.callback(watch, queries)
+        for name, writer in writers.items():
+            queries[name] = writer.option("checkpointLocation", f"{checkpoints}/{name}").trigger(**trigger).start()
+            at_the_end.callback(queries[name].stop)
+        yield queries
+        _raise_failure(queries)
+
+
 def _raise_failure(queries: dict[str, StreamingQuery]) -> None:
     for query in queries.values():
         if error := query.exception():

@@ -3,8 +3,8 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
+from jobstrata.session import one_row
 from jobstrata.storage.versioned import SnapshotTable
 
 
@@ -14,5 +14,5 @@ def first_start(spark: SparkSession, folder: str, started_at: datetime | None =
     if record.versions():
         return datetime.fromisoformat(record.read().first().started_at)
     instant = (started_at or datetime.now(UTC)).astimezone(UTC)
-    record.replace(spark.range(1, numPartitions=1).select(F.lit(instant.isoformat()).alias("started_at")))
+    record.replace(one_row(spark, started_at=instant.isoformat()))
     return instant

@@ -35,7 +35,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected))
     assert actual.column_names == expected.column_names
     got, wanted = Counter(_rows(actual)), Counter(_rows(expected))
-    surplus, missing = (sorted((one - other).elements(), key=_exact_part) for one, other in ((got, wanted), (wanted, got)))
+    surplus, missing = (sorted(rows.elements(), key=_exact_part) for rows in (got - wanted, wanted - got))
     unequal = [pair for pair in zip(surplus, missing) if not all(map(_is_close, *pair))]
     assert len(surplus) == len(missing), f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
     assert not unequal, f"{len(unequal)} rows differ: {unequal[:3]}"
