@@ -115,6 +115,7 @@ def approx_top_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the jobs and companies that flood the feed, in one pass and without counting every key.
 
     Every task makes a frequent-items sketch. They are merged in two levels, so that no task gets them all.
+    The last level is a group and not a grand total, because Spark cannot merge an empty table's zero sketches.
     """
     values = {"job": F.col("id"), "company": F.col("company.name")}
     tracked, reported = F.lit(TRACKED_VALUES), F.lit(2 * int(1 / FLOOD_SHARE))
@@ -130,6 +131,7 @@ def approx_top_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "silver_jobs")
         .groupBy(F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
         .agg(F.count("*").alias("rows"), *map(sketch, values))
+        .groupBy(F.lit("all"))
         .agg(F.sum("rows").alias("all_rows"), *map(frequent, values))
         .unpivot("all_rows", list(values), "kind", "frequent")
         .select("all_rows", "kind", F.inline("frequent").alias("key_value", "approx_rows"))

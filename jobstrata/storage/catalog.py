@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from jobstrata.functions.times import iso_sql
-from jobstrata.schemas import JOB
+from jobstrata.schemas import JOB, overlay, record
 
 BRONZE_TABLE = "bronze_jobs"
+BRONZE_AUDIT_TABLE = "bronze_jobs_audit"
 SILVER_TABLE = "silver_jobs"
 FLAT_VIEW = "silver_jobs_flat"
 COMPANY_VIEW = "jobs_by_company"
 
+_JSON_LINES = r"USING json OPTIONS (mode 'PERMISSIVE', columnNameOfCorruptRecord 'faulty_line', lineSep '\n')"
+
 
 class LakeCatalog:
     """One catalog database of external tables and views. Registering an object twice is harmless.
@@ -38,8 +41,12 @@ class LakeCatalog:
         return self.spark.table(self.qualified(name))
 
     def register_bronze(self, location: str) -> None:
-        """A typed table over raw JSON lines, in which a malformed line is a row of nulls."""
-        self._register(BRONZE_TABLE, JOB, r"USING json OPTIONS (mode 'PERMISSIVE', lineSep '\n')", location)
+        """A typed table over raw JSON lines, which never fails on a malformed one."""
+        self._register(BRONZE_TABLE, JOB, _JSON_LINES, location)
+
+    def register_bronze_audit(self, location: str) -> None:
+        """The same with one more column, ``faulty_line``: the text of a line that doesn't fit the schema."""
+        self._register(BRONZE_AUDIT_TABLE, overlay(record(faulty_line="string"), JOB), _JSON_LINES, location)
 
     def register_silver(self, location: str) -> None:
         """A table of the job fields over Silver's Parquet files."""

@@ -1,6 +1,8 @@
 """The few file system calls that DataFrame readers and writers don't offer, for any Hadoop URI."""
 
 import re
+import sys
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +26,15 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def count_lines(spark: SparkSession, path: str) -> int:
+    """The lines of a metadata file that Spark hides from its own readers."""
+    system, target = _resolve(spark, path)
+    java_io = spark._jvm.java.io
+    with closing(java_io.LineNumberReader(java_io.InputStreamReader(system.open(target)))) as reader:
+        reader.skip(sys.maxsize)
+        return reader.getLineNumber()
+
+
 def escape_glob(path: str) -> str:
     """The glob pattern that matches only ``path`` itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -7,16 +7,16 @@ Restored rows have no such place and give way to any delivery.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructType
+from pyspark.sql.types import DecimalType
 
 from jobstrata.operators.gold import to_gold_columns, with_decimal_salaries
-from jobstrata.schemas import ARRIVAL_ORDER, GOLD, GOLD_FIELDS
+from jobstrata.schemas import ARRIVAL_ORDER, GOLD, GOLD_FIELDS, overlay, record
 from jobstrata.storage import files
 from jobstrata.storage.databases import JdbcDatabase
 from jobstrata.storage.versioned import KeyedTable
 
 _SOURCE = ("source_partition", "source_offset")
-_STORED = StructType(list(GOLD)).add("source_partition", "long").add("source_offset", "long")
+_STORED = overlay(record(**dict.fromkeys(_SOURCE, "long")), GOLD)
 
 
 def changes_from_messages(jobs: DataFrame, *extras: str) -> DataFrame:
@@ -56,11 +56,15 @@ class LakeGold:
 
 
 class DatabaseGold:
-    """Gold as a database table with a primary key, changed by a staging load and one MERGE per batch."""
+    """Gold as a database table, changed by a staging load and one MERGE per batch.
 
-    # The widest decimal, and a key length, that common databases can all store and index.
+    The primary key is a digest of the id. Some databases would take ids that differ only in case or in
+    trailing spaces for equal, and none indexes text of any length.
+    """
+
+    # The widest decimal that common databases can all store.
     SALARY = DecimalType(31, 6)
-    COLUMN_TYPES = "id VARCHAR(512)"
+    KEY = "id_digest"
 
     def __init__(self, database: JdbcDatabase, table: str = "jobs_gold"):
         self.database = database
@@ -84,14 +88,13 @@ class DatabaseGold:
         return with_decimal_salaries(self.database.read(self.table, split_by="updated_at")).select(*GOLD_FIELDS)
 
     def _merge(self, rows: DataFrame, replace_if: str) -> None:
-        rows = with_decimal_salaries(rows, self.SALARY)
+        rows = with_decimal_salaries(rows, self.SALARY).withColumn(self.KEY, F.sha2("id", 256))
+        key_type = {"createTableColumnTypes": f"{self.KEY} CHAR(64)"}
         if not self.database.has_table(self.table):
-            self.database.create(
-                self.table, rows, key="id", required=["job_title"], createTableColumnTypes=self.COLUMN_TYPES
-            )
+            self.database.create(self.table, rows, self.KEY, required=["id", "job_title"], **key_type)
         stage = f"{self.table}_changes"
-        self.database.replace(stage, rows, createTableColumnTypes=self.COLUMN_TYPES)
-        self.database.merge(self.table, stage, "id", rows.columns, replace_if)
+        self.database.replace(stage, rows, **key_type)
+        self.database.merge(self.table, stage, self.KEY, rows.columns, replace_if)
 
 
 GoldStore = LakeGold | DatabaseGold

@@ -1,20 +1,30 @@
 """Per-batch health metrics of the main stream."""
 
-from functools import reduce
+from collections.abc import Iterator
+from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
 
+from jobstrata.schemas import record
 from jobstrata.sources.topics import recorded_topic
 from jobstrata.storage import files
 from jobstrata.storage.lake import Lake
 from jobstrata.storage.versioned import KeyedTable
 from jobstrata.streaming.main_stream import MainStream
 
-_METRICS = (
-    "output string, run_id string, batch_id long, started_at timestamp, rows_read long, "
-    "files_written long, duration_ms long, failed boolean, error string"
+METRICS = record(
+    output="string",
+    run_id="string",
+    batch_id="long",
+    started_at="timestamp",
+    rows_read="long",
+    files_written="long",
+    duration_ms="long",
+    failed="boolean",
+    error="string",
 )
 
 
@@ -23,57 +33,47 @@ class HealthLog:
 
     def __init__(self, stream: MainStream):
         self.lake = stream.lake
-        self.table = KeyedTable(self.lake.spark, self.lake.path("health"), _METRICS, ["run_id", "batch_id"])
+        self.table = KeyedTable(self.lake.spark, self.lake.path("health"), METRICS, ["run_id", "batch_id"])
         self._gold_files = stream.gold_files = {}
         self._recorded: dict[str, int] = {}
 
     def __call__(self, queries: dict[str, StreamingQuery]) -> None:
         """Stores whatever has happened since the last call."""
-        rows = [row for output, query in queries.items() for row in self._news(output, query)]
-        if not rows:
-            return
-        reported = self.lake.spark.createDataFrame(rows, _METRICS.replace("timestamp", "string"))
-        self.table.upsert(
-            reported.join(self._sink_files(), ["output", "batch_id"], "left").withColumns(
-                {
-                    "started_at": F.col("started_at").cast("timestamp"),
-                    "files_written": F.coalesce("sink_files", "files_written"),
-                }
-            )
-        )
+        if rows := [row for output, query in queries.items() for row in self._news(output, query)]:
+            reported = self.lake.spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(METRICS)))
+            self.table.upsert(reported.hint("rebalance"))
 
-    def _news(self, output: str, query: StreamingQuery) -> list[dict]:
+    def _news(self, output: str, query: StreamingQuery) -> Iterator[dict]:
         run = {"output": output, "run_id": query.runId}
-        rows = []
         for progress in query.recentProgress:
             if "addBatch" in progress.durationMs and progress.batchId > self._recorded.get(query.runId, -1):
                 self._recorded[query.runId] = progress.batchId
-                measured = {
+                yield run | {
                     "batch_id": progress.batchId,
-                    "started_at": progress.timestamp,
+                    "started_at": datetime.fromisoformat(progress.timestamp),
                     "rows_read": progress.numInputRows,
-                    "files_written": self._gold_files.pop(progress.batchId, 0) if output == "gold" else 0,
+                    "files_written": self._files_written(output, progress.batchId),
                     "duration_ms": progress.durationMs["triggerExecution"],
+                    "failed": False,
                 }
-                rows.append(run | measured | {"failed": False})
         if error := query.exception():
-            rows.append(run | {"failed": True, "error": str(error)})
-        return rows
+            yield run | {"failed": True, "error": str(error)}
+
+    def _files_written(self, output: str, batch_id: int) -> int:
+        """A file sink's commit log has a line per file after its header. A compacted log repeats all older ones."""
+        if output == "gold":
+            return self._gold_files.pop(batch_id, 0)
+
+        def logged(name: int | str) -> int | None:
+            log = self.lake.path(f"{output}/_spark_metadata/{name}")
+            return files.count_lines(self.lake.spark, log) - 1 if files.exists(self.lake.spark, log) else None
+
+        def up_to(batch: int) -> int:
+            own = logged(batch)
+            return (logged(f"{batch}.compact") or 0) if own is None else own + up_to(batch - 1)
 
-    def _sink_files(self) -> DataFrame:
-        """Files per batch from the file sinks' commit logs. A compacted log repeats older files."""
-        spark = self.lake.spark
-        reader = spark.read.schema("path string")
-        folders = {"bronze": self.lake.bronze, "dead_letters": self.lake.dead_letters, "silver": self.lake.silver}
-        logged_in = F.substring_index("_metadata.file_name", ".", 1).cast("long").alias("batch_id")
-        logs = (
-            reader.json(files.matching(spark, folder, "_spark_metadata/[0-9]*"))
-            .where(F.col("path").isNotNull())
-            .select(F.lit(output).alias("output"), "path", logged_in)
-            for output, folder in folders.items()
-        )
-        written = reduce(DataFrame.union, logs).groupBy("output", "path").agg(F.min("batch_id").alias("batch_id"))
-        return written.groupBy("output", "batch_id").agg(F.count("*").alias("sink_files"))
+        own = logged(batch_id)
+        return up_to(batch_id) - up_to(batch_id - 1) if own is None else own
 
 
 def stream_health_metrics(

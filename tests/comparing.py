@@ -49,6 +49,8 @@ def _rows(table: pa.Table) -> list[tuple]:
 def _comparable(column: str, value: object) -> object:
     if column == "payload" and isinstance(value, str):
         return json.dumps(json.loads(value, parse_int=float), sort_keys=True)
+    if isinstance(value, dict | list):
+        return repr(value)
     if isinstance(value, datetime):
         return value.replace(tzinfo=None) - value.utcoffset()
     return "NaN" if isinstance(value, float) and math.isnan(value) else value

@@ -2,12 +2,15 @@
 
 import json
 import os
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from jobstrata.sources.tables import TABLE_SCHEMAS, table_path
 
@@ -58,3 +61,19 @@ def write_tables(data_dir: Path, files: int = 1, **tables: list[dict]) -> str:
         for part in range(files):
             add_file(data_dir, name, rows[part * len(rows) // files : (part + 1) * len(rows) // files])
     return str(data_dir)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of tuples, built through Arrow so that reading it starts no Python worker."""
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow.names, row)) for row in rows], arrow))
+
+
+def table_frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
+    """A DataFrame in the schema of an input table."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[table])))
+
+
+def message_frame(spark: SparkSession, rows: list[dict]) -> DataFrame:
+    """A micro-batch of topic messages."""
+    return table_frame(spark, "job_messages", rows)

@@ -33,4 +33,9 @@ def test_job_matches_its_definition_on_odd_rows(spark, configure, odd_dir, name)
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)
-    assert_same_rows(result, defined_result(name, empty_dir) if has_definition(name) else result.limit(0))
+    if has_definition(name):
+        assert_same_rows(result, defined_result(name, empty_dir))
+    elif name == "stream_health_metrics":
+        assert [(row.rows_read, row.failed) for row in result.collect()] == [(0, False)] * 4
+    else:
+        assert result.collect() == []
