@@ -7,7 +7,7 @@ import argparse
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from typing import get_args, get_origin
 
@@ -23,15 +23,28 @@ from jobstrata.session import build_session, one_row
 from jobstrata.sources.search_api import SearchApi
 from jobstrata.sources.topics import FolderTopic, KafkaTopic, Topic
 from jobstrata.storage.catalog import LakeCatalog
-from jobstrata.storage.databases import configured_database
+from jobstrata.storage.databases import CatalogDatabase, configured_database
 from jobstrata.storage.gold import DatabaseGold
 from jobstrata.storage.lake import Lake
+from jobstrata.streaming.analytics.changes import ChangeFilter
+from jobstrata.streaming.analytics.company_counts import CompanyCounts
+from jobstrata.streaming.analytics.counters import IngestCounters
+from jobstrata.streaming.analytics.enrichment import SkillEnrichment
+from jobstrata.streaming.analytics.listings import ListingPeriods
+from jobstrata.streaming.analytics.trending import TrendingSkills
 from jobstrata.streaming.layers.feeds import follow_skill_events
 from jobstrata.streaming.layers.health import HealthLog
 from jobstrata.streaming.main_stream import MainStream
 
 TOKEN_VARIABLE = "JOBSTRATA_API_TOKEN"
 KAFKA_SCHEME = "kafka://"
+LIVE_RESULTS = {
+    "changed_jobs": ChangeFilter,
+    "company_counts": CompanyCounts,
+    "ingest_counters": IngestCounters,
+    "listing_periods": ListingPeriods,
+    "trending_skills": TrendingSkills,
+}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -79,7 +92,21 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def skill_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the skill events that arrive from now on to the serving database."""
-    follow_skill_events(open_topic(args.topic, args.batch_limit), Lake(spark, args.lake), interval=args.interval)
+    lake = Lake(spark, args.lake)
+    database = configured_database(spark) or CatalogDatabase(spark, lake.path("database"))
+    follow_skill_events(open_topic(args.topic, args.batch_limit), database, lake.checkpoints, interval=args.interval)
+
+
+def live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep one of the live results current in a lake. Trending skills come from the skill topic."""
+    result = LIVE_RESULTS[args.result](spark, Lake(spark, args.lake).folder)
+    result.run(open_topic(args.topic, args.batch_limit), args.interval)
+
+
+def enrich(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep giving each job of the job topic the skill events that arrive around it."""
+    topics = (open_topic(address, args.batch_limit) for address in (args.topic, args.skill_topic))
+    SkillEnrichment(spark, Lake(spark, args.lake).folder).run(*topics, args.interval)
 
 
 def register(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,30 +164,34 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         _add_job_arguments(jobs.add_parser(name, description=job.__doc__), job)
 
-    def on_a_lake(action: Job) -> argparse.ArgumentParser:
+    on_lake = argparse.ArgumentParser(add_help=False)
+    on_lake.add_argument("lake", help="the lake's folder")
+    on_topic = argparse.ArgumentParser(add_help=False, parents=[on_lake])
+    on_topic.add_argument("--topic", required=True, help=f"{KAFKA_SCHEME}HOST:PORT/NAME, or a Parquet folder")
+    streaming = argparse.ArgumentParser(add_help=False, parents=[on_topic])
+    streaming.add_argument("--interval", help="keep running, e.g. '1 minute'; by default stop when drained")
+    streaming.add_argument("--batch-limit", type=int, help="most Kafka messages, or files, per batch")
+
+    def add(action: Callable, shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         name = action.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action)
-        command.add_argument("lake", help="the lake's folder")
-        if action in (poll, stream, skill_stream):
-            command.add_argument("--topic", required=True, help=f"{KAFKA_SCHEME}HOST:PORT/NAME, or a Parquet folder")
-        if action in (stream, skill_stream):
-            command.add_argument("--interval", help="keep running, e.g. '1 minute'; by default stop when drained")
-            command.add_argument("--batch-limit", type=int, help="most Kafka messages, or files, per batch")
-        return command
-
-    command = on_a_lake(poll)
+        added = commands.add_parser(name, help=action.__doc__, description=action.__doc__, parents=[shared])
+        added.set_defaults(action=action)
+        return added
+
+    command = add(poll, on_topic)
     command.add_argument("--api-url", required=True, help=f"the search endpoint; set its token in {TOKEN_VARIABLE}")
     command.add_argument("--search-title", default=paging.DEFAULT_TITLE)
     command.add_argument("--countries", default=paging.DEFAULT_COUNTRIES, help="comma-separated codes")
     command.add_argument("--max-pages", type=int, default=paging.DEFAULT_MAX_PAGES)
     command.add_argument("--page-limit", type=int, default=paging.DEFAULT_PAGE_LIMIT)
-    on_a_lake(stream).add_argument("--dead-letter-topic", type=kafka_topic, help="by default a folder in the lake")
-    on_a_lake(skill_stream)
-    on_a_lake(register).add_argument("--database", default="job_lake")
-    on_a_lake(rebuild)
-    on_a_lake(compact_gold)
-    command = on_a_lake(clean_files)
+    add(stream, streaming).add_argument("--dead-letter-topic", type=kafka_topic, help="by default a folder in the lake")
+    add(skill_stream, streaming)
+    add(live, streaming).add_argument("result", choices=LIVE_RESULTS)
+    add(enrich, streaming).add_argument("--skill-topic", required=True)
+    add(register, on_lake).add_argument("--database", default="job_lake")
+    add(rebuild, on_lake)
+    add(compact_gold, on_lake)
+    command = add(clean_files, on_lake)
     command.add_argument("folder", help="where the *.json files lie")
     command.add_argument("--adverts", action="store_true", help="the files are lists of adverts")
     return parser

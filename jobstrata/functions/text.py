@@ -26,7 +26,8 @@ def has_content(text: Column | str) -> Column:
 
 def ascii_lower(text: Column | str) -> Column:
     """Lower-cases A to Z and leaves every other letter alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def comparison_form(text: Column | str) -> Column:

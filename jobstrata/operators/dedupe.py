@@ -1,7 +1,8 @@
 """One whole row per key.
 
-These are aggregates and not windows: each task first reduces its own rows, so a key that holds a
-third of the table sends one row per task into the shuffle.
+Each task first reduces its own rows, so a key that holds a third of the table sends one row per task
+into the shuffle. Spark does this for a rank limit as well as for an aggregate. The limit is about twice
+as fast on wide rows, so the aggregate is used only where other totals of the key are wanted too.
 """
 
 from collections.abc import Callable, Sequence
@@ -9,28 +10,34 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobstrata.operators.ranking import top_per_group
+
 Order = Sequence[Column | str]
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **extras: Column) -> DataFrame:
-    """The row that comes last by ``order`` (nulls first), plus ``extras`` aggregated over the whole key."""
-    return _pick(F.max_by, rows, keys, order, extras)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **totals: Column) -> DataFrame:
+    """The row that comes last by ``order`` (nulls first), plus ``totals`` aggregated over the whole key."""
+    if totals:
+        return _with_totals(F.max_by, rows, keys, order, totals)
+    return top_per_group(rows, keys, [F.desc(part) for part in order], 1).drop("place")
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **extras: Column) -> DataFrame:
-    """The row that comes first by ``order``, plus ``extras`` aggregated over the whole key."""
-    return _pick(F.min_by, rows, keys, order, extras)
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order, **totals: Column) -> DataFrame:
+    """The row that comes first by ``order``, plus ``totals`` aggregated over the whole key."""
+    if totals:
+        return _with_totals(F.min_by, rows, keys, order, totals)
+    return top_per_group(rows, keys, order, 1).drop("place")
 
 
-def _pick(
+def _with_totals(
     choose: Callable[[Column, Column], Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Order,
-    extras: dict[str, Column],
+    totals: dict[str, Column],
 ) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in keys))
     picked = rows.groupBy(*keys).agg(
-        choose(rest, F.struct(*order)).alias("_row"), *(value.alias(name) for name, value in extras.items())
+        choose(rest, F.struct(*order)).alias("_row"), *(value.alias(name) for name, value in totals.items())
     )
-    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns), *extras)
+    return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns), *totals)

@@ -70,8 +70,9 @@ def answers(responses: DataFrame) -> DataFrame:
         F.coalesce(F.array_size("data"), F.lit(0)).alias("item_count"),
         F.when(fault.isNull(), F.nullif(F.col("pagination.next_page"), F.lit(""))).alias("next_cursor"),
     )
-    allowed = top_per_group(attempts, _REQUEST, ["requested_at", "response_id"], 1 + RETRIES)
-    return first_per_key(allowed.where("is_final"), _REQUEST, ["place"]).drop("requested_at", "is_final", "place")
+    order = ["requested_at", "response_id"]
+    allowed = top_per_group(attempts, _REQUEST, order, 1 + RETRIES).drop("place")
+    return first_per_key(allowed.where("is_final"), _REQUEST, order).drop("requested_at", "is_final")
 
 
 def follow_cursors(runs: DataFrame, responses: DataFrame, short_chain: int = SHORT_CHAIN) -> DataFrame:

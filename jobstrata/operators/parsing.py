@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobstrata.functions.json_text import object_columns
 from jobstrata.schemas import JOB, SKILL_EVENT, subset
@@ -15,12 +16,14 @@ def payload_text() -> Column:
     return F.make_valid_utf8(F.col("payload").cast("string"))
 
 
-def parse_jobs(messages: DataFrame, *fields: str) -> DataFrame:
-    """Adds the job's fields to each message, all null unless the payload is a JSON object.
+def with_fields(messages: DataFrame, schema: StructType) -> DataFrame:
+    """Adds the fields of ``schema`` to each message, all null unless the payload is a JSON object."""
+    return messages.select("*", object_columns(F.col("payload").cast("string"), schema))
+
 
-    Naming ``fields`` saves decoding the others.
-    """
-    return messages.select("*", object_columns(payload_text(), subset(JOB, *fields)))
+def parse_jobs(messages: DataFrame, *fields: str) -> DataFrame:
+    """Adds the job's fields to each message. Naming ``fields`` saves decoding the others."""
+    return with_fields(messages, subset(JOB, *fields))
 
 
 def valid_messages(messages: DataFrame, *fields: str) -> DataFrame:
@@ -44,5 +47,5 @@ def dead_letter_json() -> Column:
 
 
 def skill_events(messages: DataFrame, *fields: str) -> DataFrame:
-    """Adds the skill event's fields to each message, all null unless the payload is a JSON object."""
-    return messages.select("*", object_columns(payload_text(), subset(SKILL_EVENT, *fields)))
+    """Adds the skill event's fields, or the named ones, to each message."""
+    return with_fields(messages, subset(SKILL_EVENT, *fields))

@@ -2,6 +2,7 @@
 
 Rows are dealt into slices by a hash of ``spread_by``, a column that varies within the group, and
 are only ever shuffled by group and slice together. The hash is deterministic, so retries are safe.
+The joins are sort-merge by hint: Spark's size estimates overlook generators and would broadcast too much.
 """
 
 from collections.abc import Callable, Sequence
@@ -27,14 +28,14 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
     slices = salted.groupBy(*keys, "_slice").agg(*(fold(value).alias(name) for name, (fold, value) in totals.items()))
     group = Window.partitionBy(*keys)
     whole = slices.withColumns({name: fold(name).over(group) for name, (fold, _) in totals.items()})
-    return salted.join(whole, [*keys, "_slice"]).drop("_slice")
+    return salted.join(whole.hint("merge"), [*keys, "_slice"]).drop("_slice")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-joins ``table``, which has one row per key, copying its rows only to the slices that ask for them."""
     salted = _salted(rows, spread_by)
-    answers = salted.select(*keys, "_slice").distinct().join(table, list(keys))
-    return salted.join(answers, [*keys, "_slice"], "left").drop("_slice")
+    answers = salted.select(*keys, "_slice").distinct().join(table.hint("merge"), list(keys))
+    return salted.join(answers.hint("merge"), [*keys, "_slice"], "left").drop("_slice")
 
 
 def fits_broadcast(table: DataFrame) -> bool:

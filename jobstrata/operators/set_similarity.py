@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from jobstrata.operators.ranking import top_per_group
 from jobstrata.operators.salting import lookup, with_group_totals
+from jobstrata.session import shuffle_partitions
 from jobstrata.storage.workspace import materialise
 
 SHORT_SET = 12
@@ -33,6 +34,7 @@ def nearest_sets(sets: DataFrame, count: int, threshold: float, short_set: int =
         .groupBy("members")
         .agg(F.min("id").alias("id"), F.collect_list("id").alias("holders"))
         .withColumns({"size": F.size("members"), "needs_others": F.size("holders") < keep})
+        .repartition(shuffle_partitions(sets.sparkSession), "id")
     )
     pairs = _meet(_subsets(distinct, threshold, short_set), keep, threshold)
     if not distinct.where(F.col("size") > short_set).isEmpty():

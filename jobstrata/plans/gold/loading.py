@@ -42,7 +42,7 @@ def gold_stage_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     lake = Lake(spark, output_dir)
     silver = read_table(spark, data_dir, "silver_jobs")
     _store_rejects(lake, silver)
-    database = serving_database(spark, lake.folder)
+    database = serving_database(lake.folder, silver)
     database.replace(STAGE_TABLE, latest_deliveries(silver))
     return database.read(STAGE_TABLE, split_by="delivery_id").select("id", *GOLD_ATTRIBUTES)
 

@@ -47,8 +47,9 @@ def distinct_jobs_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_company_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the database table from which dashboards read each company's jobs and deliveries."""
-    database = serving_database(spark, job_folder(spark, output_dir))
-    database.replace(SERVED_TABLE, materialise(distinct_jobs_by_company(spark, data_dir)))
+    counts = materialise(distinct_jobs_by_company(spark, data_dir))
+    database = serving_database(job_folder(spark, output_dir), counts)
+    database.replace(SERVED_TABLE, counts)
     return database.read(SERVED_TABLE, split_by="first_seen")
 
 

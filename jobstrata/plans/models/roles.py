@@ -1,7 +1,7 @@
 """Role families: jobs that ask for similar skills, whatever their titles say."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,20 +9,18 @@ from jobstrata.operators.skill_sets import job_skill_sets
 from jobstrata.sources.tables import read_table
 from jobstrata.storage.workspace import materialise
 
-# Rarer skills than these are close to zero in every cluster's mean, so they cannot decide a job's family.
-VOCABULARY_SIZE = 2_048
+# Hashing gives every skill a dimension without a vocabulary, and keeps the model's size fixed.
+SKILL_SLOTS = 1 << 13
 
 
 def role_clusters(spark: SparkSession, data_dir: str, families: int = 12, seed: int = 0) -> DataFrame:
     """Group jobs into role families by k-means over their skill sets, and name each family's top skill."""
-    jobs = materialise(job_skill_sets(read_table(spark, data_dir, "skill_messages")))
-    common = jobs.select(F.explode("skills").alias("skill")).groupBy("skill").count().orderBy(F.desc("count"), "skill")
-    vocabulary = [row.skill for row in common.take(VOCABULARY_SIZE)]
-    if not vocabulary:
-        return spark.createDataFrame([], "job_id string, skill_count int, cluster_no int, top_skill string")
-
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "skills", "features").transform(jobs)
-    clustered = KMeans(k=families, seed=seed, predictionCol="cluster_no").fit(vectors).transform(vectors)
+    hasher = HashingTF(inputCol="skills", outputCol="features", numFeatures=SKILL_SLOTS, binary=True)
+    jobs = materialise(hasher.transform(job_skill_sets(read_table(spark, data_dir, "skill_messages"))))
+    if jobs.isEmpty():
+        clustered = jobs.withColumn("cluster_no", F.lit(0))
+    else:
+        clustered = KMeans(k=families, seed=seed, predictionCol="cluster_no").fit(jobs).transform(jobs)
     top_skills = (
         clustered.select("cluster_no", F.explode("skills").alias("skill"))
         .groupBy("cluster_no", "skill")

@@ -78,14 +78,15 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the older feed's categories from titles and descriptions, to place the adverts it calls unknown."""
     latest = latest_adverts(read_table(spark, data_dir, "legacy_files"), "title", "description", "category")
     adverts = materialise(latest.withColumn("given_tag", F.nullif(F.col("category.tag"), F.lit("unknown"))))
-    tags = F.lit(StringIndexer(inputCol="given_tag", outputCol="label").fit(adverts).labels).cast("array<string>")
+    known_tags = StringIndexer(inputCol="given_tag", outputCol="label").fit(adverts).labels
+    tags = F.lit(known_tags).cast("array<string>")
     examples = adverts.select(
         "id",
         "given_tag",
         (F.array_position(tags, F.col("given_tag")) - 1.0).alias("label"),
         F.concat(with_word_pairs(words("title", "title")), words("description")).alias("tokens"),
     )
-    placed = cross_predict(examples, _classifier, F.col("prediction"), fallback=None)
+    placed = cross_predict(examples, _classifier, F.col("prediction"), fallback=None, classes=len(known_tags))
     predicted_tag = F.get(tags, F.col("predicted").cast("int"))
     return placed.select(F.col("id").alias("advert_id"), "given_tag", predicted_tag.alias("predicted_tag"))
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from jobstrata.operators.set_similarity import nearest_sets
 from jobstrata.operators.skill_sets import count_pairs, job_skill_sets
-from jobstrata.session import shuffle_partitions
+from jobstrata.schemas import record
+from jobstrata.session import no_rows, shuffle_partitions
 from jobstrata.sources.tables import read_table
 from jobstrata.storage.workspace import materialise
 
@@ -32,7 +33,7 @@ def skill_bundles(spark: SparkSession, data_dir: str, min_percent: int = 1, min_
     jobs = sets.count()
     needed = max(min_jobs, -(-jobs * min_percent // 100))
     if jobs < needed:
-        return spark.createDataFrame([], "bundle string, skill_count int, job_count long, support double")
+        return no_rows(spark, record(bundle="string", skill_count="integer", job_count="long", support="double"))
     # FP-growth takes the ceiling of support times jobs. Half a job less keeps float error out of it.
     miner = FPGrowth(itemsCol="skills", minSupport=(needed - 0.5) / jobs, numPartitions=shuffle_partitions(spark))
     return miner.fit(sets).freqItemsets.select(

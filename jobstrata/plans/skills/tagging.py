@@ -31,7 +31,7 @@ def skill_serving_table(
 ) -> DataFrame:
     """Replace the database table that serves Silver with its skill flags and without the descriptions."""
     silver = read_table(spark, data_dir, "silver_jobs").select(*DELIVERY_FIELDS, *flat_job_columns())
-    database = serving_database(spark, job_folder(spark, output_dir))
+    database = serving_database(job_folder(spark, output_dir), silver)
     database.replace(SERVED_TABLE, silver.withColumns(flag_columns("description", skills)).drop("description"))
     return database.read(SERVED_TABLE, split_by="delivery_id")
 

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from jobstrata.functions.pay import is_finite
 from jobstrata.session import runs_in_one_process, setting
+from jobstrata.storage import files
 from jobstrata.storage.catalog import LakeCatalog
 from jobstrata.storage.versioned import SnapshotTable
 
 CONNECTIONS = 8
 ROWS_PER_TRIP = 5_000
 LOAD_ATTEMPTS = 3
+EMBEDDED_ROWS = 100_000
 
 
 class JdbcDatabase:
@@ -165,14 +167,17 @@ def configured_database(spark: SparkSession) -> JdbcDatabase | None:
     return JdbcDatabase(spark, url, properties, int(setting(spark, "jdbc.connections") or CONNECTIONS))
 
 
-def serving_database(spark: SparkSession, folder: str) -> Database:
-    """The configured database, or else one that lives in ``folder``.
+def serving_database(folder: str, source: DataFrame) -> Database:
+    """The configured database, or else one in ``folder`` that suits the ``source`` to be served.
 
-    A one-process session embeds Derby there. Executors on other machines could not open an embedded
-    database, so a cluster falls back to catalog tables.
+    Derby lives in the application's own process, so it is chosen only if there are no other executors and
+    the source is small. Anything else gets catalog tables. A folder keeps the kind that it started with.
     """
+    spark = source.sparkSession
     if configured := configured_database(spark):
         return configured
-    if runs_in_one_process(spark) and folder.startswith(("/", "file:")):
-        return EmbeddedDatabase(spark, f"{folder.removeprefix('file:')}/database")
-    return CatalogDatabase(spark, f"{folder}/database")
+    embedded, tables = f"{folder}/derby", f"{folder}/database"
+    can_embed = runs_in_one_process(spark) and folder.startswith(("/", "file:")) and not files.exists(spark, tables)
+    if can_embed and (files.exists(spark, embedded) or source.count() <= EMBEDDED_ROWS):
+        return EmbeddedDatabase(spark, embedded.removeprefix("file:"))
+    return CatalogDatabase(spark, tables)

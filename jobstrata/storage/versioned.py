@@ -6,7 +6,7 @@ is therefore invisible, and no file is overwritten. Each table expects one write
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobstrata.operators.dedupe import last_per_key
+from jobstrata.operators.salting import fits_broadcast
 from jobstrata.session import no_rows
 from jobstrata.storage import files
 
@@ -44,13 +45,8 @@ class _VersionedFolder:
 
     def versions(self) -> list[Version]:
         """The committed folders that make up the table now, oldest first."""
-        committed = []
-        for marker in files.matching(self.spark, self.path, "[0-9]*-[0-9]*-*/_SUCCESS"):
-            name = marker.split("/")[-2]
-            first, last, _ = name.split("-")
-            committed.append(Version(int(first), int(last), f"{self.path}/{name}"))
         live: list[Version] = []
-        for version in sorted(committed, key=lambda v: (-v.last, v.first, v.path)):
+        for version in sorted(self._committed("[0-9]*"), key=lambda v: (-v.last, v.first, v.path)):
             if not live or version.last < live[-1].first:
                 live.append(version)
         return live[::-1]
@@ -59,6 +55,12 @@ class _VersionedFolder:
         """The lowest commit number above all committed ones; 0 for a new table."""
         return max((version.last + 1 for version in self.versions()), default=0)
 
+    def _committed(self, first_commit: str) -> Iterator[Version]:
+        for marker in files.matching(self.spark, self.path, f"{first_commit}-[0-9]*-*/_SUCCESS"):
+            name = marker.split("/")[-2]
+            first, last, _ = name.split("-")
+            yield Version(int(first), int(last), f"{self.path}/{name}")
+
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
             if self.schema is None:
@@ -102,7 +104,7 @@ class BatchLog(_VersionedFolder):
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Stores a batch unless it is there already, and returns it as stored."""
-        stored = [version for version in self.versions() if version.last == batch_id]
+        stored = list(self._committed(f"{batch_id:010d}"))
         return self._scan(stored or [self._commit(rows, batch_id, batch_id)])
 
     def read(self) -> DataFrame:
@@ -154,11 +156,11 @@ class KeyedTable(_VersionedFolder):
         self._retire(earlier)
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that match ``wanted``, a frame of some of the key columns."""
+        """The current rows, or only those with ``wanted`` keys. A few are found by one scan, without a shuffle."""
         versions = self.versions()
         rows = self._scan(versions)
-        if wanted is not None:
-            rows = rows.join(wanted, wanted.columns, "left_semi")
+        if versions and wanted is not None:
+            rows = rows.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, wanted.columns, "left_semi")
         return (self._resolve(rows) if len(versions) > 1 else rows).select(*self.columns)
 
     def keys_ever(self, condition: Column) -> DataFrame:

@@ -1,6 +1,7 @@
 """Appending a stream of topic messages to a database table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobstrata.schemas import MESSAGE_KEY
 from jobstrata.session import no_rows
@@ -30,11 +31,12 @@ class DatabaseSink:
 
     def read(self) -> DataFrame:
         """One row per message that was appended."""
-        return self.database.read(self.table, split_by="msg_offset").dropDuplicates(list(MESSAGE_KEY))
+        return self.database.read(self.table, split_by="msg_offset").distinct()
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         if self._may_be_replay:
-            stored = self.read().select(*MESSAGE_KEY)
+            lowest = batch.agg(F.min("msg_offset")).first()[0]
+            stored = self.read().where(F.col("msg_offset") >= lowest).select(*MESSAGE_KEY)
             batch = batch.join(stored, list(MESSAGE_KEY), "left_anti")
         self.database.append(self.table, batch)
         self._may_be_replay = False

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobstrata.operators.parsing import dead_letter_fields, dead_messages, payload_text, skill_events
 from jobstrata.schemas import MESSAGE, MESSAGE_KEY
 from jobstrata.sources.topics import Topic, recorded_topic
-from jobstrata.storage.databases import serving_database
+from jobstrata.storage.databases import Database, serving_database
 from jobstrata.storage.lake import Lake
 from jobstrata.streaming.database_sink import DatabaseSink
 from jobstrata.streaming.runner import run_streams
@@ -27,18 +27,16 @@ def archive_topic(topic: Topic, lake: Lake, name: str, since: datetime | None =
 
 
 def follow_skill_events(
-    topic: Topic, lake: Lake, started_at: datetime | None = None, interval: str | None = None
+    topic: Topic, database: Database, checkpoints: str, started_at: datetime | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Appends the skill events that arrive after the first start to the serving database, unfiltered.
+    """Appends the skill events that arrive after the first start to a database, unfiltered.
 
     The list of skills is stored as JSON text, which every database can hold, and read back as a list.
     """
-    since = first_start(lake.spark, f"{lake.checkpoints}/skill_events_start", started_at)
-    events = skill_events(topic.read_stream(lake.spark, since), "job_id", "title", "skills")
-    sink = DatabaseSink(serving_database(lake.spark, lake.folder), "skill_events")
-    sink.run(
-        events.select(*MESSAGE_KEY, "job_id", "title", F.to_json("skills").alias("skills")), lake.checkpoints, interval
-    )
+    since = first_start(database.spark, f"{checkpoints}/skill_events_start", started_at)
+    events = skill_events(topic.read_stream(database.spark, since), "job_id", "title", "skills")
+    sink = DatabaseSink(database, "skill_events")
+    sink.run(events.select(*MESSAGE_KEY, "job_id", "title", F.to_json("skills").alias("skills")), checkpoints, interval)
     return sink.read().withColumn("skills", F.from_json("skills", "array<string>"))
 
 
@@ -67,8 +65,9 @@ def skill_events_stream(
     started_at: datetime = SKILL_STREAM_START,
 ) -> DataFrame:
     """Follow the skill topic from its end and append each event, with its skills, to a database table."""
-    topic = recorded_topic(data_dir, "skill_messages", files_per_batch)
-    return follow_skill_events(topic, Lake(spark, output_dir), started_at).select(
+    lake, topic = Lake(spark, output_dir), recorded_topic(data_dir, "skill_messages", files_per_batch)
+    database = serving_database(lake.folder, topic.read(spark))
+    return follow_skill_events(topic, database, lake.checkpoints, started_at).select(
         "job_id",
         "title",
         F.array_size("skills").alias("skill_count"),
@@ -80,9 +79,8 @@ def serve_dead_letters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Append each dead message, with its place in the topic, to a database table where support can look it up."""
-    lake = Lake(spark, output_dir)
-    dead = dead_messages(recorded_topic(data_dir, "job_messages", files_per_batch).read_stream(spark))
-    letters = dead.select(*MESSAGE_KEY, "arrived_at", *dead_letter_fields())
-    sink = DatabaseSink(serving_database(spark, lake.folder), "dead_messages")
+    lake, topic = Lake(spark, output_dir), recorded_topic(data_dir, "job_messages", files_per_batch)
+    letters = dead_messages(topic.read_stream(spark)).select(*MESSAGE_KEY, "arrived_at", *dead_letter_fields())
+    sink = DatabaseSink(serving_database(lake.folder, topic.read(spark)), "dead_messages")
     sink.run(letters, lake.checkpoints)
     return sink.read()

@@ -57,3 +57,13 @@ def test_gold_goes_to_the_database_if_one_is_configured(spark, configure, tmp_pa
     data_dir = write_tables(tmp_path / "data", job_messages=messages({"id": "a", "title": "t"}))
     cli.main(["stream", str(tmp_path / "lake"), "--topic", f"{data_dir}/job_messages.parquet"], spark)
     assert [row.id for row in DatabaseGold(configured_database(spark)).read().collect()] == ["a"]
+
+
+def test_the_other_streams_run_from_the_command_line(spark, tmp_path):
+    data_dir, lake = write_tables(tmp_path / "data", job_messages=messages({"id": "a"})), tmp_path / "lake"
+    jobs, skills = (f"{data_dir}/{name}_messages.parquet" for name in ("job", "skill"))
+    cli.main(["live", str(lake), "ingest_counters", "--topic", jobs], spark)
+    cli.main(["enrich", str(lake), "--topic", jobs, "--skill-topic", skills], spark)
+    cli.main(["skill-stream", str(lake), "--topic", skills], spark)
+    for table in ("ingest_counters/hours", "skill_enrichment/jobs", "database/skill_events"):
+        assert list((lake / table).rglob("_SUCCESS"))

@@ -4,9 +4,11 @@ import pytest
 
 from jobstrata.definitions import has_definition
 from jobstrata.jobs import JOBS
+from jobstrata.storage import databases
 from tests.comparing import assert_same_rows, defined_result
 
 DEFINED_JOBS = [name for name in JOBS if has_definition(name)]
+SERVING_JOBS = ["gold_stage_load", "skill_serving_table", "skill_events_stream", "stream_database_upsert"]
 
 # Makes small tables take the paths meant for large ones, in a session whose defaults don't help.
 AS_ON_A_FOREIGN_CLUSTER = {
@@ -30,6 +32,13 @@ def test_job_matches_its_definition_on_odd_rows(spark, configure, odd_dir, name)
     assert_same_rows(JOBS[name](spark, odd_dir), expected)
 
 
+@pytest.mark.parametrize("name", SERVING_JOBS)
+def test_serving_job_matches_its_definition_without_a_jdbc_database(spark, odd_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(databases, "runs_in_one_process", lambda session: False)
+    assert_same_rows(JOBS[name](spark, odd_dir, str(tmp_path)), defined_result(name, odd_dir))
+    assert not (tmp_path / "derby").exists()
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(spark, empty_dir, name):
     result = JOBS[name](spark, empty_dir)

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from jobstrata.jobs import JOBS
+from jobstrata.operators.dedupe import last_per_key
+from jobstrata.schemas import DELIVERY_ORDER
+from jobstrata.sources.tables import read_table
 
 
 def plan(rows):
@@ -40,6 +43,11 @@ def test_deduplication_reduces_each_task_before_its_one_shuffle(spark, odd_dir):
     assert text.count("Exchange") == 1 and "partial_max_by" in text and "Window" not in text
 
 
+def test_the_last_row_per_key_is_chosen_in_each_task_before_the_shuffle(spark, odd_dir):
+    text = plan(last_per_key(read_table(spark, odd_dir, "silver_jobs"), ["id"], DELIVERY_ORDER).select("id", "title"))
+    assert re.search("Exchange .*\n.*WindowGroupLimit .* 1, Partial", text) and "description" not in text
+
+
 def test_top_rows_per_group_are_cut_before_the_shuffle(spark, odd_dir):
     assert re.search("WindowGroupLimit .* Partial", plan(JOBS["top_companies_by_location"](spark, odd_dir)))
 

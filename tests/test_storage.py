@@ -74,7 +74,7 @@ def test_many_upserts_are_merged_into_few_folders(spark, tmp_path):
 @pytest.mark.parametrize("in_database", [False, True])
 def test_gold_takes_each_jobs_last_titled_message_whole(spark, tmp_path, in_database):
     lake = Lake(spark, str(tmp_path))
-    stream = MainStream(None, lake, DatabaseGold(serving_database(spark, lake.folder)) if in_database else None)
+    stream = MainStream(None, lake, DatabaseGold(EmbeddedDatabase(spark, f"{tmp_path}/derby")) if in_database else None)
     sent = [("a", "v1", 10), ("a", "v2", 20), ("b", "v1", 30), ("a", "v3", None), ("a ", "", 0.1234565), ("b", None, 5)]
     topic = [message(offset, dict(zip(("id", "title", "salary_min"), job))) for offset, job in enumerate(sent)]
 
@@ -126,14 +126,24 @@ def test_a_nan_does_not_fail_the_embedded_database(spark, tmp_path):
     assert content(database.read("served", "number")) == [(0, None), (1, None), (2, 1e308)]
 
 
-def test_the_serving_database_suits_the_session(spark, configure, tmp_path, monkeypatch):
-    assert isinstance(serving_database(spark, str(tmp_path)), EmbeddedDatabase)
+def test_derby_is_embedded_only_for_small_sources_in_one_process(spark, tmp_path, monkeypatch):
+    small, large = spark.range(1), spark.range(databases.EMBEDDED_ROWS + 1)
+
+    def kind(folder, source):
+        database = serving_database(f"{tmp_path}/{folder}", source)
+        database.replace("served", small)
+        return type(database)
+
+    assert kind("small_at_first", small) is kind("small_at_first", large) is EmbeddedDatabase
+    assert kind("large_at_first", large) is kind("large_at_first", small) is CatalogDatabase
     monkeypatch.setattr(databases, "runs_in_one_process", lambda session: False)
-    assert isinstance(serving_database(spark, str(tmp_path)), CatalogDatabase)
+    assert kind("on_a_cluster", small) is CatalogDatabase
+
 
+def test_a_configured_database_comes_first(spark, configure, tmp_path):
     url = f"jdbc:derby:{tmp_path}/named;create=true"
     configure({"spark.jobstrata.jdbc.url": url, "spark.jobstrata.jdbc.driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    database = serving_database(spark, str(tmp_path))
+    database = serving_database(str(tmp_path), spark.range(1))
     assert database.url == url and not database.has_table("anything")
 
 

@@ -11,6 +11,7 @@ from jobstrata.plans.lake.upkeep import apply_retention, load_partitions
 from jobstrata.schemas import JOB_FIELDS
 from jobstrata.sources.tables import read_table
 from jobstrata.storage.lake import Lake
+from jobstrata.storage.packed_files import unpack_files, unpack_lines
 from jobstrata.storage.versioned import SnapshotTable
 from tests.comparing import assert_same_rows, defined_result
 from tests.tables import delivery, messages, table_frame, write_tables
@@ -109,6 +110,15 @@ def test_a_rebuild_picks_a_most_recently_published_row_and_replaces_the_last_one
     assert rebuilt_rows == defined_result("bronze_sink", data_dir).num_rows
 
 
+def test_a_backfill_reads_folders_like_packed_files_and_adds_to_silver(spark, odd_dir):
+    lake = Lake(spark)
+    dumps = unpack_lines(read_table(spark, odd_dir, "dump_lines"))
+    adverts = unpack_files(read_table(spark, odd_dir, "legacy_files"))
+    added = JOBS["silver_backfill"](spark, odd_dir, lake.folder, dump_folder=dumps, advert_folder=adverts)
+    assert_same_rows(added, defined_result("silver_backfill", odd_dir))
+    assert_same_rows(lake.read_silver().select("id"), added.select("id"))
+
+
 def test_a_dump_that_spans_many_splits_keeps_its_line_order(spark, configure, tmp_path, capsys):
     configure({"spark.sql.files.maxPartitionBytes": 500})
     (tmp_path / "dumps").mkdir()
