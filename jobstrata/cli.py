@@ -12,10 +12,11 @@ from datetime import UTC, datetime
 from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from jobstrata.jobs import JOBS, SUBJECTS, Job, summary
 from jobstrata.operators import paging
-from jobstrata.plans.ingestion.polling import poll_live
+from jobstrata.plans.ingestion.polling import next_run_id, poll_live
 from jobstrata.plans.ingestion.raw_files import clean_dump_folder, scan_advert_folder
 from jobstrata.plans.lake.catalog import register_lake
 from jobstrata.plans.lake.recovery import rebuild_layers
@@ -32,7 +33,7 @@ from jobstrata.streaming.analytics.counters import IngestCounters
 from jobstrata.streaming.analytics.enrichment import SkillEnrichment
 from jobstrata.streaming.analytics.listings import ListingPeriods
 from jobstrata.streaming.analytics.trending import TrendingSkills
-from jobstrata.streaming.layers.feeds import follow_skill_events
+from jobstrata.streaming.layers.feeds import archive_topic, follow_skill_events
 from jobstrata.streaming.layers.health import HealthLog
 from jobstrata.streaming.main_stream import MainStream
 
@@ -72,10 +73,10 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 def poll(spark: SparkSession, args: argparse.Namespace) -> int:
     """Search the live API once and publish the jobs to a topic. A failed search publishes nothing."""
     api = SearchApi(args.api_url, os.environ.get(TOKEN_VARIABLE, ""))
-    now = datetime.now(UTC)
+    lake = Lake(spark, args.lake)
     settings = {name: getattr(args, name) for name in ("search_title", "countries", "max_pages", "page_limit")}
-    this_run = one_row(spark, run_id=int(now.timestamp() * 1000), started_at=now, **settings)
-    return 1 if poll_live(api, this_run, open_topic(args.topic), Lake(spark, args.lake)) else 0
+    this_run = one_row(spark, run_id=F.lit(next_run_id(lake)).cast("long"), started_at=datetime.now(UTC), **settings)
+    return 1 if poll_live(api, this_run, open_topic(args.topic), lake) else 0
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -97,6 +98,11 @@ def skill_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     follow_skill_events(open_topic(args.topic, args.batch_limit), database, lake.checkpoints, interval=args.interval)
 
 
+def archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a topic into a lake, where the jobs that read messages can then run."""
+    archive_topic(open_topic(args.topic, args.batch_limit), Lake(spark, args.lake), args.table, interval=args.interval)
+
+
 def live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one of the live results current in a lake. Trending skills come from the skill topic."""
     result = LIVE_RESULTS[args.result](spark, Lake(spark, args.lake).folder)
@@ -186,6 +192,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--page-limit", type=int, default=paging.DEFAULT_PAGE_LIMIT)
     add(stream, streaming).add_argument("--dead-letter-topic", type=kafka_topic, help="by default a folder in the lake")
     add(skill_stream, streaming)
+    add(archive, streaming).add_argument("table", choices=("job_messages", "skill_messages"))
     add(live, streaming).add_argument("result", choices=LIVE_RESULTS)
     add(enrich, streaming).add_argument("--skill-topic", required=True)
     add(register, on_lake).add_argument("--database", default="job_lake")

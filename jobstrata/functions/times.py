@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 SECONDS_PER_DAY = 86_400
 
 _DATE = r"\A\d{4}(-\d\d(-\d\d)?)?\z"

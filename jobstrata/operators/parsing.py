@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobstrata.functions.json_text import object_columns
-from jobstrata.schemas import JOB, SKILL_EVENT, subset
+from jobstrata.schemas import JOB, JOB_FIELDS, SKILL_EVENT, subset
 
 # The one error text that consumers of the dead letters match on.
 DEAD_LETTER_ERROR = "Unable to parse job payload or missing job id"
 
+# Leaves room for eight million partitions of a trillion messages each.
+OFFSET_BITS = 40
+
 
 def payload_text() -> Column:
     """The payload as text, with the replacement character for bytes that are not UTF-8."""
@@ -31,6 +34,12 @@ def valid_messages(messages: DataFrame, *fields: str) -> DataFrame:
     return parse_jobs(messages, *fields).where(F.col("id").isNotNull())
 
 
+def as_deliveries(jobs: DataFrame) -> DataFrame:
+    """Valid messages as Silver rows: the job, when it arrived, and its place in the topic as one number."""
+    place = F.shiftleft("partition_id", OFFSET_BITS).bitwiseXOR(F.col("msg_offset"))
+    return jobs.select(*JOB_FIELDS, place.alias("delivery_id"), F.col("arrived_at").alias("ingested_at"))
+
+
 def dead_messages(messages: DataFrame) -> DataFrame:
     """The messages that :func:`valid_messages` leaves out, unchanged."""
     return parse_jobs(messages, "id").where(F.col("id").isNull()).drop("id")

@@ -1,11 +1,12 @@
-"""The most similar sets by Jaccard similarity, exactly, without comparing all pairs.
+"""The most similar sets by Jaccard similarity, without comparing all pairs.
 
-Equal sets are searched once. Short sets are not compared to find each other: two sets meet in their
-intersection, and of the sets that hold a given subset the smallest are the most similar, so a subset
-needs to remember only as many holders as there are neighbours to find.
+Equal sets are searched once. Short sets find each other exactly and in linear time: two sets meet in their
+intersection, and of the sets that hold a given subset the smallest are the most similar, so a subset needs
+to remember only as many holders as there are neighbours to find.
 
-Long sets have too many subsets and offer only those that lack one member. A prefix filter (Xiao et al.,
-"Top-k set similarity joins", ICDE 2009) then fetches every other set that could still do better.
+Long sets have too many subsets and offer only those that lack one member. What that can miss is bounded and
+measured. If it might be too much, a prefix filter (Xiao et al., "Top-k set similarity joins", ICDE 2009)
+fetches every other set that could still do better, which makes the result exact.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,10 +22,13 @@ SHORT_SET = 12
 _SLACK = 1e-9
 
 
-def nearest_sets(sets: DataFrame, count: int, threshold: float, short_set: int = SHORT_SET) -> DataFrame:
+def nearest_sets(
+    sets: DataFrame, count: int, threshold: float, *, completeness: float = 1.0, short_set: int = SHORT_SET
+) -> DataFrame:
     """Up to ``count`` rows per ``id``: ``place``, ``neighbour`` and a ``similarity`` of at least ``threshold``.
 
-    ``sets`` has a unique ``id`` and sorted, distinct, non-empty ``members``.
+    ``sets`` has a unique ``id`` and sorted, distinct, non-empty ``members``. Every similarity is exact, and their
+    sum is certain to reach the share ``completeness`` of the greatest possible one.
     """
     # A set is its own best match, so one more is kept until the end.
     keep = count + 1
@@ -36,17 +40,20 @@ def nearest_sets(sets: DataFrame, count: int, threshold: float, short_set: int =
         .withColumns({"size": F.size("members"), "needs_others": F.size("holders") < keep})
         .repartition(shuffle_partitions(sets.sparkSession), "id")
     )
-    pairs = _meet(_subsets(distinct, threshold, short_set), keep, threshold)
-    if not distinct.where(F.col("size") > short_set).isEmpty():
-        pairs = materialise(pairs)
-        pairs = _contenders(distinct, pairs, keep, threshold, short_set).union(pairs.drop("similarity")).distinct()
 
-    others = F.slice(F.filter("matches", lambda match: match["neighbour"] != F.col("id")), 1, count)
-    return (
-        lookup(sets, _best_holders(pairs, distinct, keep, threshold), ["members"], spread_by="id")
-        .select("id", F.posexplode(others).alias("index", "match"))
-        .select("id", (F.col("index") + 1).alias("place"), "match.neighbour", "match.similarity")
-    )
+    def matched(pairs: DataFrame) -> DataFrame:
+        others = F.slice(F.filter("matches", lambda match: match["neighbour"] != F.col("id")), 1, count)
+        per_set = _best_holders(pairs, distinct, keep, threshold)
+        return lookup(sets, per_set, ["members"], spread_by="id").select(
+            "id", F.size("members").alias("size"), others.alias("matches")
+        )
+
+    met = materialise(_meet(_subsets(distinct, threshold, short_set), keep, threshold))
+    found = materialise(matched(met))
+    if not _is_complete(found, count, threshold, completeness, short_set):
+        found = matched(_contenders(distinct, met, keep, threshold, short_set).union(met.drop("similarity")).distinct())
+    listed = found.select("id", F.posexplode("matches").alias("index", "match"))
+    return listed.select("id", (F.col("index") + 1).alias("place"), "match.neighbour", "match.similarity")
 
 
 def _subsets(sets: DataFrame, threshold: float, short_set: int) -> DataFrame:
@@ -88,6 +95,17 @@ def _meet(subsets: DataFrame, keep: int, threshold: float) -> DataFrame:
     return _most_similar(met, keep)
 
 
+def _is_complete(found: DataFrame, count: int, threshold: float, completeness: float, short_set: int) -> bool:
+    """Whether the matches would still be complete enough if every missed pair were as similar as its sizes allow."""
+    with_a_long_set = F.least(F.col("size") / (short_set + 1), F.lit(1.0))
+    missed = F.when(with_a_long_set >= threshold, with_a_long_set)
+    places = [F.coalesce(F.get("matches.similarity", place), F.lit(0.0)) for place in range(count)]
+    longest, reached, possible = found.agg(
+        F.max("size"), F.sum(sum(places)), F.sum(sum(F.greatest(similarity, missed) for similarity in places))
+    ).first()
+    return (longest or 0) <= short_set or reached >= completeness * possible
+
+
 def _contenders(sets: DataFrame, found: DataFrame, keep: int, threshold: float, short_set: int) -> DataFrame:
     """The pairs with a long set that might be more similar than the asker's weakest match so far.
 

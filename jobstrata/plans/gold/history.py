@@ -40,7 +40,11 @@ def job_versions(silver: DataFrame) -> DataFrame:
 
 
 def job_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the history that Gold overwrites: every successive state of each job and what changed in it."""
+    """Store the history that Gold overwrites: every successive state of each job and what changed in it.
+
+    A version lasts from ``valid_from`` until the next one starts and covers ``deliveries`` identical deliveries.
+    Going back to an earlier state makes a new version.
+    """
     table = SnapshotTable(spark, f"{job_folder(spark, output_dir)}/job_history")
     stored = table.replace(job_versions(read_table(spark, data_dir, "silver_jobs")))
     period = ("version_no", "valid_from", "valid_to", "deliveries", "changed_fields")
@@ -73,7 +77,10 @@ def gold_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the jobs that Gold lacks, holds in another state than Silver's last, or holds without a delivery."""
+    """Find the jobs that Gold lacks, holds in another state than Silver's last, or holds without a delivery.
+
+    There is one row per id of either table. Where the ``status`` is ``different``, ``differing`` names the columns.
+    """
     accepted, _ = split_by_gold_rules(read_table(spark, data_dir, "silver_jobs"))
     served = read_table(spark, data_dir, "jobs_gold").select("id", gold_state().alias("served"))
     differs = F.col("state") != F.col("served")

@@ -38,7 +38,11 @@ def gold_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_stage_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the database's staging table with each job's last acceptable delivery."""
+    """Replace the database's staging table with each job's last acceptable delivery.
+
+    Deliveries without a title go to the ``rejected_deliveries`` folder first, so they cannot hide an earlier good
+    one. The result is read back from the database.
+    """
     lake = Lake(spark, output_dir)
     silver = read_table(spark, data_dir, "silver_jobs")
     _store_rejects(lake, silver)
@@ -48,7 +52,11 @@ def gold_stage_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def gold_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge Silver into a restored Gold table, and say of each row whether it was inserted, updated or kept."""
+    """Merge Silver into a restored Gold table, and say of each row whether it was inserted, updated or kept.
+
+    A job's last delivery with a title replaces its whole row, nulls included; nothing is deleted. Deliveries
+    without a title go to the ``rejected_deliveries`` folder. The merge shows only once it is complete.
+    """
     lake = Lake(spark, output_dir)
     restored, silver = read_table(spark, data_dir, "jobs_gold"), read_table(spark, data_dir, "silver_jobs")
     lake.gold.start_from(restored)

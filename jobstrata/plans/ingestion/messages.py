@@ -18,7 +18,11 @@ from jobstrata.sources.tables import read_table
 
 
 def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse each message against the job schema, keeping its raw text and marking whether it is valid."""
+    """Parse each message against the job schema, keeping its raw text and marking whether it is valid.
+
+    A payload that is not one JSON object gives null in every field. A field of the wrong type is null, except that
+    a text field takes the JSON spelling of any value.
+    """
     return parse_jobs(read_table(spark, data_dir, "job_messages")).select(
         *MESSAGE_KEY, payload_text().alias("raw"), F.col("id").isNotNull().alias("is_valid"), *flat_job_columns()
     )

@@ -11,6 +11,7 @@ from jobstrata.operators.paging import follow_cursors, found_jobs, has_failed, p
 from jobstrata.sources.search_api import SearchApi
 from jobstrata.sources.tables import read_table
 from jobstrata.sources.topics import FolderTopic, Topic
+from jobstrata.storage import files
 from jobstrata.storage.appending import append_missing, missing_from
 from jobstrata.storage.lake import Lake
 from jobstrata.storage.workspace import materialise
@@ -38,24 +39,39 @@ def publish_runs(runs: DataFrame, responses: DataFrame, topic: Topic, lake: Lake
 def poll_live(api: SearchApi, runs: DataFrame, topic: Topic, lake: Lake) -> int:
     """Calls the API for the runs that are not on record yet, and then acts like :func:`publish_runs`.
 
-    Runs and attempts are recorded under the lake's ``polls`` folder, where the reports can read them.
+    Runs and attempts are recorded in the lake, where the reports can read them.
     """
-    runs = materialise(missing_from(lake.path("polls/poll_runs.parquet"), runs, ["run_id"]))
+    runs = materialise(missing_from(lake.table("poll_runs"), runs, ["run_id"]))
     responses = materialise(api.fetch(runs))
-    append_missing(lake.path("polls/api_responses.parquet"), responses, ["run_id"])
+    append_missing(lake.table("api_responses"), responses, ["run_id"])
     failed_runs = publish_runs(runs, responses, topic, lake)
-    append_missing(lake.path("polls/poll_runs.parquet"), runs, ["run_id"])
+    append_missing(lake.table("poll_runs"), runs, ["run_id"])
     return failed_runs
 
 
+def next_run_id(lake: Lake) -> int:
+    """The id after the last run on record. A run that broke off has left no record, so its id is used again."""
+    if not files.exists(lake.spark, lake.table("poll_runs")):
+        return 1
+    return (read_table(lake.spark, lake.folder, "poll_runs").agg(F.max("run_id")).first()[0] or 0) + 1
+
+
 def ingest_api_to_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every job that a successful run found as one JSON message, and return the topic's content."""
+    """Publish every job that a successful run found as one JSON message, and return the topic's content.
+
+    The recorded responses stand in for the API; :func:`poll_live` is the same with the real one. A country that a
+    run lists twice is published twice, and a job keeps all its source fields.
+    """
     published = _publish_recorded(Lake(spark, output_dir), data_dir).read(spark)
     return published.select("run_id", "country", "page_no", "item_no", "job_id", F.col("payload").cast("string"))
 
 
 def poll_to_gold(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the whole chain: API pages to the topic, and the topic to Bronze, dead letters, Silver and Gold."""
+    """Run the whole chain: API pages to the topic, and the topic to Bronze, dead letters, Silver and Gold.
+
+    Gold starts from the ``jobs_gold`` table. Each job ends up as its last run delivered it, stamped with that run's
+    start.
+    """
     lake = Lake(spark, output_dir)
     lake.gold.start_from(read_table(spark, data_dir, "jobs_gold"))
     MainStream(_publish_recorded(lake, data_dir), lake).run()
@@ -63,7 +79,11 @@ def poll_to_gold(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def rest_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how each search ended, so that failures and silent cuts at the page cap show."""
+    """Report how each search ended, so that failures and silent cuts at the page cap show.
+
+    There is one row per run and country. Its ``outcome`` is ``complete`` if the cursors ran out and ``capped`` if
+    the page cap came first. ``no_answer``, ``http_error`` and ``bad_page`` say why a request failed.
+    """
     runs, responses = _recorded(spark, data_dir)
     outcomes = search_outcomes(runs, follow_cursors(runs, responses))
     return outcomes.select("run_id", "country", "outcome", "pages_read", "job_count")

@@ -29,7 +29,10 @@ def republish_deliveries(silver: DataFrame, topic: Topic, partitions: int = 64)
 
 
 def publish_keyed_messages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish Silver's deliveries keyed by job id, so that each job's updates stay together and in order."""
+    """Publish Silver's deliveries keyed by job id, so that each job's updates stay together and in order.
+
+    A delivery that Silver holds twice is sent once. ``key_seq`` numbers each job's messages from 1.
+    """
     topic = FolderTopic(f"{job_folder(spark, output_dir)}/keyed_topic")
     republish_deliveries(read_table(spark, data_dir, "silver_jobs"), topic)
     return topic.read(spark).select(

@@ -13,7 +13,10 @@ from jobstrata.sources.tables import read_table
 
 
 def jobs_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count distinct jobs and employers per searched country, and the jobs that other countries also list."""
+    """Count distinct jobs and employers per searched country, and the jobs that other countries also list.
+
+    Remote jobs appear under several countries, so the ``job_share`` values can add up to more than 1.
+    """
     deliveries = (
         read_table(spark, data_dir, "silver_jobs")
         .select("id", F.lower(trimmed_or_null("country")).alias("country"), company_name())
@@ -36,7 +39,10 @@ def jobs_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remote_vs_onsite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare remote and on-site jobs, by each job's last delivery, per country and month of first sight."""
+    """Compare remote and on-site jobs, by each job's last delivery, per country and month of first sight.
+
+    ``remote_share`` leaves out the jobs that don't say.
+    """
     deliveries = read_table(spark, data_dir, "silver_jobs").select("id", "country", "has_remote", *DELIVERY_ORDER)
     jobs = last_per_key(deliveries, ["id"], DELIVERY_ORDER, first_seen=F.min("ingested_at"))
     remote = F.col("has_remote")
@@ -49,7 +55,11 @@ def remote_vs_onsite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def area_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the older feed's adverts and employers at every level of its place hierarchy, with map centres."""
+    """Count the older feed's adverts and employers at every level of its place hierarchy, with map centres.
+
+    Each advert's last copy counts under its country, its country and region, and so on down its list of places. A
+    centre is the mean over the adverts that have both coordinates.
+    """
     files = read_table(spark, data_dir, "legacy_files")
     levels = (
         latest_adverts(files, "location", "company", "latitude", "longitude")

@@ -13,7 +13,11 @@ DASHBOARD_PERCENTILES = (10, 25, 50, 75, 90)
 
 
 def salary_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the salary range, mean and exact quartiles of each job title per currency."""
+    """Report the salary range, mean and exact quartiles of each job title per currency.
+
+    A job's pay is the middle of its range. Only Gold jobs with a positive, ordered range and a currency count, and
+    no outlier is removed.
+    """
     jobs = (
         read_table(spark, data_dir, "jobs_gold")
         .where(pay.is_priced())

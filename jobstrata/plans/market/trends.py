@@ -12,7 +12,10 @@ from jobstrata.sources.tables import read_table
 
 
 def posting_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count Gold's jobs per publication date, with seven-day totals, week-on-week growth and a running total."""
+    """Count Gold's jobs per publication date, with seven-day totals, week-on-week growth and a running total.
+
+    Only dates with jobs have a row, but the totals run over calendar days. ``growth`` is null after an empty week.
+    """
     days = (
         read_table(spark, data_dir, "jobs_gold")
         .where(F.col("published").isNotNull())
@@ -73,7 +76,11 @@ def open_jobs_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, for each week's new jobs, the share that is still listed in every later week."""
+    """Show, for each week's new jobs, the share that is still listed in every later week.
+
+    A job belongs to the week of its first delivery and counts as listed until the week of its last, so a missed
+    poll does not end it. Weeks start on Monday.
+    """
     endings = (
         _listing_spans(spark, data_dir)
         .groupBy(week_start("first_date").alias("cohort_week"), week_start("last_date").alias("last_week"))

@@ -32,7 +32,11 @@ def one_edit_links(forms: DataFrame) -> DataFrame:
 
 
 def company_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every company name the most used name among its variants in case, punctuation and single typos."""
+    """Give every company name the most used name among its variants in case, punctuation and single typos.
+
+    Names are compared by their lower-cased letters and digits. From eight characters on, one edit counts as a typo,
+    and chains of typos form one cluster.
+    """
     names = materialise(
         read_table(spark, data_dir, "silver_jobs")
         .select(company_name(), "id")

@@ -46,7 +46,10 @@ def forecast_days(daily: DataFrame, origins: DataFrame, horizon: int) -> DataFra
 
 
 def posting_forecast(spark: SparkSession, data_dir: str, horizon: int = 14) -> DataFrame:
-    """Forecast each country's new jobs for the next two weeks, and for the last two as a test."""
+    """Forecast each country's new jobs for the next two weeks, and for the last two as a test.
+
+    The test forecast uses only earlier days, and has the ``actual_jobs`` beside it.
+    """
     silver = read_table(spark, data_dir, "silver_jobs").select("id", "country", *DELIVERY_ORDER)
     daily = materialise(
         first_per_key(silver, ["id"], DELIVERY_ORDER, last_seen=F.max("ingested_at"))

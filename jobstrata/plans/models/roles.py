@@ -17,10 +17,12 @@ def role_clusters(spark: SparkSession, data_dir: str, families: int = 12, seed:
     """Group jobs into role families by k-means over their skill sets, and name each family's top skill."""
     hasher = HashingTF(inputCol="skills", outputCol="features", numFeatures=SKILL_SLOTS, binary=True)
     jobs = materialise(hasher.transform(job_skill_sets(read_table(spark, data_dir, "skill_messages"))))
-    if jobs.isEmpty():
-        clustered = jobs.withColumn("cluster_no", F.lit(0))
-    else:
+    # Spark's k-means fails unless there are two different points.
+    point = F.xxhash64("features")
+    if jobs.agg(F.min(point) < F.max(point)).first()[0]:
         clustered = KMeans(k=families, seed=seed, predictionCol="cluster_no").fit(jobs).transform(jobs)
+    else:
+        clustered = jobs.withColumn("cluster_no", F.lit(0))
     top_skills = (
         clustered.select("cluster_no", F.explode("skills").alias("skill"))
         .groupBy("cluster_no", "skill")

@@ -60,7 +60,11 @@ def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remote_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from each job's last title, location and description how likely it is to be remote."""
+    """Learn from each job's last title, location and description how likely it is to be remote.
+
+    Every job gets a probability, those that state ``has_remote`` from a model that did not see them. A job counts
+    once however often it was delivered.
+    """
     silver = read_table(spark, data_dir, "silver_jobs")
     deliveries = silver.select("id", "title", "location", "description", "has_remote", *DELIVERY_ORDER)
     tokens = F.concat(words("title", "title"), words("location", "place"), with_word_pairs(words("description")))
@@ -75,7 +79,10 @@ def remote_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the older feed's categories from titles and descriptions, to place the adverts it calls unknown."""
+    """Learn the older feed's categories from titles and descriptions, to place the adverts it calls unknown.
+
+    Tagged adverts are predicted too, by a model that did not see them, so a disagreement can point to a wrong tag.
+    """
     latest = latest_adverts(read_table(spark, data_dir, "legacy_files"), "title", "description", "category")
     adverts = materialise(latest.withColumn("given_tag", F.nullif(F.col("category.tag"), F.lit("unknown"))))
     known_tags = StringIndexer(inputCol="given_tag", outputCol="label").fit(adverts).labels

@@ -10,7 +10,10 @@ from jobstrata.sources.tables import read_table
 
 
 def api_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the API's errors, rate limits and 95th percentile response time per day and country."""
+    """Report the API's errors, rate limits and 95th percentile response time per day and country.
+
+    Every attempt counts, retries included. ``p95_ms`` is a time that was really measured, not an interpolation.
+    """
     status = F.col("status")
     errors = {
         "no_answer": status.isNull(),
@@ -59,7 +62,10 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ranges of offsets that are missing from the topic, which the streams skip without complaint."""
+    """List the ranges of offsets that are missing from the topic, which the streams skip without complaint.
+
+    Each row is the stretch between two neighbouring messages of a partition, with the times at which they arrived.
+    """
     messages = read_table(spark, data_dir, "job_messages").drop("payload")
     message = F.struct("msg_offset", "arrived_at")
     paired = scan_in_order(messages, ["partition_id"], ["msg_offset"], lower=previous(message))

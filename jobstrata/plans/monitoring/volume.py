@@ -33,7 +33,11 @@ SKETCHES_PER_MERGE = 1_000
 
 
 def freshness_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the hours from publication to first delivery per country and week, with exact percentiles."""
+    """Measure the hours from publication to first delivery per country and week, with exact percentiles.
+
+    Jobs without a readable date, or with one after their delivery, are counted apart and left out of the
+    percentiles.
+    """
     silver = read_table(spark, data_dir, "silver_jobs").select("id", "country", "published", *DELIVERY_ORDER)
     jobs = first_per_key(silver, ["id"], DELIVERY_ORDER).select(
         country_or_unknown(),
@@ -58,7 +62,11 @@ def freshness_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the days on which a country's deliveries stopped, halved or doubled against the week before."""
+    """Flag the days on which a country's deliveries stopped, halved or doubled against the week before.
+
+    Every country has a row for every date, so that a silent day shows. The ``baseline`` is the median of the seven
+    days before, which one outage does not move; without a positive one there is no alert.
+    """
     delivered = materialise(
         read_table(spark, data_dir, "silver_jobs")
         .groupBy(country_or_unknown(), utc_date("ingested_at").alias("ingestion_date"))
@@ -106,7 +114,10 @@ def merge_job_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_jobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate distinct jobs per country for any day, week or month from small stored daily summaries."""
+    """Estimate distinct jobs per country for any day, week or month from small stored daily summaries.
+
+    A job that is delivered on several days counts once in their week and month. ``deliveries`` is exact.
+    """
     table = SnapshotTable(spark, f"{job_folder(spark, output_dir)}/daily_job_sketches")
     return merge_job_sketches(table.replace(daily_job_sketches(read_table(spark, data_dir, "silver_jobs"))))
 

@@ -13,7 +13,10 @@ from jobstrata.storage.workspace import materialise
 
 
 def skill_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the jobs that share each pair of skills, and their lift: how many times more than chance."""
+    """Count the jobs that share each pair of skills, and their lift: how many times more than chance.
+
+    A job's skills are those of all its events, trimmed and lower-cased. Jobs with equal skills are paired up once.
+    """
     jobs = job_skill_sets(read_table(spark, data_dir, "skill_messages"))
     sets = materialise(jobs.groupBy("skills").agg(F.count("*").alias("jobs")))
     singles = sets.select(F.explode("skills").alias("skill"), "jobs").groupBy("skill").agg(F.sum("jobs"))
@@ -44,7 +47,13 @@ def skill_bundles(spark: SparkSession, data_dir: str, min_percent: int = 1, min_
     )
 
 
-def similar_jobs(spark: SparkSession, data_dir: str, count: int = 5, threshold: float = 0.5) -> DataFrame:
-    """Offer for each job the five others whose skills overlap most with its own, if by at least half."""
+def similar_jobs(
+    spark: SparkSession, data_dir: str, count: int = 5, threshold: float = 0.5, completeness: float = 0.9
+) -> DataFrame:
+    """Offer for each job the five others whose skills overlap most with its own, if by at least half.
+
+    Similarity is shared skills over combined skills. A neighbour may be missed where one of the two jobs lists
+    more than twelve skills, but only while the similarities provably sum to ``completeness`` of the best possible.
+    """
     sets = job_skill_sets(read_table(spark, data_dir, "skill_messages")).toDF("id", "members")
-    return nearest_sets(sets, count, threshold).toDF("job_id", "place", "similar_job_id", "similarity")
+    return nearest_sets(sets, count, threshold, completeness).toDF("job_id", "place", "similar_job_id", "similarity")

@@ -17,7 +17,10 @@ from jobstrata.sources.tables import read_table
 
 
 def skill_demand_trend(spark: SparkSession, data_dir: str, skills: Sequence[str] = CORE_SKILLS) -> DataFrame:
-    """Track the share of each week's new jobs that ask for each skill, beside the week before."""
+    """Track the share of each week's new jobs that ask for each skill, beside the week before.
+
+    A job counts in the week of its first delivery and is judged by its last description.
+    """
     weeks = (
         _latest_texts(spark, data_dir)
         .select(week_start(utc_date("first_seen")).alias("week_start"), each_skill("text", skills))
@@ -30,7 +33,10 @@ def skill_demand_trend(spark: SparkSession, data_dir: str, skills: Sequence[str]
 
 
 def skill_salary_premium(spark: SparkSession, data_dir: str, skills: Sequence[str] = CORE_SKILLS) -> DataFrame:
-    """Compare the exact median pay of the jobs that ask for a skill with that of the others, per currency."""
+    """Compare the exact median pay of the jobs that ask for a skill with that of the others, per currency.
+
+    A ``pay_ratio`` above 1 means that those jobs pay more. It is not adjusted for seniority or role.
+    """
     jobs = (
         read_table(spark, data_dir, "jobs_gold")
         .where(F.col("job_description").isNotNull() & pay.is_priced())
@@ -54,7 +60,11 @@ def skill_salary_premium(spark: SparkSession, data_dir: str, skills: Sequence[st
 
 
 def skill_source_agreement(spark: SparkSession, data_dir: str, skills: Sequence[str] = CORE_SKILLS) -> DataFrame:
-    """Count, per skill, the jobs on which descriptions and skill events agree and disagree."""
+    """Count, per skill, the jobs on which descriptions and skill events agree and disagree.
+
+    Only jobs that have both a description and an event with a list count. Many ``declared_only`` jobs suggest that
+    the search of descriptions lacks a spelling.
+    """
     events = skill_events(read_table(spark, data_dir, "skill_messages"), "job_id", "skills")
     declared = (
         events.where(F.col("skills").isNotNull())

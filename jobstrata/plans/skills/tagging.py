@@ -17,7 +17,10 @@ SERVED_TABLE = "gold_job_skills"
 
 
 def skill_flags(spark: SparkSession, data_dir: str, skills: Sequence[str] = CORE_SKILLS, show: int = 20) -> DataFrame:
-    """Flag which skills each delivery's description names as whole words, and print a sample."""
+    """Flag which skills each delivery's description names as whole words, and print a sample.
+
+    "PL/SQL" asks for SQL, while "NoSQL" and "JavaScript" ask for nothing. A null description gives null flags.
+    """
     flags = flag_columns("description", skills)
     flagged = read_table(spark, data_dir, "silver_jobs").withColumns(flags)
     result = flagged.select("delivery_id", "id", F.col("title").alias("job_title"), *flags)
@@ -37,7 +40,10 @@ def skill_serving_table(
 
 
 def skill_term_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tag every Gold job with the skills of the hand-kept term list, aliases and names with symbols included."""
+    """Tag every Gold job with the skills of the hand-kept term list, aliases and names with symbols included.
+
+    There is one row per job and skill found. ``term_count`` says how many of the skill's spellings occur.
+    """
     texts = read_table(spark, data_dir, "jobs_gold").select("id", F.col("job_description").alias("text"))
     hits = find_terms(texts, read_table(spark, data_dir, "skill_terms"))
     return hits.groupBy("id", "skill").agg(F.count("*").alias("term_count"))

@@ -11,6 +11,7 @@ def record(**fields: DataType | str) -> StructType:
     return schema
 
 
+# The fields of a posting as the search API sends them.
 JOB = record(
     id="string",
     title="string",
@@ -31,8 +32,10 @@ SALARY_FIELDS = ("salary_min", "salary_max")
 DELIVERY = record(delivery_id="long", ingested_at="timestamp", country="string")
 DELIVERY_FIELDS = tuple(DELIVERY.fieldNames())
 
+# The fields of an event on the skill topic. Its timestamp is in epoch seconds.
 SKILL_EVENT = record(job_id="string", title="string", skills=ArrayType(StringType()), timestamp="double")
 
+# The fields that jobs use of an advert from the older feed.
 ADVERT = record(
     id="string",
     title="string",
@@ -55,6 +58,7 @@ MESSAGE = record(partition_id="long", msg_offset="long", arrived_at="timestamp",
 
 MONEY = DecimalType(38, 6)
 
+# The columns of the serving table, which dashboards rely on.
 GOLD = record(
     id="string",
     job_title="string",

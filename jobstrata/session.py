@@ -4,19 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Used unless the cluster says otherwise. RocksDB keeps the streams' state, which has no bound, off the heap.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session suited to the jobs. They also run unchanged in a session built elsewhere."""
-    builder = SparkSession.builder.appName("jobstrata").config(map=SESSION_DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("jobstrata").config(map=START_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in SQL_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def setting(spark: SparkSession, name: str) -> str | None:

@@ -1,8 +1,13 @@
-"""The feed's input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder."""
+"""The feed's input tables, each a Parquet file or folder named ``<table>.parquet`` in one data folder.
+
+A lake that the live pipeline feeds is such a folder too, so the reports run on it as it stands.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobstrata.schemas import DELIVERY, GOLD, JOB, MESSAGE, overlay, record
+from jobstrata.storage import files
+from jobstrata.storage.gold import LakeGold
 
 TABLE_SCHEMAS = {
     "job_messages": MESSAGE,
@@ -41,4 +46,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, which spares Spark a pass over the file footers."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path, lake_gold = table_path(data_dir, name), f"{data_dir}/{LakeGold.FOLDER}"
+    if name == "jobs_gold" and files.exists(spark, lake_gold) and not files.exists(spark, path):
+        return LakeGold(spark, lake_gold).read()
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)

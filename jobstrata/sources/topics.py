@@ -64,16 +64,23 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet. With no broker to number the messages, their publisher does."""
+    """A topic kept as Parquet. With no broker to number the messages, their publisher does.
+
+    A batch takes the oldest unread files: ``files_per_batch`` of them, or else up to ``bytes_per_batch``,
+    so that a failure late in a long backlog does not undo all the work.
+    """
 
     path: str
     files_per_batch: int | None = None
+    bytes_per_batch: int | None = 1 << 40
 
     def read_stream(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
         """The topic as a stream, from its start or from the instant ``since``."""
         reader = spark.readStream.schema(MESSAGE)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        elif self.bytes_per_batch is not None:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         source = self.path
         if files.is_file(spark, source):
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.

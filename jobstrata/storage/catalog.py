@@ -50,7 +50,11 @@ class LakeCatalog:
 
     def register_silver(self, location: str) -> None:
         """A table of the job fields over Silver's Parquet files."""
-        self._register(SILVER_TABLE, JOB, "USING parquet", location)
+        self.register_parquet(SILVER_TABLE, JOB, location)
+
+    def register_parquet(self, name: str, schema: StructType, location: str) -> None:
+        """A table over a Parquet folder."""
+        self._register(name, schema, "USING parquet", location)
 
     def register_partitioned(self, name: str, schema: StructType, by: Sequence[str], location: str) -> None:
         """A table over ``column=value`` Parquet folders, with every partition that is there now."""
@@ -76,9 +80,11 @@ class LakeCatalog:
         """)
 
     def _register(self, name: str, schema: StructType, layout: str, location: str) -> None:
-        table = self.qualified(name)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({schema.toDDL()}) {layout} LOCATION :location",
-            {"location": location},
-        )
-        self.spark.catalog.refreshTable(table)
+        """Creates the table, or points it at ``location``. One with other columns is left for its owner to drop."""
+        table, place = self.qualified(name), {"location": location}
+        if not self.spark.catalog.tableExists(table):
+            self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) {layout} LOCATION :location", place)
+        elif set(self.read(name).columns) == set(schema.fieldNames()):
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :location", place)
+        else:
+            raise ValueError(f"{table} exists with other columns than {schema.fieldNames()}")

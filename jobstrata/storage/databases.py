@@ -134,12 +134,8 @@ class CatalogDatabase:
     def replace(self, table: str, rows: DataFrame) -> None:
         """Writes a new snapshot and then points the table's name at it."""
         snapshot = SnapshotTable(self.spark, f"{self.folder}/{table}")
-        snapshot.replace(rows)
-        name, location = self.catalog.qualified(table), snapshot.versions()[-1].path
-        if self.has_table(table):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :location", {"location": location})
-        else:
-            self.spark.catalog.createTable(name, location, "parquet")
+        stored = snapshot.replace(rows)
+        self.catalog.register_parquet(table, stored.schema, snapshot.versions()[-1].path)
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Adds rows, creating the table if it is missing."""

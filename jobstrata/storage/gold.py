@@ -32,6 +32,8 @@ def changes_from_deliveries(silver: DataFrame) -> DataFrame:
 class LakeGold:
     """Gold as Parquet. With ``newest_wins`` a later publication date counts before a later arrival."""
 
+    FOLDER = "gold"
+
     def __init__(self, spark: SparkSession, path: str, newest_wins: bool = False):
         self.precedence = ["published", *_feed_order()] if newest_wins else _feed_order()
         self.table = KeyedTable(spark, path, _STORED, ["id"], self.precedence)

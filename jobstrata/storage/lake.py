@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from jobstrata.schemas import JOB, MESSAGE, MESSAGE_KEY
 from jobstrata.session import no_rows
 from jobstrata.sources.bronze import read_bronze
+from jobstrata.sources.tables import table_path
 from jobstrata.storage import files
 from jobstrata.storage.gold import LakeGold
 from jobstrata.storage.versioned import KeyedTable
@@ -24,15 +25,19 @@ class Lake:
         self.folder = job_folder(spark, folder)
         self.bronze = self.path("bronze")
         self.dead_letters = self.path("dead_letters")
-        self.silver = self.path("silver")
+        self.silver = self.table("silver_jobs")
         self.checkpoints = self.path("checkpoints")
-        self.gold = LakeGold(spark, self.path("gold"))
+        self.gold = LakeGold(spark, self.path(LakeGold.FOLDER))
         self.gold_rejects = KeyedTable(spark, self.path("gold_rejects"), MESSAGE, MESSAGE_KEY)
 
     def path(self, name: str) -> str:
         """A folder inside the lake."""
         return f"{self.folder}/{name}"
 
+    def table(self, name: str) -> str:
+        """Where the lake keeps one of the tables that jobs read."""
+        return table_path(self.folder, name)
+
     def silver_addition(self, origin: str) -> str:
         """Where a batch job adds rows to Silver. Readers of a stream's folder see only the stream's files."""
         return self.path(f"silver_additions/{origin}")
@@ -47,6 +52,7 @@ class Lake:
 
     def read_silver(self) -> DataFrame:
         """Silver in the job schema: what the stream wrote and what batch jobs have added."""
-        folders = files.matching(self.spark, self.folder, "{silver,silver_additions/*}")
+        streamed = [self.silver] if files.exists(self.spark, self.silver) else []
+        folders = streamed + files.matching(self.spark, self.folder, "silver_additions/*")
         reader = self.spark.read.schema(JOB)
         return reduce(DataFrame.unionByName, map(reader.parquet, folders), no_rows(self.spark, JOB))

@@ -83,7 +83,10 @@ class SkillEnrichment:
 def stream_job_skill_join(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Enrich each job with the skill events that arrive within a day of its first message."""
+    """Enrich each job with the skill events that arrive within a day of its first message.
+
+    Every job has a row, with the number of such events and their distinct skills joined by ``|``.
+    """
     enrichment = SkillEnrichment(spark, job_folder(spark, output_dir))
     enrichment.run(
         recorded_topic(data_dir, "job_messages", files_per_batch),

@@ -52,7 +52,10 @@ class TrendingSkills:
 def stream_trending_skills(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the ten most mentioned skills of each sliding week, by event time."""
+    """Keep the ten most mentioned skills of each sliding week, by event time.
+
+    An event mentions each of its skills once, whatever their case and padding. Ties go to the first name.
+    """
     trending = TrendingSkills(spark, job_folder(spark, output_dir))
     trending.run(recorded_topic(data_dir, "skill_messages", files_per_batch))
     return trending.leaders()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstrata.operators.parsing import dead_letter_fields, dead_messages, payload_text, skill_events
-from jobstrata.schemas import MESSAGE, MESSAGE_KEY
+from jobstrata.schemas import MESSAGE_KEY
+from jobstrata.sources.tables import read_table
 from jobstrata.sources.topics import Topic, recorded_topic
 from jobstrata.storage.databases import Database, serving_database
 from jobstrata.storage.lake import Lake
@@ -18,11 +19,13 @@ from jobstrata.streaming.start_time import first_start
 SKILL_STREAM_START = datetime(2026, 3, 8, tzinfo=UTC)
 
 
-def archive_topic(topic: Topic, lake: Lake, name: str, since: datetime | None = None) -> DataFrame:
-    """Copies a topic into the lake, exactly once, so that it can be replayed after the broker has expired it."""
-    writer = topic.read_stream(lake.spark, since).writeStream.format("parquet").option("path", lake.path(name))
-    run_streams({name: writer}, lake.checkpoints)
-    archived = lake.spark.read.schema(MESSAGE).parquet(lake.path(name))
+def archive_topic(
+    topic: Topic, lake: Lake, table: str, since: datetime | None = None, interval: str | None = None
+) -> DataFrame:
+    """Copies a topic into a table of the lake, exactly once, where jobs can read it after the broker has expired it."""
+    writer = topic.read_stream(lake.spark, since).writeStream.format("parquet").option("path", lake.table(table))
+    run_streams({table: writer}, lake.checkpoints, interval)
+    archived = read_table(lake.spark, lake.folder, table)
     return archived.select(*MESSAGE_KEY, "arrived_at", payload_text().alias("raw"))
 
 
@@ -45,7 +48,7 @@ def stream_scan_replay(
 ) -> DataFrame:
     """Archive the job topic from its earliest message, in batches of a settable size."""
     topic = recorded_topic(data_dir, "job_messages", files_per_batch)
-    return archive_topic(topic, Lake(spark, output_dir), "job_archive")
+    return archive_topic(topic, Lake(spark, output_dir), "job_messages")
 
 
 def stream_scan_latest(
@@ -53,8 +56,8 @@ def stream_scan_latest(
 ) -> DataFrame:
     """Archive the skill topic from where it ended when the job was first started."""
     lake = Lake(spark, output_dir)
-    since = first_start(spark, f"{lake.checkpoints}/skill_archive_start", started_at)
-    return archive_topic(recorded_topic(data_dir, "skill_messages"), lake, "skill_archive", since)
+    since = first_start(spark, f"{lake.checkpoints}/skill_messages_start", started_at)
+    return archive_topic(recorded_topic(data_dir, "skill_messages"), lake, "skill_messages", since)
 
 
 def skill_events_stream(
@@ -64,7 +67,11 @@ def skill_events_stream(
     files_per_batch: int | None = None,
     started_at: datetime = SKILL_STREAM_START,
 ) -> DataFrame:
-    """Follow the skill topic from its end and append each event, with its skills, to a database table."""
+    """Follow the skill topic from its end and append each event, with its skills, to a database table.
+
+    Messages from before ``started_at`` are skipped. The result shows each stored list as its length and as text
+    joined by ``|``; an unreadable message is a row of nulls.
+    """
     lake, topic = Lake(spark, output_dir), recorded_topic(data_dir, "skill_messages", files_per_batch)
     database = serving_database(lake.folder, topic.read(spark))
     return follow_skill_events(topic, database, lake.checkpoints, started_at).select(

@@ -65,7 +65,7 @@ class HealthLog:
             return self._gold_files.pop(batch_id, 0)
 
         def logged(name: int | str) -> int | None:
-            log = self.lake.path(f"{output}/_spark_metadata/{name}")
+            log = f"{getattr(self.lake, output)}/_spark_metadata/{name}"
             return files.count_lines(self.lake.spark, log) - 1 if files.exists(self.lake.spark, log) else None
 
         def up_to(batch: int) -> int:

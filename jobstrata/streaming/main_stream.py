@@ -12,8 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from jobstrata.operators.dedupe import last_per_key
 from jobstrata.operators.gold import is_acceptable
-from jobstrata.operators.parsing import dead_letter_json, dead_messages, valid_messages
-from jobstrata.schemas import JOB_FIELDS
+from jobstrata.operators.parsing import as_deliveries, dead_letter_json, dead_messages, valid_messages
 from jobstrata.sources.bronze import bronze_text
 from jobstrata.sources.topics import KafkaTopic, Topic
 from jobstrata.storage.gold import GoldStore, changes_from_messages
@@ -74,8 +73,7 @@ class MainStream:
         return letters.writeStream.format("text").option("path", self.lake.dead_letters)
 
     def _silver(self, messages: DataFrame) -> DataStreamWriter:
-        jobs = valid_messages(messages).select(*JOB_FIELDS)
-        return jobs.writeStream.format("parquet").option("path", self.lake.silver)
+        return as_deliveries(valid_messages(messages)).writeStream.format("parquet").option("path", self.lake.silver)
 
     def _gold(self, messages: DataFrame) -> DataStreamWriter:
         return messages.writeStream.foreachBatch(self.upsert_gold)

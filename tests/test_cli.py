@@ -47,6 +47,12 @@ def test_postings_get_from_the_api_to_sql(spark, tmp_path, monkeypatch, capsys):
     assert spark.table("from_cli.silver_jobs_flat").count() == spark.table("from_cli.bronze_jobs").count() == 4
     assert LakeGold(spark, f"{lake}/rebuilt/gold").read().count() == 2
 
+    cli.main(["archive", lake, "job_messages", *topic], spark)
+    assert [row.deliveries for row in JOBS["job_history"](spark, lake).collect()] == [2, 2]
+    assert sum(row.duplicate_id for row in JOBS["quality_report"](spark, lake).collect()) == 2
+    assert [row.jobs_published for row in sorted(JOBS["ingestion_run_report"](spark, lake).collect())] == [2, 0, 2]
+    assert JOBS["recent_gold"](spark, lake).count() == 2
+
     cli.main(["compact-gold", lake], spark)
     gold = spark.read.parquet(capsys.readouterr().out.splitlines()[-1])
     assert sorted(row.id for row in gold.collect()) == ["ZA-0", "ZA-1"]

@@ -1,4 +1,6 @@
-"""Every job against its SQL definition, which DuckDB evaluates."""
+"""Every job against its SQL definition, which DuckDB evaluates: on the sample, on odd rows and on no rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,6 +10,7 @@ from jobstrata.storage import databases
 from tests.comparing import assert_same_rows, defined_result
 
 DEFINED_JOBS = [name for name in JOBS if has_definition(name)]
+OPEN_ENDED_JOBS = [name for name in JOBS if not has_definition(name)]
 SERVING_JOBS = ["gold_stage_load", "skill_serving_table", "skill_events_stream", "stream_database_upsert"]
 
 # Makes small tables take the paths meant for large ones, in a session whose defaults don't help.
@@ -19,17 +22,30 @@ AS_ON_A_FOREIGN_CLUSTER = {
 }
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition_on_the_sample(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), defined_result(name, sample_dir))
+@pytest.fixture(scope="module", params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, odd_dir):
+    """The outcome of every selected job. They run side by side, because each leaves most cores idle."""
+    session = spark.newSession()
+    if data_dir == odd_dir:
+        for name, value in AS_ON_A_FOREIGN_CLUSTER.items():
+            session.conf.set(name, value)
+    selected = {test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames}
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(lambda job: job(session, data_dir).toArrow(), JOBS[name]) for name in selected}
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_definition_on_odd_rows(spark, configure, odd_dir, name):
-    configure(AS_ON_A_FOREIGN_CLUSTER)
-    expected = defined_result(name, odd_dir)
-    assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, odd_dir), expected)
+def test_job_matches_its_definition(results, data_dir, name):
+    assert_same_rows(results[name].result(), defined_result(name, data_dir))
+
+
+def test_the_odd_rows_give_every_job_something_to_return(odd_dir):
+    assert [name for name in DEFINED_JOBS if not defined_result(name, odd_dir).num_rows] == []
 
 
 @pytest.mark.parametrize("name", SERVING_JOBS)
@@ -39,12 +55,10 @@ def test_serving_job_matches_its_definition_without_a_jdbc_database(spark, odd_d
     assert not (tmp_path / "derby").exists()
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_runs_on_empty_tables(spark, empty_dir, name):
-    result = JOBS[name](spark, empty_dir)
-    if has_definition(name):
-        assert_same_rows(result, defined_result(name, empty_dir))
-    elif name == "stream_health_metrics":
-        assert [(row.rows_read, row.failed) for row in result.collect()] == [(0, False)] * 4
+@pytest.mark.parametrize("name", OPEN_ENDED_JOBS)
+def test_open_ended_job_runs_on_empty_tables(spark, empty_dir, name):
+    rows = JOBS[name](spark, empty_dir).collect()
+    if name == "stream_health_metrics":
+        assert [(row.rows_read, row.failed) for row in rows] == [(0, False)] * 4
     else:
-        assert result.collect() == []
+        assert rows == []

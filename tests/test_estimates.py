@@ -71,8 +71,9 @@ def test_similar_jobs_reach_the_greatest_possible_similarity(spark, sample_dir):
     shared, sizes = vectors @ vectors.T, vectors.sum(axis=1)
     similarity = shared / (sizes[:, None] + sizes - shared) - np.eye(len(sizes))
     best = np.sort(similarity)[:, -5:]
-    found = JOBS["similar_jobs"](spark, sample_dir).toPandas()
-    assert sorted(found.similarity) == sorted(best[best >= 0.5])
+    exact, usual = (JOBS["similar_jobs"](spark, sample_dir, **wish).toPandas() for wish in ({"completeness": 1}, {}))
+    assert sorted(exact.similarity) == sorted(best[best >= 0.5])
+    assert usual.similarity.sum() >= 0.999 * exact.similarity.sum()
 
 
 def test_pay_is_estimated_much_better_than_by_the_median(spark, large_sample_dir):

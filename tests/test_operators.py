@@ -112,7 +112,7 @@ def test_nearest_sets_are_the_true_ones(spark, short_set, threshold):
     sets = [frozenset(draw.sample(range(14), draw.randint(1, 9))) for _ in range(150)]
     sets += [frozenset(draw.sample(range(30), draw.randint(13, 28))) for _ in range(20)] + [sets[0]] * 80 + sets[1:9]
     rows = frame(spark, "id long, members array<int>", enumerate(map(sorted, sets)))
-    found = nearest_sets(rows, 5, threshold, short_set).orderBy("place").collect()
+    found = nearest_sets(rows, 5, threshold, short_set=short_set).orderBy("place").collect()
 
     for number, members in enumerate(sets):
         similarity = {n: len(members & other) / len(members | other) for n, other in enumerate(sets) if n != number}
@@ -120,3 +120,10 @@ def test_nearest_sets_are_the_true_ones(spark, short_set, threshold):
         own = [row for row in found if row.id == number]
         assert [row.similarity for row in own] == [similarity[row.neighbour] for row in own] == best
         assert [row.place for row in own] == list(range(1, len({row.neighbour for row in own}) + 1))
+
+
+@pytest.mark.parametrize(("easy_sets", "finds_the_long_pair"), [(6, True), (200, False)])
+def test_long_sets_are_searched_in_full_unless_they_cannot_matter(spark, easy_sets, finds_the_long_pair):
+    sets = [list(range(20)), list(range(3, 23))] + [[99]] * easy_sets
+    found = nearest_sets(frame(spark, "id long, members array<int>", enumerate(sets)), 5, 0.5, completeness=0.9)
+    assert found.count() == 5 * easy_sets + 2 * finds_the_long_pair

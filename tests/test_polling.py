@@ -55,11 +55,11 @@ def test_failed_requests_are_kept(spark, polled):
 
 
 def test_a_temporary_error_is_retried_four_times(spark, polled):
-    assert read_table(spark, polled.path("polls"), "api_responses").where("status = 429").count() == 5
+    assert read_table(spark, polled.folder, "api_responses").where("status = 429").count() == 5
 
 
 def test_live_traffic_can_be_reported_on(spark, polled):
-    outcomes = rest_paged_scan(spark, polled.path("polls")).where("run_id < 2")
+    outcomes = rest_paged_scan(spark, polled.folder).where("run_id < 2")
     assert sorted(map(tuple, outcomes.collect())) == [(0, "za", "complete", 2, 2), (1, "us", "capped", 3, 3)]
 
 

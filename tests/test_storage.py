@@ -108,6 +108,14 @@ def test_database_tables_are_replaced_or_appended_to(spark, tmp_path, kind):
     assert database.has_table("replaced") and not database.has_table("missing")
 
 
+def test_a_catalog_table_is_not_pointed_at_files_with_other_columns(spark, tmp_path):
+    database = CatalogDatabase(spark, str(tmp_path))
+    database.replace("served", pairs(spark, a=1))
+    with pytest.raises(ValueError, match="other columns"):
+        database.replace("served", spark.range(1))
+    assert content(database.read("served", "amount")) == [("a", 1)]
+
+
 def test_a_load_that_a_lost_task_doubled_is_repeated(spark, tmp_path, monkeypatch):
     database, writer = EmbeddedDatabase(spark, f"{tmp_path}/database"), JdbcDatabase._writer
     extra = [pairs(spark), pairs(spark, a=1)]

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +26,7 @@ def stored(spark, folder):
     "name",
     [
         "poll_to_gold",
+        "stream_resume",
         "lake_catalog",
         "gold_upsert",
         "gold_stage_load",
@@ -84,9 +86,9 @@ def test_reloading_a_date_leaves_the_other_dates_files_alone(spark, tmp_path):
 
 def test_old_files_stay_without_the_new_fields(spark, odd_dir, tmp_path):
     JOBS["silver_schema_upgrade"](spark, odd_dir, str(tmp_path))
-    parts = [spark.read.parquet(str(path)) for path in (tmp_path / "silver_versioned").glob("*.parquet")]
-    layouts = {(part.first().schema_version, "employment_type" in part.columns) for part in parts if not part.isEmpty()}
-    assert layouts == {(1, False), (2, True)}
+    parts = (tmp_path / "silver_versioned").rglob("*.parquet")
+    layouts = {(path.parent.name, "employment_type" in pq.read_schema(path).names) for path in parts}
+    assert layouts == {("schema_version=1", False), ("schema_version=2", True)}
 
 
 def test_replayed_jobs_join_silver_and_the_rest_stay_dead(spark, tmp_path):

@@ -1,6 +1,7 @@
 """Batch boundaries, restarts and failures of the streaming jobs."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from inspect import signature
 
@@ -100,6 +101,12 @@ def test_a_stopped_stream_resumes_to_the_outputs_of_an_unbroken_one(spark, odd_d
         assert_same_rows(actual, expected)
 
 
+def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, odd_dir):
+    lake = Lake(spark)
+    MainStream(replace(recorded_topic(odd_dir, "job_messages"), bytes_per_batch=1), lake).run(["gold"])
+    assert len(lake.gold.table.versions()) == 3
+
+
 def test_a_replay_under_a_new_checkpoint_gives_the_same_gold(spark, odd_dir):
     lake = Lake(spark)
     MainStream(recorded_topic(odd_dir, "job_messages"), lake).run(["gold"])
@@ -127,7 +134,8 @@ def test_health_metrics_cover_every_batch_and_file(spark, configure, odd_dir, tm
     assert sorted((row.output, row.batch_id, row.rows_read) for row in rows) == sorted(batches)
     assert all(row.duration_ms > 0 and not row.failed for row in rows)
     written = Counter(row.output for row in rows for _ in range(row.files_written))
-    assert written == {output: len(list((tmp_path / output).rglob("part-*"))) for output in OUTPUTS}
+    folders = dict(zip(OUTPUTS, ("bronze", "dead_letters", "silver_jobs.parquet", "gold")))
+    assert written == {output: len(list((tmp_path / name).rglob("part-*"))) for output, name in folders.items()}
 
 
 def test_a_restart_keeps_the_first_start_and_so_skips_no_event(spark, tmp_path):
