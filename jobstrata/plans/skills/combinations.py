@@ -56,4 +56,5 @@ def similar_jobs(
     more than twelve skills, but only while the similarities provably sum to ``completeness`` of the best possible.
     """
     sets = job_skill_sets(read_table(spark, data_dir, "skill_messages")).toDF("id", "members")
-    return nearest_sets(sets, count, threshold, completeness).toDF("job_id", "place", "similar_job_id", "similarity")
+    neighbours = nearest_sets(sets, count, threshold, completeness=completeness)
+    return neighbours.toDF("job_id", "place", "similar_job_id", "similarity")

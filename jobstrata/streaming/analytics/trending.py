@@ -10,7 +10,7 @@ from jobstrata.operators.ranking import top_per_group
 from jobstrata.sources.topics import Topic, recorded_topic
 from jobstrata.storage.versioned import KeyedTable
 from jobstrata.storage.workspace import job_folder
-from jobstrata.streaming.runner import run_streams
+from jobstrata.streaming.runner import cached, run_streams
 
 
 class TrendingSkills:
@@ -28,7 +28,7 @@ class TrendingSkills:
         self.counts = KeyedTable(spark, f"{self.folder}/counts", schema, ["window_start", "skill"])
 
     def run(self, topic: Topic, interval: str | None = None) -> None:
-        """Continues from the checkpoint. Batches carry running totals, so storing one twice is harmless."""
+        """Continues from the checkpoint."""
         mentions = skill_events(topic.read_stream(self.spark), "skills", "timestamp").select(
             F.coalesce(from_epoch_seconds(F.col("timestamp")), "arrived_at").alias("event_time"),
             F.explode(clean_skills("skills")).alias("skill"),
@@ -40,7 +40,7 @@ class TrendingSkills:
             .agg(F.count("*").alias("mentions"))
             .withColumn("window_start", F.col("window.start"))
         )
-        writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: self.counts.upsert(batch))
+        writer = totals.writeStream.outputMode("update").foreachBatch(self._store)
         run_streams({"checkpoint": writer}, self.folder, interval)
 
     def leaders(self, count: int = 10) -> DataFrame:
@@ -48,6 +48,10 @@ class TrendingSkills:
         ranked = top_per_group(self.counts.read(), ["window_start"], [F.desc("mentions"), "skill"], count)
         return ranked.select("window_start", "place", "skill", "mentions")
 
+    def _store(self, totals: DataFrame, batch_id: int) -> None:
+        with cached(totals) as rows:
+            self.counts.upsert(rows, batch_id)
+
 
 def stream_trending_skills(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None

@@ -7,6 +7,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+ROWS_PER_TASK = 10_000
 WATCH_SECONDS = 10
 _POLL_SECONDS = 0.05
 _BETWEEN_BATCHES = "Waiting for next trigger"
@@ -48,9 +49,10 @@ def run_one_batch(writers: dict[str, DataStreamWriter], checkpoints: str) -> Non
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keeps a micro-batch's rows at hand while several actions use them."""
+    """Computes a micro-batch's rows once for several actions. Few rows get few tasks, and so few files."""
     try:
-        yield rows.persist()
+        size = rows.persist().count()
+        yield rows.coalesce(size // ROWS_PER_TASK + 1)
     finally:
         rows.unpersist()
 
