@@ -47,10 +47,18 @@ LIVE_RESULTS = {
     "trending_skills": TrendingSkills,
 }
 
+_OPTION_HELP = {
+    "output_dir": "where the job stores its tables; by default scratch space that ends with the run",
+    "files_per_batch": "the most topic files in one batch",
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Runs one command and returns its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "poll" and not os.environ.get(TOKEN_VARIABLE):
+        parser.error(f"set the API's bearer token in {TOKEN_VARIABLE}")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("jobstrata").setLevel(logging.INFO)
     if args.command == "list":
@@ -72,7 +80,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def poll(spark: SparkSession, args: argparse.Namespace) -> int:
     """Search the live API once and publish the jobs to a topic. A failed search publishes nothing."""
-    api = SearchApi(args.api_url, os.environ.get(TOKEN_VARIABLE, ""))
+    api = SearchApi(args.api_url, os.environ[TOKEN_VARIABLE])
     lake = Lake(spark, args.lake)
     settings = {name: getattr(args, name) for name in ("search_title", "countries", "max_pages", "page_limit")}
     this_run = one_row(spark, run_id=F.lit(next_run_id(lake)).cast("long"), started_at=datetime.now(UTC), **settings)
@@ -219,5 +227,5 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
             type=instant if kind is datetime else kind,
             nargs="+" if get_origin(option.annotation) is Sequence else None,
             default=option.default,
-            help="default: %(default)s",
+            help=_OPTION_HELP.get(option.name, "default: %(default)s"),
         )

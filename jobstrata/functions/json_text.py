@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 _DAMAGED = "_damaged"
 _OBJECT = "map<string,string>"
 _LIST = "array<string>"
+_OBJECT_LIST = "array<struct<>>"
 
 # Putting a mark at the start of every string literal makes a value's first character tell its type.
 _MARK = "s"
@@ -58,16 +59,15 @@ def list_items(text: Column, key: str | None = None) -> Column:
     Each item has a ``json_type`` and a ``text``: a string's content, or any other value's JSON.
     """
 
-    def read(source: Column, prefix: str) -> Column:
+    def read(source: Column, kind: str, prefix: str = "") -> Column:
         if key is None:
-            return F.from_json(source, _LIST)
-        return F.from_json(source, f"`{prefix}{key}` {_LIST}")[prefix + key]
-
-    return F.zip_with(
-        read(_mark_strings(text), _MARK),
-        read(text, ""),
-        lambda marked, plain: F.struct(_type_of(marked).alias("json_type"), plain.alias("text")),
-    )
+            return F.from_json(source, kind)
+        return F.from_json(source, f"`{prefix}{key}` {kind}")[prefix + key]
+
+    # Most lists hold only objects, which a reading that skips their content can confirm.
+    if_all_objects = F.transform(read(text, _OBJECT_LIST), lambda item: F.nvl2(item, F.lit("object"), F.lit("null")))
+    types = F.coalesce(if_all_objects, F.transform(read(_mark_strings(text), _LIST, _MARK), _type_of))
+    return F.arrays_zip(types.alias("json_type"), read(text, _LIST).alias("text"))
 
 
 def item_json(item: Column) -> Column:

@@ -6,7 +6,8 @@ WITH RECURSIVE answers AS (
                 ELSE 'page' END AS result
     FROM (
         SELECT *, CASE WHEN json_valid(body) THEN json(body) END AS doc,
-               row_number() OVER (PARTITION BY run_id, country, page_cursor ORDER BY requested_at, response_id) AS attempt
+               row_number() OVER (PARTITION BY run_id, country, page_cursor ORDER BY requested_at, response_id)
+                   AS attempt
         FROM api_responses
     )
     WHERE attempt <= 5 AND status NOT IN (429, 500, 502, 503, 504)

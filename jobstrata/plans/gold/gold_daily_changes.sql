@@ -9,7 +9,8 @@ WITH batches AS (
     FROM (SELECT * FROM batches UNION ALL BY NAME SELECT * FROM jobs_gold)
 ), effects AS (
     SELECT ingestion_date,
-           CASE WHEN before IS NULL THEN 'inserted' WHEN before IS DISTINCT FROM state THEN 'changed' ELSE 'unchanged' END AS effect
+           CASE WHEN before IS NULL THEN 'inserted'
+                WHEN before IS DISTINCT FROM state THEN 'changed' ELSE 'unchanged' END AS effect
     FROM (SELECT *, lag(state) OVER (PARTITION BY id ORDER BY ingestion_date NULLS FIRST) AS before FROM states)
     WHERE ingestion_date IS NOT NULL
     UNION ALL

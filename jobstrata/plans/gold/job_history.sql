@@ -13,7 +13,8 @@ WITH compared AS (
     FROM (SELECT DISTINCT * FROM silver_jobs)
     WINDOW deliveries AS (PARTITION BY id ORDER BY ingested_at, delivery_id)
 ), numbered AS (
-    SELECT *, count(*) FILTER (delivery_no = 1 OR changes <> '') OVER (PARTITION BY id ORDER BY delivery_no) AS version_no
+    SELECT *, count(*) FILTER (delivery_no = 1 OR changes <> '')
+           OVER (PARTITION BY id ORDER BY delivery_no) AS version_no
     FROM compared
 )
 SELECT id, version_no, min(ingested_at) AS valid_from,

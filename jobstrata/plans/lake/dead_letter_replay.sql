@@ -1,6 +1,7 @@
 WITH opened AS (
     SELECT partition_id, msg_offset,
-           CASE json_type(doc) WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'page' WHEN 'VARCHAR' THEN 'string' END AS wrapping,
+           CASE json_type(doc) WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'page'
+                WHEN 'VARCHAR' THEN 'string' END AS wrapping,
            CASE WHEN json_type(doc) = 'ARRAY' THEN doc -> '$[*]'
                 WHEN json_type(doc, '$.data') = 'ARRAY' THEN doc -> '$.data[*]'
                 WHEN json_type(doc) = 'VARCHAR' AND json_valid(doc ->> '$') THEN [json(doc ->> '$')] END AS pieces

@@ -10,7 +10,8 @@ WITH RECURSIVE names AS (
 ), pairs AS (
     SELECT a.company_name AS here, b.company_name AS there FROM names a JOIN names b USING (form) WHERE form <> ''
     UNION SELECT a.company_name, b.company_name FROM shortened a JOIN shortened b USING (gap, rest)
-    UNION SELECT a.company_name, b.company_name FROM shortened a JOIN names b ON b.form = a.rest WHERE length(b.form) >= 8
+    UNION SELECT a.company_name, b.company_name
+          FROM shortened a JOIN names b ON b.form = a.rest WHERE length(b.form) >= 8
 ), reach AS (
     SELECT company_name, company_name AS other FROM names
     UNION

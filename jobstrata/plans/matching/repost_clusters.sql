@@ -1,5 +1,6 @@
 WITH RECURSIVE jobs AS (
-    SELECT id, published, nullif(trim(application_url, ' '), '') AS url, nullif(lower(trim(company_name, ' ')), '') AS company,
+    SELECT id, published, nullif(trim(application_url, ' '), '') AS url,
+           nullif(lower(trim(company_name, ' ')), '') AS company,
            nullif(lower(trim(job_title, ' ')), '') AS title, nullif(lower(trim(location_name, ' ')), '') AS place
     FROM jobs_gold
 ), links AS (

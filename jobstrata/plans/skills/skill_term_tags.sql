@@ -7,7 +7,8 @@ WITH terms AS (
     FROM jobs_gold
 ), hits AS (
     -- The characters on either side of every occurrence of a term.
-    SELECT id, skill, term, unnest([right(parts[i], 1) || left(parts[i + 1], 1) FOR i IN range(1, len(parts))]) AS around
+    SELECT id, skill, term, unnest([right(parts[i], 1) || left(parts[i + 1], 1)
+           FOR i IN range(1, len(parts))]) AS around
     FROM (SELECT id, skill, term, string_split(text, term) AS parts FROM texts JOIN terms ON contains(text, term))
 )
 SELECT id, skill, count(DISTINCT term) AS term_count

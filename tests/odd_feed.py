@@ -187,7 +187,7 @@ class _Feed(random.Random):
         ]
 
     def dump_lines(self) -> list[dict]:
-        names = ["a.json", "B.json", "a b+%41.json", "é.json", "c.JSON", "d.json.part"]
+        names = ["a.json", "B.json", "a b+%41.json", "é*.json", "_a:b.json", "../.json", "c.JSON", "d.json.part"]
         return [
             {"file_name": name, "line_no": number, "line_text": (self.job_payload() or "").replace("\n", "")}
             for name in names

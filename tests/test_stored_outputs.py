@@ -34,6 +34,7 @@ def stored(spark, folder):
         "dead_letter_replay",
         "silver_backfill",
         "silver_retention",
+        "silver_partitioned_write",
         "silver_schema_upgrade",
         "dashboard_cube",
     ],
