@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobstrata.functions.text import contains_word
+from jobstrata.functions.text import contains_words
 
 # The skills that descriptions are searched for unless the caller names others.
 CORE_SKILLS = ("Python", "SQL", "Java", "Spark", "AWS")
@@ -14,13 +14,17 @@ CORE_SKILLS = ("Python", "SQL", "Java", "Spark", "AWS")
 
 def flag_columns(text: Column | str, skills: Sequence[str] = CORE_SKILLS) -> dict[str, Column]:
     """One ``requires_<skill>`` test per skill, null for a null text. Dots and spaces become underscores."""
-    return {f"requires_{re.sub('[. ]', '_', skill.lower())}": contains_word(text, F.lit(skill)) for skill in skills}
+    names = ("requires_" + re.sub("[. ]", "_", skill.lower()) for skill in skills)
+    return dict(zip(names, contains_words(text, skills)))
 
 
-def each_skill(text: Column | str, skills: Sequence[str] = CORE_SKILLS) -> Column:
-    """A generator of one row per ``skill``, with whether the text asks for it as ``is_asked``."""
-    verdicts = (F.struct(F.lit(s).alias("skill"), contains_word(text, F.lit(s)).alias("is_asked")) for s in skills)
-    return F.inline(F.array(*verdicts))
+def skill_verdicts(text: Column | str, skills: Sequence[str] = CORE_SKILLS) -> Column:
+    """A list of each ``skill`` and whether the text asks for it, as ``is_asked``.
+
+    Expand it with ``inline_outer``. For plain ``inline`` Spark adds a filter that searches the text again.
+    """
+    asked = F.array(*contains_words(text, skills))
+    return F.arrays_zip(F.lit(list(skills)).alias("skill"), asked.alias("is_asked"))
 
 
 def clean_skills(skills: Column | str) -> Column:

@@ -1,6 +1,8 @@
 """Cleaning, comparing and searching text."""
 
+import re
 import string
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -46,6 +48,23 @@ def contains_word(text: Column | str, term: Column) -> Column:
     return F.rlike(text, pattern)
 
 
+def contains_words(text: Column | str, terms: Sequence[str]) -> list[Column]:
+    """:func:`contains_word` for several terms. Selected together, all plain words share one pass over the text.
+
+    Whole words cannot overlap, so one pattern finds them all. It starts with the letters that can come first
+    and second, which rules out nearly every position before an alternative is tried.
+    """
+    words = [term for term in terms if re.fullmatch("[A-Za-z0-9]{2,}", term)]
+    firsts, seconds = ("".join(word[place] for word in words) for place in (0, 1))
+    endings = "|".join(f"(?<={word[:2]}){word[2:]}" for word in words)
+    pattern = f"(?i)[{firsts}][{seconds}](?<!{WORD_CHARACTER}{{1,2}}..)(?:{endings})(?!{WORD_CHARACTER})"
+    found = F.lower(F.array_join(F.regexp_extract_all(text, F.lit(pattern), 0), ","))
+    return [
+        F.find_in_set(F.lit(term.lower()), found) > 0 if term in words else contains_word(text, F.lit(term))
+        for term in terms
+    ]
+
+
 def digest(text: Column | str) -> Column:
     """32 bytes that stand in for a long text where only equality matters."""
     return F.unhex(F.sha2(text, 256))

@@ -96,9 +96,10 @@ def gold_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _last_states(accepted: DataFrame, *within: str) -> DataFrame:
-    """The ``state`` that Gold would hold after each job's last delivery."""
-    latest = last_per_key(accepted.drop("country", "has_remote"), ["id", *within], DELIVERY_ORDER)
-    return with_decimal_salaries(to_gold_columns(latest, *within)).select("id", *within, gold_state().alias("state"))
+    """The ``state`` that Gold would hold after each job's last delivery. No description is shuffled."""
+    projected = with_decimal_salaries(to_gold_columns(accepted, *within, *DELIVERY_ORDER))
+    states = projected.select("id", *within, *DELIVERY_ORDER, gold_state().alias("state"))
+    return last_per_key(states, ["id", *within], DELIVERY_ORDER).drop(*DELIVERY_ORDER)
 
 
 def _differing(left: str, right: str, paths: Sequence[str]) -> Column:

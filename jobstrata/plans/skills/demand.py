@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobstrata.functions import pay
-from jobstrata.functions.skills import CORE_SKILLS, clean_skills, each_skill
-from jobstrata.functions.text import contains_word
+from jobstrata.functions.skills import CORE_SKILLS, clean_skills, skill_verdicts
 from jobstrata.functions.times import utc_date, week_start
 from jobstrata.operators.parsing import skill_events
 from jobstrata.operators.quantiles import interpolated, ranked_values
@@ -22,8 +21,8 @@ def skill_demand_trend(spark: SparkSession, data_dir: str, skills: Sequence[str]
     A job counts in the week of its first delivery and is judged by its last description.
     """
     weeks = (
-        _latest_texts(spark, data_dir)
-        .select(week_start(utc_date("first_seen")).alias("week_start"), each_skill("text", skills))
+        _latest_verdicts(spark, data_dir, skills)
+        .select(week_start(utc_date("first_seen")).alias("week_start"), F.inline_outer("verdicts"))
         .groupBy("week_start", "skill")
         .agg(F.count("*").alias("job_count"), F.count_if("is_asked").alias("skill_jobs"))
         .withColumn("skill_share", F.col("skill_jobs") / F.col("job_count"))
@@ -40,7 +39,9 @@ def skill_salary_premium(spark: SparkSession, data_dir: str, skills: Sequence[st
     jobs = (
         read_table(spark, data_dir, "jobs_gold")
         .where(F.col("job_description").isNotNull() & pay.is_priced())
-        .select(pay.currency().alias("currency"), pay.midpoint().alias("pay"), each_skill("job_description", skills))
+        .withColumn("verdicts", skill_verdicts("job_description", skills))
+        .withColumns({"currency": pay.currency(), "pay": pay.midpoint()})
+        .select("currency", "pay", F.inline_outer("verdicts"))
     )
     keys = ["currency", "skill", "is_asked"]
     asked = F.col("is_asked")
@@ -72,11 +73,10 @@ def skill_source_agreement(spark: SparkSession, data_dir: str, skills: Sequence[
         .groupBy("id")
         .agg(F.array(*(F.bool_or(F.array_contains("skills", skill.lower())) for skill in skills)).alias("declared"))
     )
-    in_text = F.array(*(contains_word("text", F.lit(skill)) for skill in skills))
-    flags = _latest_texts(spark, data_dir).select("id", in_text.alias("described")).join(declared, "id")
+    flags = _latest_verdicts(spark, data_dir, skills).select("id", "verdicts.is_asked").join(declared, "id")
 
     def counts(index: int, skill: str) -> Column:
-        described, declared = F.col("described")[index], F.col("declared")[index]
+        described, declared = F.col("is_asked")[index], F.col("declared")[index]
         return F.struct(
             F.lit(skill).alias("skill"),
             F.count_if(described & declared).alias("in_both"),
@@ -88,12 +88,13 @@ def skill_source_agreement(spark: SparkSession, data_dir: str, skills: Sequence[
     return flags.agg(F.array(*starmap(counts, enumerate(skills))).alias("skills")).select(F.inline("skills"))
 
 
-def _latest_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each job that was ever delivered with a description: its last one, and when the job was first seen."""
+def _latest_verdicts(spark: SparkSession, data_dir: str, skills: Sequence[str]) -> DataFrame:
+    """Each job that ever had a description: when it was ``first_seen``, and the ``verdicts`` on its last one."""
     described_at = F.when(F.col("description").isNotNull(), F.struct(*DELIVERY_ORDER))
     return (
         read_table(spark, data_dir, "silver_jobs")
         .groupBy("id")
         .agg(F.min("ingested_at").alias("first_seen"), F.max_by("description", described_at).alias("text"))
         .where(F.col("text").isNotNull())
+        .select("id", "first_seen", skill_verdicts("text", skills).alias("verdicts"))
     )

@@ -9,6 +9,9 @@ from jobstrata.schemas import DELIVERY, GOLD, JOB, MESSAGE, overlay, record
 from jobstrata.storage import files
 from jobstrata.storage.gold import LakeGold
 
+# Readers of a stream's folder see only the stream's files, so batch jobs add to Silver beside it.
+SILVER_ADDITIONS = "silver_additions"
+
 TABLE_SCHEMAS = {
     "job_messages": MESSAGE,
     "skill_messages": MESSAGE,
@@ -45,8 +48,15 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema, which spares Spark a pass over the file footers."""
+    """A table under its declared schema, which spares Spark a pass over the file footers.
+
+    In a lake, Gold is resolved from its versions, and Silver includes what batch jobs have added to it.
+    """
     path, lake_gold = table_path(data_dir, name), f"{data_dir}/{LakeGold.FOLDER}"
+    reader = spark.read.schema(TABLE_SCHEMAS[name])
     if name == "jobs_gold" and files.exists(spark, lake_gold) and not files.exists(spark, path):
         return LakeGold(spark, lake_gold).read()
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    if name == "silver_jobs" and (additions := files.matching(spark, data_dir, f"{SILVER_ADDITIONS}/*")):
+        added = reader.parquet(*additions)
+        return reader.parquet(path).union(added) if files.exists(spark, path) else added
+    return reader.parquet(path)

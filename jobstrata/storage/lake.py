@@ -1,14 +1,10 @@
 """The folder layout of one lake, and readers for its layers."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
-from jobstrata.schemas import JOB, MESSAGE, MESSAGE_KEY
-from jobstrata.session import no_rows
+from jobstrata.schemas import MESSAGE, MESSAGE_KEY
 from jobstrata.sources.bronze import read_bronze
-from jobstrata.sources.tables import table_path
-from jobstrata.storage import files
+from jobstrata.sources.tables import SILVER_ADDITIONS, read_table, table_path
 from jobstrata.storage.gold import LakeGold
 from jobstrata.storage.versioned import KeyedTable
 from jobstrata.storage.workspace import job_folder
@@ -39,8 +35,8 @@ class Lake:
         return table_path(self.folder, name)
 
     def silver_addition(self, origin: str) -> str:
-        """Where a batch job adds rows to Silver. Readers of a stream's folder see only the stream's files."""
-        return self.path(f"silver_additions/{origin}")
+        """Where a batch job adds rows to Silver."""
+        return self.path(f"{SILVER_ADDITIONS}/{origin}")
 
     def read_bronze(self) -> DataFrame:
         """Each Bronze line as a ``payload``."""
@@ -51,8 +47,5 @@ class Lake:
         return self.spark.read.schema("raw string, error string").json(self.dead_letters, lineSep="\n")
 
     def read_silver(self) -> DataFrame:
-        """Silver in the job schema: what the stream wrote and what batch jobs have added."""
-        streamed = [self.silver] if files.exists(self.spark, self.silver) else []
-        folders = streamed + files.matching(self.spark, self.folder, "silver_additions/*")
-        reader = self.spark.read.schema(JOB)
-        return reduce(DataFrame.unionByName, map(reader.parquet, folders), no_rows(self.spark, JOB))
+        """What the stream wrote to Silver and what batch jobs have added."""
+        return read_table(self.spark, self.folder, "silver_jobs")

@@ -11,12 +11,14 @@ from jobstrata.storage import files
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a one-process session may do without the setting."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured is None and not runs_in_one_process(spark):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir() or ""
+    if configured and not current.startswith(files.make_folder(spark, configured)):
+        context.setCheckpointDir(configured)
+    elif not current:
+        if not runs_in_one_process(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="jobstrata-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="jobstrata-"))
     return context.getCheckpointDir()
 
 

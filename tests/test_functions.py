@@ -2,13 +2,14 @@
 
 import json
 import math
+import random
 from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from jobstrata.functions.json_text import field_types, is_json_value, item_json, list_items
 from jobstrata.functions.skills import flag_columns
-from jobstrata.functions.text import contains_word
+from jobstrata.functions.text import contains_word, contains_words
 from jobstrata.functions.times import parse_iso, utc_date
 from jobstrata.operators.parsing import parse_jobs
 from jobstrata.schemas import record
@@ -103,6 +104,15 @@ def test_terms_match_as_whole_words(spark):
     assert rows.where(~contains_word("text", F.col("term")).eqNullSafe(F.col("expected"))).collect() == []
 
 
+def test_one_pass_for_many_terms_finds_what_a_pass_for_each_does(spark):
+    terms = ["Java", "JavaScript", "SQL", "Go", "k8s", "C", "C++", "Power BI"]
+    pieces = [*terms, "jAVA", "ſql", "\u212a8s", "Jql", "é", "𝒜", "😀", "_", "\n", ",", " ", " ", " "]
+    draw = random.Random(0)
+    texts = [None, *("".join(draw.choices(pieces, k=draw.randrange(6))) for _ in range(3_000))]
+    one_by_one = F.array(*(contains_word("text", F.lit(term)) for term in terms))
+    assert evaluate(spark, F.array(*contains_words("text", terms)), texts) == evaluate(spark, one_by_one, texts)
+
+
 def test_flags_are_named_after_their_skills(spark):
     assert list(flag_columns("text", ["Power BI", "Node.js"])) == ["requires_power_bi", "requires_node_js"]
 
