@@ -83,7 +83,7 @@ class LakeCatalog:
         """Creates the table, or points it at ``location``. One with other columns is left for its owner to drop."""
         table, place = self.qualified(name), {"location": location}
         if not self.spark.catalog.tableExists(table):
-            self.spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) {layout} LOCATION :location", place)
+            self.spark.sql(f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) {layout} LOCATION :location", place)
         elif set(self.read(name).columns) == set(schema.fieldNames()):
             self.spark.sql(f"ALTER TABLE {table} SET LOCATION :location", place)
         else:

@@ -105,7 +105,11 @@ class JdbcDatabase:
 
     def _writer(self, table: str, rows: DataFrame, options: dict[str, str]) -> DataFrameWriter:
         target = {"url": self.url, "dbtable": table, "batchsize": ROWS_PER_TRIP, "numPartitions": self.connections}
-        return rows.write.format("jdbc").options(**target, **self.properties, **options)
+        return self._for_loading(rows).write.format("jdbc").options(**target, **self.properties, **options)
+
+    def _for_loading(self, rows: DataFrame) -> DataFrame:
+        """Without a shuffle, the few tasks that hold connections would also have to compute all the rows."""
+        return rows.repartition(self.connections)
 
 
 class EmbeddedDatabase(JdbcDatabase):
@@ -118,9 +122,9 @@ class EmbeddedDatabase(JdbcDatabase):
         spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
         super().__init__(spark, f"jdbc:derby:{folder};create=true")
 
-    def _writer(self, table: str, rows: DataFrame, options: dict[str, str]) -> DataFrameWriter:
+    def _for_loading(self, rows: DataFrame) -> DataFrame:
         finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-        return super()._writer(table, rows.withColumns(finite), options)
+        return rows.withColumns(finite)
 
 
 class CatalogDatabase:
@@ -138,18 +142,17 @@ class CatalogDatabase:
         self.catalog.register_parquet(table, stored.schema, snapshot.versions()[-1].path)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Adds rows, creating the table if it is missing."""
-        name = self.catalog.qualified(table)
-        rows.write.saveAsTable(name, format="parquet", mode="append", path=f"{self.folder}/{table}")
-        self.spark.catalog.refreshTable(name)
+        """Adds rows and registers the table. ``saveAsTable`` would empty a folder that the catalog has forgotten."""
+        rows.write.mode("append").parquet(f"{self.folder}/{table}")
+        self.catalog.register_parquet(table, rows.schema, f"{self.folder}/{table}")
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """A table. Parquet splits by itself, so ``split_by`` has no effect."""
         return self.catalog.read(table)
 
     def has_table(self, table: str) -> bool:
-        """Whether the table exists."""
-        return self.spark.catalog.tableExists(self.catalog.qualified(table))
+        """Whether the table was ever written, even by an application whose catalog is gone."""
+        return files.exists(self.spark, f"{self.folder}/{table}")
 
 
 Database = JdbcDatabase | CatalogDatabase

@@ -18,6 +18,8 @@ from jobstrata.operators.salting import fits_broadcast
 from jobstrata.session import no_rows
 from jobstrata.storage import files
 
+FAN_IN = 8
+
 _COMMIT = "commit_no"
 
 
@@ -77,6 +79,22 @@ class _VersionedFolder:
         self.schema = self.schema or rows.schema
         return version
 
+    def _merge_piled_up(self, fan_in: int) -> None:
+        """Merges ``fan_in`` folders of similar age, so that folders and rewrites per row grow logarithmically."""
+        versions = self.versions()
+        for start in range(len(versions) - fan_in + 1):
+            oldest, *newer = versions[start:]
+            if sum(version.commits for version in newer) >= oldest.commits * (fan_in - 1):
+                self._merge(versions[start:])
+                return
+
+    def _merge(self, versions: Sequence[Version]) -> None:
+        self._commit(self._resolve(self._scan(versions)), versions[0].first, versions[-1].last)
+        self._retire(versions)
+
+    def _resolve(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _retire(self, versions: Sequence[Version]) -> None:
         """Drops the folders that this object wrote itself, one change late to spare running readers."""
         for folder in self._superseded:
@@ -102,10 +120,16 @@ class SnapshotTable(_VersionedFolder):
 class BatchLog(_VersionedFolder):
     """An append-only output of a stream that takes each micro-batch exactly once."""
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Stores a batch unless it is there already, and returns it as stored."""
-        stored = list(self._committed(f"{batch_id:010d}"))
-        return self._scan(stored or [self._commit(rows, batch_id, batch_id)])
+    def append(self, rows: DataFrame, batch_id: int, fan_in: int | None = None) -> DataFrame:
+        """Stores a batch unless it is there already, and returns it as stored.
+
+        Each batch stays a folder of its own for consumers to follow, unless a ``fan_in`` allows merging older ones.
+        """
+        if stored := list(self._committed(f"{batch_id:010d}")):
+            return self._scan(stored)
+        if fan_in:
+            self._merge_piled_up(fan_in)
+        return self._scan([self._commit(rows, batch_id, batch_id)])
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
@@ -116,8 +140,7 @@ class KeyedTable(_VersionedFolder):
     """A table with one row per key, whose upserts cost as much as the change and not as the table.
 
     Changes are stored on their own and resolved when read: the row with the greatest ``precedence``
-    columns wins, then the one written last. Whenever ``fan_in`` folders of similar age have piled up
-    they are merged, so both the folder count and the rewrites per row grow logarithmically.
+    columns wins, then the one written last. They are merged as they pile up.
     """
 
     def __init__(
@@ -127,7 +150,7 @@ class KeyedTable(_VersionedFolder):
         schema: StructType | str,
         keys: Sequence[str],
         precedence: Sequence[Column | str] = (),
-        fan_in: int = 8,
+        fan_in: int = FAN_IN,
     ):
         super().__init__(spark, path, schema)
         self.columns = self.schema.fieldNames()
@@ -146,7 +169,7 @@ class KeyedTable(_VersionedFolder):
             if batch_id < commit:
                 return None
             commit = batch_id
-        self._merge_piled_up()
+        self._merge_piled_up(self.fan_in)
         return self._commit(self._stamped(rows, commit), commit, commit)
 
     def replace(self, rows: DataFrame) -> None:
@@ -178,15 +201,3 @@ class KeyedTable(_VersionedFolder):
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
         return last_per_key(rows, self.keys, [*self.precedence, _COMMIT])
-
-    def _merge_piled_up(self) -> None:
-        versions = self.versions()
-        for start in range(len(versions) - self.fan_in + 1):
-            oldest, *newer = versions[start:]
-            if sum(version.commits for version in newer) >= oldest.commits * (self.fan_in - 1):
-                self._merge(versions[start:])
-                return
-
-    def _merge(self, versions: Sequence[Version]) -> None:
-        self._commit(self._resolve(self._scan(versions)), versions[0].first, versions[-1].last)
-        self._retire(versions)

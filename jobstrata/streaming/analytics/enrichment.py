@@ -10,7 +10,7 @@ from jobstrata.functions.times import micros_between
 from jobstrata.operators.parsing import skill_events, valid_messages
 from jobstrata.operators.salting import lookup
 from jobstrata.sources.topics import Topic, recorded_topic
-from jobstrata.storage.versioned import BatchLog, KeyedTable
+from jobstrata.storage.versioned import FAN_IN, BatchLog, KeyedTable
 from jobstrata.storage.workspace import job_folder
 from jobstrata.streaming.runner import cached, run_streams
 
@@ -49,7 +49,7 @@ class SkillEnrichment:
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as messages, cached(self._affected_jobs(messages)) as jobs:
-            self.events.append(messages.where(~F.col("is_job")).drop("is_job"), batch_id)
+            self.events.append(messages.where(~F.col("is_job")).drop("is_job"), batch_id, FAN_IN)
             earliest = jobs.agg(F.unix_micros(F.min("first_seen"))).first()[0]
             if earliest is not None:
                 recent = F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest - self.reach))

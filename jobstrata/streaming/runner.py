@@ -39,7 +39,7 @@ def run_streams(
 def run_one_batch(writers: dict[str, DataStreamWriter], checkpoints: str) -> None:
     """Lets every writer commit one batch of its source's usual size, and stops it.
 
-    Spark's own single-batch trigger ignores that size, so the queries are stopped while they wait for a second.
+    Spark's own single-batch trigger ignores that size, so the queries are stopped while they await the next.
     """
     with _started(writers, checkpoints, {"processingTime": "1000 days"}) as queries:
         while not all(query.status["message"] == _BETWEEN_BATCHES for query in queries.values() if query.isActive):

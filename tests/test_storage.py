@@ -71,6 +71,14 @@ def test_many_upserts_are_merged_into_few_folders(spark, tmp_path):
     assert content(spark.read.parquet(table.compact()).select("name", "amount")) == sorted(expected.items())
 
 
+def test_a_merged_log_keeps_every_row_once(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), PAIR)
+    for batch_id in [0, 1, 2, 2, 3, 4, 4]:
+        assert content(log.append(pairs(spark, a=batch_id), batch_id, fan_in=2)) == [("a", batch_id)]
+    assert len(log.versions()) == 2
+    assert content(log.read()) == [("a", batch_id) for batch_id in range(5)]
+
+
 @pytest.mark.parametrize("in_database", [False, True])
 def test_gold_takes_each_jobs_last_titled_message_whole(spark, tmp_path, in_database):
     lake = Lake(spark, str(tmp_path))

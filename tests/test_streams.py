@@ -11,11 +11,14 @@ from pyspark.errors import StreamingQueryException
 from jobstrata.definitions import has_definition
 from jobstrata.jobs import JOBS
 from jobstrata.sources.topics import recorded_topic
-from jobstrata.storage.databases import JdbcDatabase
+from jobstrata.storage import databases
+from jobstrata.storage.databases import CatalogDatabase, JdbcDatabase
 from jobstrata.storage.gold import LakeGold
 from jobstrata.storage.lake import Lake
 from jobstrata.storage.versioned import BatchLog, KeyedTable, SnapshotTable
+from jobstrata.streaming.analytics.counters import IngestCounters
 from jobstrata.streaming.analytics.listings import ListingPeriods
+from jobstrata.streaming.analytics.trending import TrendingSkills
 from jobstrata.streaming.layers.feeds import skill_events_stream
 from jobstrata.streaming.layers.health import HealthLog
 from jobstrata.streaming.main_stream import OUTPUTS, MainStream
@@ -147,6 +150,29 @@ def test_a_restart_keeps_the_first_start_and_so_skips_no_event(spark, tmp_path):
     assert sorted(row.job_id for row in taken.collect()) == ["on time", "while down"]
 
 
+def test_a_catalog_that_forgot_its_table_loses_and_repeats_no_event(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(databases, "runs_in_one_process", lambda session: False)
+    fail_after(monkeypatch, CatalogDatabase, "append", 3)
+    with pytest.raises(StreamingQueryException):
+        skill_events_stream(spark, odd_dir, str(tmp_path), files_per_batch=1)
+    # A new application without a metastore starts like this: the files are there, but not their name.
+    catalog = CatalogDatabase(spark, Lake(spark, str(tmp_path)).path("database")).catalog
+    spark.sql(f"DROP TABLE {catalog.qualified('skill_events')}")
+    assert_same_rows(skill_events_stream(spark, odd_dir, str(tmp_path)), defined_result("skill_events_stream", odd_dir))
+
+
+def test_stragglers_are_ignored_only_beyond_a_chosen_lateness(spark, tmp_path):
+    for offset, hours in enumerate([0, 500, 501, 0, 500]):
+        add_file(tmp_path, "job_messages", [message(offset, {"id": "a", "skills": ["sql"]}, hours)])
+    topic = recorded_topic(str(tmp_path), "job_messages", files_per_batch=1)
+    counters, trending = (kind(spark, str(tmp_path), lateness="1 day") for kind in (IngestCounters, TrendingSkills))
+    counters.run(topic)
+    trending.run(topic)
+    hours = sorted(counters.table.read().collect())
+    assert [(row.message_count, row.job_count) for row in hours] == [(1, 1), (2, 1), (1, 1)]
+    assert [row.mentions for row in sorted(trending.leaders().collect())] == [1] * 7 + [3] * 7
+
+
 def test_listing_periods_are_written_as_they_close_and_again_when_corrected(spark, tmp_path):
     listings = ListingPeriods(spark, str(tmp_path), gap=timedelta(hours=48))
     job = {"id": "a"}
