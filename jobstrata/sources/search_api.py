@@ -29,6 +29,7 @@ _ATTEMPT = pa.schema(
         "run_id": pa.int64(),
         "country": pa.string(),
         "page_cursor": pa.string(),
+        "retry": pa.int32(),
         "requested_at": pa.timestamp("us", "UTC"),
         "elapsed_ms": pa.int32(),
         "status": pa.int32(),
@@ -79,7 +80,9 @@ class SearchApi:
         """The attempts of all searches of ``runs``. Every action calls the API anew, so store them first."""
         spread = searches(runs).repartition(self.parallel_searches)
         attempts = spread.mapInArrow(self._fetch_batches, from_arrow_schema(_ATTEMPT))
-        return attempts.select(F.monotonically_increasing_id().alias("response_id"), "*")
+        # Ids must differ from those of other polls and keep a request's attempts in order.
+        request = F.shiftleft(F.xxhash64("run_id", "country", "page_cursor"), RETRIES.bit_length())
+        return attempts.select((request + F.col("retry")).alias("response_id"), "*").drop("retry")
 
     def _fetch_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,6 +112,7 @@ class SearchApi:
                 "run_id": search["run_id"],
                 "country": search["location"],
                 "page_cursor": cursor,
+                "retry": retry,
                 "requested_at": requested_at,
                 "elapsed_ms": int((time.monotonic() - started) * 1000),
                 "status": reply.status,

@@ -51,7 +51,7 @@ def test_postings_get_from_the_api_to_sql(spark, tmp_path, monkeypatch, capsys):
     assert [row.deliveries for row in JOBS["job_history"](spark, lake).collect()] == [2, 2]
     assert sum(row.duplicate_id for row in JOBS["quality_report"](spark, lake).collect()) == 2
     assert [row.jobs_published for row in sorted(JOBS["ingestion_run_report"](spark, lake).collect())] == [2, 0, 2]
-    assert JOBS["recent_gold"](spark, lake).count() == 2
+    assert (JOBS["union_feeds"](spark, lake).count(), JOBS["recent_gold"](spark, lake).count()) == (4, 2)
 
     cli.main(["compact-gold", lake], spark)
     gold = spark.read.parquet(capsys.readouterr().out.splitlines()[-1])
