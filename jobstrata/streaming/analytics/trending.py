@@ -10,7 +10,7 @@ from jobstrata.operators.ranking import top_per_group
 from jobstrata.sources.topics import Topic, recorded_topic
 from jobstrata.storage.versioned import KeyedTable
 from jobstrata.storage.workspace import job_folder
-from jobstrata.streaming.runner import cached, run_streams
+from jobstrata.streaming.runner import run_streams
 
 
 class TrendingSkills:
@@ -49,8 +49,8 @@ class TrendingSkills:
         return ranked.select("window_start", "place", "skill", "mentions")
 
     def _store(self, totals: DataFrame, batch_id: int) -> None:
-        with cached(totals) as rows:
-            self.counts.upsert(rows, batch_id)
+        """Writes at most a file per window. The rows are running totals, so storing a replay is harmless."""
+        self.counts.upsert(totals.repartition("window_start"))
 
 
 def stream_trending_skills(
