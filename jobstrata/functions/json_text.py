@@ -9,6 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from jobstrata.functions.sharing import as_columns, let
+
 _DAMAGED = "_damaged"
 _OBJECT = "map<string,string>"
 _LIST = "array<string>"
@@ -42,15 +44,12 @@ def parse_object(text: Column, schema: StructType) -> Column:
     def if_whole(record: Column) -> Column:
         return F.when(record[_DAMAGED].isNull() | object_keys(text).isNotNull(), record.dropFields(_DAMAGED))
 
-    return F.transform(F.array(parsed), if_whole)[0]
+    return let(parsed, if_whole)
 
 
 def object_columns(text: Column, schema: StructType) -> Column:
-    """A generator of one row per text, with one column per field of ``schema``.
-
-    Filters cannot be pushed through a generator, so the text is parsed once however it is used later.
-    """
-    return F.inline(F.array(parse_object(text, schema)))
+    """:func:`parse_object` as one column per field. The text is parsed once however they are used later."""
+    return as_columns(parse_object(text, schema))
 
 
 def list_items(text: Column, key: str | None = None) -> Column:
@@ -101,7 +100,7 @@ def field_types(text: Column, nested_key: str) -> Column:
         outer = F.transform(entries, lambda entry: described("", entry))
         return F.concat(outer, F.coalesce(inner, F.array()))
 
-    return F.transform(F.array(_last_entries(_mark_strings(text))), with_nested)[0]
+    return let(_last_entries(_mark_strings(text)), with_nested)
 
 
 def _last_entries(text: Column) -> Column:
@@ -114,7 +113,7 @@ def _last_entries(text: Column) -> Column:
         )
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)
 
-    return F.transform(F.array(F.from_json(text, _OBJECT)), without_repeats)[0]
+    return let(F.from_json(text, _OBJECT), without_repeats)
 
 
 def _mark_strings(text: Column) -> Column:

@@ -3,7 +3,6 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from itertools import count
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
@@ -11,9 +10,11 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobstrata.functions.sharing import let
 from jobstrata.storage.workspace import job_folder, materialise
 
 FOLDS = 3
+DEALS = 20
 FEATURE_SLOTS = 1 << 16
 MOST_WEIGHTS = 1 << 18
 
@@ -32,7 +33,7 @@ def with_word_pairs(tokens: Column) -> Column:
         pairs = F.zip_with(single, F.slice(single, 2, F.size(single)), lambda a, b: F.concat_ws(" ", a, b))
         return F.concat(single, pairs)
 
-    return F.transform(F.array(tokens), extended)[0]
+    return let(tokens, extended)
 
 
 def cross_predict(
@@ -79,8 +80,9 @@ def cross_predict(
 
 def _deal(rows: DataFrame) -> tuple[Column, dict[int, int]]:
     """The fold of a labelled row and the folds' sizes. A handful of rows that land in one fold are dealt again."""
-    for seed in count():
+    for seed in range(DEALS):
         fold = F.when(F.col("label").isNotNull(), F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(FOLDS)))
-        spans = rows.where(fold.isNotNull()).groupBy(fold).agg(F.count("*"), F.min("id") < F.max("id")).collect()
-        if len(spans) != 1 or not spans[0][2]:
-            return fold, {number: size for number, size, _ in spans}
+        sizes = dict(rows.where(fold.isNotNull()).groupBy(fold).count().collect())
+        if len(sizes) != 1 or sum(sizes.values()) == 1:
+            break
+    return fold, sizes

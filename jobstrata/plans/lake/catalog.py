@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from jobstrata.functions.json_text import is_json_value, object_keys
 from jobstrata.functions.postings import company_name, flat_job_columns
+from jobstrata.functions.sharing import as_columns
 from jobstrata.operators.ranking import top
 from jobstrata.schemas import DELIVERY_FIELDS, DELIVERY_ORDER
 from jobstrata.sources.tables import read_table, table_path
@@ -60,7 +61,7 @@ def bronze_external_table(spark: SparkSession, data_dir: str, output_dir: str |
     catalog.register_bronze_audit(lake.bronze)
     line = F.col("faulty_line")
     is_whole = line.isNull() | object_keys(line).isNotNull() | is_json_value(line)
-    return catalog.read(BRONZE_AUDIT_TABLE).select(F.inline(F.array(F.when(is_whole, F.struct(flat_job_columns())))))
+    return catalog.read(BRONZE_AUDIT_TABLE).select(as_columns(F.when(is_whole, F.struct(flat_job_columns()))))
 
 
 def silver_external_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sketches and models, which SQL cannot state: their errors, and that no row sees its own label."""
 
+import json
 import random
 from datetime import timedelta
 from decimal import Decimal
@@ -65,13 +66,15 @@ def test_flooding_values_are_all_found(spark, data_dir):
     assert all(abs(rows - exact[key]) <= 0.001 * len(silver) for key, rows in found.items())
 
 
-def test_similar_jobs_reach_the_greatest_possible_similarity(spark, sample_dir):
-    skills = defined_result("job_skills", sample_dir).to_pandas()
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+def test_similar_jobs_reach_the_greatest_possible_similarity(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    skills = defined_result("job_skills", folder).to_pandas()
     vectors = pd.crosstab(skills.job_id, skills.skill).to_numpy(float)
     shared, sizes = vectors @ vectors.T, vectors.sum(axis=1)
     similarity = shared / (sizes[:, None] + sizes - shared) - np.eye(len(sizes))
     best = np.sort(similarity)[:, -5:]
-    exact, usual = (JOBS["similar_jobs"](spark, sample_dir, **wish).toPandas() for wish in ({"completeness": 1}, {}))
+    exact, usual = (JOBS["similar_jobs"](spark, folder, **wish).toPandas() for wish in ({"completeness": 1}, {}))
     assert sorted(exact.similarity) == sorted(best[best >= 0.5])
     assert usual.similarity.sum() >= 0.999 * exact.similarity.sum()
 
@@ -98,6 +101,35 @@ def test_categories_are_predicted_for_tagged_and_untagged_adverts(spark, large_s
     assert (tagged.predicted_tag == tagged.given_tag).mean() > 0.87
 
 
+def test_a_word_at_the_end_of_a_long_text_is_learned_and_applied_to_unlabelled_rows(spark, tmp_path):
+    """Odd-numbered rows end in a telling word. The last two have no label, and the first has an hourly wage."""
+    numbers, labelled = range(122), 120
+    texts = ["<p>é</p> " + "filler " * 5_000 + ("special" if n % 2 else "") for n in numbers]
+    pays = [Decimal(20 if n == 0 else 100_000 if n % 2 else 50_000) if n < labelled else None for n in numbers]
+    tags = [("odd" if n % 2 else "even") if n < labelled else "unknown" for n in numbers]
+    adverts = [{"id": f"{n:03}", "description": texts[n], "category": {"tag": tags[n]}} for n in numbers]
+    data_dir = write_tables(
+        tmp_path,
+        silver_jobs=[
+            delivery(n, f"{n:03}", description=texts[n], has_remote=bool(n % 2) if n < labelled else None)
+            for n in numbers
+        ],
+        jobs_gold=[
+            {"id": f"{n:03}", "job_title": "", "job_description": texts[n], "salary_currency": "usd"}
+            | dict.fromkeys(("salary_min", "salary_max"), pays[n])
+            for n in numbers
+        ],
+        legacy_files=[{"file_name": "a.json", "file_text": json.dumps(adverts)}],
+    )
+
+    def last_two(job):
+        return [row[-1] for row in sorted(JOBS[job](spark, data_dir).collect())[labelled:]]
+
+    assert last_two("remote_classifier") == [False, True]
+    assert last_two("category_classifier") == ["even", "odd"]
+    assert last_two("salary_estimate") == pytest.approx([2 / 3, 4 / 3], rel=0.15)
+
+
 def test_random_labels_cannot_be_predicted(spark, tmp_path):
     """Each job has a word of its own and two deliveries, so a model that saw either would know the label."""
     draw = random.Random(0)
