@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from jobstrata.operators.dedupe import first_per_key
 from jobstrata.session import setting, shuffle_partitions
 from jobstrata.storage.workspace import materialise
 
@@ -89,7 +90,22 @@ class KeyOrder:
         smallest = int(setting(spark, "smallestBlock") or SMALLEST_BLOCK)
         blocks = min(size // smallest, BLOCKS_PER_PARTITION * shuffle_partitions(spark), MOST_BLOCKS)
         self._most_cuts = 2 * blocks
-        self._cuts = self._draw_cuts(like, min(blocks * DRAWS_PER_BLOCK / size, 1.0)) if blocks > 1 else None
+        self._cuts: DataFrame | None = None
+        self._copies_fill_a_block = False
+        if blocks > 1:
+            self._draw_cuts(like, min(blocks * DRAWS_PER_BLOCK / size, 1.0))
+
+    def without_copies(self, rows: DataFrame) -> DataFrame:
+        """One row of each group that is equal in key and order, normally within the shuffle that a scan needs anyway.
+
+        Copies cannot be cut apart, so a group of them that would overfill a block is reduced in a step of its own.
+        """
+        if self._copies_fill_a_block:
+            return first_per_key(rows, [*self.keys, *self.order], self.order)
+        position = F.struct(*self.order)
+        rows, group = (rows, self.keys) if self._cuts is None else (self._with_blocks(rows), _BLOCK)
+        is_copy = position.eqNullSafe(self._within(previous(position), group))
+        return rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy")).drop("_is_copy")
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Adds one column per scan. A result keeps its blocks, so scanning it again needs no further shuffle."""
@@ -117,13 +133,15 @@ class KeyOrder:
     def _within(self, scan: Scan, group: Sequence[str]) -> Column:
         return scan.within(Window.partitionBy(*group).orderBy(*map(scan.direction, self.order)))
 
-    def _draw_cuts(self, like: DataFrame, fraction: float) -> DataFrame | None:
-        """The sorted ``_cuts`` of every key that fills a block. The limit bounds what is broadcast."""
+    def _draw_cuts(self, like: DataFrame, fraction: float) -> None:
+        """Finds the sorted ``_cuts`` of every key that fills a block. The limit bounds what is broadcast."""
         places = like.select(F.struct(*self.keys).alias("_key"), F.struct(*self.order).alias("position"))
         drawn = places.sample(fraction, seed=0).limit(self._most_cuts * DRAWS_PER_BLOCK)
         block_starts = F.filter(F.sort_array(F.collect_list("position")), lambda _, at: (at + 1) % DRAWS_PER_BLOCK == 0)
         cuts = materialise(drawn.groupBy("_key").agg(block_starts.alias("_cuts")).where(F.size("_cuts") > 0))
-        return None if cuts.isEmpty() else cuts
+        is_repeated = F.size(F.array_distinct("_cuts")) < F.size("_cuts")
+        large_keys, self._copies_fill_a_block = cuts.agg(F.count("*"), F.bool_or(is_repeated)).first()
+        self._cuts = cuts if large_keys else None
 
     def _with_blocks(self, rows: DataFrame) -> DataFrame:
         """Adds ``_block``: how many cuts of the row's key lie at or before it."""

@@ -20,7 +20,7 @@ from jobstrata.storage.workspace import job_folder
 def job_versions(silver: DataFrame) -> DataFrame:
     """Each successive state of each job, with all its fields and its period of validity."""
     order = KeyOrder(silver, ["id"], DELIVERY_ORDER)
-    deliveries = silver.drop("country").distinct().select("id", *DELIVERY_ORDER, F.struct(*STATE_FIELDS).alias("job"))
+    deliveries = order.without_copies(silver.select("id", *DELIVERY_ORDER, F.struct(*STATE_FIELDS).alias("job")))
     compared = order.scan(
         deliveries, before=previous(F.col("job")), delivery_no=row_number(), delivery_count=key_total(F.lit(1))
     )

@@ -15,8 +15,8 @@ from jobstrata.storage.workspace import job_folder
 
 def republish_deliveries(silver: DataFrame, topic: Topic, partitions: int = 64) -> None:
     """Sends each distinct delivery once, keyed by job id and numbered within its key as ``key_seq``."""
-    deliveries = silver.drop("country").distinct()
-    numbered = KeyOrder(silver, ["id"], DELIVERY_ORDER).scan(deliveries, key_seq=row_number())
+    order = KeyOrder(silver, ["id"], DELIVERY_ORDER)
+    numbered = order.scan(order.without_copies(silver), key_seq=row_number())
     messages = numbered.select(
         F.pmod(F.xxhash64("id"), F.lit(partitions)).alias("partition_id"),
         F.col("delivery_id").alias("msg_offset"),

@@ -5,18 +5,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobstrata.session import runs_in_one_process
 from jobstrata.storage import files
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's checkpoint folder. Only a one-process session may do without the setting."""
+    """This application's checkpoint folder. Only a session on one machine may do without the setting."""
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     current = context.getCheckpointDir() or ""
     if configured and not current.startswith(files.make_folder(spark, configured)):
         context.setCheckpointDir(configured)
     elif not current:
-        if not runs_in_one_process(spark):
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="jobstrata-"))
     return context.getCheckpointDir()

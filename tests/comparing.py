@@ -1,8 +1,10 @@
-"""Comparing Spark results with the SQL definitions, as multisets of rows."""
+"""Looking at Spark results: their rows as multisets beside the SQL definitions, and their plans."""
 
+import io
 import json
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -41,6 +43,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert not unequal, f"{len(unequal)} rows differ: {unequal[:3]}"
 
 
+def plan(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _rows(table: pa.Table) -> list[tuple]:
     columns = ([_comparable(name, value) for value in table[name].to_pylist()] for name in table.column_names)
     return list(zip(*columns))

@@ -15,7 +15,7 @@ from jobstrata.operators.quantiles import interpolated, nearest_rank, ranked_val
 from jobstrata.operators.salting import fits_broadcast, lookup, with_group_totals
 from jobstrata.operators.set_similarity import nearest_sets
 from jobstrata.operators.skill_sets import count_pairs
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan
 from tests.tables import frame
 
 
@@ -52,6 +52,19 @@ def test_scans_equal_plain_windows_for_any_block_size(spark, configure, skewed,
     assert_same_rows(scanned, skewed.withColumns(windows))
 
 
+@pytest.mark.parametrize(("smallest_block", "mass_copies"), [(10_000, 0), (60, 0), (60, 600)])
+def test_copies_are_dropped_before_numbering(spark, configure, skewed, smallest_block, mass_copies):
+    configure({"spark.jobstrata.smallestBlock": smallest_block})
+    rows = skewed.collect()
+    repeated = frame(spark, skewed.schema.toDDL(), rows + rows[::3] + rows[:1] * mass_copies)
+    order = ordered.KeyOrder(repeated, ["key"], ["instant", "number"])
+    numbered = order.scan(order.without_copies(repeated), place=ordered.row_number()).select(*skewed.columns, "place")
+
+    place = F.row_number().over(Window.partitionBy("key").orderBy("instant", "number"))
+    assert_same_rows(numbered, skewed.withColumn("place", place))
+    assert ("WindowGroupLimit" in plan(numbered)) == bool(mass_copies)
+
+
 def test_a_large_key_is_cut_into_small_blocks(configure, skewed):
     configure({"spark.jobstrata.smallestBlock": 20})
     scanned = ordered.KeyOrder(skewed, ["key"], ["instant", "number"]).scan(skewed, place=ordered.row_number())
@@ -63,7 +76,7 @@ def test_the_plan_for_the_most_blocks_stays_small(spark, configure):
     rows = spark.range(2 * ordered.MOST_BLOCKS).withColumn("key", F.col("id") < 0)
     order = ordered.KeyOrder(rows, ["key"], ["id"])
     twice = order.scan(order.scan(rows, place=ordered.row_number()).where("place > 1"), again=ordered.row_number())
-    assert len(twice._jdf.queryExecution().optimizedPlan().toString()) < 100_000
+    assert len(plan(twice)) < 100_000
 
 
 def test_quantiles_are_exact(configure, skewed):

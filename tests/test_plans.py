@@ -8,10 +8,7 @@ from jobstrata.jobs import JOBS
 from jobstrata.operators.dedupe import last_per_key
 from jobstrata.schemas import DELIVERY_ORDER
 from jobstrata.sources.tables import read_table
-
-
-def plan(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.comparing import plan
 
 
 @pytest.fixture(autouse=True)
