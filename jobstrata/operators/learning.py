@@ -19,19 +19,18 @@ FEATURE_SLOTS = 1 << 16
 MOST_WEIGHTS = 1 << 18
 
 
-def words(text: str, tag: str = "") -> Column:
-    """A text's lower-cased words, without markup; none for null. ``tag`` keeps one field's words apart."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "</?[a-z][^<>]*>", " ")
+def words(column: str) -> Column:
+    """A text column's lower-cased words, without markup, as hashes. The same word in another column hashes apart."""
+    plain = F.regexp_replace(F.lower(F.coalesce(column, F.lit(""))), "</?[a-z][^<>]*>", " ")
     found = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{Nd}][\p{L}\p{Nd}+#]*"), 0)
-    return F.transform(found, lambda word: F.concat(F.lit(f"{tag}:"), word)) if tag else found
+    return F.transform(found, lambda word: F.hash(F.lit(column), word))
 
 
 def with_word_pairs(tokens: Column) -> Column:
     """The tokens and each two adjacent ones, so that "not remote" differs from "remote"."""
 
     def extended(single: Column) -> Column:
-        pairs = F.zip_with(single, F.slice(single, 2, F.size(single)), lambda a, b: F.concat_ws(" ", a, b))
-        return F.concat(single, pairs)
+        return F.concat(single, F.zip_with(single, F.slice(single, 2, F.size(single)), lambda a, b: F.hash(a, b)))
 
     return let(tokens, extended)
 

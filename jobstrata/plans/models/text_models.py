@@ -47,12 +47,7 @@ def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
         "id",
         index.alias("actual_index"),
         F.when(F.abs(F.log(index)) <= PLAUSIBLE_LOG_INDEX, F.log(index)).alias("label"),
-        F.concat(
-            words("job_title", "title"),
-            words("job_description"),
-            words("location_name", "place"),
-            words("company_name", "company"),
-        ).alias("tokens"),
+        F.concat(*map(words, ("job_title", "job_description", "location_name", "company_name"))).alias("tokens"),
     )
     bounded = F.least(F.greatest("prediction", F.lit(-PLAUSIBLE_LOG_INDEX)), F.lit(PLAUSIBLE_LOG_INDEX))
     estimates = cross_predict(examples, _regressor, F.exp(bounded), fallback=1.0)
@@ -67,7 +62,7 @@ def remote_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     silver = read_table(spark, data_dir, "silver_jobs")
     deliveries = silver.select("id", "title", "location", "description", "has_remote", *DELIVERY_ORDER)
-    tokens = F.concat(words("title", "title"), words("location", "place"), with_word_pairs(words("description")))
+    tokens = F.concat(words("title"), words("location"), with_word_pairs(words("description")))
     examples = last_per_key(deliveries, ["id"], DELIVERY_ORDER).select(
         "id", "has_remote", F.col("has_remote").cast("double").alias("label"), tokens.alias("tokens")
     )
@@ -91,7 +86,7 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         "id",
         "given_tag",
         (F.array_position(tags, F.col("given_tag")) - 1.0).alias("label"),
-        F.concat(with_word_pairs(words("title", "title")), words("description")).alias("tokens"),
+        F.concat(with_word_pairs(words("title")), words("description")).alias("tokens"),
     )
     placed = cross_predict(examples, _classifier, F.col("prediction"), fallback=None, classes=len(known_tags))
     predicted_tag = F.get(tags, F.col("predicted").cast("int"))
