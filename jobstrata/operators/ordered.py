@@ -139,7 +139,8 @@ class KeyOrder:
         drawn = places.sample(fraction, seed=0).limit(self._most_cuts * DRAWS_PER_BLOCK)
         block_starts = F.filter(F.sort_array(F.collect_list("position")), lambda _, at: (at + 1) % DRAWS_PER_BLOCK == 0)
         cuts = materialise(drawn.groupBy("_key").agg(block_starts.alias("_cuts")).where(F.size("_cuts") > 0))
-        is_repeated = F.size(F.array_distinct("_cuts")) < F.size("_cuts")
+        equals_next = F.zip_with("_cuts", F.slice("_cuts", 2, F.size("_cuts")), lambda cut, after: cut == after)
+        is_repeated = F.array_contains(equals_next, True)
         large_keys, self._copies_fill_a_block = cuts.agg(F.count("*"), F.bool_or(is_repeated)).first()
         self._cuts = cuts if large_keys else None
 
@@ -148,11 +149,12 @@ class KeyOrder:
         placed = rows.withColumns({"_key": F.struct(*self.keys), "_position": F.struct(*self.order)})
         blocked = placed.join(F.broadcast(self._cuts), "_key", "left").withColumn("_block", F.lit(0))
         # An unrolled binary search stays in generated code, where the list of cuts is not copied per row.
-        # Nothing may filter on its result, or the optimizer would inline every step into the next.
         for step in (1 << bit for bit in reversed(range(self._most_cuts.bit_length()))):
             advanced = F.expr(f"_block + if(get(_cuts, _block + {step - 1}) <= _position, {step}, 0)")
             blocked = blocked.withColumn("_block", advanced)
-        return blocked.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_position")
+        found = blocked.withColumn("_is_cut", F.col("_cuts").isNotNull()).drop("_cuts", "_position")
+        # Rules that trace a column to its source would inline every step into the next. A generator stops them.
+        return found.withColumn("_block", F.explode(F.array("_block")))
 
 
 def scan_in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:

@@ -71,12 +71,14 @@ def test_a_large_key_is_cut_into_small_blocks(configure, skewed):
     assert scanned.groupBy("key", "_block").count().agg(F.max("count")).first()[0] <= 50
 
 
-def test_the_plan_for_the_most_blocks_stays_small(spark, configure):
+def test_a_key_with_the_most_blocks_is_planned_and_scanned(spark, configure):
     configure({"spark.jobstrata.smallestBlock": 1, "spark.sql.shuffle.partitions": 10_000})
     rows = spark.range(2 * ordered.MOST_BLOCKS).withColumn("key", F.col("id") < 0)
     order = ordered.KeyOrder(rows, ["key"], ["id"])
+    configure({"spark.sql.shuffle.partitions": 4})
     twice = order.scan(order.scan(rows, place=ordered.row_number()).where("place > 1"), again=ordered.row_number())
-    assert len(plan(twice)) < 100_000
+    assert len(plan(twice.where("_block > 0"))) < 100_000
+    assert twice.where("again = id").count() == 2 * ordered.MOST_BLOCKS - 1
 
 
 def test_quantiles_are_exact(configure, skewed):
