@@ -14,7 +14,7 @@ from jobstrata.operators.ordered import key_total, running_sum, scan_in_order
 from jobstrata.operators.ranking import top_per_group
 from jobstrata.operators.salting import lookup
 from jobstrata.schemas import record
-from jobstrata.storage.workspace import materialise
+from jobstrata.storage.workspace import materialise, write_and_read
 
 # Settings of a run that names none, and the API's retry rule.
 DEFAULT_TITLE = "data engineer"
@@ -172,11 +172,11 @@ def _walk_by_doubling(starts: DataFrame, links: DataFrame) -> DataFrame:
     while True:
         onward = reached.where(F.col("page_no") <= F.col("max_pages") - stride).join(links, _REQUEST)
         moved = onward.withColumns({"cursor": F.col("next_cursor"), "page_no": F.col("page_no") + stride})
-        further = materialise(moved.select(*reached.columns))
+        further = write_and_read(moved.select(*reached.columns))
         if further.isEmpty():
             return reached
         reached = reached.union(further)
         halfway = links.toDF("run_id", "location", "origin", "cursor")
         skips = lookup(halfway, links, _REQUEST, spread_by="origin").where(F.col("next_cursor").isNotNull())
-        links = materialise(skips.select("run_id", "location", F.col("origin").alias("cursor"), "next_cursor"))
+        links = write_and_read(skips.select("run_id", "location", F.col("origin").alias("cursor"), "next_cursor"))
         stride *= 2

@@ -34,3 +34,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     """Computes ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_and_read(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialise`, but as Parquet, whose size Spark measures.
+
+    A checkpoint inherits its plan's size estimate, which a loop of self-joins raises to a power in every step.
+    """
+    folder = job_folder(rows.sparkSession)
+    rows.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -17,7 +17,7 @@ from jobstrata.sources.topics import FolderTopic, KafkaTopic, from_kafka_records
 from jobstrata.storage.lake import Lake
 from tests import search_service
 from tests.comparing import assert_same_rows
-from tests.tables import at, frame, message, table_frame
+from tests.tables import at, frame, message, table_frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +90,17 @@ def test_long_chains_are_followed_like_short_ones(spark, odd_dir):
     assert_same_rows(follow_cursors(*recorded, short_chain=0), follow_cursors(*recorded))
 
 
+def test_a_looping_cursor_is_followed_up_to_a_very_high_cap(spark, tmp_path):
+    page = {"run_id": 1, "country": "ZA", "requested_at": at(0), "status": 200}
+    page["body"] = json.dumps({"data": [{}, {}], "pagination": {"next_page": "again"}})
+    data_dir = write_tables(
+        tmp_path,
+        poll_runs=[{"run_id": 1, "started_at": at(0), "max_pages": 70_000}],
+        api_responses=[page | {"response_id": 1}, page | {"response_id": 2, "page_cursor": "again"}],
+    )
+    assert rest_paged_scan(spark, data_dir).collect() == [(1, "za", "capped", 70_000, 140_000)]
+
+
 def test_keyed_messages_lie_together_and_in_order(spark, odd_dir, tmp_path):
     counts = [publish_keyed_messages(spark, odd_dir, str(tmp_path)).count() for _ in range(2)]
     parts = sorted((tmp_path / "keyed_topic").glob("*.parquet"))
