@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH summarised AS (
     SELECT r.run_id, r.started_at, r.search_title, r.countries,
            count(DISTINCT s.country)::INTEGER AS search_count,
            (count(DISTINCT s.country) FILTER (s.outcome = 'capped'))::INTEGER AS capped_searches,
@@ -13,5 +13,5 @@ SELECT run_id, search_count, capped_searches, succeeded,
        CASE WHEN succeeded THEN jobs_found ELSE 0 END AS jobs_published,
        max(started_at) FILTER (succeeded) OVER schedule AS last_success_at,
        run_no - coalesce(max(run_no) FILTER (succeeded) OVER schedule, 0) AS failure_streak
-FROM judged
+FROM summarised
 WINDOW schedule AS (PARTITION BY search_title, countries ORDER BY run_no)

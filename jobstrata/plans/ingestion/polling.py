@@ -120,10 +120,10 @@ def ingestion_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     no_searches = {"search_count": 0, "capped_searches": 0, "succeeded": True, "jobs_found": 0}
-    judged = materialise(runs.join(totals, "run_id", "left").fillna(no_searches))
+    summarised = materialise(runs.join(totals, "run_id", "left").fillna(no_searches))
 
     schedules = KeyOrder(runs, ["search_title", "countries"], ["started_at", "run_id"])
-    numbered = schedules.scan(judged, run_no=row_number())
+    numbered = schedules.scan(summarised, run_no=row_number())
     success = F.when(F.col("succeeded"), F.struct("run_no", "started_at"))
     return schedules.scan(numbered, last_success=running_max(success)).select(
         "run_id",

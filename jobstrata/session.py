@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobstrata.functions.sharing import as_columns
+
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -48,7 +50,7 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.range(0).limit(0).select(F.inline(F.array(F.lit(None).cast(schema))))
+    return spark.range(0).limit(0).select(as_columns(F.lit(None).cast(schema)))
 
 
 def one_row(spark: SparkSession, **values: object) -> DataFrame:

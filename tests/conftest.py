@@ -19,7 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m",
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Xmn400m -Dderby.stream.error.file={scratch}/derby.log",
         "spark.buffer.pageSize": "1m",
         "spark.log.level": "OFF",
     }

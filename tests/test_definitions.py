@@ -1,13 +1,12 @@
 """Every job against its SQL definition, which DuckDB evaluates: on the sample, on odd rows and on no rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from jobstrata.definitions import has_definition
 from jobstrata.jobs import JOBS
 from jobstrata.storage import databases
 from tests.comparing import assert_same_rows, defined_result
+from tests.side_by_side import run_selected
 
 DEFINED_JOBS = [name for name in JOBS if has_definition(name)]
 OPEN_ENDED_JOBS = [name for name in JOBS if not has_definition(name)]
@@ -29,14 +28,11 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir, odd_dir):
-    """The outcome of every selected job. They run side by side, because each leaves most cores idle."""
     session = spark.newSession()
     if data_dir == odd_dir:
         for name, value in AS_ON_A_FOREIGN_CLUSTER.items():
             session.conf.set(name, value)
-    selected = {test.callspec.params["name"] for test in request.session.items if "results" in test.fixturenames}
-    with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(lambda job: job(session, data_dir).toArrow(), JOBS[name]) for name in selected}
+    return run_selected(request, lambda name: JOBS[name](session, data_dir))
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)

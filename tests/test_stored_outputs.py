@@ -15,6 +15,7 @@ from jobstrata.storage.lake import Lake
 from jobstrata.storage.packed_files import unpack_files, unpack_lines
 from jobstrata.storage.versioned import SnapshotTable
 from tests.comparing import assert_same_rows, defined_result
+from tests.side_by_side import run_selected
 from tests.tables import delivery, messages, table_frame, write_tables
 
 
@@ -22,6 +23,17 @@ def stored(spark, folder):
     return SnapshotTable(spark, str(folder)).read()
 
 
+@pytest.fixture(scope="module")
+def second_results(request, spark, odd_dir, tmp_path_factory):
+    outputs = tmp_path_factory.mktemp("twice")
+
+    def run_twice(name):
+        JOBS[name](spark, odd_dir, str(outputs / name))
+        return JOBS[name](spark, odd_dir, str(outputs / name))
+
+    return run_selected(request, run_twice)
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -39,9 +51,8 @@ def stored(spark, folder):
         "dashboard_cube",
     ],
 )
-def test_a_second_run_changes_nothing(spark, odd_dir, tmp_path, name):
-    JOBS[name](spark, odd_dir, str(tmp_path))
-    assert_same_rows(JOBS[name](spark, odd_dir, str(tmp_path)), defined_result(name, odd_dir))
+def test_a_second_run_changes_nothing(second_results, odd_dir, name):
+    assert_same_rows(second_results[name].result(), defined_result(name, odd_dir))
 
 
 @pytest.mark.parametrize("name", ["gold_upsert", "gold_stage_load"])

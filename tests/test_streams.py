@@ -24,6 +24,7 @@ from jobstrata.streaming.layers.health import HealthLog
 from jobstrata.streaming.main_stream import OUTPUTS, MainStream
 from tests import odd_feed
 from tests.comparing import assert_same_rows, defined_result
+from tests.side_by_side import run_selected
 from tests.tables import add_file, at, message, message_frame, write_tables
 
 BATCHED_JOBS = [
@@ -56,11 +57,20 @@ def layers(lake):
     return [lake.read_bronze(), lake.read_dead_letters(), lake.read_silver(), lake.gold.read()]
 
 
+@pytest.fixture(scope="module")
+def batched_dirs(odd_dir, late_dir):
+    """Only telling changes from repeats needs each job's messages in order."""
+    return dict.fromkeys(BATCHED_JOBS, late_dir) | {"stream_changed_jobs": odd_dir}
+
+
+@pytest.fixture(scope="module")
+def batched_results(request, spark, batched_dirs):
+    return run_selected(request, lambda name: JOBS[name](spark, batched_dirs[name], files_per_batch=1))
+
+
 @pytest.mark.parametrize("name", BATCHED_JOBS)
-def test_batch_boundaries_do_not_matter(spark, odd_dir, late_dir, name):
-    # Only telling changes from repeats needs each job's messages in order.
-    data_dir = odd_dir if name == "stream_changed_jobs" else late_dir
-    assert_same_rows(JOBS[name](spark, data_dir, files_per_batch=1), defined_result(name, data_dir))
+def test_batch_boundaries_do_not_matter(batched_results, batched_dirs, name):
+    assert_same_rows(batched_results[name].result(), defined_result(name, batched_dirs[name]))
 
 
 @pytest.mark.parametrize(
