@@ -39,11 +39,14 @@ def publish_runs(runs: DataFrame, responses: DataFrame, topic: Topic, lake: Lake
 def poll_live(api: SearchApi, runs: DataFrame, topic: Topic, lake: Lake) -> int:
     """Calls the API for the runs that are not on record yet, and then acts like :func:`publish_runs`.
 
-    Runs and attempts are recorded in the lake, where the reports can read them.
+    Runs and attempts are recorded in the lake, where the reports can read them. A run that broke off after
+    fetching is finished from its record, so that it never publishes a mix of two fetches.
     """
     runs = materialise(missing_from(lake.table("poll_runs"), runs, ["run_id"]))
-    responses = materialise(api.fetch(runs))
-    append_missing(lake.table("api_responses"), responses, ["run_id"])
+    record = lake.table("api_responses")
+    api.fetch(missing_from(record, runs, ["run_id"])).write.mode("append").parquet(record)
+    first_run = runs.agg(F.min("run_id")).first()[0]
+    responses = read_table(lake.spark, lake.folder, "api_responses").where(F.col("run_id") >= first_run)
     failed_runs = publish_runs(runs, responses, topic, lake)
     append_missing(lake.table("poll_runs"), runs, ["run_id"])
     return failed_runs

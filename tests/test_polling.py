@@ -2,6 +2,8 @@
 
 import io
 import json
+from dataclasses import replace
+from unittest.mock import Mock
 from urllib.error import HTTPError
 
 import pyarrow.parquet as pq
@@ -63,6 +65,16 @@ def test_live_traffic_can_be_reported_on(spark, polled):
     assert sorted(map(tuple, outcomes.collect())) == [(0, "za", "complete", 2, 2), (1, "us", "capped", 3, 3)]
 
 
+def test_a_poll_that_broke_off_is_finished_from_its_record(spark, tmp_path):
+    lake, runs = Lake(spark, str(tmp_path)), table_frame(spark, "poll_runs", [{"run_id": 1, "started_at": at(0)}])
+    api = SearchApi(search_service.URL, search_service.TOKEN, transport=search_service.transport)
+    with pytest.raises(ConnectionError):
+        poll_live(api, runs, Mock(publish=Mock(side_effect=ConnectionError)), lake)
+    refusing = replace(api, token="made-up-and-wrong")
+    assert poll_live(refusing, runs, FolderTopic(lake.path("topic")), lake) == 0
+    assert [job["id"] for job in published(lake)] == ["ZA-0", "ZA-1"]
+
+
 def test_the_token_is_required_and_never_shown():
     with pytest.raises(ValueError, match="token"):
         SearchApi(search_service.URL, "")

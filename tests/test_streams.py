@@ -114,6 +114,14 @@ def test_a_stopped_stream_resumes_to_the_outputs_of_an_unbroken_one(spark, odd_d
         assert_same_rows(actual, expected)
 
 
+def test_a_rehearsed_restart_leaves_a_live_lake_alone(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", job_messages=[message(offset, {"id": "a"}) for offset in range(4)])
+    lake = Lake(spark, str(tmp_path / "lake"))
+    JOBS["silver_sink"](spark, data_dir, lake.folder)
+    assert JOBS["stream_resume"](spark, data_dir, lake.folder).first().silver_rows == 4
+    assert lake.read_silver().count() == 4
+
+
 def test_a_backlog_is_taken_in_batches_of_bounded_size(spark, odd_dir):
     lake = Lake(spark)
     MainStream(replace(recorded_topic(odd_dir, "job_messages"), bytes_per_batch=1), lake).run(["gold"])
