@@ -2,7 +2,7 @@
 
 Its input is the word classes of one clause. The insult and threat transducers choose one word as the clause's head.
 The others read on and multiply the path's weight: up where the head has a target, down where it is negated or only
-reported. The clause scores what its best path weighs, so "you idiot" outweighs "idiot", which outweighs "not an idiot".
+reported. A clause weighs the sum of its paths, one per head: "you idiot" more than "idiot", "not an idiot" far less.
 """
 
 from collections.abc import Callable, Hashable, Iterable, Iterator
@@ -23,7 +23,7 @@ _INSULT_HEAD, _THREAT_HEAD = _HEADS = ("insult head", "threat head")
 
 
 class Arc(NamedTuple):
-    """A transition: where it leads, what it writes, its weight, and the names of the rules that it stands for."""
+    """A transition: where it leads, what it writes, and its weight, which is 1 unless named rules change it."""
 
     state: Hashable
     output: str | None
@@ -31,6 +31,22 @@ class Arc(NamedTuple):
     rules: tuple[str, ...] = ()
 
 
+class Paths(NamedTuple):
+    """A set of paths: the sum of their weights, and the weight and rules of the heaviest."""
+
+    weight: float
+    heaviest: float
+    rules: tuple[str, ...]
+
+    def times(self, weight: float, rules: tuple[str, ...]) -> "Paths":
+        """These paths, each continued by one arc."""
+        return Paths(self.weight * weight, self.heaviest * weight, self.rules + rules)
+
+    def plus(self, others: "Paths") -> "Paths":
+        """These paths and some others."""
+        return Paths(self.weight + others.weight, *max(self[1:], others[1:]))
+
+
 class Transducer(NamedTuple):
     """``arcs`` gives the transitions from a state on a symbol; ``final`` gives the arc that accepts there, if any."""
 
@@ -80,19 +96,19 @@ class ClauseGrammar:
             self._arcs.append(dict(zip(CLASSES, numbered)))
         self._finals = [whole.final(state) for state in states]
 
-    def best_path(self, words: Iterable[tuple[str, float]]) -> tuple[float, tuple[str, ...]]:
-        """The weight and rules of the best reading of a clause, given each word's class and its strength as a head."""
-        paths = {0: (1.0, ())}
+    def read(self, words: Iterable[tuple[str, float]]) -> Paths | None:
+        """The accepted paths through a clause, given each word's class and its strength as a head."""
+        reached = {0: Paths(1.0, 1.0, ())}
         for symbol, strength in words:
             longer = {}
-            for state, (weight, rules) in paths.items():
-                for following, factor, applied in self._arcs[state][symbol]:
-                    path = (weight * factor * (strength if symbol in applied else 1), rules + applied)
-                    longer[following] = max(path, longer.get(following, path))
-            paths = longer
-        ends = ((path, self._finals[state]) for state, path in paths.items())
-        accepted = ((weight * end.weight, rules + end.rules) for (weight, rules), end in ends if end)
-        return max(accepted, default=(0.0, ()))
+            for state, paths in reached.items():
+                for following, weight, rules in self._arcs[state][symbol]:
+                    extended = paths.times(weight * strength if symbol in rules else weight, rules) if rules else paths
+                    longer[following] = extended.plus(longer[following]) if following in longer else extended
+            reached = longer
+        ends = ((paths, self._finals[state]) for state, paths in reached.items())
+        accepted = [paths.times(end.weight, end.rules) for paths, end in ends if end]
+        return reduce(Paths.plus, accepted) if accepted else None
 
 
 def _insult(weights: GrammarWeights) -> Transducer:

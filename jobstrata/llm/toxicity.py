@@ -1,7 +1,7 @@
 """Scoring documents for toxicity by the clauses that an abuse grammar matches.
 
 A short built-in lexicon gives words their classes. Labelled documents add the corpus's own insults to it, as words and
-as stems, and calibrate the curve that turns the summed weight of a document's clauses into a probability.
+as stems, and calibrate the curve that turns the total and the density of clause weights into a probability.
 """
 
 import re
@@ -41,6 +41,8 @@ STEM_LENGTHS = (6, 5, 4)
 # An insult is learnt from so many different contexts, and must be so many times commoner in toxic documents. It has
 # its full strength from the second ratio on. A stem must begin several such words.
 MIN_CONTEXTS, MIN_RATIO, FULL_RATIO, MIN_WORDS_PER_STEM = 6, 30, 200, 3
+# Density is weight per so many characters, or per text if that is shorter.
+PARAGRAPH_CHARS = 500
 
 _CLAUSE = re.compile(r'(?:[^.!?;\n"“„«]+|"[^"\n]{0,500}+"|[“„«][^”“»\n]{0,500}+[”“»]|["“„«])++')
 _TOKEN = re.compile(r"[^\W_]+|['’]t\b|[,:()]")
@@ -49,12 +51,14 @@ _CLAUSES = "array<struct<start int, end int, pattern string, weight double>>"
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Learnt ``insults`` with their strengths (a stem ends in ``*``), the grammar's weights and the logistic curve."""
+    """Learnt ``insults`` with their strengths (a stem ends in ``*``), the grammar's weights and the logistic ``curve``.
+
+    The curve has an intercept and a slope each for the logarithms of the clauses' total weight and of its density.
+    """
 
     insults: dict[str, float] = field(default_factory=dict)
     grammar: GrammarWeights = GrammarWeights()
-    intercept: float = -3.0
-    slope: float = 6.0
+    curve: tuple[float, float, float] = (-3.0, 4.0, 2.0)
 
 
 def fit_toxicity(
@@ -80,9 +84,8 @@ def fit_toxicity(
 
     model = replace(prior, insults=_learn_insults(words, clean_uses / contexts, max_insults) | prior.insults)
     scored = score_toxicity(examples, model)
-    bins = scored.groupBy(F.round(_evidence(), 2)).agg(F.count("*"), F.count_if("toxic")).collect()
-    intercept, slope = _fit_curve(np.array(sorted(bins), float), np.array([prior.intercept, prior.slope]))
-    return replace(model, intercept=intercept, slope=slope)
+    bins = scored.groupBy(*(F.round(part, 1) for part in _evidence("text"))).agg(F.count("*"), F.count_if("toxic"))
+    return replace(model, curve=_fit_curve(np.array(sorted(bins.collect()), float), np.array(prior.curve)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
@@ -93,7 +96,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     columns of the same name.
     """
     matched = packed(docs, clauses=per_row(ClauseMatcher(model).matches, _CLAUSES)(utf8("text")))
-    return unpacked(matched, "clauses", score=1 / (1 + F.exp(-model.intercept - model.slope * _evidence())))
+    intercept, *slopes = model.curve
+    log_odds = sum((slope * part for slope, part in zip(slopes, _evidence("row.text"))), intercept)
+    return unpacked(matched, "clauses", score=1 / (1 + F.exp(-log_odds)))
 
 
 class ClauseMatcher:
@@ -114,9 +119,9 @@ class ClauseMatcher:
         text, found = raw.decode(errors="replace"), []
         for clause in _CLAUSE.finditer(text) if self._may_have_head(text) else ():
             if self._may_have_head(clause[0]):
-                weight, rules = self._grammar.best_path(map(self._classify, _TOKEN.findall(clause[0].lower())))
-                if weight:
-                    found.append((*clause.span(), " ".join(rules), weight))
+                paths = self._grammar.read(map(self._classify, _TOKEN.findall(clause[0].lower())))
+                if paths:
+                    found.append((*clause.span(), " ".join(paths.rules), paths.weight))
         return found
 
     def _may_have_head(self, text: str) -> bool:
@@ -129,8 +134,9 @@ class ClauseMatcher:
         return WORD, 1.0
 
 
-def _evidence() -> Column:
-    return F.log1p(F.aggregate("clauses", F.lit(0.0), lambda total, clause: total + clause["weight"]))
+def _evidence(text: str) -> tuple[Column, Column]:
+    weight = F.aggregate("clauses", F.lit(0.0), lambda total, clause: total + clause["weight"])
+    return F.log1p(weight), F.log1p(weight / F.greatest(F.length(text) / PARAGRAPH_CHARS, F.lit(1.0)))
 
 
 def _word_evidence(examples: DataFrame) -> DataFrame:
@@ -165,13 +171,13 @@ def _learn_insults(words: DataFrame, clean_per_context: float, most: int) -> dic
     return dict(insults.select("entry", F.least(F.log(float(FULL_RATIO), "ratio"), F.lit(1.0))).collect())
 
 
-def _fit_curve(bins: np.ndarray, prior: np.ndarray) -> tuple[float, float]:
+def _fit_curve(bins: np.ndarray, prior: np.ndarray) -> tuple[float, float, float]:
     """Logistic regression on rows of evidence, documents and toxic ones, by damped Newton steps near the prior."""
-    evidence, documents, toxic = bins.T
-    inputs, curve = np.column_stack([np.ones(len(bins)), evidence]), prior
+    *evidence, documents, toxic = bins.T
+    inputs, curve = np.column_stack([np.ones(len(bins)), *evidence]), prior
     for _ in range(100):
         chance = (1 + np.tanh(inputs @ curve / 2)) / 2
         gradient = inputs.T @ (documents * chance - toxic) + curve - prior
-        step = np.linalg.solve(inputs.T * (documents * chance * (1 - chance)) @ inputs + np.eye(2), gradient)
+        step = np.linalg.solve(inputs.T * (documents * chance * (1 - chance)) @ inputs + np.eye(3), gradient)
         curve = curve - step / max(1.0, np.abs(step).max())
-    return float(curve[0]), max(float(curve[1]), 0.0)
+    return float(curve[0]), *np.maximum(curve[1:], 0).tolist()
