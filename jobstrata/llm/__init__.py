@@ -1,7 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-Documents are frames with a ``doc_id`` and a ``text``. A word is a run of characters other than ASCII white space.
-Nothing else in the library depends on this package.
+Documents are frames with an integer ``doc_id`` and a ``text``. A word is a run of characters other than ASCII white
+space. Nothing else in the library depends on this package.
 """
 
 import sys

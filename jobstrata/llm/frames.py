@@ -30,8 +30,12 @@ def fields(rows: DataFrame, struct: str) -> dict[str, Column]:
 
 
 def document_key() -> Column:
-    """A never-null key that orders documents by id, null last, and tells different texts under one id apart."""
-    return F.struct(F.isnull("doc_id").alias("lacks_id"), F.col("doc_id"), F.xxhash64("text").alias("text_hash"))
+    """A never-null key that orders documents by id, null last, and tells different texts under one id apart.
+
+    It has the very type that Parquet gives back. Otherwise a join with stored keys would cast it and shuffle again.
+    """
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    return key.cast("struct<lacks_id boolean, doc_id long, text_hash long>")
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:

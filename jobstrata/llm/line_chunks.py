@@ -80,9 +80,9 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
     picked = F.arrays_zip(F.col("places"), let(chunks, lambda every: _pick(every, F.col("places"))))
     candidates = rows.join(suspects, "doc").select("doc", F.inline(picked).alias("place", "chunk"))
-    candidates = candidates.where(F.col("chunk").rlike(_WORDS_ON_TWO_LINES))
-    compared = with_group_totals(candidates, ["chunk"], "doc", first=(F.min, F.struct("doc", "place")))
-    repeats = _places_per_document(compared.where(F.struct("doc", "place") != F.col("first")))
+    candidates = candidates.where(F.col("chunk").rlike(_WORDS_ON_TWO_LINES)).withColumn("at", F.struct("doc", "place"))
+    compared = with_group_totals(candidates.select("at", "chunk"), ["chunk"], "at", first=(F.min, "at"))
+    repeats = _places_per_document(compared.where(F.col("at") != F.col("first")).select("at.*"))
 
     unchanged = F.struct(F.col("row.text"), F.lit(0).alias("n_chunks_removed"), F.lit(0).alias("n_lines_removed"))
     cleaned = F.when(F.isnull("places"), unchanged).otherwise(let(chunks, _without_places))
