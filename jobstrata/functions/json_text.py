@@ -1,14 +1,18 @@
 """Lenient JSON reading on top of ``from_json``.
 
-``from_json`` leaves two questions open that a dirty feed raises. It can return the first fields
-of a cut-off object, and, reading into text, it does not say whether ``5`` was a number or a string.
-The functions here settle both without leaving the JVM.
+``from_json`` has habits that matter in a dirty feed. It can return the first fields of a cut-off
+object, keeps an earlier value of a key whose last one is mistyped, takes ``"NaN"`` for a number, and,
+reading into text, rounds long numbers and does not say whether ``5`` was a number or a string. The
+functions here correct that without leaving the JVM, by a second look at the few texts that need one.
 """
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from jobstrata.functions.quoting import sql_name, sql_text
 from jobstrata.functions.sharing import as_columns, let
 
 _DAMAGED = "_damaged"
@@ -20,6 +24,14 @@ _OBJECT_LIST = "array<struct<>>"
 _MARK = "s"
 _STRING_LITERAL = r"""(")((?:[^"\\]++|\\.)*+")|(')((?:[^'\\]++|\\.)*+')"""
 _TYPE_BY_INITIAL = {_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+# How a marked value must begin to fit a field of each type other than text.
+_FITTING_START = {"double": r"\A[^s{\[tf]", "boolean": r"\A[tf]", "struct": r"\A\{", "array": r"\A\["}
+
+# A number keeps its digits by travelling as a string with a mark of its own.
+_NUMBER_MARK = "#"
+_BEYOND_A_DOUBLE = r"[\d.](?:[\d.]{15}|[eE][+-]?\d{3})"
+_UP_TO_NUMBER = r"""\G((?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|[^"'\d+NI-]++)*+)([\w.+-]++)"""
+_MARKED_LITERAL = rf'"{_NUMBER_MARK}([^"]*+)"|("){_MARK}((?:[^"\\]++|\\.)*+")'
 
 
 def object_keys(text: Column) -> Column:
@@ -36,15 +48,58 @@ def is_json_value(text: Column) -> Column:
 def parse_object(text: Column, schema: StructType) -> Column:
     """A whole JSON object as a struct, in which mistyped fields are null; null for any other text.
 
-    Only texts that raise an error are read a second time, to tell a mistyped field from broken JSON.
+    Only texts that raise an error or give a non-finite number are read a second time.
     """
-    with_flag = StructType(list(schema)).add(_DAMAGED, "string")
-    parsed = F.from_json(text, with_flag, {"columnNameOfCorruptRecord": _DAMAGED})
-
-    def if_whole(record: Column) -> Column:
-        return F.when(record[_DAMAGED].isNull() | object_keys(text).isNotNull(), record.dropFields(_DAMAGED))
-
-    return let(parsed, if_whole)
+    flag = _DAMAGED
+    while flag in map(str.lower, schema.fieldNames()):
+        flag += "_"
+    parsed = F.from_json(text, StructType(list(schema)).add(flag, "string"), {"columnNameOfCorruptRecord": flag})
+    typed = _typed_fields(schema)
+
+    def without_mistyped(record: Column, last_first: Column) -> Column:
+        def if_fitting(name: str) -> Column:
+            last = F.get(F.filter(last_first, lambda entry: entry["key"] == _MARK + name), 0)["value"]
+            return F.when(last.rlike(_FITTING_START[typed[name]]), record[name])
+
+        checked = record.dropFields(flag)
+        for name in typed:
+            checked = checked.withField(sql_name(name), if_fitting(name))
+        return F.when(last_first.isNotNull(), checked)
+
+    def settled(record: Column) -> Column:
+        is_clean = record[flag].isNull()
+        for name in (name for name in typed if typed[name] == "double"):
+            is_clean &= ~F.isnan(record[name] * 0)
+        last_first = F.reverse(F.map_entries(F.from_json(_mark_strings(text) if typed else text, _OBJECT)))
+        return F.when(is_clean, record.dropFields(flag)).otherwise(let(last_first, partial(without_mistyped, record)))
+
+    return let(parsed, settled)
+
+
+def parse_object_sql(text: str, schema: StructType) -> str:
+    """:func:`parse_object` as Spark SQL, for views. The fields must have plain names."""
+    typed = _typed_fields(schema)
+
+    def if_fitting(name: str) -> str:
+        last = f"get(filter(last_first, entry -> entry.key = '{_MARK}{name}'), 0).value"
+        return f"if({last} RLIKE {sql_text(_FITTING_START[typed[name]])}, record.{name}, NULL)"
+
+    plain = {name: f"record.{name}" for name in schema.fieldNames()}
+    clean, checked = (
+        ", ".join(f"'{name}', {value}" for name, value in values.items())
+        for values in (plain, plain | {name: if_fitting(name) for name in typed})
+    )
+    are_finite = "".join(f" AND NOT isnan(record.{name} * 0)" for name in typed if typed[name] == "double")
+    marked = f"regexp_replace({text}, {sql_text(_STRING_LITERAL)}, '$1$3{_MARK}$2$4')"
+    options = f"map('columnNameOfCorruptRecord', '{_DAMAGED}')"
+    return f"""transform(array(from_json({text}, '{schema.toDDL()}, {_DAMAGED} string', {options})), record -> if(
+        record.{_DAMAGED} IS NULL{are_finite},
+        named_struct({clean}),
+        transform(
+            array(reverse(map_entries(from_json({marked}, '{_OBJECT}')))),
+            last_first -> if(last_first IS NULL, NULL, named_struct({checked}))
+        )[0]
+    ))[0]"""
 
 
 def object_columns(text: Column, schema: StructType) -> Column:
@@ -55,7 +110,8 @@ def object_columns(text: Column, schema: StructType) -> Column:
 def list_items(text: Column, key: str | None = None) -> Column:
     """The items of a JSON list, or of the list under an object's ``key``; null if there is none.
 
-    Each item has a ``json_type`` and a ``text``: a string's content, or any other value's JSON.
+    Each item has a ``json_type`` and a ``text``: a string's content, or any other value's JSON, in which
+    numbers keep their exact values.
     """
 
     def read(source: Column, kind: str, prefix: str = "") -> Column:
@@ -66,7 +122,15 @@ def list_items(text: Column, key: str | None = None) -> Column:
     # Most lists hold only objects, which a reading that skips their content can confirm.
     if_all_objects = F.transform(read(text, _OBJECT_LIST), lambda item: F.nvl2(item, F.lit("object"), F.lit("null")))
     types = F.coalesce(if_all_objects, F.transform(read(_mark_strings(text), _LIST, _MARK), _type_of))
-    return F.arrays_zip(types.alias("json_type"), read(text, _LIST).alias("text"))
+    items = F.arrays_zip(types.alias("json_type"), read(text, _LIST).alias("text"))
+    exact_items = F.transform(read(_mark_numbers(_mark_strings(text)), _LIST, _MARK), _unmarked_item)
+    return F.when(text.rlike(_BEYOND_A_DOUBLE) & read(text, _LIST).isNotNull(), exact_items).otherwise(items)
+
+
+def compact_object(text: Column) -> Column:
+    """A JSON object on a single line, in which numbers keep their exact values."""
+    exact = _unmark(F.get_json_object(_mark_numbers(_mark_strings(text)), "$"))
+    return F.when(text.rlike(_BEYOND_A_DOUBLE), exact).otherwise(F.get_json_object(text, "$"))
 
 
 def item_json(item: Column) -> Column:
@@ -120,6 +184,24 @@ def _mark_strings(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_LITERAL, f"$1$3{_MARK}$2$4")
 
 
+def _mark_numbers(marked: Column) -> Column:
+    return F.regexp_replace(marked, _UP_TO_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def _unmark(marked: Column) -> Column:
+    return F.regexp_replace(marked, _MARKED_LITERAL, "$1$2$3")
+
+
+def _unmarked_item(marked: Column) -> Column:
+    is_scalar = marked.startswith(_MARK) | marked.startswith(_NUMBER_MARK)
+    text = F.when(is_scalar, F.substr(marked, F.lit(2))).otherwise(_unmark(marked))
+    return F.struct(_type_of(marked).alias("json_type"), text.alias("text"))
+
+
+def _typed_fields(schema: StructType) -> dict[str, str]:
+    return {field.name: field.dataType.typeName() for field in schema if field.dataType.typeName() in _FITTING_START}
+
+
 def _type_of(marked: Column) -> Column:
     json_type = F.when(marked.isNull(), "null")
     for initial, name in _TYPE_BY_INITIAL.items():

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobstrata.functions.json_text import object_keys
+from jobstrata.functions.json_text import compact_object, object_keys
 from jobstrata.functions.postings import job_json
 from jobstrata.operators.ordered import KeyOrder, row_number
 from jobstrata.schemas import DELIVERY_ORDER
@@ -49,7 +49,7 @@ def publish_dumps(spark: SparkSession, data_dir: str, output_dir: str | None = N
             F.xxhash64("file_name").alias("partition_id"),
             F.col("line_no").alias("msg_offset"),
             F.current_timestamp().alias("arrived_at"),
-            F.get_json_object("line_text", "$").alias("payload"),
+            compact_object(F.col("line_text")).alias("payload"),
             "file_name",
         )
     )

@@ -4,10 +4,11 @@ import json
 import math
 import random
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from jobstrata.functions.json_text import field_types, is_json_value, item_json, list_items
+from jobstrata.functions.json_text import compact_object, field_types, is_json_value, item_json, list_items
 from jobstrata.functions.skills import flag_columns
 from jobstrata.functions.text import contains_word, contains_words
 from jobstrata.functions.times import parse_iso, utc_date
@@ -23,6 +24,11 @@ PARSED_FIELDS = [
     ('{"id":""}', {"id": ""}),
     ('{"id":"a","salary_min":"5","salary_max":6}', {"id": "a", "salary_max": 6.0}),
     ('{"has_remote":"true","id":"a"}', {"id": "a"}),
+    ('{"id":"a","salary_min":"NaN","salary_max":"Infinity"}', {"id": "a"}),
+    ('{"id":"a","salary_min":"-INF","salary_max":Infinity}', {"id": "a", "salary_max": math.inf}),
+    ('{"id":"a","salary_min":5,"salary_min":"x","salary_max":"x","salary_max":6}', {"id": "a", "salary_max": 6.0}),
+    ('{"has_remote":true,"has_remote":1,"company":{"name":"Acme"},"company":"Acme"}', {}),
+    ('{"id":"a","_damaged":1}', {"id": "a"}),
     ('{"company":"Acme","id":"a"}', {"id": "a"}),
     ('{"company":[{"name":"Acme"}],"id":"a"}', {"id": "a"}),
     ('{"id":"a","company":{"name":5}}', {"id": "a", "company": {"name": "5"}}),
@@ -125,6 +131,17 @@ def test_list_items_keep_their_values(spark):
     assert not any("\n" in text for text in texts)
 
 
+def test_numbers_beyond_a_double_keep_their_values(spark):
+    def exactly(text):
+        return json.loads(text, parse_float=Decimal)
+
+    job = '{"pay": 12345678901234567.89, "in": [1e400, -1E-400, 0], "s": "#1 \\" 2 s", "#": {"t": true, "n": null}}'
+    page = f'{{"data": [{job}, 1e400, "#1e400", false, null]}}'
+    [items] = evaluate(spark, F.transform(list_items(F.col("text"), "data"), item_json), [page])
+    assert list(map(exactly, items)) == exactly(page)["data"]
+    assert exactly(*evaluate(spark, compact_object(F.col("text")), [job])) == exactly(job)
+
+
 def test_only_one_whole_value_is_json(spark):
     values, others = ["null", " 5 ", '"a"', "[1]", "{}"], ["", "1,2", "1]", '"a', "[1", "nul", "a b", None]
     assert evaluate(spark, is_json_value(F.col("text")), values + others) == [True] * 5 + [False] * 8
