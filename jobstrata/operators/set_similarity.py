@@ -1,159 +1,101 @@
 """The most similar sets by Jaccard similarity, without comparing all pairs.
 
-Equal sets are searched once. Short sets find each other exactly and in linear time: two sets meet in their
-intersection, and of the sets that hold a given subset the smallest are the most similar, so a subset needs
-to remember only as many holders as there are neighbours to find.
+Equal sets are searched once. Candidates come from MinHash bands (Broder, 1997; Indyk and Motwani, 1998), on which two
+sets of similarity ``s`` agree with probability ``s ** width`` whatever their sizes, and are then measured exactly.
 
-Long sets have too many subsets and offer only those that lack one member. What that can miss is bounded and
-measured. If it might be too much, a prefix filter (Xiao et al., "Top-k set similarity joins", ICDE 2009)
-fetches every other set that could still do better, which makes the result exact.
+The search has three levels. Wide bands, whose buckets are small, find the close neighbours. Only a set that still
+lacks enough of those goes on to narrower bands, down to those that find everything at the threshold.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobstrata.operators.ranking import top_per_group
-from jobstrata.operators.salting import lookup, with_group_totals
+from jobstrata.operators.salting import lookup
 from jobstrata.session import shuffle_partitions
 from jobstrata.storage.workspace import materialise
 
-SHORT_SET = 12
-
-_SLACK = 1e-9
+# How many times wider than the narrowest the bands of each level are.
+LEVELS = (4, 2, 1)
+# Bands are made about so selective for a pair at their level's similarity.
+AGREEMENT = 1 / 8
+WIDEST_LAST_BAND = 6
+# A bucket with more sets is cut into square tiles, which go to different tasks.
+TILE_SIDE = 1_000
 
 
 def nearest_sets(
-    sets: DataFrame, count: int, threshold: float, *, completeness: float = 1.0, short_set: int = SHORT_SET
+    sets: DataFrame, count: int, threshold: float, miss_chance: float = 0.005, tile_side: int = TILE_SIDE
 ) -> DataFrame:
     """Up to ``count`` rows per ``id``: ``place``, ``neighbour`` and a ``similarity`` of at least ``threshold``.
 
-    ``sets`` has a unique ``id`` and sorted, distinct, non-empty ``members``. Every similarity is exact, and their
-    sum is certain to reach the share ``completeness`` of the greatest possible one.
+    ``sets`` has a unique ``id`` and sorted, distinct, non-empty ``members``. Every similarity is exact. A true
+    neighbour is overlooked with a probability of at most ``miss_chance``, however long or many the sets are.
     """
+    if not 0 < threshold <= 1 or not 0 < miss_chance < 1:
+        raise ValueError("The threshold and the chance of a miss must lie between 0 and 1")
     # A set is its own best match, so one more is kept until the end.
     keep = count + 1
     sets = materialise(sets)
     distinct = materialise(
         top_per_group(sets, ["members"], ["id"], keep)
         .groupBy("members")
-        .agg(F.min("id").alias("id"), F.collect_list("id").alias("holders"))
-        .withColumns({"size": F.size("members"), "needs_others": F.size("holders") < keep})
-        .repartition(shuffle_partitions(sets.sparkSession), "id")
+        .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("holders"))
+        .withColumn("hashes", F.transform("members", lambda member: F.xxhash64(member)))
+        .repartition(shuffle_partitions(sets.sparkSession), "set_id")
     )
+    narrowest = min(range(1, WIDEST_LAST_BAND + 1), key=lambda width: abs(threshold**width - AGREEMENT))
+    bands = math.ceil(math.log(miss_chance) / math.log(1 - threshold**narrowest)) if threshold < 1 else 1
+
+    best = distinct.select("set_id", F.explode("holders").alias("neighbour"), F.lit(1.0).alias("similarity"))
+    searched_down_to = 1.0
+    for level in LEVELS:
+        close = best.where(F.col("similarity") >= searched_down_to).groupBy("set_id").count()
+        askers = close.where(F.col("count") < keep).select("set_id", F.lit(True).alias("asks"))
+        found = _meet(distinct.join(askers, "set_id", "left"), bands, level * narrowest, tile_side, threshold)
+        order = [F.desc("similarity"), "neighbour"]
+        best = materialise(top_per_group(best.union(found).distinct(), ["set_id"], order, keep).drop("place"))
+        searched_down_to = threshold ** (1 / level)
 
-    def matched(pairs: DataFrame) -> DataFrame:
-        others = F.slice(F.filter("matches", lambda match: match["neighbour"] != F.col("id")), 1, count)
-        per_set = _best_holders(pairs, distinct, keep, threshold)
-        return lookup(sets, per_set, ["members"], spread_by="id").select(
-            "id", F.size("members").alias("size"), others.alias("matches")
-        )
-
-    met = materialise(_meet(_subsets(distinct, threshold, short_set), keep, threshold))
-    found = materialise(matched(met))
-    if not _is_complete(found, count, threshold, completeness, short_set):
-        found = matched(_contenders(distinct, met, keep, threshold, short_set).union(met.drop("similarity")).distinct())
-    listed = found.select("id", F.posexplode("matches").alias("index", "match"))
+    match = F.struct((-F.col("similarity")).alias("rank"), "neighbour", "similarity")
+    lists = best.groupBy("set_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    matched = lookup(sets, distinct.select("set_id", "members").join(lists, "set_id"), ["members"], spread_by="id")
+    others = F.slice(F.filter("matches", lambda other: other["neighbour"] != F.col("id")), 1, count)
+    listed = matched.select("id", F.posexplode(others).alias("index", "match"))
     return listed.select("id", (F.col("index") + 1).alias("place"), "match.neighbour", "match.similarity")
 
 
-def _subsets(sets: DataFrame, threshold: float, short_set: int) -> DataFrame:
-    """The subsets that are large enough to be ``shared`` with a neighbour, each as the XOR of its members' hashes."""
-    is_short, nothing = F.col("size") <= short_set, F.lit(0).cast("long")
-
-    def with_and_without(choices: Column, member: Column) -> Column:
-        return F.concat(choices, F.transform(choices, lambda choice: choice.bitwiseXOR(member)))
-
-    any_members = F.aggregate("hashes", F.array(nothing), with_and_without)
-    omissions = F.when(is_short, any_members).otherwise(F.array_prepend("hashes", nothing))
-    omitted = F.when(is_short, F.bit_count("index")).otherwise(F.least("index", F.lit(1)))
-    return (
-        sets.withColumn("hashes", F.transform("members", lambda member: F.xxhash64(member)))
-        .withColumn("whole", F.aggregate("hashes", nothing, lambda total, member: total.bitwiseXOR(member)))
-        .select("id", "size", "needs_others", "whole", F.posexplode(omissions).alias("index", "omission"))
-        .withColumns({"subset": F.col("whole").bitwiseXOR(F.col("omission")), "shared": F.col("size") - omitted})
-        .where(F.col("shared") >= F.col("size") * threshold - _SLACK)
-    )
-
-
-def _meet(subsets: DataFrame, keep: int, threshold: float) -> DataFrame:
-    """Each set's best matches among the smallest holders of its subsets."""
-    offers = subsets.select("subset", F.col("id").alias("neighbour"), F.col("size").alias("neighbour_size"))
-    smallest = (
-        top_per_group(offers, ["subset"], ["neighbour_size", "neighbour"], keep)
-        .groupBy("subset")
-        .agg(F.collect_list(F.struct("neighbour", "neighbour_size")).alias("smallest"))
-    )
-    asked = subsets.where(F.col("needs_others") | (F.col("shared") == F.col("size")))
-    met = (
-        lookup(asked, smallest, ["subset"], spread_by="id")
-        .select("id", "size", "shared", F.inline("smallest"))
-        .withColumn("at_least", _jaccard(F.col("shared")))
-        .where(F.col("at_least") >= threshold)
-        .groupBy("id", "neighbour")
-        .agg(F.max("at_least").alias("similarity"))
-    )
-    return _most_similar(met, keep)
+def _meet(sets: DataFrame, bands: int, width: int, tile_side: int, threshold: float) -> DataFrame:
+    """For each set that ``asks``, the holders of the similar sets that share a bucket with it, once per bucket."""
 
+    def bucket(band: Column) -> Column:
+        def least(row: int) -> Column:
+            return F.array_min(F.transform("hashes", lambda member: F.xxhash64(member.bitwiseXOR(band * width + row))))
 
-def _is_complete(found: DataFrame, count: int, threshold: float, completeness: float, short_set: int) -> bool:
-    """Whether the matches would still be complete enough if every missed pair were as similar as its sizes allow."""
-    with_a_long_set = F.least(F.col("size") / (short_set + 1), F.lit(1.0))
-    missed = F.when(with_a_long_set >= threshold, with_a_long_set)
-    places = [F.coalesce(F.get("matches.similarity", place), F.lit(0.0)) for place in range(count)]
-    longest, reached, possible = found.agg(
-        F.max("size"), F.sum(sum(places)), F.sum(sum(F.greatest(similarity, missed) for similarity in places))
-    ).first()
-    return (longest or 0) <= short_set or reached >= completeness * possible
+        return F.xxhash64(*map(least, range(width)))
 
+    signed = materialise(sets.withColumn("buckets", F.transform(F.sequence(F.lit(1), F.lit(bands)), bucket)))
+    filed = signed.select("set_id", "members", "holders", "asks", F.explode("buckets").alias("bucket"))
+    buckets = filed.groupBy("bucket").agg(F.count("*").alias("offers"), F.count("asks").alias("askers"))
+    filed = filed.join(buckets.where("askers > 0 AND offers > 1").hint("merge"), "bucket")
 
-def _contenders(sets: DataFrame, found: DataFrame, keep: int, threshold: float, short_set: int) -> DataFrame:
-    """The pairs with a long set that might be more similar than the asker's weakest match so far.
+    def tiled(rows: DataFrame, split_by: str, copied_to: str) -> DataFrame:
+        own, others = (F.ceil(F.col(name) / tile_side) for name in (split_by, copied_to))
+        split = rows.withColumn(split_by, F.pmod(F.xxhash64("set_id"), own))
+        return split.withColumn(copied_to, F.explode(F.sequence(F.lit(0), others - 1)))
 
-    With members ordered from rare to common, a pair cannot share more than the ``rest`` that starts at its
-    first shared member. That bound is tested once per member, size and position, before any set is fetched.
-    """
-    in_reach = sets.where(F.col("size") > short_set * threshold)
-    members = in_reach.select("id", "size", "needs_others", F.explode("members").alias("member"))
-    prefixes = materialise(
-        with_group_totals(members, ["member"], spread_by="id", frequency=(F.sum, F.lit(1)))
-        .withColumn("rest", F.row_number().over(Window.partitionBy("id").orderBy(F.desc("frequency"), "member")))
-        .where(F.col("rest") >= F.col("size") * threshold - _SLACK)
-    )
-    bars = found.groupBy("id").agg(F.when(F.count("*") == keep, F.min("similarity")).alias("bar"))
-    askers = prefixes.where("needs_others").join(bars, "id", "left").fillna({"bar": threshold - _SLACK})
-    shape = ["member", "neighbour_size", "neighbour_rest"]
-    offers = prefixes.select("member", "size", "rest", "id").toDF(*shape, "neighbour")
-    could_do_better = _jaccard(F.least("rest", "neighbour_rest")) > F.col("bar")
+    tile = ["bucket", "askers", "offers"]
+    asking = tiled(filed.where("asks"), "askers", "offers").select(*tile, "set_id", "members")
+    offered = tiled(filed, "offers", "askers").select(*tile, F.col("members").alias("theirs"), "holders")
+    shared = F.size(F.array_intersect("members", "theirs"))
+    similarity = F.col("shared") / (F.size("members") + F.size("theirs") - F.col("shared"))
+    could_reach = F.size("theirs").between(F.size("members") * threshold - 0.5, F.size("members") / threshold + 0.5)
     return (
-        askers.join(offers.select(shape).distinct(), "member")
-        .where(could_do_better & (F.greatest("size", "neighbour_size") > short_set))
-        .join(offers, shape)
-        .select("id", "neighbour")
-    )
-
-
-def _best_holders(pairs: DataFrame, sets: DataFrame, keep: int, threshold: float) -> DataFrame:
-    """Measures the pairs on their real members and lists, per set, the ids that hold its best ``matches``."""
-    theirs = sets.select("id", "size", "members", "holders").toDF("neighbour", "neighbour_size", "theirs", "holders")
-    measured = (
-        lookup(pairs, theirs, ["neighbour"], spread_by="id")
-        .join(sets.drop("holders"), "id")
-        .withColumn("similarity", _jaccard(F.size(F.array_intersect("members", "theirs"))))
-        .where(F.col("similarity") >= threshold)
+        asking.join(offered.hint("merge"), tile)
+        .where(could_reach & (F.col("members") != F.col("theirs")))
+        .withColumn("shared", F.explode(F.array(shared)))
+        .where(similarity >= threshold)
+        .select("set_id", F.explode("holders").alias("neighbour"), similarity.alias("similarity"))
     )
-    match = F.struct((-F.col("similarity")).alias("rank"), "neighbour", "similarity")
-    return (
-        _most_similar(measured, keep)
-        .withColumn("neighbour", F.explode("holders"))
-        .groupBy("id", "members")
-        .agg(F.slice(F.sort_array(F.collect_list(match)), 1, keep).alias("matches"))
-        .drop("id")
-    )
-
-
-def _most_similar(pairs: DataFrame, keep: int) -> DataFrame:
-    return top_per_group(pairs, ["id"], [F.desc("similarity"), "neighbour"], keep).drop("place")
-
-
-def _jaccard(shared: Column) -> Column:
-    return shared / (F.col("size") + F.col("neighbour_size") - shared)

@@ -48,13 +48,13 @@ def skill_bundles(spark: SparkSession, data_dir: str, min_percent: int = 1, min_
 
 
 def similar_jobs(
-    spark: SparkSession, data_dir: str, count: int = 5, threshold: float = 0.5, completeness: float = 0.9
+    spark: SparkSession, data_dir: str, count: int = 5, threshold: float = 0.5, miss_chance: float = 0.005
 ) -> DataFrame:
     """Offer for each job the five others whose skills overlap most with its own, if by at least half.
 
-    Similarity is shared skills over combined skills. A neighbour may be missed where one of the two jobs lists
-    more than twelve skills, but only while the similarities provably sum to ``completeness`` of the best possible.
+    Similarity is shared skills over combined skills. The search overlooks a neighbour with a probability of at most
+    ``miss_chance``, and far less if it lies well above the threshold.
     """
     sets = job_skill_sets(read_table(spark, data_dir, "skill_messages")).toDF("id", "members")
-    neighbours = nearest_sets(sets, count, threshold, completeness=completeness)
+    neighbours = nearest_sets(sets, count, threshold, miss_chance)
     return neighbours.toDF("job_id", "place", "similar_job_id", "similarity")

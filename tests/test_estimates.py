@@ -74,7 +74,7 @@ def test_similar_jobs_reach_the_greatest_possible_similarity(spark, request, tab
     shared, sizes = vectors @ vectors.T, vectors.sum(axis=1)
     similarity = shared / (sizes[:, None] + sizes - shared) - np.eye(len(sizes))
     best = np.sort(similarity)[:, -5:]
-    exact, usual = (JOBS["similar_jobs"](spark, folder, **wish).toPandas() for wish in ({"completeness": 1}, {}))
+    exact, usual = (JOBS["similar_jobs"](spark, folder, **wish).toPandas() for wish in ({"miss_chance": 1e-6}, {}))
     assert sorted(exact.similarity) == sorted(best[best >= 0.5])
     assert usual.similarity.sum() >= 0.999 * exact.similarity.sum()
 

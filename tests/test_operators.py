@@ -121,13 +121,13 @@ def test_pairs_of_long_sets_count_in_full(spark):
     assert {(a, b): jobs for a, b, jobs in counted.collect()} == expected
 
 
-@pytest.mark.parametrize(("short_set", "threshold"), [(12, 0.5), (4, 0.5), (0, 0.5), (5, 0.3)])
-def test_nearest_sets_are_the_true_ones(spark, short_set, threshold):
-    draw = random.Random(short_set)
+@pytest.mark.parametrize(("tile_side", "threshold"), [(1_000, 0.5), (4, 0.5), (5, 0.3), (9, 1.0)])
+def test_nearest_sets_are_the_true_ones(spark, tile_side, threshold):
+    draw = random.Random(tile_side)
     sets = [frozenset(draw.sample(range(14), draw.randint(1, 9))) for _ in range(150)]
     sets += [frozenset(draw.sample(range(30), draw.randint(13, 28))) for _ in range(20)] + [sets[0]] * 80 + sets[1:9]
     rows = frame(spark, "id long, members array<int>", enumerate(map(sorted, sets)))
-    found = nearest_sets(rows, 5, threshold, short_set=short_set).orderBy("place").collect()
+    found = nearest_sets(rows, 5, threshold, miss_chance=1e-6, tile_side=tile_side).orderBy("place").collect()
 
     for number, members in enumerate(sets):
         similarity = {n: len(members & other) / len(members | other) for n, other in enumerate(sets) if n != number}
@@ -137,8 +137,8 @@ def test_nearest_sets_are_the_true_ones(spark, short_set, threshold):
         assert [row.place for row in own] == list(range(1, len({row.neighbour for row in own}) + 1))
 
 
-@pytest.mark.parametrize(("easy_sets", "finds_the_long_pair"), [(6, True), (200, False)])
-def test_long_sets_are_searched_in_full_unless_they_cannot_matter(spark, easy_sets, finds_the_long_pair):
-    sets = [list(range(20)), list(range(3, 23))] + [[99]] * easy_sets
-    found = nearest_sets(frame(spark, "id long, members array<int>", enumerate(sets)), 5, 0.5, completeness=0.9)
-    assert found.count() == 5 * easy_sets + 2 * finds_the_long_pair
+@pytest.mark.parametrize("easy_sets", [6, 5_000])
+def test_long_sets_find_each_other_among_any_number_of_others(spark, easy_sets):
+    sets = [list(range(18)), list(range(2, 20)), list(range(100, 400)), list(range(190, 490))] + [[99]] * easy_sets
+    found = nearest_sets(frame(spark, "id long, members array<int>", enumerate(sets)), 5, 0.5)
+    assert found.count() == 5 * easy_sets + 4
