@@ -16,7 +16,6 @@ from jobstrata.storage.workspace import job_folder, materialise
 FOLDS = 3
 DEALS = 20
 FEATURE_SLOTS = 1 << 16
-MOST_WEIGHTS = 1 << 18
 
 
 def words(column: str) -> Column:
@@ -40,17 +39,16 @@ def cross_predict(
     learner: Callable[[int], Estimator],
     prediction: Column,
     fallback: float | None,
-    classes: int = 1,
+    feature_slots: int = FEATURE_SLOTS,
 ) -> DataFrame:
     """Adds ``predicted`` to every example, from a model that never saw that example's label.
 
     ``examples`` has a unique ``id``, a list of ``tokens`` and a ``label`` that may be null. Labelled
     rows are dealt into folds, each predicted by a model of the others. ``learner`` builds the estimator
     for a number of training rows, and ``fallback`` is used where there is nothing to learn from. Tokens
-    are hashed, into fewer slots if there are many ``classes``, so that a model's size is bounded.
+    are hashed into ``feature_slots``; a model has that many weights per class.
     """
-    slots = min(FEATURE_SLOTS, MOST_WEIGHTS // max(classes, 1))
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=slots, binary=True)
+    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=feature_slots, binary=True)
     rows = materialise(hasher.transform(examples).drop("tokens"))
     kept = [name for name in examples.columns if name != "tokens"]
     fold, sizes = _deal(rows)

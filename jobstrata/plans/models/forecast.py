@@ -10,33 +10,37 @@ from jobstrata.schemas import DELIVERY_ORDER
 from jobstrata.sources.tables import read_table
 from jobstrata.storage.workspace import materialise
 
-HISTORY_DAYS = 56
+HALF_LIFE_DAYS = 28
+# Their mean is a weighted form of the mean of the middle half.
+MIDDLE_PERCENTILES = [0.3, 0.4, 0.5, 0.6, 0.7]
 
 
 def forecast_days(daily: DataFrame, origins: DataFrame, horizon: int) -> DataFrame:
     """``forecast_jobs`` per country for the ``horizon`` dates from each ``origin``, using only earlier days.
 
-    A forecast is the typical total of that weekday times the country's share of recent jobs. Pooling
-    the weekly pattern steadies small countries, and a trimmed mean ignores an outage and the backlog
-    that follows it.
+    A forecast is the typical total of that weekday times the country's share of the jobs. Every earlier
+    day counts, with a weight that halves every four weeks. Pooling the weekly pattern steadies small
+    countries, and a trimmed mean ignores an outage and the backlog that follows it.
     """
-    first_day = daily.agg(F.min("day")).scalar()
-    recent = origins.withColumn("day", each_date(F.date_sub("origin", HISTORY_DAYS), F.date_sub("origin", 1)))
-    history = recent.where(F.col("day") >= first_day).join(daily, "day", "left").fillna({"jobs": 0})
+    known = origins.withColumn("first_day", daily.agg(F.min("day")).scalar()).where("first_day < origin")
+    days = known.withColumn("day", each_date("first_day", F.date_sub("origin", 1)))
+    history = days.join(daily, "day", "left").fillna({"jobs": 0})
+    weight = F.ceil(1e6 * F.pow(0.5, F.datediff("origin", "day") / HALF_LIFE_DAYS))
 
-    trimmed_mean = F.try_divide(F.sum("jobs") - F.min("jobs") - F.max("jobs"), F.greatest(F.count("*") - 2, F.lit(0)))
+    middle = F.percentile("jobs", MIDDLE_PERCENTILES, weight)
+    trimmed_mean = F.aggregate(middle, F.lit(0.0), lambda total, jobs: total + jobs) / len(MIDDLE_PERCENTILES)
     by_weekday = F.map_from_entries(F.collect_list(F.struct("weekday", "typical")))
     weekdays = (
         history.groupBy("origin", "day")
         .agg(F.sum("jobs").alias("jobs"))
         .groupBy("origin", F.weekday("day").alias("weekday"))
-        .agg(F.coalesce(trimmed_mean, F.avg("jobs")).alias("typical"))
+        .agg(trimmed_mean.alias("typical"))
         .groupBy("origin")
         .agg(by_weekday.alias("week"), F.avg("typical").alias("any_day"))
     )
     shares = (
         history.groupBy("origin", "country")
-        .agg(F.sum("jobs").alias("jobs"))
+        .agg(F.sum(F.col("jobs") * weight.cast("double")).alias("jobs"))
         .where(F.col("jobs") > 0)
         .withColumn("share", F.col("jobs") / F.sum("jobs").over(Window.partitionBy("origin")))
     )

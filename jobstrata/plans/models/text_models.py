@@ -22,15 +22,16 @@ ITERATIONS = 20
 # The ridge penalty, as a number of imagined rows in which a word has no effect.
 PRIOR_ROWS = 3.0
 
-# Pay beyond this natural-log distance from the median is usually monthly, hourly or a typing error.
-PLAUSIBLE_LOG_INDEX = 1.2
+# The exponential of anything larger would leave the range of a double.
+LARGEST_LOGARITHM = 700.0
 
 
-def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def salary_estimate(spark: SparkSession, data_dir: str, outlier_scale: float = 1.5) -> DataFrame:
     """Estimate each Gold job's pay from its text, as a multiple of the median pay in its currency.
 
-    A ridge regression learns the logarithm of that index. Jobs whose pay cannot be a yearly figure are
-    estimated like all others, but teach the model nothing.
+    A ridge regression learns the logarithm of that index from all priced jobs. It is a one-step M-estimate from
+    the median, whose loss levels off, so that monthly pay, hourly pay and typing errors hardly pull it: a
+    logarithm as large as ``outlier_scale`` pulls with half its size.
     """
     jobs = read_table(spark, data_dir, "jobs_gold").withColumns(
         {"currency": pay.currency(), "pay": F.when(pay.is_priced(), pay.midpoint())}
@@ -46,10 +47,10 @@ def salary_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = jobs.select(
         "id",
         index.alias("actual_index"),
-        F.when(F.abs(F.log(index)) <= PLAUSIBLE_LOG_INDEX, F.log(index)).alias("label"),
+        (F.log(index) / (1 + F.pow(F.log(index) / outlier_scale, 6))).alias("label"),
         F.concat(*map(words, ("job_title", "job_description", "location_name", "company_name"))).alias("tokens"),
     )
-    bounded = F.least(F.greatest("prediction", F.lit(-PLAUSIBLE_LOG_INDEX)), F.lit(PLAUSIBLE_LOG_INDEX))
+    bounded = F.least(F.greatest("prediction", F.lit(-LARGEST_LOGARITHM)), F.lit(LARGEST_LOGARITHM))
     estimates = cross_predict(examples, _regressor, F.exp(bounded), fallback=1.0)
     return estimates.select("id", "actual_index", F.col("predicted").alias("predicted_index"))
 
@@ -73,10 +74,11 @@ def remote_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_classifier(spark: SparkSession, data_dir: str, feature_slots: int = 1 << 14) -> DataFrame:
     """Learn the older feed's categories from titles and descriptions, to place the adverts it calls unknown.
 
     Tagged adverts are predicted too, by a model that did not see them, so a disagreement can point to a wrong tag.
+    Words are hashed into ``feature_slots``, and a model has that many weights for each category.
     """
     latest = latest_adverts(read_table(spark, data_dir, "legacy_files"), "title", "description", "category")
     adverts = materialise(latest.withColumn("given_tag", F.nullif(F.col("category.tag"), F.lit("unknown"))))
@@ -88,7 +90,7 @@ def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.array_position(tags, F.col("given_tag")) - 1.0).alias("label"),
         F.concat(with_word_pairs(words("title")), words("description")).alias("tokens"),
     )
-    placed = cross_predict(examples, _classifier, F.col("prediction"), fallback=None, classes=len(known_tags))
+    placed = cross_predict(examples, _classifier, F.col("prediction"), fallback=None, feature_slots=feature_slots)
     predicted_tag = F.get(tags, F.col("predicted").cast("int"))
     return placed.select(F.col("id").alias("advert_id"), "given_tag", predicted_tag.alias("predicted_tag"))
 
