@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 ROWS_PER_TASK = 10_000
 WATCH_SECONDS = 10
 _POLL_SECONDS = 0.05
-_BETWEEN_BATCHES = "Waiting for next trigger"
 
 Watcher = Callable[[dict[str, StreamingQuery]], None]
 
@@ -39,10 +38,10 @@ def run_streams(
 def run_one_batch(writers: dict[str, DataStreamWriter], checkpoints: str) -> None:
     """Lets every writer commit one batch of its source's usual size, and stops it.
 
-    Spark's own single-batch trigger ignores that size, so the queries are stopped while they await the next.
+    Spark's own single-batch trigger ignores that size, so each query is stopped once it has reported progress.
     """
     with _started(writers, checkpoints, {"processingTime": "1000 days"}) as queries:
-        while not all(query.status["message"] == _BETWEEN_BATCHES for query in queries.values() if query.isActive):
+        while not all(query.lastProgress is not None for query in queries.values() if query.isActive):
             _raise_failure(queries)
             time.sleep(_POLL_SECONDS)
 
