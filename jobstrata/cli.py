@@ -18,15 +18,14 @@ from jobstrata.jobs import JOBS, SUBJECTS, Job, summary
 from jobstrata.operators import paging
 from jobstrata.plans.ingestion.polling import next_run_id, poll_live
 from jobstrata.plans.ingestion.raw_files import clean_dump_folder, scan_advert_folder
-from jobstrata.plans.lake.catalog import register_lake
 from jobstrata.plans.lake.recovery import rebuild_layers
 from jobstrata.session import build_session, one_row
 from jobstrata.sources.search_api import SearchApi
 from jobstrata.sources.topics import FolderTopic, KafkaTopic, Topic
-from jobstrata.storage.catalog import LakeCatalog
-from jobstrata.storage.databases import CatalogDatabase, configured_database
+from jobstrata.storage.databases import configured_database, serving_database
 from jobstrata.storage.gold import DatabaseGold
 from jobstrata.storage.lake import Lake
+from jobstrata.storage.versioned import superseded_folders
 from jobstrata.streaming.analytics.changes import ChangeFilter
 from jobstrata.streaming.analytics.company_counts import CompanyCounts
 from jobstrata.streaming.analytics.counters import IngestCounters
@@ -39,6 +38,8 @@ from jobstrata.streaming.main_stream import MainStream
 
 TOKEN_VARIABLE = "JOBSTRATA_API_TOKEN"
 KAFKA_SCHEME = "kafka://"
+# Every batch of a live result searches its stored state, which large batches spread over more messages.
+LIVE_BATCH_MESSAGES = 1_000_000
 LIVE_RESULTS = {
     "changed_jobs": ChangeFilter,
     "company_counts": CompanyCounts,
@@ -50,6 +51,7 @@ LIVE_RESULTS = {
 _OPTION_HELP = {
     "output_dir": "where the job stores its tables; by default scratch space that ends with the run",
     "files_per_batch": "the most topic files in one batch",
+    "strict": "fail on a job without a title instead of setting it aside",
 }
 
 
@@ -95,6 +97,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         Lake(spark, args.lake),
         gold=database and DatabaseGold(database),
         dead_letter_topic=args.dead_letter_topic,
+        strict=args.strict,
     )
     main_stream.run(interval=args.interval, watch=HealthLog(main_stream))
 
@@ -102,7 +105,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 def skill_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the skill events that arrive from now on to the serving database."""
     lake = Lake(spark, args.lake)
-    database = configured_database(spark) or CatalogDatabase(spark, lake.path("database"))
+    database = serving_database(spark, lake.folder)
     follow_skill_events(open_topic(args.topic, args.batch_limit), database, lake.checkpoints, interval=args.interval)
 
 
@@ -114,19 +117,25 @@ def archive(spark: SparkSession, args: argparse.Namespace) -> None:
 def live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep one of the live results current in a lake. Trending skills come from the skill topic."""
     result = LIVE_RESULTS[args.result](spark, Lake(spark, args.lake).folder)
-    result.run(open_topic(args.topic, args.batch_limit), args.interval)
+    result.run(open_topic(args.topic, args.batch_limit, LIVE_BATCH_MESSAGES), args.interval)
 
 
 def enrich(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep giving each job of the job topic the skill events that arrive around it."""
-    topics = (open_topic(address, args.batch_limit) for address in (args.topic, args.skill_topic))
+    topics = (open_topic(address, args.batch_limit, LIVE_BATCH_MESSAGES) for address in (args.topic, args.skill_topic))
     SkillEnrichment(spark, Lake(spark, args.lake).folder).run(*topics, args.interval)
 
 
 def register(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Register a lake's Bronze and Silver folders and their views in the catalog."""
-    lake = Lake(spark, args.lake)
-    register_lake(LakeCatalog(spark, lake.folder, args.database), lake.bronze, lake.silver).show()
+    """Give a lake's Bronze, Silver and Gold names in the catalog, which later loads keep current, and list them."""
+    catalog = Lake(spark, args.lake).register(args.database)
+    spark.sql("SHOW TABLES IN IDENTIFIER(:name)", {"name": catalog.name}).show(truncate=False)
+
+
+def superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders of a lake that newer table versions have replaced, and which are safe to delete."""
+    for path in superseded_folders(spark, args.lake):
+        print(path)
 
 
 def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -137,7 +146,7 @@ def rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def compact_gold(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a lake's Gold as one plain Parquet folder and print its path. Stop the stream first."""
-    print(Lake(spark, args.lake).gold.table.compact())
+    print(Lake(spark, args.lake).gold.compact())
 
 
 def clean_files(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,12 +155,12 @@ def clean_files(spark: SparkSession, args: argparse.Namespace) -> None:
     read(spark, args.folder, Lake(spark, args.lake).folder)
 
 
-def open_topic(address: str, batch_limit: int | None = None) -> Topic:
+def open_topic(address: str, batch_limit: int | None = None, kafka_limit: int = KafkaTopic.messages_per_batch) -> Topic:
     """The topic at ``kafka://host:port[,host:port]/name``, or else the Parquet folder at that path."""
     if not address.startswith(KAFKA_SCHEME):
         return FolderTopic(address, batch_limit)
     servers, name = address.removeprefix(KAFKA_SCHEME).split("/")
-    return KafkaTopic(servers, name, batch_limit) if batch_limit else KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, batch_limit or kafka_limit)
 
 
 def kafka_topic(address: str) -> KafkaTopic:
@@ -198,7 +207,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--countries", default=paging.DEFAULT_COUNTRIES, help="comma-separated codes")
     command.add_argument("--max-pages", type=int, default=paging.DEFAULT_MAX_PAGES)
     command.add_argument("--page-limit", type=int, default=paging.DEFAULT_PAGE_LIMIT)
-    add(stream, streaming).add_argument("--dead-letter-topic", type=kafka_topic, help="by default a folder in the lake")
+    command = add(stream, streaming)
+    command.add_argument("--dead-letter-topic", type=kafka_topic, help="by default a folder in the lake")
+    command.add_argument("--strict", action="store_true", help=_OPTION_HELP["strict"])
     add(skill_stream, streaming)
     add(archive, streaming).add_argument("table", choices=("job_messages", "skill_messages"))
     add(live, streaming).add_argument("result", choices=LIVE_RESULTS)
@@ -206,6 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     add(register, on_lake).add_argument("--database", default="job_lake")
     add(rebuild, on_lake)
     add(compact_gold, on_lake)
+    add(superseded, on_lake)
     command = add(clean_files, on_lake)
     command.add_argument("folder", help="where the *.json files lie")
     command.add_argument("--adverts", action="store_true", help="the files are lists of adverts")
@@ -222,10 +234,11 @@ def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
     for option in _options(job):
         kind, *_ = get_args(option.annotation) or (option.annotation,)
+        values = "+" if get_origin(option.annotation) is Sequence else None
+        parsing = {"type": instant if kind is datetime else kind, "nargs": values}
         command.add_argument(
             f"--{option.name.replace('_', '-')}",
-            type=instant if kind is datetime else kind,
-            nargs="+" if get_origin(option.annotation) is Sequence else None,
+            **{"action": "store_true"} if kind is bool else parsing,
             default=option.default,
             help=_OPTION_HELP.get(option.name, "default: %(default)s"),
         )

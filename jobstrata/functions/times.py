@@ -11,8 +11,8 @@ SECONDS_PER_DAY = 86_400
 _DATE = r"\A\d{4}(-\d\d(-\d\d)?)?\z"
 _DATE_TIME = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
 
-# Epoch seconds of the first and the last instant with a four-digit year.
-_EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)
+# Epoch seconds of 0001-01-07, the first day that ends a whole week, and of the end of the year 9999.
+_FIRST_EPOCH, _END_EPOCH = -62_135_078_400, 253_402_300_800
 
 
 def iso_sql(column: str) -> str:
@@ -31,8 +31,8 @@ def parse_iso(column: str) -> Column:
 
 
 def from_epoch_seconds(seconds: Column) -> Column:
-    """The whole second that an epoch number falls in; null if no calendar date has it."""
-    return F.when(seconds.between(*_EPOCH_RANGE), F.timestamp_seconds(F.floor(seconds)))
+    """The whole second that an epoch number falls in; null if its week lies outside the four-digit years."""
+    return F.when((seconds >= _FIRST_EPOCH) & (seconds < _END_EPOCH), F.timestamp_seconds(F.floor(seconds)))
 
 
 def utc_date(instant: Column | str) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from jobstrata.plans.gold import history, loading
 from jobstrata.plans.ingestion import messages, polling, publishing, raw_files
-from jobstrata.plans.lake import catalog, recovery, upkeep
+from jobstrata.plans.lake import catalog, live, recovery, upkeep
 from jobstrata.plans.market import companies, places, salaries, trends
 from jobstrata.plans.matching import company_names, vacancies
 from jobstrata.plans.models import forecast, roles, text_models
@@ -21,6 +21,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Ingestion": (
         polling.ingest_api_to_topic,
         polling.poll_to_gold,
+        polling.poll_to_country_silver,
         polling.rest_paged_scan,
         polling.unnest_pages,
         polling.union_feeds,
@@ -78,6 +79,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         recovery.rebuild_from_bronze,
         recovery.dead_letter_replay,
         recovery.silver_backfill,
+        live.live_lake_sql,
         upkeep.silver_partitioned_write,
         upkeep.silver_compaction,
         upkeep.silver_retention,

@@ -14,14 +14,17 @@ from jobstrata.schemas import DELIVERY_ORDER, GOLD_ATTRIBUTES, MONEY, SALARY_FIE
 GOLD_NAMES = {"title": "job_title", "location": "location_name", "description": "job_description"}
 
 
-def is_acceptable() -> Column:
-    """Whether a job has the id and the title that Gold requires. Empty text will do."""
-    return F.col("id").isNotNull() & F.col("title").isNotNull()
+def is_acceptable(strict: bool = False) -> Column:
+    """Whether a job has the id and the title that Gold requires; empty text will do. ``strict`` raises if not."""
+    complete = F.col("id").isNotNull() & F.col("title").isNotNull()
+    if not strict:
+        return complete
+    return F.when(complete, True).otherwise(F.raise_error(F.format_string("Job %s lacks an id or a title", "id")))
 
 
-def split_by_gold_rules(jobs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The jobs that Gold accepts and those it rejects, so that one bad row cannot fail a batch."""
-    return jobs.where(is_acceptable()), jobs.where(~is_acceptable())
+def split_by_gold_rules(jobs: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The jobs that Gold accepts and those it rejects, so that one bad row cannot fail a batch unless ``strict``."""
+    return jobs.where(is_acceptable(strict)), jobs.where(~is_acceptable(strict))
 
 
 def to_gold_columns(jobs: DataFrame, *extras: Column | str) -> DataFrame:

@@ -123,7 +123,7 @@ def page_items(pages: DataFrame) -> DataFrame:
 
 
 def found_jobs(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    """Everything that the runs without a failed request found, duplicates kept, as topic messages.
+    """Everything that the runs without a failed request found, duplicates kept, as messages keyed by job id.
 
     A run is one partition. Its offsets follow the country list, then the pages, then each page.
     ``requests`` is a stored result of :func:`follow_cursors`.
@@ -136,7 +136,7 @@ def found_jobs(requests: DataFrame, responses: DataFrame) -> DataFrame:
         faults=key_total(F.col("fault").isNotNull().cast("int")),
     )
     # Bodies compress so well that Spark, judging by file size, would take them for small enough to broadcast.
-    bodies = responses.select("response_id", "body").hint("merge")
+    bodies = responses.where(F.col("status") < 400).select("response_id", "body").hint("merge")
     return page_items(pages.where(F.col("faults") == 0).join(bodies, "response_id")).select(
         F.col("run_id").alias("partition_id"),
         (F.col("items_so_far") - F.col("item_count") + F.col("item_no") - 1).alias("msg_offset"),
@@ -146,6 +146,7 @@ def found_jobs(requests: DataFrame, responses: DataFrame) -> DataFrame:
         "page_no",
         "item_no",
         "job_id",
+        F.col("job_id").alias("msg_key"),
     )
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobstrata.functions.json_text import object_columns
-from jobstrata.schemas import JOB, JOB_FIELDS, SKILL_EVENT, subset
+from jobstrata.functions.times import utc_date
+from jobstrata.schemas import JOB, JOB_FIELDS, MESSAGE_KEY, SKILL_EVENT, subset
 
 # The one error text that consumers of the dead letters match on.
 DEAD_LETTER_ERROR = "Unable to parse job payload or missing job id"
@@ -35,9 +36,16 @@ def valid_messages(messages: DataFrame, *fields: str) -> DataFrame:
 
 
 def as_deliveries(jobs: DataFrame) -> DataFrame:
-    """Valid messages as Silver rows: the job, when it arrived, and its place in the topic as one number."""
+    """Valid messages as Silver rows: the job, its searched country, its arrival, and its place in the topic."""
     place = F.shiftleft("partition_id", OFFSET_BITS).bitwiseXOR(F.col("msg_offset"))
-    return jobs.select(*JOB_FIELDS, place.alias("delivery_id"), F.col("arrived_at").alias("ingested_at"))
+    return jobs.select(
+        *JOB_FIELDS,
+        place.alias("delivery_id"),
+        F.col("arrived_at").alias("ingested_at"),
+        *MESSAGE_KEY,
+        "country",
+        utc_date("arrived_at").alias("ingestion_date"),
+    )
 
 
 def dead_messages(messages: DataFrame) -> DataFrame:

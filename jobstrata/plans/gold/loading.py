@@ -29,10 +29,13 @@ def gold_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_gold_columns(read_table(spark, data_dir, "silver_jobs"), "delivery_id")
 
 
-def gold_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show whether Gold would accept each delivery, the salaries that it would store, and any that it would lose."""
+def gold_rule_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Show whether Gold would accept each delivery, the salaries that it would store, and any that it would lose.
+
+    With ``strict``, a delivery that it would not accept is an error.
+    """
     lost = {name: F.col(name).isNotNull() & F.col(name).try_cast(MONEY).isNull() for name in SALARY_FIELDS}
-    verdicts = {"is_accepted": is_acceptable(), "lost_salaries": names_where(lost)}
+    verdicts = {"is_accepted": is_acceptable(strict), "lost_salaries": names_where(lost)}
     checked = with_decimal_salaries(read_table(spark, data_dir, "silver_jobs").withColumns(verdicts))
     return with_double_salaries(checked).select("delivery_id", "id", "is_accepted", *SALARY_FIELDS, "lost_salaries")
 
@@ -46,21 +49,23 @@ def gold_stage_load(spark: SparkSession, data_dir: str, output_dir: str | None =
     lake = Lake(spark, output_dir)
     silver = read_table(spark, data_dir, "silver_jobs")
     _store_rejects(lake, silver)
-    database = serving_database(lake.folder, silver)
+    database = serving_database(spark, lake.folder)
     database.replace(STAGE_TABLE, latest_deliveries(silver))
     return database.read(STAGE_TABLE, split_by="delivery_id").select("id", *GOLD_ATTRIBUTES)
 
 
-def gold_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def gold_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Merge Silver into a restored Gold table, and say of each row whether it was inserted, updated or kept.
 
     A job's last delivery with a title replaces its whole row, nulls included; nothing is deleted. Deliveries
-    without a title go to the ``rejected_deliveries`` folder. The merge shows only once it is complete.
+    without a title go to the ``rejected_deliveries`` folder, or with ``strict`` fail the job. The merge shows only
+    once it is complete.
     """
     lake = Lake(spark, output_dir)
     restored, silver = read_table(spark, data_dir, "jobs_gold"), read_table(spark, data_dir, "silver_jobs")
     lake.gold.start_from(restored)
-    lake.gold.upsert(changes_from_deliveries(last_per_key(_store_rejects(lake, silver), ["id"], DELIVERY_ORDER)))
+    accepted = _store_rejects(lake, silver, strict)
+    lake.gold.upsert(changes_from_deliveries(last_per_key(accepted, ["id"], DELIVERY_ORDER)))
 
     merged = lake.gold.read(is_from_feed().alias("is_merged"))
     compared = merged.join(restored.select("id", F.lit(True).alias("was_there")), "id", "left")
@@ -74,8 +79,8 @@ def recent_gold(spark: SparkSession, data_dir: str, count: int = 10) -> DataFram
     return latest.select("place", "id", "job_title", "company_name", "location_name", "published")
 
 
-def _store_rejects(lake: Lake, silver: DataFrame) -> DataFrame:
+def _store_rejects(lake: Lake, silver: DataFrame, strict: bool = False) -> DataFrame:
     """Stores the deliveries that break Gold's rules and returns the others."""
-    accepted, rejected = split_by_gold_rules(silver)
+    accepted, rejected = split_by_gold_rules(silver, strict)
     SnapshotTable(lake.spark, lake.path("rejected_deliveries")).replace(rejected)
     return accepted

@@ -1,18 +1,22 @@
 """Polling the search API and publishing what it finds."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobstrata.functions.json_text import object_keys
-from jobstrata.operators.ordered import KeyOrder, row_number, running_max
+from jobstrata.functions.postings import company_name
+from jobstrata.operators.ordered import KeyOrder, row_number, running_max, scan_in_order
 from jobstrata.operators.paging import follow_cursors, found_jobs, has_failed, page_items, search_outcomes
+from jobstrata.schemas import ARRIVAL_ORDER, MESSAGE_KEY
 from jobstrata.sources.search_api import SearchApi
 from jobstrata.sources.tables import read_table
 from jobstrata.sources.topics import FolderTopic, Topic
 from jobstrata.storage import files
 from jobstrata.storage.appending import append_missing, missing_from
+from jobstrata.storage.catalog import STREAMED_SILVER_TABLE, LakeCatalog
 from jobstrata.storage.lake import Lake
 from jobstrata.storage.workspace import materialise
 from jobstrata.streaming.main_stream import MainStream
@@ -20,14 +24,15 @@ from jobstrata.streaming.main_stream import MainStream
 log = logging.getLogger(__name__)
 
 
-def publish_runs(runs: DataFrame, responses: DataFrame, topic: Topic, lake: Lake) -> int:
+def publish_runs(runs: DataFrame, responses: DataFrame, topic: Topic, lake: Lake, key_order: Sequence[str] = ()) -> int:
     """Publishes the jobs of every run whose searches all succeeded, and returns how many runs failed.
 
     A failed run publishes nothing, so that running it again cannot send half of its jobs twice. The
-    requests that failed are kept in the lake's ``failed_requests`` folder.
+    requests that failed are kept in the lake's ``failed_requests`` folder. Messages are keyed by job id and
+    carry their searched country; with a ``key_order`` those of one key are also sent together and in that order.
     """
     requests = materialise(follow_cursors(runs, responses))
-    topic.publish(found_jobs(requests, responses))
+    topic.publish(found_jobs(requests, responses), key_order)
     failures = requests.where(F.col("fault").isNotNull()).select("run_id", "country", "page_no", "fault")
     failed_runs = failures.select("run_id").distinct().count()
     if failed_runs:
@@ -47,7 +52,7 @@ def poll_live(api: SearchApi, runs: DataFrame, topic: Topic, lake: Lake) -> int:
     api.fetch(missing_from(record, runs, ["run_id"])).write.mode("append").parquet(record)
     first_run = runs.agg(F.min("run_id")).first()[0]
     responses = read_table(lake.spark, lake.folder, "api_responses").where(F.col("run_id") >= first_run)
-    failed_runs = publish_runs(runs, responses, topic, lake)
+    failed_runs = publish_runs(runs, responses, topic, lake, ARRIVAL_ORDER)
     append_missing(lake.table("poll_runs"), runs, ["run_id"])
     return failed_runs
 
@@ -81,6 +86,27 @@ def poll_to_gold(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return lake.gold.read().select("id", "job_title", "company_name", "location_name", "published", "updated_at")
 
 
+def poll_to_country_silver(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, files_per_batch: int | None = None
+) -> DataFrame:
+    """Carry each job's searched country from the poll through the topic into Silver's partitions, and read them back.
+
+    There is one row per valid message, so a job that was found under several countries has rows under each.
+    ``delivery_no`` numbers a job's rows in the order of publishing. Other messages go to the dead letters.
+    """
+    lake = Lake(spark, output_dir)
+    topic = FolderTopic(lake.path("topic"), files_per_batch)
+    publish_runs(*_recorded(spark, data_dir), topic, lake, ARRIVAL_ORDER)
+    MainStream(topic, lake).run(["dead_letters", "silver"])
+
+    catalog = LakeCatalog(spark, lake.folder)
+    catalog.register_streamed_silver(lake.silver)
+    silver = catalog.read(STREAMED_SILVER_TABLE)
+    return scan_in_order(silver, ["id"], ["ingested_at", *MESSAGE_KEY], delivery_no=row_number()).select(
+        "id", "delivery_no", "country", "ingestion_date", "ingested_at", "title", "location", company_name()
+    )
+
+
 def rest_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how each search ended, so that failures and silent cuts at the page cap show.
 

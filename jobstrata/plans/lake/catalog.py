@@ -5,21 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobstrata.functions.json_text import is_json_value, object_keys
 from jobstrata.functions.postings import company_name, flat_job_columns
-from jobstrata.functions.sharing import as_columns
 from jobstrata.operators.ranking import top
 from jobstrata.schemas import DELIVERY_FIELDS, DELIVERY_ORDER
 from jobstrata.sources.tables import read_table, table_path
 from jobstrata.sources.topics import recorded_topic
-from jobstrata.storage.catalog import (
-    BRONZE_AUDIT_TABLE,
-    BRONZE_TABLE,
-    COMPANY_VIEW,
-    FLAT_VIEW,
-    SILVER_TABLE,
-    LakeCatalog,
-)
+from jobstrata.storage.catalog import BRONZE_TABLE, BRONZE_VIEW, COMPANY_VIEW, FLAT_VIEW, SILVER_TABLE, LakeCatalog
 from jobstrata.storage.lake import Lake
 from jobstrata.storage.workspace import job_folder
 from jobstrata.streaming.main_stream import MainStream
@@ -53,15 +44,12 @@ def lake_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def bronze_external_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Query raw Bronze lines as a typed table, in which a bad line is a row of nulls.
 
-    Spark's reader keeps the first fields of a line that breaks off right after a nested key, so the lines
-    that it finds fault with are checked again.
+    Spark's JSON reader shows parts of some bad lines, so the name that is read is a view over a table of the lines.
     """
     lake = _lake_with_bronze(spark, data_dir, output_dir)
     catalog = LakeCatalog(spark, lake.folder)
-    catalog.register_bronze_audit(lake.bronze)
-    line = F.col("faulty_line")
-    is_whole = line.isNull() | object_keys(line).isNotNull() | is_json_value(line)
-    return catalog.read(BRONZE_AUDIT_TABLE).select(as_columns(F.when(is_whole, F.struct(flat_job_columns()))))
+    catalog.register_checked_bronze(lake.bronze)
+    return catalog.read(BRONZE_VIEW).select(flat_job_columns())
 
 
 def silver_external_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

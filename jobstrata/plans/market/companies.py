@@ -12,7 +12,7 @@ from jobstrata.schemas import DELIVERY_ORDER, SALARY_FIELDS
 from jobstrata.sources.tables import read_table
 from jobstrata.storage.databases import serving_database
 from jobstrata.storage.versioned import SnapshotTable
-from jobstrata.storage.workspace import job_folder, materialise
+from jobstrata.storage.workspace import job_folder
 
 SERVED_TABLE = "company_jobs"
 
@@ -47,9 +47,8 @@ def distinct_jobs_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_company_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace the database table from which dashboards read each company's jobs and deliveries."""
-    counts = materialise(distinct_jobs_by_company(spark, data_dir))
-    database = serving_database(job_folder(spark, output_dir), counts)
-    database.replace(SERVED_TABLE, counts)
+    database = serving_database(spark, job_folder(spark, output_dir))
+    database.replace(SERVED_TABLE, distinct_jobs_by_company(spark, data_dir))
     return database.read(SERVED_TABLE, split_by="first_seen")
 
 

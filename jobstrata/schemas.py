@@ -32,6 +32,10 @@ SALARY_FIELDS = ("salary_min", "salary_max")
 DELIVERY = record(delivery_id="long", ingested_at="timestamp", country="string")
 DELIVERY_FIELDS = tuple(DELIVERY.fieldNames())
 
+# What the stream adds to that: the message that a row came from, and the date of its partition.
+STREAMED = record(partition_id="long", msg_offset="long", ingestion_date="date")
+SILVER_PARTITIONS = ("country", "ingestion_date")
+
 # The fields of an event on the skill topic. Its timestamp is in epoch seconds.
 SKILL_EVENT = record(job_id="string", title="string", skills=ArrayType(StringType()), timestamp="double")
 

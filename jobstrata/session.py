@@ -14,8 +14,8 @@ START_SETTINGS = {
 }
 
 # Used unless the cluster says otherwise. RocksDB keeps the streams' state, which has no bound, off the heap.
-SQL_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+SQL_DEFAULTS = {"spark.sql.session.timeZone": "UTC"}
+STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -27,11 +27,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     """A session suited to the jobs. They also run unchanged in a session built elsewhere."""
     builder = SparkSession.builder.appName("jobstrata").config(map=START_SETTINGS | (settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in SQL_DEFAULTS.items():
-        spark.conf.set(name, spark.conf.get(name, value))
+    set_defaults(spark, SQL_DEFAULTS)
     return spark
 
 
+def set_defaults(spark: SparkSession, defaults: dict[str, str]) -> None:
+    """Sets those of the settings that the session has no value of its own for."""
+    for name, value in defaults.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def setting(spark: SparkSession, name: str) -> str | None:
     """The value of ``spark.jobstrata.<name>``, if it is set."""
     return spark.conf.get(f"spark.jobstrata.{name}", None)
@@ -42,12 +47,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether all tasks share the application's own JVM."""
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.range(0).limit(0).select(as_columns(F.lit(None).cast(schema)))

@@ -3,6 +3,8 @@
 A lake that the live pipeline feeds is such a folder too, so the reports run on it as it stands.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from jobstrata.schemas import DELIVERY, GOLD, JOB, MESSAGE, overlay, record
@@ -11,6 +13,8 @@ from jobstrata.storage.gold import LakeGold
 
 # Readers of a stream's folder see only the stream's files, so batch jobs add to Silver beside it.
 SILVER_ADDITIONS = "silver_additions"
+# A note with the path of an older Silver that a lake continues without copying it.
+SILVER_ORIGIN = "silver_origin"
 
 TABLE_SCHEMAS = {
     "job_messages": MESSAGE,
@@ -50,13 +54,16 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, which spares Spark a pass over the file footers.
 
-    In a lake, Gold is resolved from its versions, and Silver includes what batch jobs have added to it.
+    In a lake, Gold is resolved from its versions, and Silver includes its origin and what batch jobs have added.
     """
     path, lake_gold = table_path(data_dir, name), f"{data_dir}/{LakeGold.FOLDER}"
-    reader = spark.read.schema(TABLE_SCHEMAS[name])
+    schema = TABLE_SCHEMAS[name]
+    reader = spark.read.schema(schema)
     if name == "jobs_gold" and files.exists(spark, lake_gold) and not files.exists(spark, path):
         return LakeGold(spark, lake_gold).read()
-    if name == "silver_jobs" and (additions := files.matching(spark, data_dir, f"{SILVER_ADDITIONS}/*")):
-        added = reader.parquet(*additions)
-        return reader.parquet(path).union(added) if files.exists(spark, path) else added
+    if name == "silver_jobs":
+        origin = files.read_note(spark, f"{data_dir}/{SILVER_ORIGIN}")
+        others = [*filter(None, [origin]), *files.matching(spark, data_dir, f"{SILVER_ADDITIONS}/*")]
+        parts = others if others and not files.exists(spark, path) else [path, *others]
+        return reduce(DataFrame.union, (reader.parquet(part).select(*schema.fieldNames()) for part in parts))
     return reader.parquet(path)

@@ -1,7 +1,8 @@
 """Message topics: Kafka, or a Parquet folder with the same columns.
 
 Both are read as ``partition_id``, ``msg_offset``, ``arrived_at`` and a binary ``payload``, so every
-streaming job runs on live traffic and on recorded traffic alike.
+streaming job runs on live traffic and on recorded traffic alike. A message may also carry the ``country``
+that was searched for it, on Kafka as a header.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from jobstrata.schemas import MESSAGE, MESSAGE_KEY
+from jobstrata.schemas import MESSAGE, MESSAGE_KEY, overlay, record
 from jobstrata.sources.tables import table_path
 from jobstrata.storage import files
 from jobstrata.storage.appending import missing_from
@@ -44,9 +45,10 @@ class KafkaTopic:
         delivery = {"kafka.acks": "all", "kafka.enable.idempotence": "true"}
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name} | delivery | self.options
 
-    def read_stream(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+    def read_stream(self, spark: SparkSession, since: datetime | None = None, with_country: bool = False) -> DataFrame:
         """The topic as a stream, from its start or from the instant ``since``."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.reader_options(since)).load())
+        reader = spark.readStream.format("kafka").option("includeHeaders", with_country)
+        return from_kafka_records(reader.options(**self.reader_options(since)).load())
 
     def publish(self, messages: DataFrame, key_order: Sequence[str] = ()) -> None:
         """Sends each ``payload``, under its ``msg_key`` if there is one. A delivery error fails the job.
@@ -54,7 +56,8 @@ class KafkaTopic:
         Kafka keeps order only per producer, so with a ``key_order`` each key is streamed by one task.
         """
         if key_order:
-            messages = messages.repartition("msg_key").sortWithinPartitions("msg_key", *key_order)
+            unkeyed_apart = F.when(F.col("msg_key").isNull(), F.xxhash64(*key_order))
+            messages = messages.repartition("msg_key", unkeyed_apart).sortWithinPartitions("msg_key", *key_order)
         to_kafka_records(messages).write.format("kafka").options(**self.writer_options()).save()
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -74,9 +77,9 @@ class FolderTopic:
     files_per_batch: int | None = None
     bytes_per_batch: int | None = 1 << 40
 
-    def read_stream(self, spark: SparkSession, since: datetime | None = None) -> DataFrame:
+    def read_stream(self, spark: SparkSession, since: datetime | None = None, with_country: bool = False) -> DataFrame:
         """The topic as a stream, from its start or from the instant ``since``."""
-        reader = spark.readStream.schema(MESSAGE)
+        reader = spark.readStream.schema(overlay(record(country="string"), MESSAGE) if with_country else MESSAGE)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         elif self.bytes_per_batch is not None:
@@ -115,15 +118,22 @@ def recorded_topic(data_dir: str, table: str, files_per_batch: int | None = None
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """The Kafka connector's columns under the library's names."""
+    country = F.get(F.filter("headers", lambda header: header["key"] == "country"), 0)["value"]
     return records.select(
         F.col("partition").cast("long").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").alias("payload"),
+        *([country.cast("string").alias("country")] if "headers" in records.columns else []),
     )
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """The ``key`` and ``value`` that the Kafka connector sends."""
+    """The ``key``, ``value`` and ``headers`` that the Kafka connector sends."""
     key = F.col("msg_key") if "msg_key" in messages.columns else F.lit(None)
-    return messages.select(key.cast("binary").alias("key"), F.col("payload").cast("binary").alias("value"))
+    country = F.struct(F.lit("country").alias("key"), F.col("country").cast("binary").alias("value"))
+    return messages.select(
+        key.cast("binary").alias("key"),
+        F.col("payload").cast("binary").alias("value"),
+        *([F.array(country).alias("headers")] if "country" in messages.columns else []),
+    )

@@ -3,16 +3,18 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from jobstrata.storage import files
 
 
 def missing_from(folder: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys the folder doesn't hold yet."""
+    """The rows whose keys the folder doesn't hold yet. Only files in their range of the first key are read."""
     spark = rows.sparkSession
     if not files.exists(spark, folder):
         return rows
-    present = spark.read.schema(rows.select(*keys).schema).parquet(folder).distinct()
+    in_range = F.col(keys[0]).between(*rows.agg(F.min(keys[0]), F.max(keys[0])).first())
+    present = spark.read.schema(rows.select(*keys).schema).parquet(folder).where(in_range).distinct()
     return rows.join(present, list(keys), "left_anti").select(*rows.columns)
 
 

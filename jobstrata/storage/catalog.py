@@ -6,16 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from jobstrata.functions.json_text import parse_object_sql
+from jobstrata.functions.quoting import sql_text
 from jobstrata.functions.times import iso_sql
-from jobstrata.schemas import JOB, overlay, record
+from jobstrata.schemas import DELIVERY, DELIVERY_FIELDS, JOB, JOB_FIELDS, STREAMED, overlay, record
 
 BRONZE_TABLE = "bronze_jobs"
-BRONZE_AUDIT_TABLE = "bronze_jobs_audit"
+BRONZE_LINES_TABLE = "bronze_lines"
+BRONZE_VIEW = "bronze_jobs_checked"
 SILVER_TABLE = "silver_jobs"
+STREAMED_SILVER_TABLE = "silver_jobs_streamed"
 FLAT_VIEW = "silver_jobs_flat"
 COMPANY_VIEW = "jobs_by_company"
-
-_JSON_LINES = r"USING json OPTIONS (mode 'PERMISSIVE', columnNameOfCorruptRecord 'faulty_line', lineSep '\n')"
+GOLD_NAME = "jobs_gold"
 
 
 class LakeCatalog:
@@ -41,17 +44,48 @@ class LakeCatalog:
         return self.spark.table(self.qualified(name))
 
     def register_bronze(self, location: str) -> None:
-        """A typed table over raw JSON lines, which never fails on a malformed one."""
-        self._register(BRONZE_TABLE, JOB, _JSON_LINES, location)
-
-    def register_bronze_audit(self, location: str) -> None:
-        """The same with one more column, ``faulty_line``: the text of a line that doesn't fit the schema."""
-        self._register(BRONZE_AUDIT_TABLE, overlay(record(faulty_line="string"), JOB), _JSON_LINES, location)
+        """A typed table over raw JSON lines, which never fails on a malformed one but may show parts of it."""
+        self._register(BRONZE_TABLE, JOB, r"USING json OPTIONS (mode 'PERMISSIVE', lineSep '\n')", location)
+
+    def register_checked_bronze(self, location: str) -> None:
+        """A table of the raw lines, and a typed view that reads them as the stream does: a bad line is all null."""
+        self._register(BRONZE_LINES_TABLE, record(value="string"), r"USING text OPTIONS (lineSep '\n')", location)
+        self.register_view(
+            BRONZE_VIEW,
+            rf"""
+            SELECT inline(array({parse_object_sql("item", JOB)}))
+            FROM (
+                SELECT explode(if(
+                    value RLIKE r'\A\s*\[' AND forall(from_json(value, 'array<struct<>>'), item -> item IS NOT NULL),
+                    from_json(value, 'array<string>'),
+                    array(value)
+                )) AS item
+                FROM {self.qualified(BRONZE_LINES_TABLE)}
+                WHERE value RLIKE r'\S'
+            )
+            """,
+        )
 
     def register_silver(self, location: str) -> None:
         """A table of the job fields over Silver's Parquet files."""
         self.register_parquet(SILVER_TABLE, JOB, location)
 
+    def register_streamed_silver(self, location: str) -> None:
+        """A table over the stream's folder. Spark finds its files and partitions in the stream's own log."""
+        self.register_parquet(STREAMED_SILVER_TABLE, overlay(STREAMED, overlay(DELIVERY, JOB)), location)
+
+    def register_live_silver(self, streamed: str, additions: str, origin: str | None) -> None:
+        """Silver as one view of what the stream stored, what batch jobs added, and the Silver that came before."""
+        deliveries, parts = overlay(DELIVERY, JOB), [STREAMED_SILVER_TABLE, f"{SILVER_TABLE}_added"]
+        self.register_streamed_silver(streamed)
+        self._register(parts[-1], deliveries, "USING parquet OPTIONS (recursiveFileLookup true)", additions)
+        if origin:
+            parts.append(f"{SILVER_TABLE}_origin")
+            self.register_parquet(parts[-1], deliveries, origin)
+        columns = ", ".join((*JOB_FIELDS, *DELIVERY_FIELDS))
+        selects = (f"SELECT {columns} FROM {self.qualified(part)}" for part in parts)
+        self.register_view(SILVER_TABLE, " UNION ALL ".join(selects))
+
     def register_parquet(self, name: str, schema: StructType, location: str) -> None:
         """A table over a Parquet folder."""
         self._register(name, schema, "USING parquet", location)
@@ -61,23 +95,34 @@ class LakeCatalog:
         self._register(name, schema, f"USING parquet PARTITIONED BY ({', '.join(by)})", location)
         self.spark.catalog.recoverPartitions(self.qualified(name))
 
+    def add_partitions(self, name: str, column: str, locations: dict[int, str]) -> None:
+        """Shows folders of any name in a table that is partitioned by one whole-number column."""
+        clauses = [f"PARTITION ({column} = {value}) LOCATION {sql_text(path)}" for value, path in locations.items()]
+        if clauses:
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} ADD IF NOT EXISTS {' '.join(clauses)}")
+            self.spark.catalog.refreshTable(self.qualified(name))
+
+    def register_view(self, name: str, query: str) -> None:
+        """Creates a view or changes its query. Replacing it would leave the name undefined for a moment."""
+        verb = "ALTER" if self.spark.catalog.tableExists(self.qualified(name)) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS {query}")
+
     def register_views(self) -> None:
         """The flat view of Silver and the delivery count per company."""
-        silver = self.qualified(SILVER_TABLE)
-        self.spark.sql(f"""
-            CREATE OR REPLACE VIEW {self.qualified(FLAT_VIEW)} AS
+        flat = f"""
             SELECT id, title AS job_title, location AS location_name, {iso_sql("published")} AS published_at,
                    description AS job_description, application_url, has_remote,
                    salary_min, salary_max, salary_currency, company.name AS company_name
-            FROM {silver}
-        """)
-        self.spark.sql(f"""
-            CREATE OR REPLACE VIEW {self.qualified(COMPANY_VIEW)} AS
+            FROM {self.qualified(SILVER_TABLE)}
+        """
+        per_company = f"""
             SELECT company_name, count(*) AS job_count
             FROM {self.qualified(FLAT_VIEW)}
             WHERE company_name IS NOT NULL
             GROUP BY company_name
-        """)
+        """
+        self.register_view(FLAT_VIEW, flat)
+        self.register_view(COMPANY_VIEW, per_company)
 
     def _register(self, name: str, schema: StructType, layout: str, location: str) -> None:
         """Creates the table, or points it at ``location``. One with other columns is left for its owner to drop."""

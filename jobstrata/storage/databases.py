@@ -1,26 +1,30 @@
 """Databases that serve results to dashboards: any JDBC database, or the Spark catalog."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from jobstrata.functions.pay import is_finite
-from jobstrata.session import runs_in_one_process, setting
+from jobstrata.session import no_rows, setting
 from jobstrata.storage import files
 from jobstrata.storage.catalog import LakeCatalog
-from jobstrata.storage.versioned import SnapshotTable
+from jobstrata.storage.versioned import BatchLog, SnapshotTable
+from jobstrata.storage.workspace import materialise
 
 CONNECTIONS = 8
 ROWS_PER_TRIP = 5_000
 LOAD_ATTEMPTS = 3
-EMBEDDED_ROWS = 100_000
+
+_BATCH = "batch_no"
 
 
 class JdbcDatabase:
     """Tables behind a JDBC URL, written and read over at most ``connections`` connections at a time."""
 
+    appends_exactly_once = False
+
     def __init__(
         self, spark: SparkSession, url: str, properties: dict[str, str] | None = None, connections: int = CONNECTIONS
     ):
@@ -35,6 +39,7 @@ class JdbcDatabase:
         A task that is lost just after its commit is run again and leaves its rows twice. The stored
         count shows this, and the load is then repeated.
         """
+        rows = materialise(rows)
         expected = rows.count()
         for _ in range(LOAD_ATTEMPTS):
             self._writer(table, rows, options).mode("overwrite").save()
@@ -42,9 +47,13 @@ class JdbcDatabase:
                 return
         raise RuntimeError(f"{table} does not hold the rows that were sent to it")
 
-    def append(self, table: str, rows: DataFrame, **options: str) -> None:
-        """Adds rows at least once, creating the table if it is missing."""
-        self._writer(table, rows, options).mode("append").save()
+    def prepare(self, table: str, schema: StructType, **options: str) -> None:
+        """Creates a table if it is missing."""
+        self._writer(table, no_rows(self.spark, schema), options).mode("append").save()
+
+    def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Adds the rows of a batch at least once. The database cannot tell a ``batch_id`` that it has seen."""
+        self._writer(table, rows, {}).mode("append").save()
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """A table, fetched in parallel by ranges of the numeric or time column ``split_by``."""
@@ -58,20 +67,16 @@ class JdbcDatabase:
         return reader.load()
 
     def has_table(self, table: str) -> bool:
-        """Whether the table exists, in whichever case the database folds its names to."""
-        with closing(self._connect()) as connection:
-            for spelling in {table, table.upper(), table.lower()}:
-                with closing(connection.getMetaData().getTables(None, connection.getSchema(), spelling, None)) as hits:
-                    if hits.next():
-                        return True
-        return False
+        """Whether the table exists."""
+        return self._is_listed(table, lambda metadata, *name: metadata.getTables(*name, None))
 
-    def create(self, table: str, like: DataFrame, key: str, required: Sequence[str], **options: str) -> None:
-        """Creates an empty table with the columns of ``like``, a primary key and NOT NULL columns."""
-        self.append(table, like.limit(0), **options)
-        for name in (key, *required):
-            self.execute(f'ALTER TABLE {table} ALTER COLUMN "{name}" SET NOT NULL')
-        self.execute(f'ALTER TABLE {table} ADD PRIMARY KEY ("{key}")')
+    def prepare_keyed(self, table: str, schema: StructType, key: str, required: Sequence[str], **options: str) -> None:
+        """Creates a table with a primary key and NOT NULL columns. The key comes last, and marks it as finished."""
+        if not self._is_listed(table, lambda metadata, *name: metadata.getPrimaryKeys(*name)):
+            self.prepare(table, schema, **options)
+            for name in (key, *required):
+                self.execute(f'ALTER TABLE {table} ALTER COLUMN "{name}" SET NOT NULL')
+            self.execute(f'ALTER TABLE {table} ADD PRIMARY KEY ("{key}")')
 
     def execute(self, statement: str) -> None:
         """Runs one statement inside the database."""
@@ -88,6 +93,15 @@ class JdbcDatabase:
             f"WHEN NOT MATCHED THEN INSERT ({', '.join(names)}) VALUES ({', '.join('s.' + n for n in names)})"
         )
 
+    def _is_listed(self, table: str, listing: Callable) -> bool:
+        """Whether a metadata listing has a row for the table, in whichever case the database folds its names to."""
+        with closing(self._connect()) as connection:
+            for spelling in {table, table.upper(), table.lower()}:
+                with closing(listing(connection.getMetaData(), None, connection.getSchema(), spelling)) as hits:
+                    if hits.next():
+                        return True
+        return False
+
     def _connect(self):
         jvm = self.spark._jvm
         if "driver" in self.properties:
@@ -105,50 +119,41 @@ class JdbcDatabase:
 
     def _writer(self, table: str, rows: DataFrame, options: dict[str, str]) -> DataFrameWriter:
         target = {"url": self.url, "dbtable": table, "batchsize": ROWS_PER_TRIP, "numPartitions": self.connections}
-        return self._for_loading(rows).write.format("jdbc").options(**target, **self.properties, **options)
-
-    def _for_loading(self, rows: DataFrame) -> DataFrame:
-        """Without a shuffle, the few tasks that hold connections would also have to compute all the rows."""
-        return rows.repartition(self.connections)
-
-
-class EmbeddedDatabase(JdbcDatabase):
-    """The Derby that ships with Spark, inside this process, for trying the jobs without a server.
-
-    Derby has no NaN or infinity and would fail the whole load over one. Like Gold, it gets null instead.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        spark._jvm.java.lang.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}.log")
-        super().__init__(spark, f"jdbc:derby:{folder};create=true")
-
-    def _for_loading(self, rows: DataFrame) -> DataFrame:
-        finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name, kind in rows.dtypes if kind == "double"}
-        return rows.withColumns(finite)
+        # Without a shuffle, the few tasks that hold connections would also have to compute all the rows.
+        return rows.repartition(self.connections).write.format("jdbc").options(**target, **self.properties, **options)
 
 
 class CatalogDatabase:
     """The same tables as Parquet in a Spark catalog database, for a cluster without a database server."""
 
+    appends_exactly_once = True
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
         self.catalog = LakeCatalog(spark, folder)
+        self._snapshots: dict[str, SnapshotTable] = {}
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Writes a new snapshot and then points the table's name at it."""
-        snapshot = SnapshotTable(self.spark, f"{self.folder}/{table}")
-        stored = snapshot.replace(rows)
-        self.catalog.register_parquet(table, stored.schema, snapshot.versions()[-1].path)
+        snapshot = self._snapshots.setdefault(table, SnapshotTable(self.spark, f"{self.folder}/{table}"))
+        snapshot.replace(rows)
+        self.catalog.register_parquet(table, rows.schema, snapshot.versions()[-1].path)
+
+    def prepare(self, table: str, schema: StructType) -> None:
+        """Registers a table that batches are appended to, with a partition for each that is stored already."""
+        log = BatchLog(self.spark, files.make_folder(self.spark, f"{self.folder}/{table}"))
+        self.catalog.register_partitioned(table, StructType(list(schema)).add(_BATCH, "long"), [_BATCH], log.path)
+        self.catalog.add_partitions(table, _BATCH, {version.first: version.path for version in log.versions()})
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Adds rows and registers the table. ``saveAsTable`` would empty a folder that the catalog has forgotten."""
-        rows.write.mode("append").parquet(f"{self.folder}/{table}")
-        self.catalog.register_parquet(table, rows.schema, f"{self.folder}/{table}")
+    def append(self, table: str, rows: DataFrame, batch_id: int) -> None:
+        """Adds the rows of a batch, all at once, unless that batch is there already."""
+        version = BatchLog(self.spark, f"{self.folder}/{table}").store(rows, batch_id)
+        self.catalog.add_partitions(table, _BATCH, {batch_id: version.path})
 
     def read(self, table: str, split_by: str) -> DataFrame:
         """A table. Parquet splits by itself, so ``split_by`` has no effect."""
-        return self.catalog.read(table)
+        return self.catalog.read(table).drop(_BATCH)
 
     def has_table(self, table: str) -> bool:
         """Whether the table was ever written, even by an application whose catalog is gone."""
@@ -166,17 +171,6 @@ def configured_database(spark: SparkSession) -> JdbcDatabase | None:
     return JdbcDatabase(spark, url, properties, int(setting(spark, "jdbc.connections") or CONNECTIONS))
 
 
-def serving_database(folder: str, source: DataFrame) -> Database:
-    """The configured database, or else one in ``folder`` that suits the ``source`` to be served.
-
-    Derby lives in the application's own process, so it is chosen only if there are no other executors and
-    the source is small. Anything else gets catalog tables. A folder keeps the kind that it started with.
-    """
-    spark = source.sparkSession
-    if configured := configured_database(spark):
-        return configured
-    embedded, tables = f"{folder}/derby", f"{folder}/database"
-    can_embed = runs_in_one_process(spark) and folder.startswith(("/", "file:")) and not files.exists(spark, tables)
-    if can_embed and (files.exists(spark, embedded) or source.count() <= EMBEDDED_ROWS):
-        return EmbeddedDatabase(spark, embedded.removeprefix("file:"))
-    return CatalogDatabase(spark, tables)
+def serving_database(spark: SparkSession, folder: str) -> Database:
+    """The configured JDBC database, or else catalog tables in ``folder``."""
+    return configured_database(spark) or CatalogDatabase(spark, f"{folder}/database")

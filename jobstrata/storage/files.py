@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(target)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, and from the root."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Creates the folder if it is missing and returns its full URI."""
     system, target = _resolve(spark, path)
@@ -35,6 +41,24 @@ def count_lines(spark: SparkSession, path: str) -> int:
         return reader.getLineNumber()
 
 
+def write_note(spark: SparkSession, path: str, line: str) -> None:
+    """Stores one line of text, unless the file says so already."""
+    if read_note(spark, path) != line:
+        system, target = _resolve(spark, path)
+        with closing(system.create(target)) as stream:
+            stream.write(f"{line}\n".encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The line that :func:`write_note` stored, if any."""
+    system, target = _resolve(spark, path)
+    if not system.exists(target):
+        return None
+    java_io = spark._jvm.java.io
+    with closing(java_io.BufferedReader(java_io.InputStreamReader(system.open(target), "UTF-8"))) as reader:
+        return reader.readLine()
+
+
 def escape_glob(path: str) -> str:
     """The glob pattern that matches only ``path`` itself."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -5,17 +5,22 @@ So neither batch boundaries, nor batch order, nor a replay under a new checkpoin
 Restored rows have no such place and give way to any delivery.
 """
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from jobstrata.operators.gold import to_gold_columns, with_decimal_salaries
-from jobstrata.schemas import ARRIVAL_ORDER, GOLD, GOLD_FIELDS, overlay, record
+from jobstrata.schemas import ARRIVAL_ORDER, GOLD, GOLD_FIELDS, MONEY, overlay, record
 from jobstrata.storage import files
-from jobstrata.storage.databases import JdbcDatabase
+from jobstrata.storage.catalog import GOLD_NAME, LakeCatalog
+from jobstrata.storage.databases import CatalogDatabase, JdbcDatabase
 from jobstrata.storage.versioned import KeyedTable
 
 _SOURCE = ("source_partition", "source_offset")
+_FEED_ORDER = ["source_offset IS NOT NULL", "updated_at", *_SOURCE]
 _STORED = overlay(record(**dict.fromkeys(_SOURCE, "long")), GOLD)
 
 
@@ -34,9 +39,12 @@ class LakeGold:
 
     FOLDER = "gold"
 
-    def __init__(self, spark: SparkSession, path: str, newest_wins: bool = False):
-        self.precedence = ["published", *_feed_order()] if newest_wins else _feed_order()
+    def __init__(
+        self, spark: SparkSession, path: str, newest_wins: bool = False, on_commit: Callable[[], None] = lambda: None
+    ):
+        self.precedence = ["published", *_FEED_ORDER] if newest_wins else _FEED_ORDER
         self.table = KeyedTable(spark, path, _STORED, ["id"], self.precedence)
+        self._on_commit = on_commit
 
     def start_from(self, restored: DataFrame) -> None:
         """Fills the table from a copy of Gold unless it has content already."""
@@ -46,16 +54,50 @@ class LakeGold:
     def replace(self, rows: DataFrame) -> None:
         """Makes rows in Gold's columns the table's whole content."""
         self.table.replace(_without_source(rows))
+        self._on_commit()
 
     def upsert(self, staged: DataFrame) -> int:
         """Commits one change per id, all at once, and returns the number of files written."""
         version = self.table.upsert(with_decimal_salaries(staged))
+        self._on_commit()
         return len(files.matching(self.table.spark, version.path, "part-*"))
 
     def read(self, *extras: Column) -> DataFrame:
         """The current rows."""
         return self.table.read().select(*GOLD_FIELDS, *extras)
 
+    def compact(self) -> str | None:
+        """Rewrites the table as one plain Parquet folder, and returns its path."""
+        path = self.table.compact()
+        self._on_commit()
+        return path
+
+    def show_in(self, catalog: LakeCatalog) -> None:
+        """Points the view ``jobs_gold`` at what is committed now."""
+        catalog.register_view(GOLD_NAME, f"SELECT {', '.join(GOLD_FIELDS)} FROM ({self.table.as_sql()})")
+
+
+class CatalogGold(LakeGold):
+    """Gold under its name in a catalog database, changed by a staging load and one merge per batch."""
+
+    STAGE = f"{GOLD_NAME}_changes"
+
+    def __init__(self, database: CatalogDatabase):
+        super().__init__(
+            database.spark, f"{database.folder}/{GOLD_NAME}", on_commit=lambda: self.show_in(database.catalog)
+        )
+        self.database = database
+        self.show_in(database.catalog)
+
+    def upsert(self, staged: DataFrame) -> int:
+        """Replaces the staging table with one change per id, and commits its rows all at once."""
+        self.database.replace(self.STAGE, staged)
+        return super().upsert(self.database.catalog.read(self.STAGE))
+
+    def read(self, *extras: Column) -> DataFrame:
+        """The current rows, as SQL users see them."""
+        return self.database.catalog.read(GOLD_NAME).select("*", *extras)
+
 
 class DatabaseGold:
     """Gold as a database table, changed by a staging load and one MERGE per batch.
@@ -64,14 +106,15 @@ class DatabaseGold:
     trailing spaces for equal, and none indexes text of any length.
     """
 
-    # The widest decimal that common databases can all store.
-    SALARY = DecimalType(31, 6)
     KEY = "id_digest"
+    # These databases have no decimal as wide as Gold's.
+    NARROW_DECIMALS = ("jdbc:derby:", "jdbc:db2:")
 
-    def __init__(self, database: JdbcDatabase, table: str = "jobs_gold"):
+    def __init__(self, database: JdbcDatabase, table: str = GOLD_NAME):
         self.database = database
         self.table = table
-        self.precedence = _feed_order()
+        self.precedence = _FEED_ORDER
+        self._salary = DecimalType(31, 6) if database.url.startswith(self.NARROW_DECIMALS) else MONEY
 
     def start_from(self, restored: DataFrame) -> None:
         """Adds the rows of a copy of Gold whose ids the table lacks."""
@@ -90,13 +133,17 @@ class DatabaseGold:
         return with_decimal_salaries(self.database.read(self.table, split_by="updated_at")).select(*GOLD_FIELDS)
 
     def _merge(self, rows: DataFrame, replace_if: str) -> None:
-        rows = with_decimal_salaries(rows, self.SALARY).withColumn(self.KEY, F.sha2("id", 256))
+        rows = with_decimal_salaries(rows, self._salary).withColumn(self.KEY, F.sha2("id", 256))
         key_type = {"createTableColumnTypes": f"{self.KEY} CHAR(64)"}
-        if not self.database.has_table(self.table):
-            self.database.create(self.table, rows, self.KEY, required=["id", "job_title"], **key_type)
-        stage = f"{self.table}_changes"
-        self.database.replace(stage, rows, **key_type)
-        self.database.merge(self.table, stage, self.KEY, rows.columns, replace_if)
+        self.database.prepare_keyed(self.table, rows.schema, self.KEY, required=["id", "job_title"], **key_type)
+        # Each merge has a stage of its own, so two writers cannot take each other's rows.
+        stage = f"{self.table}_changes_{uuid.uuid4().hex[:12]}"
+        try:
+            self.database.replace(stage, rows, **key_type)
+            self.database.merge(self.table, stage, self.KEY, rows.columns, replace_if)
+        finally:
+            if self.database.has_table(stage):
+                self.database.execute(f"DROP TABLE {stage}")
 
 
 GoldStore = LakeGold | DatabaseGold
@@ -107,10 +154,6 @@ def is_from_feed() -> Column:
     return F.col("source_offset").isNotNull()
 
 
-def _feed_order() -> list[Column | str]:
-    return [is_from_feed(), "updated_at", *_SOURCE]
-
-
 def _stamp(instant: Column, partition: Column, offset: Column) -> list[Column]:
     return [instant.alias("updated_at"), partition.alias("source_partition"), offset.alias("source_offset")]
 

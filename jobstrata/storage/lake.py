@@ -4,11 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobstrata.schemas import MESSAGE, MESSAGE_KEY
 from jobstrata.sources.bronze import read_bronze
-from jobstrata.sources.tables import SILVER_ADDITIONS, read_table, table_path
+from jobstrata.sources.tables import SILVER_ADDITIONS, SILVER_ORIGIN, read_table, table_path
+from jobstrata.storage import files
+from jobstrata.storage.catalog import LakeCatalog
 from jobstrata.storage.gold import LakeGold
 from jobstrata.storage.versioned import KeyedTable
 from jobstrata.storage.workspace import job_folder
 
+# A note with the catalog database in which the lake is registered.
+_SQL_DATABASE = "sql_database"
+
 
 class Lake:
     """Bronze, dead letters, Silver, Gold and the streams' checkpoints under one folder.
@@ -23,7 +28,7 @@ class Lake:
         self.dead_letters = self.path("dead_letters")
         self.silver = self.table("silver_jobs")
         self.checkpoints = self.path("checkpoints")
-        self.gold = LakeGold(spark, self.path(LakeGold.FOLDER))
+        self.gold = LakeGold(spark, self.path(LakeGold.FOLDER), on_commit=self.refresh_names)
         self.gold_rejects = KeyedTable(spark, self.path("gold_rejects"), MESSAGE, MESSAGE_KEY)
 
     def path(self, name: str) -> str:
@@ -38,6 +43,27 @@ class Lake:
         """Where a batch job adds rows to Silver."""
         return self.path(f"{SILVER_ADDITIONS}/{origin}")
 
+    def continue_silver(self, path: str) -> None:
+        """Makes the deliveries at ``path`` the start of this lake's Silver, without copying them."""
+        if (origin := files.full_uri(self.spark, path)) != self.silver:
+            files.write_note(self.spark, self.path(SILVER_ORIGIN), origin)
+            self.refresh_names()
+
+    def register(self, database: str | None = None) -> LakeCatalog:
+        """Gives all layers SQL names. The lake remembers where, so that whatever writes to it keeps them current."""
+        catalog = LakeCatalog(self.spark, self.folder, database)
+        self._show_data(catalog)
+        catalog.register_views()
+        catalog.register_bronze(files.make_folder(self.spark, self.bronze))
+        catalog.register_checked_bronze(self.bronze)
+        files.write_note(self.spark, self.path(_SQL_DATABASE), catalog.name)
+        return catalog
+
+    def refresh_names(self) -> None:
+        """Makes the SQL names of Silver and Gold, if the lake has any, show what is committed now."""
+        if database := files.read_note(self.spark, self.path(_SQL_DATABASE)):
+            self._show_data(LakeCatalog(self.spark, self.folder, database))
+
     def read_bronze(self) -> DataFrame:
         """Each Bronze line as a ``payload``."""
         return read_bronze(self.spark, self.bronze)
@@ -47,5 +73,10 @@ class Lake:
         return self.spark.read.schema("raw string, error string").json(self.dead_letters, lineSep="\n")
 
     def read_silver(self) -> DataFrame:
-        """What the stream wrote to Silver and what batch jobs have added."""
+        """Silver's origin, what the stream wrote, and what batch jobs have added."""
         return read_table(self.spark, self.folder, "silver_jobs")
+
+    def _show_data(self, catalog: LakeCatalog) -> None:
+        folders = (files.make_folder(self.spark, path) for path in (self.silver, self.path(SILVER_ADDITIONS)))
+        catalog.register_live_silver(*folders, files.read_note(self.spark, self.path(SILVER_ORIGIN)))
+        self.gold.show_in(catalog)

@@ -3,6 +3,9 @@
 Every write goes to a new folder, ``<first>-<last>-<token>``, named for the range of commit numbers
 that it stands for, and counts only once Spark has put its ``_SUCCESS`` marker there. A failed write
 is therefore invisible, and no file is overwritten. Each table expects one writer at a time.
+
+A table with an ``index`` stores a hash bucket of those columns and is sorted by it, in small row groups.
+A search for few keys names their buckets, and Parquet then skips all row groups that hold none of them.
 """
 
 import uuid
@@ -13,14 +16,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from jobstrata.functions.quoting import sql_name
 from jobstrata.operators.dedupe import last_per_key
 from jobstrata.operators.salting import fits_broadcast
 from jobstrata.session import no_rows
 from jobstrata.storage import files
 
 FAN_IN = 8
+BUCKETS = 1 << 16
+# A search that names more buckets than this would skip next to nothing.
+MOST_NAMED_BUCKETS = BUCKETS // 8
+INDEXED_ROW_GROUP = 50_000
 
-_COMMIT = "commit_no"
+_COMMIT, _BUCKET = "commit_no", "key_bucket"
 
 
 @dataclass(frozen=True)
@@ -38,10 +46,13 @@ class Version:
 
 
 class _VersionedFolder:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, index: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.index = list(index)
         self._written: dict[str, files.OwnFolder] = {}
         self._superseded: list[files.OwnFolder] = []
 
@@ -53,6 +64,11 @@ class _VersionedFolder:
                 live.append(version)
         return live[::-1]
 
+    def superseded(self) -> list[Version]:
+        """The committed folders that later ones stand for. Only a read that began earlier can still need them."""
+        committed = list(self._committed("[0-9]*"))
+        return sorted(set(committed) - set(self.versions()), key=lambda version: version.path)
+
     def next_commit(self) -> int:
         """The lowest commit number above all committed ones; 0 for a new table."""
         return max((version.last + 1 for version in self.versions()), default=0)
@@ -63,19 +79,33 @@ class _VersionedFolder:
             first, last, _ = name.split("-")
             yield Version(int(first), int(last), f"{self.path}/{name}")
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
+    def _scan(self, versions: Sequence[Version], wanted: DataFrame | None = None) -> DataFrame:
+        """The stored rows, or only those that match a row of ``wanted``."""
         if not versions:
             if self.schema is None:
                 raise FileNotFoundError(f"No committed table at {self.path}")
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read if self.schema is None else self.spark.read.schema(self.schema)
-        return reader.parquet(*(version.path for version in versions))
+        paths = [version.path for version in versions]
+        if wanted is None:
+            return (self.spark.read if self.schema is None else self.spark.read.schema(self.schema)).parquet(*paths)
+        rows = self.spark.read.schema(StructType(list(self.schema)).add(_BUCKET, "integer")).parquet(*paths)
+        if self.index and len(buckets := wanted.agg(F.collect_set(self._bucket())).first()[0]) <= MOST_NAMED_BUCKETS:
+            rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        matches = rows.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, wanted.columns, "left_semi")
+        return matches.select(*self.schema.fieldNames())
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.index), F.lit(BUCKETS)).cast("int")
 
     def _commit(self, rows: DataFrame, first: int, last: int, partition_by: Sequence[str] = ()) -> Version:
         version = Version(first, last, f"{self.path}/{first:010d}-{last:010d}-{uuid.uuid4().hex[:12]}")
         self._written[version.path] = files.OwnFolder(self.spark, version.path)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("append").parquet(version.path, partitionBy=list(partition_by))
+        laid_out, options = rows, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+        if self.index:
+            laid_out = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+            laid_out = laid_out.sortWithinPartitions(_BUCKET, *self.index)
+            options["parquet.block.row.count.limit"] = INDEXED_ROW_GROUP
+        laid_out.write.options(**options).mode("append").parquet(version.path, partitionBy=list(partition_by))
         self.schema = self.schema or rows.schema
         return version
 
@@ -120,27 +150,31 @@ class SnapshotTable(_VersionedFolder):
 class BatchLog(_VersionedFolder):
     """An append-only output of a stream that takes each micro-batch exactly once."""
 
-    def append(self, rows: DataFrame, batch_id: int, fan_in: int | None = None) -> DataFrame:
-        """Stores a batch unless it is there already, and returns it as stored.
+    def store(self, rows: DataFrame, batch_id: int, fan_in: int | None = None) -> Version:
+        """Stores a batch unless it is there already.
 
         Each batch stays a folder of its own for consumers to follow, unless a ``fan_in`` allows merging older ones.
         """
-        if stored := list(self._committed(f"{batch_id:010d}")):
-            return self._scan(stored)
+        if stored := next(self._committed(f"{batch_id:010d}"), None):
+            return stored
         if fan_in:
             self._merge_piled_up(fan_in)
-        return self._scan([self._commit(rows, batch_id, batch_id)])
+        return self._commit(rows, batch_id, batch_id)
 
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return self._scan(self.versions())
+    def append(self, rows: DataFrame, batch_id: int, fan_in: int | None = None) -> DataFrame:
+        """Like :meth:`store`, but returns the batch as stored."""
+        return self._scan([self.store(rows, batch_id, fan_in)])
+
+    def read(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The rows of all batches, or only those that match a row of ``wanted``."""
+        return self._scan(self.versions(), wanted)
 
 
 class KeyedTable(_VersionedFolder):
     """A table with one row per key, whose upserts cost as much as the change and not as the table.
 
-    Changes are stored on their own and resolved when read: the row with the greatest ``precedence``
-    columns wins, then the one written last. They are merged as they pile up.
+    Changes are stored on their own and resolved when read: the row with the greatest ``precedence``, a list
+    of SQL expressions, wins, then the one written last. They are merged as they pile up.
     """
 
     def __init__(
@@ -149,10 +183,11 @@ class KeyedTable(_VersionedFolder):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        precedence: Sequence[Column | str] = (),
+        precedence: Sequence[str] = (),
         fan_in: int = FAN_IN,
+        indexed: bool = False,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, keys if indexed else ())
         self.columns = self.schema.fieldNames()
         self.schema = StructType(list(self.schema)).add(_COMMIT, "long")
         self.keys = list(keys)
@@ -179,16 +214,39 @@ class KeyedTable(_VersionedFolder):
         self._retire(earlier)
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those with ``wanted`` keys. A few are found by one scan, without a shuffle."""
-        versions = self.versions()
-        rows = self._scan(versions)
-        if versions and wanted is not None:
-            rows = rows.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, wanted.columns, "left_semi")
-        return (self._resolve(rows) if len(versions) > 1 else rows).select(*self.columns)
+        """The current rows, or only those with ``wanted`` keys.
 
-    def keys_ever(self, condition: Column) -> DataFrame:
-        """The keys of stored rows, current or outdated, that meet a condition, which reaches the file scan."""
-        return self._scan(self.versions()).where(condition).select(*self.keys)
+        While the keys that have changed since the oldest folder fit a broadcast, its other rows are not shuffled.
+        """
+        versions = self.versions()
+        rows = self._scan(versions, wanted)
+        if len(versions) < 2:
+            return rows.select(*self.columns)
+        base, changes = self._scan(versions[:1]), self._scan(versions[1:])
+        changed = changes.select(F.struct(*self.keys).alias("_changed"))
+        if wanted is not None or not fits_broadcast(changed):
+            return self._resolve(rows).select(*self.columns)
+        untouched, contested = (
+            base.join(F.broadcast(changed), F.struct(*self.keys) == F.col("_changed"), how) for how in ("anti", "semi")
+        )
+        return untouched.union(self._resolve(contested.union(changes))).select(*self.columns)
+
+    def as_sql(self) -> str:
+        """A query of the current rows that names the files, for a view. It is outdated by the next commit."""
+        columns, keys = ", ".join(self.schema.fieldNames()), ", ".join(self.keys)
+        folders = [f"parquet.{sql_name(files.escape_glob(version.path))}" for version in self.versions()]
+        if not folders:
+            return f"SELECT inline(cast(array() AS array<{self.schema.simpleString()}>))"
+        base, *changes = (f"SELECT {columns} FROM {folder}" for folder in folders)
+        if not changes:
+            return base
+        order = ", ".join(f"{part} DESC" for part in (*self.precedence, _COMMIT))
+        return f"""
+            WITH changes AS ({" UNION ALL ".join(changes)}),
+                 contested AS ({base} SEMI JOIN changes USING ({keys}) UNION ALL TABLE changes),
+                 ranked AS (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY {order}) AS place FROM contested)
+            {base} ANTI JOIN changes USING ({keys}) UNION ALL SELECT {columns} FROM ranked WHERE place = 1
+        """
 
     def compact(self) -> str | None:
         """Rewrites the table as one folder, which any Parquet reader can read, and returns its path."""
@@ -200,4 +258,11 @@ class KeyedTable(_VersionedFolder):
         return rows.select(*self.columns, F.lit(commit).cast("long").alias(_COMMIT))
 
     def _resolve(self, rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, self.keys, [*self.precedence, _COMMIT])
+        return last_per_key(rows, self.keys, [*map(F.expr, self.precedence), _COMMIT])
+
+
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """The folders that no table within two levels of ``folder`` needs any longer."""
+    markers = (marker for level in ("*", "*/*") for marker in files.matching(spark, folder, f"{level}/*-*-*/_SUCCESS"))
+    tables = sorted({marker.rsplit("/", 2)[0] for marker in markers})
+    return [version.path for table in tables for version in _VersionedFolder(spark, table).superseded()]

@@ -29,8 +29,8 @@ class SkillEnrichment:
         self.spark = spark
         self.folder = f"{folder}/skill_enrichment"
         self.reach = reach // timedelta(microseconds=1)
-        self.events = BatchLog(spark, f"{self.folder}/events", _EVENTS)
-        self.jobs = KeyedTable(spark, f"{self.folder}/jobs", _JOBS, ["id"])
+        self.events = BatchLog(spark, f"{self.folder}/events", _EVENTS, index=["id"])
+        self.jobs = KeyedTable(spark, f"{self.folder}/jobs", _JOBS, ["id"], indexed=True)
 
     def run(self, job_topic: Topic, skill_topic: Topic, interval: str | None = None) -> None:
         """Continues both topics from one checkpoint."""
@@ -53,7 +53,7 @@ class SkillEnrichment:
             earliest = jobs.agg(F.unix_micros(F.min("first_seen"))).first()[0]
             if earliest is not None:
                 recent = F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest - self.reach))
-                self.jobs.upsert(self._enriched(jobs, self.events.read().where(recent)), batch_id)
+                self.jobs.upsert(self._enriched(jobs, self.events.read(jobs.select("id")).where(recent)), batch_id)
 
     def _affected_jobs(self, messages: DataFrame) -> DataFrame:
         """Jobs that are new, turn out to have been seen earlier, or may have gained an event."""

@@ -1,5 +1,7 @@
 WITH mentioned AS (
-    SELECT floor(coalesce(epoch_seconds, epoch(arrived_at)) / 86400) AS day_no, unnest(clean_skills) AS skill
+    SELECT floor(if(epoch_seconds >= -62135078400 AND epoch_seconds < 253402300800, epoch_seconds, epoch(arrived_at))
+                 / 86400) AS day_no,
+           unnest(clean_skills) AS skill
     FROM {{parsed_skill_events}}
 ), counted AS (
     SELECT to_timestamp((day_no - back) * 86400) AS window_start, skill, count(*) AS mentions

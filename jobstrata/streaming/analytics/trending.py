@@ -7,6 +7,7 @@ from jobstrata.functions.skills import clean_skills
 from jobstrata.functions.times import from_epoch_seconds
 from jobstrata.operators.parsing import skill_events
 from jobstrata.operators.ranking import top_per_group
+from jobstrata.session import STATE_STORE_DEFAULTS, set_defaults
 from jobstrata.sources.topics import Topic, recorded_topic
 from jobstrata.storage.versioned import KeyedTable
 from jobstrata.storage.workspace import job_folder
@@ -16,8 +17,8 @@ from jobstrata.streaming.runner import run_streams
 class TrendingSkills:
     """Mentions per skill in seven-day windows that start at every UTC midnight.
 
-    An event counts at its own timestamp, or at its arrival if it has none. Windows stay open for ever
-    unless ``lateness`` says after how long their stragglers may be ignored.
+    An event counts at its own timestamp, or at its arrival if it has none or one beyond the calendar, such as
+    epoch milliseconds. Windows stay open for ever unless ``lateness`` says when stragglers may be ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lateness: str | None = None):
@@ -29,6 +30,7 @@ class TrendingSkills:
 
     def run(self, topic: Topic, interval: str | None = None) -> None:
         """Continues from the checkpoint."""
+        set_defaults(self.spark, STATE_STORE_DEFAULTS)
         mentions = skill_events(topic.read_stream(self.spark), "skills", "timestamp").select(
             F.coalesce(from_epoch_seconds(F.col("timestamp")), "arrived_at").alias("event_time"),
             F.explode(clean_skills("skills")).alias("skill"),

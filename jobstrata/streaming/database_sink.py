@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobstrata.schemas import MESSAGE_KEY
-from jobstrata.session import no_rows
 from jobstrata.storage.databases import Database
 from jobstrata.streaming.runner import run_streams
 
@@ -12,9 +11,9 @@ from jobstrata.streaming.runner import run_streams
 class DatabaseSink:
     """A table that gets one row per message. Rows keep their message's partition and offset.
 
-    A database write and a checkpoint cannot commit together, so the first batch after a restart may
-    be a replay; it is checked against the table. A task that is lost right after its commit can still
-    leave rows twice, which :meth:`read` removes.
+    A catalog table takes each batch exactly once. A JDBC write and a checkpoint cannot commit together,
+    so there the first batch after a restart may be a replay; it is checked against the table. A task
+    that is lost right after its commit can still leave rows twice, which :meth:`read` removes.
     """
 
     def __init__(self, database: Database, table: str):
@@ -24,18 +23,19 @@ class DatabaseSink:
 
     def run(self, rows: DataFrame, checkpoints: str, interval: str | None = None) -> None:
         """Appends the stream ``rows``, continuing from the table's checkpoint."""
-        self._may_be_replay = self.database.has_table(self.table)
-        self.database.append(self.table, no_rows(rows.sparkSession, rows.schema))
+        self._may_be_replay = not self.database.appends_exactly_once and self.database.has_table(self.table)
+        self.database.prepare(self.table, rows.schema)
         run_streams({self.table: rows.writeStream.foreachBatch(self._append)}, checkpoints, interval)
 
     def read(self) -> DataFrame:
         """One row per message that was appended."""
-        return self.database.read(self.table, split_by="msg_offset").distinct()
+        rows = self.database.read(self.table, split_by="msg_offset")
+        return rows if self.database.appends_exactly_once else rows.distinct()
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         if self._may_be_replay:
             lowest = batch.agg(F.min("msg_offset")).first()[0]
             stored = self.read().where(F.col("msg_offset") >= lowest).select(*MESSAGE_KEY)
             batch = batch.join(stored, list(MESSAGE_KEY), "left_anti")
-        self.database.append(self.table, batch)
+        self.database.append(self.table, batch, batch_id)
         self._may_be_replay = False

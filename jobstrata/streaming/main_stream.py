@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from jobstrata.operators.dedupe import last_per_key
 from jobstrata.operators.gold import is_acceptable
 from jobstrata.operators.parsing import as_deliveries, dead_letter_json, dead_messages, valid_messages
+from jobstrata.schemas import SILVER_PARTITIONS
 from jobstrata.sources.bronze import bronze_text
 from jobstrata.sources.topics import KafkaTopic, Topic
 from jobstrata.storage.gold import GoldStore, changes_from_messages
@@ -23,20 +24,30 @@ OUTPUTS = ("bronze", "dead_letters", "silver", "gold")
 
 
 class MainStream:
-    """Feeds a lake from a topic. Gold may be kept elsewhere, and dead letters may go to a topic."""
+    """Feeds a lake from a topic. Gold may be kept elsewhere, and dead letters may go to a topic.
+
+    With ``strict``, a job without a title fails the stream instead of being set aside.
+    """
 
     def __init__(
-        self, topic: Topic, lake: Lake, gold: GoldStore | None = None, dead_letter_topic: KafkaTopic | None = None
+        self,
+        topic: Topic,
+        lake: Lake,
+        gold: GoldStore | None = None,
+        dead_letter_topic: KafkaTopic | None = None,
+        strict: bool = False,
     ):
         self.topic = topic
         self.lake = lake
         self.gold = gold or lake.gold
         self.dead_letter_topic = dead_letter_topic
+        self.strict = strict
         self.gold_files: dict[int, int] | None = None
 
     def run(self, outputs: Sequence[str] = OUTPUTS, interval: str | None = None, watch: Watcher | None = None) -> None:
         """Continues the ``outputs`` from their checkpoints, or from the start of the topic."""
         run_streams(self._writers(outputs), self.lake.checkpoints, interval, watch)
+        self.lake.refresh_names()
 
     def run_one_batch(self) -> None:
         """Commits one batch per output and stops, however many messages are still unread."""
@@ -47,9 +58,9 @@ class MainStream:
 
         Messages that break Gold's rules are set aside. Each is a group of its own, so one pass finds both.
         """
-        rejected = F.when(~is_acceptable(), F.struct(*batch.columns))
+        rejected = F.when(~is_acceptable(self.strict), F.struct(*batch.columns))
         changes = changes_from_messages(valid_messages(batch).withColumn("rejected", rejected), "rejected")
-        with cached(last_per_key(changes, ["id", "rejected"], self.gold.precedence)) as groups:
+        with cached(last_per_key(changes, ["id", "rejected"], list(map(F.expr, self.gold.precedence)))) as groups:
             all_groups, rejects = groups.agg(F.count("*"), F.count("rejected")).first()
             if rejects:
                 self.lake.gold_rejects.upsert(groups.where(F.col("rejected").isNotNull()).select("rejected.*"))
@@ -59,7 +70,7 @@ class MainStream:
             self.gold_files[batch_id] = written
 
     def _writers(self, outputs: Sequence[str]) -> dict[str, DataStreamWriter]:
-        messages = self.topic.read_stream(self.lake.spark)
+        messages = self.topic.read_stream(self.lake.spark, with_country=True)
         builders = dict(zip(OUTPUTS, (self._bronze, self._dead_letters, self._silver, self._gold)))
         return {name: builders[name](messages) for name in outputs}
 
@@ -73,7 +84,8 @@ class MainStream:
         return letters.writeStream.format("text").option("path", self.lake.dead_letters)
 
     def _silver(self, messages: DataFrame) -> DataStreamWriter:
-        return as_deliveries(valid_messages(messages)).writeStream.format("parquet").option("path", self.lake.silver)
+        writer = as_deliveries(valid_messages(messages)).writeStream.partitionBy(*SILVER_PARTITIONS)
+        return writer.format("parquet").option("path", self.lake.silver)
 
     def _gold(self, messages: DataFrame) -> DataStreamWriter:
-        return messages.writeStream.foreachBatch(self.upsert_gold)
+        return messages.drop("country").writeStream.foreachBatch(self.upsert_gold)

@@ -50,6 +50,20 @@ def plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """How many rows the file scans of a frame gave when it was collected."""
+
+    def below(node) -> int:
+        name = node.nodeName()
+        if name.startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        return sum(below(node.children().apply(at)) for at in range(node.children().size()))
+
+    return below(collected._jdf.queryExecution().executedPlan())
+
+
 def _rows(table: pa.Table) -> list[tuple]:
     columns = ([_comparable(name, value) for value in table[name].to_pylist()] for name in table.column_names)
     return list(zip(*columns))

@@ -12,7 +12,7 @@ from jobstrata.sources.topics import FolderTopic, KafkaTopic
 from jobstrata.storage.databases import configured_database
 from jobstrata.storage.gold import DatabaseGold, LakeGold
 from tests import search_service
-from tests.tables import messages, write_tables
+from tests.tables import delivery, messages, write_tables
 
 
 def test_every_job_is_listed_and_documented(capsys):
@@ -45,6 +45,9 @@ def test_postings_get_from_the_api_to_sql(spark, tmp_path, monkeypatch, capsys):
     for command in (["stream", lake, *topic], ["register", lake, "--database", "from_cli"], ["rebuild", lake]):
         assert cli.main(command, spark) == 0
     assert spark.table("from_cli.silver_jobs_flat").count() == spark.table("from_cli.bronze_jobs").count() == 4
+    assert spark.table("from_cli.jobs_gold").count() == 2
+    assert {row.msg_key for row in FolderTopic(topic[1]).read(spark).collect()} == {"ZA-0", "ZA-1"}
+    assert [row[:2] for row in JOBS["jobs_by_country"](spark, lake).collect()] == [("za", 2)]
     assert LakeGold(spark, f"{lake}/rebuilt/gold").read().count() == 2
 
     cli.main(["archive", lake, "job_messages", *topic], spark)
@@ -73,3 +76,11 @@ def test_the_other_streams_run_from_the_command_line(spark, tmp_path):
     cli.main(["skill-stream", str(lake), "--topic", skills], spark)
     for table in ("ingest_counters/hours", "skill_enrichment/jobs", "database/skill_events"):
         assert list((lake / table).rglob("_SUCCESS"))
+
+
+def test_strict_mode_fails_on_a_job_without_a_title(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "data", job_messages=messages({"id": "a"}), silver_jobs=[delivery(1, "a")])
+    stream = ["stream", str(tmp_path / "lake"), "--topic", f"{data_dir}/job_messages.parquet"]
+    for command in (stream, ["run", "gold_upsert", data_dir], ["run", "gold_rule_check", data_dir]):
+        with pytest.raises(Exception, match="Job a lacks an id or a title"):
+            cli.main([*command, "--strict"], spark)

@@ -4,13 +4,19 @@ import pytest
 
 from jobstrata.definitions import has_definition
 from jobstrata.jobs import JOBS
-from jobstrata.storage import databases
 from tests.comparing import assert_same_rows, defined_result
 from tests.side_by_side import run_selected
 
 DEFINED_JOBS = [name for name in JOBS if has_definition(name)]
 OPEN_ENDED_JOBS = [name for name in JOBS if not has_definition(name)]
-SERVING_JOBS = ["gold_stage_load", "skill_serving_table", "skill_events_stream", "stream_database_upsert"]
+SERVING_JOBS = [
+    "gold_stage_load",
+    "skill_serving_table",
+    "skill_events_stream",
+    "stream_database_upsert",
+    "serve_company_counts",
+    "serve_dead_letters",
+]
 
 # Makes small tables take the paths meant for large ones, in a session whose defaults don't help.
 AS_ON_A_FOREIGN_CLUSTER = {
@@ -45,10 +51,10 @@ def test_the_odd_rows_give_every_job_something_to_return(odd_dir):
 
 
 @pytest.mark.parametrize("name", SERVING_JOBS)
-def test_serving_job_matches_its_definition_without_a_jdbc_database(spark, odd_dir, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(databases, "runs_in_one_process", lambda session: False)
+def test_serving_job_matches_its_definition_in_a_jdbc_database(spark, configure, odd_dir, tmp_path, name):
+    configure({"spark.jobstrata.jdbc.url": f"jdbc:derby:{tmp_path}/derby;create=true"})
     assert_same_rows(JOBS[name](spark, odd_dir, str(tmp_path)), defined_result(name, odd_dir))
-    assert not (tmp_path / "derby").exists()
+    assert (tmp_path / "derby").exists() and not (tmp_path / "database").exists()
 
 
 @pytest.mark.parametrize("name", OPEN_ENDED_JOBS)

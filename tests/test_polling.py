@@ -134,3 +134,9 @@ def test_kafka_records_map_to_messages_and_back(spark):
     received = from_kafka_records(records)
     assert received.toArrow().to_pylist() == [message(4, "{}")]
     assert to_kafka_records(received).toArrow().to_pylist() == [{"key": None, "value": b"{}"}]
+
+
+def test_a_polled_message_carries_its_key_and_country_through_kafka(spark):
+    sent = to_kafka_records(frame(spark, "msg_key string, payload string, country string", [("a", "{}", "za")]))
+    received = from_kafka_records(sent.selectExpr("*", "0 AS partition", "0L AS offset", "now() AS timestamp"))
+    assert (sent.first().key, received.first().country) == (b"a", "za")

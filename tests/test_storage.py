@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobstrata.operators.ordered import row_number, scan_in_order
-from jobstrata.storage import databases
-from jobstrata.storage.databases import CatalogDatabase, EmbeddedDatabase, JdbcDatabase, serving_database
+from jobstrata.storage import versioned
+from jobstrata.storage.appending import missing_from
+from jobstrata.storage.databases import CatalogDatabase, JdbcDatabase, serving_database
 from jobstrata.storage.files import OwnFolder
 from jobstrata.storage.gold import DatabaseGold
 from jobstrata.storage.lake import Lake
-from jobstrata.storage.versioned import BatchLog, KeyedTable, SnapshotTable
+from jobstrata.storage.versioned import BatchLog, KeyedTable, SnapshotTable, superseded_folders
 from jobstrata.storage.workspace import materialise, shared_folder
 from jobstrata.streaming.main_stream import MainStream
+from tests.comparing import plan, rows_scanned
 from tests.tables import at, frame, message, message_frame
 
 PAIR = "name string, amount long"
@@ -25,6 +27,10 @@ def pairs(spark, **amounts):
     return frame(spark, PAIR, amounts.items())
 
 
+def derby(spark, folder):
+    return JdbcDatabase(spark, f"jdbc:derby:{folder};create=true")
+
+
 def content(rows):
     return sorted(map(tuple, rows.collect()))
 
@@ -82,7 +88,7 @@ def test_a_merged_log_keeps_every_row_once(spark, tmp_path):
 @pytest.mark.parametrize("in_database", [False, True])
 def test_gold_takes_each_jobs_last_titled_message_whole(spark, tmp_path, in_database):
     lake = Lake(spark, str(tmp_path))
-    stream = MainStream(None, lake, DatabaseGold(EmbeddedDatabase(spark, f"{tmp_path}/derby")) if in_database else None)
+    stream = MainStream(None, lake, DatabaseGold(derby(spark, f"{tmp_path}/derby")) if in_database else None)
     sent = [("a", "v1", 10), ("a", "v2", 20), ("b", "v1", 30), ("a", "v3", None), ("a ", "", 0.1234565), ("b", None, 5)]
     topic = [message(offset, dict(zip(("id", "title", "salary_min"), job))) for offset, job in enumerate(sent)]
 
@@ -105,12 +111,13 @@ def test_an_empty_batch_commits_nothing(spark, tmp_path):
     assert lake.gold.table.versions() == lake.gold_rejects.versions() == []
 
 
-@pytest.mark.parametrize("kind", [EmbeddedDatabase, CatalogDatabase])
+@pytest.mark.parametrize("kind", [derby, CatalogDatabase])
 def test_database_tables_are_replaced_or_appended_to(spark, tmp_path, kind):
     database = kind(spark, f"{tmp_path}/database")
-    for rows in (pairs(spark, a=1, b=None), pairs(spark, c=2, d=None, e=900)):
+    for batch_id, rows in enumerate([pairs(spark, a=1, b=None), pairs(spark, c=2, d=None, e=900)]):
         database.replace("replaced", rows)
-        database.append("appended", rows)
+        database.prepare("appended", rows.schema)
+        database.append("appended", rows, batch_id)
     assert content(database.read("replaced", "amount")) == [("c", 2), ("d", None), ("e", 900)]
     assert [name for name, _ in content(database.read("appended", "amount"))] == list("abcde")
     assert database.has_table("replaced") and not database.has_table("missing")
@@ -125,7 +132,7 @@ def test_a_catalog_table_is_not_pointed_at_files_with_other_columns(spark, tmp_p
 
 
 def test_a_load_that_a_lost_task_doubled_is_repeated(spark, tmp_path, monkeypatch):
-    database, writer = EmbeddedDatabase(spark, f"{tmp_path}/database"), JdbcDatabase._writer
+    database, writer = derby(spark, f"{tmp_path}/database"), JdbcDatabase._writer
     extra = [pairs(spark), pairs(spark, a=1)]
 
     def with_extra_rows(self, table, rows, options):
@@ -136,30 +143,57 @@ def test_a_load_that_a_lost_task_doubled_is_repeated(spark, tmp_path, monkeypatc
     assert content(database.read("served", "amount")) == [("a", 1), ("b", 2)]
 
 
-def test_a_nan_does_not_fail_the_embedded_database(spark, tmp_path):
-    database = EmbeddedDatabase(spark, f"{tmp_path}/database")
-    database.replace("served", frame(spark, "number long, pay double", enumerate([float("nan"), float("inf"), 1e308])))
-    assert content(database.read("served", "number")) == [(0, None), (1, None), (2, 1e308)]
+def test_a_gold_table_that_a_crash_left_without_its_key_gets_it(spark, tmp_path):
+    database, schema = derby(spark, f"{tmp_path}/database"), pairs(spark).schema
+    database.prepare("keyed", schema)
+    for _ in range(2):
+        database.prepare_keyed("keyed", schema, "amount", required=[])
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append("keyed", pairs(spark, a=1, b=1), 0)
+
+
+def test_without_a_url_the_catalog_serves(spark, tmp_path):
+    assert type(serving_database(spark, str(tmp_path))) is CatalogDatabase
+
+
+def test_a_few_keys_are_found_in_a_small_share_of_a_large_state(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "INDEXED_ROW_GROUP", 1_000)
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["name"], indexed=True)
+    table.upsert(spark.range(200_000).selectExpr("concat('job', id) AS name", "id AS amount"))
+    table.upsert(pairs(spark, job7=-1))
+    found = table.read(pairs(spark, job7=0, job150000=0, unknown=0).select("name"))
+    assert content(found) == [("job150000", 150_000), ("job7", -1)]
+    assert 0 < rows_scanned(found) < 5_000
+
+
+def test_only_changed_keys_are_resolved_and_the_sql_agrees(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/it's here", PAIR, ["name"], precedence=["amount"])
+    for change in ({"a": 5, "b": 5, "c": 5}, {"a": 4, "b": 6}, {"d": 1}):
+        assert content(spark.sql(table.as_sql()).select("name", "amount")) == content(table.read())
+        table.upsert(pairs(spark, **change))
+    expected = [("a", 5), ("b", 6), ("c", 5), ("d", 1)]
+    assert content(spark.sql(table.as_sql()).select("name", "amount")) == content(table.read()) == expected
+    assert "Exchange hashpartitioning" not in plan(table.read()).partition("LeftAnti")[0]
 
 
-def test_derby_is_embedded_only_for_small_sources_in_one_process(spark, tmp_path, monkeypatch):
-    small, large = spark.range(1), spark.range(databases.EMBEDDED_ROWS + 1)
+def test_superseded_folders_are_listed_and_live_ones_never(spark, tmp_path):
+    for amount in range(3):
+        SnapshotTable(spark, f"{tmp_path}/history").replace(pairs(spark, a=amount))
+        KeyedTable(spark, f"{tmp_path}/state/keyed", PAIR, ["name"]).upsert(pairs(spark, a=amount))
+    listed = [path.removeprefix("file:") for path in superseded_folders(spark, str(tmp_path))]
+    assert listed == sorted(map(str, (tmp_path / "history").iterdir()))[:2]
 
-    def kind(folder, source):
-        database = serving_database(f"{tmp_path}/{folder}", source)
-        database.replace("served", small)
-        return type(database)
 
-    assert kind("small_at_first", small) is kind("small_at_first", large) is EmbeddedDatabase
-    assert kind("large_at_first", large) is kind("large_at_first", small) is CatalogDatabase
-    monkeypatch.setattr(databases, "runs_in_one_process", lambda session: False)
-    assert kind("on_a_cluster", small) is CatalogDatabase
+def test_an_append_compares_only_with_its_own_range_of_keys(spark, tmp_path):
+    spark.range(0, 40_000, numPartitions=40).write.mode("append").parquet(str(tmp_path))
+    missing = missing_from(str(tmp_path), spark.range(39_999, 40_001), ["id"])
+    assert content(missing) == [(40_000,)] and rows_scanned(missing) <= 1_000
 
 
 def test_a_configured_database_comes_first(spark, configure, tmp_path):
     url = f"jdbc:derby:{tmp_path}/named;create=true"
     configure({"spark.jobstrata.jdbc.url": url, "spark.jobstrata.jdbc.driver": "org.apache.derby.jdbc.EmbeddedDriver"})
-    database = serving_database(str(tmp_path), spark.range(1))
+    database = serving_database(spark, str(tmp_path))
     assert database.url == url and not database.has_table("anything")
 
 

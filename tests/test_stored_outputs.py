@@ -1,6 +1,7 @@
 """What the batch jobs store beside the result that they return, and what a second run does."""
 
 import json
+import math
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,9 +15,10 @@ from jobstrata.sources.tables import read_table
 from jobstrata.storage.lake import Lake
 from jobstrata.storage.packed_files import unpack_files, unpack_lines
 from jobstrata.storage.versioned import SnapshotTable
+from jobstrata.streaming.main_stream import MainStream
 from tests.comparing import assert_same_rows, defined_result
 from tests.side_by_side import run_selected
-from tests.tables import delivery, messages, table_frame, write_tables
+from tests.tables import delivery, message, message_frame, messages, table_frame, write_tables
 
 
 def stored(spark, folder):
@@ -38,6 +40,8 @@ def second_results(request, spark, odd_dir, tmp_path_factory):
     "name",
     [
         "poll_to_gold",
+        "poll_to_country_silver",
+        "live_lake_sql",
         "stream_resume",
         "lake_catalog",
         "gold_upsert",
@@ -152,3 +156,50 @@ def test_unreadable_advert_files_are_reported(spark, tmp_path, caplog):
     assert [(row.file_name, row.id) for row in adverts.collect()] == [("whole.json", "a")]
     assert "cut.json" in caplog.text
     assert stored(spark, tmp_path / "lake" / "adverts").where("advert.unheard_of = 1").count() == 1
+
+
+def test_files_of_any_legal_name_and_with_any_key_are_read(spark, tmp_path):
+    name = "求" * 83 + ".json"
+    data_dir = write_tables(
+        tmp_path,
+        dump_lines=[{"file_name": name, "line_no": 1, "line_text": '{"id":"a","title":"t","_damaged":1}'}],
+        legacy_files=[{"file_name": name, "file_text": '[{"id":"b","_damaged":1,"salary_min":"none"}]'}],
+    )
+    assert JOBS["dedupe_first"](spark, data_dir).collect() == [("a", "t", None, None, None)]
+    assert [row[:2] for row in JOBS["json_glob_scan"](spark, data_dir).collect()] == [(name, "b")]
+
+
+def test_unusual_salaries_are_served_unchanged(spark, tmp_path):
+    job = {"title": "t", "salary_min": math.nan, "salary_max": math.inf}
+    sent = messages({"id": "a", "title": "t", "salary_min": 1e28})
+    data_dir = write_tables(tmp_path, silver_jobs=[delivery(1, "a", **job)], job_messages=sent)
+    for name in ("gold_stage_load", "skill_serving_table"):
+        [row] = JOBS[name](spark, data_dir).collect()
+        assert math.isnan(row.salary_min) and row.salary_max == math.inf
+    assert JOBS["stream_database_upsert"](spark, data_dir).first().salary_min == 1e28
+
+
+def test_sql_users_see_a_bad_bronze_line_as_nulls(spark, tmp_path):
+    # Cut off and mistyped on purpose for this test.
+    sent = messages('{"id":"h","title":"cut","company":{"name":', '{"id":"b","salary_min":"NaN"}', " ", [{"id": "c"}])
+    lake = Lake(spark, str(tmp_path / "lake"))
+    JOBS["bronze_sink"](spark, write_tables(tmp_path / "data", job_messages=sent), lake.folder)
+    rows = lake.register().read("bronze_jobs_checked").select("id", "title", "salary_min").orderBy("id")
+    assert rows.collect() == [(None, None, None), ("b", None, None), ("c", None, None)]
+
+
+def test_views_and_jobs_count_the_same_silver_and_gold_shows_each_batch(spark, tmp_path):
+    acme = {"company": {"name": "Acme"}}
+    data_dir = write_tables(
+        tmp_path / "data",
+        silver_jobs=[delivery(1, "restored", **acme)],
+        job_messages=messages({"id": "streamed"} | acme, [{"id": "replayed"} | acme]),
+        dump_lines=[{"file_name": "a.json", "line_no": 1, "line_text": json.dumps({"id": "backfilled"} | acme)}],
+    )
+    lake = Lake(spark, str(tmp_path / "lake"))
+    JOBS["live_lake_sql"](spark, data_dir, lake.folder, database="one_silver")
+    by_sql, by_job = spark.table("one_silver.jobs_by_company"), JOBS["jobs_by_company"](spark, lake.folder)
+    assert by_sql.collect() == by_job.collect() == [("Acme", 4)]
+    for offset, title in enumerate(["first", "second"]):
+        MainStream(None, lake).upsert_gold(message_frame(spark, [message(offset, {"id": "a", "title": title})]), offset)
+        assert spark.newSession().sql("SELECT job_title FROM one_silver.jobs_gold").collect() == [(title,)]

@@ -11,11 +11,11 @@ from pyspark.errors import StreamingQueryException
 from jobstrata.definitions import has_definition
 from jobstrata.jobs import JOBS
 from jobstrata.sources.topics import recorded_topic
-from jobstrata.storage import databases
 from jobstrata.storage.databases import CatalogDatabase, JdbcDatabase
 from jobstrata.storage.gold import LakeGold
 from jobstrata.storage.lake import Lake
 from jobstrata.storage.versioned import BatchLog, KeyedTable, SnapshotTable
+from jobstrata.streaming.analytics.changes import ChangeFilter
 from jobstrata.streaming.analytics.counters import IngestCounters
 from jobstrata.streaming.analytics.listings import ListingPeriods
 from jobstrata.streaming.analytics.trending import TrendingSkills
@@ -25,7 +25,7 @@ from jobstrata.streaming.main_stream import OUTPUTS, MainStream
 from tests import odd_feed
 from tests.comparing import assert_same_rows, defined_result
 from tests.side_by_side import run_selected
-from tests.tables import add_file, at, message, message_frame, write_tables
+from tests.tables import add_file, at, message, message_frame, messages, write_tables
 
 BATCHED_JOBS = [
     name for name, job in JOBS.items() if has_definition(name) and "files_per_batch" in signature(job).parameters
@@ -58,26 +58,50 @@ def layers(lake):
 
 
 @pytest.fixture(scope="module")
-def batched_dirs(odd_dir, late_dir):
-    """Only telling changes from repeats needs each job's messages in order."""
-    return dict.fromkeys(BATCHED_JOBS, late_dir) | {"stream_changed_jobs": odd_dir}
+def batched_results(request, spark, late_dir):
+    return run_selected(request, lambda name: JOBS[name](spark, late_dir, files_per_batch=1))
 
 
-@pytest.fixture(scope="module")
-def batched_results(request, spark, batched_dirs):
-    return run_selected(request, lambda name: JOBS[name](spark, batched_dirs[name], files_per_batch=1))
+@pytest.mark.parametrize("name", BATCHED_JOBS)
+def test_batch_boundaries_do_not_matter(batched_results, late_dir, name):
+    assert_same_rows(batched_results[name].result(), defined_result(name, late_dir))
 
 
-@pytest.mark.parametrize("name", BATCHED_JOBS)
-def test_batch_boundaries_do_not_matter(batched_results, batched_dirs, name):
-    assert_same_rows(batched_results[name].result(), defined_result(name, batched_dirs[name]))
+def test_a_change_in_a_later_file_is_put_in_order_or_else_reported(spark, tmp_path, caplog):
+    def titled(offset, title):
+        return message(offset, {"id": "a", "title": title})
+
+    add_file(tmp_path, "job_messages", [titled(0, "x"), titled(4, "x")])
+    add_file(tmp_path, "job_messages", [titled(2, "y")])
+    changes, topic = ChangeFilter(spark, str(tmp_path)), recorded_topic(str(tmp_path), "job_messages", 1)
+    changes.run(topic)
+    assert len(changes.passed.versions()) == 2
+    add_file(tmp_path, "job_messages", [titled(3, "z"), titled(5, "x"), titled(6, "z")])
+    changes.run(topic)
+    passed = sorted(changes.passed.read().select("msg_offset", "title", "change_kind").collect())
+    assert passed == [(0, "x", "new"), (2, "y", "changed"), (4, "x", "changed"), (6, "z", "changed")]
+    assert [row.msg_offset for row in changes.late.read().collect()] == [3] and "1 messages are older" in caplog.text
+
+
+def test_a_timestamp_beyond_the_calendar_counts_at_its_arrival(spark, tmp_path):
+    first_day = -62_135_078_400
+    stamps = {"millis": 1_775_001_600_000, "too early": first_day - 1, "earliest": first_day, "quoted": "NaN"}
+    sent = messages(*({"skills": [skill], "timestamp": stamp} for skill, stamp in stamps.items()))
+    leaders = JOBS["stream_trending_skills"](spark, write_tables(tmp_path, skill_messages=sent))
+    last_windows = leaders.selectExpr("skill", "unix_seconds(window_start)").groupBy("skill").max()
+    assert dict(last_windows.collect()) == dict.fromkeys(stamps, at(0).timestamp()) | {"earliest": first_day}
+
+
+def test_unbounded_state_stays_off_the_heap_in_any_session(spark, odd_dir, tmp_path):
+    JOBS["stream_ingest_counters"](spark.newSession(), odd_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "ingest_counters/checkpoint/offsets/0").read_text()
 
 
 @pytest.mark.parametrize(
     ("name", "owner", "method", "call"),
     [
         ("stream_gold_upsert", LakeGold, "upsert", 2),
-        ("stream_changed_jobs", BatchLog, "append", 2),
+        ("stream_changed_jobs", BatchLog, "store", 3),
         ("stream_changed_jobs", KeyedTable, "upsert", 2),
         ("stream_ingest_counters", KeyedTable, "upsert", 2),
         ("stream_jobs_by_company", KeyedTable, "upsert", 3),
@@ -86,12 +110,14 @@ def test_batch_boundaries_do_not_matter(batched_results, batched_dirs, name):
         ("stream_listing_sessions", SnapshotTable, "replace", 2),
         ("stream_trending_skills", KeyedTable, "upsert", 2),
         ("stream_job_skill_join", BatchLog, "append", 2),
-        ("skill_events_stream", JdbcDatabase, "append", 3),
+        ("skill_events_stream", JdbcDatabase, "append", 2),
     ],
 )
 def test_a_failure_between_output_and_checkpoint_counts_nothing_twice(
-    spark, odd_dir, tmp_path, monkeypatch, name, owner, method, call
+    spark, configure, odd_dir, tmp_path, monkeypatch, name, owner, method, call
 ):
+    if owner is JdbcDatabase:
+        configure({"spark.jobstrata.jdbc.url": f"jdbc:derby:{tmp_path}/derby;create=true"})
     fail_after(monkeypatch, owner, method, call)
     with pytest.raises(StreamingQueryException, match="application lost"):
         JOBS[name](spark, odd_dir, str(tmp_path), files_per_batch=1)
@@ -169,8 +195,7 @@ def test_a_restart_keeps_the_first_start_and_so_skips_no_event(spark, tmp_path):
 
 
 def test_a_catalog_that_forgot_its_table_loses_and_repeats_no_event(spark, odd_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(databases, "runs_in_one_process", lambda session: False)
-    fail_after(monkeypatch, CatalogDatabase, "append", 3)
+    fail_after(monkeypatch, CatalogDatabase, "append", 2)
     with pytest.raises(StreamingQueryException):
         skill_events_stream(spark, odd_dir, str(tmp_path), files_per_batch=1)
     # A new application without a metastore starts like this: the files are there, but not their name.
