@@ -40,13 +40,15 @@ def cross_predict(
     prediction: Column,
     fallback: float | None,
     feature_slots: int = FEATURE_SLOTS,
+    max_training_rows: int | None = None,
 ) -> DataFrame:
     """Adds ``predicted`` to every example, from a model that never saw that example's label.
 
     ``examples`` has a unique ``id``, a list of ``tokens`` and a ``label`` that may be null. Labelled
     rows are dealt into folds, each predicted by a model of the others. ``learner`` builds the estimator
     for a number of training rows, and ``fallback`` is used where there is nothing to learn from. Tokens
-    are hashed into ``feature_slots``; a model has that many weights per class.
+    are hashed into ``feature_slots``; a model has that many weights per class. With
+    ``max_training_rows``, a model learns from about that many labelled rows at most, chosen by a hash of the id.
     """
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=feature_slots, binary=True)
     rows = materialise(hasher.transform(examples).drop("tokens"))
@@ -59,7 +61,9 @@ def cross_predict(
     def fit(held_out: int) -> Model | None:
         if not training_rows[held_out]:
             return None
-        model = learner(training_rows[held_out]).fit(rows.where(fold != held_out))
+        used = min(training_rows[held_out], max_training_rows or training_rows[held_out])
+        is_used = F.pmod(F.xxhash64("id"), F.lit(training_rows[held_out])) < used
+        model = learner(used).fit(rows.where((fold != held_out) & is_used))
         # A stored model has shed its training summary, which holds the session and cannot always reach the tasks.
         model.save(f"{folder}/fold-{held_out}")
         return type(model).load(f"{folder}/fold-{held_out}")

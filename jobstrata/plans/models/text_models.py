@@ -55,11 +55,11 @@ def salary_estimate(spark: SparkSession, data_dir: str, outlier_scale: float = 1
     return estimates.select("id", "actual_index", F.col("predicted").alias("predicted_index"))
 
 
-def remote_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def remote_classifier(spark: SparkSession, data_dir: str, max_training_rows: int = 5_000_000) -> DataFrame:
     """Learn from each job's last title, location and description how likely it is to be remote.
 
     Every job gets a probability, those that state ``has_remote`` from a model that did not see them. A job counts
-    once however often it was delivered.
+    once however often it was delivered. A model learns from a sample of about ``max_training_rows`` jobs at most.
     """
     silver = read_table(spark, data_dir, "silver_jobs")
     deliveries = silver.select("id", "title", "location", "description", "has_remote", *DELIVERY_ORDER)
@@ -67,7 +67,8 @@ def remote_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = last_per_key(deliveries, ["id"], DELIVERY_ORDER).select(
         "id", "has_remote", F.col("has_remote").cast("double").alias("label"), tokens.alias("tokens")
     )
-    scored = cross_predict(examples, _classifier, 1 - vector_to_array(F.col("probability"))[0], fallback=0.5)
+    chance = 1 - vector_to_array(F.col("probability"))[0]
+    scored = cross_predict(examples, _classifier, chance, fallback=0.5, max_training_rows=max_training_rows)
     probability = F.col("predicted")
     return scored.select(
         "id", "has_remote", probability.alias("remote_probability"), (probability >= 0.5).alias("predicted_remote")

@@ -42,8 +42,13 @@ def test_lag_counts_the_offsets_that_had_arrived_by_a_commit(spark, tmp_path):
         {"sink": "gold", "partition_id": 0, "committed_at": at(hours), "next_offset": offset}
         for hours, offset in [(5, 0), (10, 4), (10, 8), (15, 30), (20, 11)]
     ]
-    lags = report(spark, tmp_path, "consumer_lag", sink_commits=commits, job_messages=[message(10, {}), message(20, {})])
-    assert [row[2:] for row in lags] == [(at(5), 0, None, 0), (at(10), 8, 11, 3), (at(15), 30, 11, 0), (at(20), 11, 21, 10)]
+    sent = [message(10, {}), message(20, {})]
+    assert report(spark, tmp_path, "consumer_lag", sink_commits=commits, job_messages=sent) == [
+        ("gold", 0, at(5), 0, None, 0),
+        ("gold", 0, at(10), 8, 11, 3),
+        ("gold", 0, at(15), 30, 11, 0),
+        ("gold", 0, at(20), 11, 21, 10),
+    ]
 
 
 def test_an_advert_takes_the_nearest_job_within_three_days(spark, tmp_path):
