@@ -5,27 +5,25 @@ of :mod:`jobstrata.llm.viterbi`, which serves unigram and BPE models alike. User
 """
 
 import os
-import re
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from jobstrata.llm.frames import fields, packed, unpacked
-from jobstrata.llm.tasks import per_row
-from jobstrata.llm.viterbi import Lattice, Memo, MergeLattice
+from jobstrata.llm.tasks import per_batch
+from jobstrata.llm.viterbi import Lattice, MergeLattice
 from jobstrata.llm.words import utf8
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-REMEMBERED_WORDS = 500_000
-LONGEST_REMEMBERED_WORD = 48
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
-_SPACES_AND_WORD = re.compile(" *+[^ ]+| +")
 
 
 def encode_documents(docs: DataFrame, model_file: str | None = None, verify: bool = False) -> DataFrame:
@@ -36,9 +34,10 @@ def encode_documents(docs: DataFrame, model_file: str | None = None, verify: boo
     an empty one, to no ids. As in any SentencePiece encoder, the space mark U+2581 in a text comes back as a space.
     No rows give no rows. Results replace columns of the same name.
     """
-    encode = partial(_encode_row, PieceEncoder(_load(model_file)), PieceDecoder(_load(model_file)) if verify else None)
+    model = _load(model_file)
+    encode = partial(_encode_batch, PieceEncoder(model), PieceDecoder(model) if verify else None)
     result_type = "token_ids array<int>, n_tokens long" + ", round_trip boolean" * verify
-    encoded = packed(docs, encoded=per_row(encode, result_type)(utf8("text")))
+    encoded = packed(docs, encoded=per_batch(encode, result_type)(utf8("text")))
     return unpacked(encoded, **fields(encoded, "encoded"))
 
 
@@ -48,12 +47,12 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataF
     A null list gives null. Control ids give nothing, null and unknown ids the model's mark for them, and bytes that are
     not UTF-8 the replacement character.
     """
-    decode = per_row(PieceDecoder(_load(model_file)).decode, "string")
-    return unpacked(packed(encoded, text=decode(F.transform("token_ids", lambda one: F.nvl(one, F.lit(-1))))), "text")
+    decode = per_batch(PieceDecoder(_load(model_file)).decode, "string")
+    return unpacked(packed(encoded, text=decode("token_ids")), "text")
 
 
 class PieceEncoder:
-    """Text to ids. A task keeps one encoder, which remembers the ids of the words that it has seen."""
+    """Texts to ids. Where no piece runs from one word into the next, each distinct word of a batch is searched once."""
 
     def __init__(self, model: SentencePieceProcessor):
         self._model = model
@@ -62,61 +61,77 @@ class PieceEncoder:
         self._has_bytes = model.is_byte(self._byte_ids[0])
         scores = {piece: model.get_score(number) for piece, number in self._ids.items()}
         self.lattice = Lattice(scores) if _is_unigram(model) else MergeLattice(scores)
-        # All paths converge between two characters that no piece has side by side.
-        self._bridged = {left + right for piece in self._ids for left, right in pairwise(piece)}
-        self._words_are_apart = not any(left != " " and right == " " for left, right in self._bridged)
-        self._remembered = Memo(self._encode_word, REMEMBERED_WORDS)
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of one text."""
-        normal = self._model.normalize(text).replace(_SPACE_MARK, " ")
-        words, remembered = _SPACES_AND_WORD.findall(normal) if self._words_are_apart else [normal], self._remembered
-        parts = [remembered[word] if len(word) <= LONGEST_REMEMBERED_WORD else self._search(word) for word in words]
-        return np.frombuffer(b"".join(parts), np.int32)
-
-    def _encode_word(self, word: str) -> bytes:
-        if len(word) > 1 and word[-2:] not in self._bridged and word[-1] in self._ids:
-            return self._remembered[word[:-1]] + self._remembered[word[-1]]
-        return self._search(word)
-
-    def _search(self, text: str) -> bytes:
-        ids = array("i")
-        for is_known, pieces in groupby(self.lattice.pieces(text), self._ids.__contains__):
+        self._words_are_apart = not any(one != " " == other for piece in scores for one, other in pairwise(piece))
+
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
+        """The ids of each text."""
+        words, first_words = self._words(texts)
+        words = words.dictionary_encode()
+        order = pc.sort_indices(words.dictionary).to_numpy()
+        ids, ends = array("i"), array("i", [0])
+        for pieces in self.lattice.pieces_of_each(words.dictionary.take(order).to_numpy(zero_copy_only=False)):
+            pieces = list(pieces)
+            known = list(map(self._ids.get, pieces))
+            ids.extend(self._with_fallback(pieces) if None in known else known)
+            ends.append(len(ids))
+        searched = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
+        encoded = searched.take(np.argsort(order).astype(np.int32)[words.indices.to_numpy()])
+        return pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values)
+
+    def _words(self, texts: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
+        """The normalised words, each with the spaces before it, and the number of them before and after each text."""
+        content, borders = bytearray(), [0]
+        for text in texts:
+            content += self._model.normalize(text).replace(_SPACE_MARK, " ").encode()
+            borders.append(len(content))
+        is_space, is_start = np.frombuffer(content, np.uint8) == ord(" "), np.zeros(len(content) + 1, bool)
+        is_start[1:-1] = self._words_are_apart and is_space[1:] > is_space[:-1]
+        is_start[borders] = True
+        starts = np.flatnonzero(is_start)
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))
+        return words, np.searchsorted(starts, borders)
+
+    def _with_fallback(self, pieces: list[str]) -> Iterator[int]:
+        for is_known, run in groupby(pieces, self._ids.__contains__):
             if is_known:
-                ids.extend(map(self._ids.__getitem__, pieces))
+                yield from map(self._ids.get, run)
             elif self._has_bytes:
-                ids.extend(self._byte_ids[byte] for byte in chain.from_iterable(map(str.encode, pieces)))
+                yield from map(self._byte_ids.__getitem__, "".join(run).encode())
             else:
-                ids.append(self._model.unk_id())
-        return ids.tobytes()
+                yield self._model.unk_id()
 
 
 class PieceDecoder:
-    """Ids to text."""
+    """Ids to texts."""
 
     def __init__(self, model: SentencePieceProcessor):
         self._unknown = model.unk_id()
         self._added_prefix = b" " if model.normalize("a").startswith(_SPACE_MARK) else b""
-        self._surfaces = np.full(model.get_piece_size(), b"", object)
-        self._surfaces[self._unknown] = model.decode([self._unknown]).encode()
+        surfaces = [b""] * model.get_piece_size()
+        surfaces[self._unknown] = model.decode([self._unknown]).encode()
         for piece, number in _ordinary_pieces(model).items():
-            self._surfaces[number] = piece.encode()
-        for number in filter(model.is_byte, range(model.get_piece_size())):
-            self._surfaces[number] = bytes([int(model.id_to_piece(number).strip("<>"), 16)])
-
-    def decode(self, ids: np.ndarray | list[int] | None) -> str | None:
-        """The text of one list of ids."""
-        if ids is None:
-            return None
-        ids = np.asarray(ids, np.int64)
-        known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
-        return b"".join(self._surfaces[known].tolist()).removeprefix(self._added_prefix).decode(errors="replace")
-
-
-def _encode_row(encoder: PieceEncoder, decoder: PieceDecoder | None, raw: bytes) -> tuple:
-    text = raw.decode(errors="replace")
-    ids = encoder.encode(text)
-    return (ids, len(ids)) if decoder is None else (ids, len(ids), decoder.decode(ids) == text)
+            surfaces[number] = piece.encode()
+        for number in filter(model.is_byte, range(len(surfaces))):
+            surfaces[number] = bytes([int(model.id_to_piece(number).strip("<>"), 16)])
+        self._surfaces = pa.array(surfaces)
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        """The text of each list of ids."""
+        return pa.array([self._text(ids.values) if ids.is_valid else None for ids in lists], pa.string())
+
+    def _text(self, ids: pa.Array) -> str:
+        ids = (ids.fill_null(-1) if ids.null_count else ids).to_numpy()
+        parts = self._surfaces.take(np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown))
+        content = parts.buffers()[2][: parts.total_values_length].to_pybytes()
+        return content.removeprefix(self._added_prefix).decode(errors="replace")
+
+
+def _encode_batch(encoder: PieceEncoder, decoder: PieceDecoder | None, texts: pa.Array) -> pa.Array:
+    ids = encoder.encode(text.as_py().decode(errors="replace") for text in texts)
+    results = {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
+    if decoder:
+        results["round_trip"] = pc.equal(decoder.decode(ids).cast(texts.type), texts)
+    return pa.record_batch(results).to_struct_array()
 
 
 def _load(model_file: str | None) -> SentencePieceProcessor:

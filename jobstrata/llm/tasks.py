@@ -34,6 +34,15 @@ def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     return F.arrow_udf(apply, spark_type).asNondeterministic()
 
 
+def per_batch(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
+    """Like :func:`per_row`, for a ``function`` of a whole Arrow batch of one column."""
+
+    def apply(values: pa.Array) -> pa.Array:
+        return function(values)
+
+    return F.arrow_udf(apply, DataType.fromDDL(result_type)).asNondeterministic()
+
+
 def by_text_size(batches: Batches, size: int) -> Batches:
     """The same rows in batches whose ``text`` column holds about ``size`` bytes, or one longer text."""
     for batch in batches:

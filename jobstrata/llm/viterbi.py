@@ -8,12 +8,14 @@ given out and forgotten.
 
 import math
 from collections.abc import Callable, Hashable, Iterable, Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 
 UNKNOWN_PENALTY = 10.0
 REMEMBERED_PAIRS = 400_000
 
-Arrival = tuple[str, float]
+# A boundary: the last piece and the score of the best path to it, and the text's ends that begin some piece there.
+Arrival = tuple[str, float, list[str]]
+_START: Arrival = ("", 0.0, [])
 
 
 class Memo(dict):
@@ -43,24 +45,41 @@ class Lattice:
 
     def pieces(self, characters: Iterable[str]) -> Iterator[str]:
         """The pieces of the best path, each soon after it has become certain."""
-        arrivals: list[Arrival] = [("", 0.0)]
-        window: list[str] = []
-        beginnings, arrive, next_look = self._beginnings, self._arrive, self.longest
-        for character in characters:
-            window = [longer for begun in window if (longer := begun + character) in beginnings]
-            window.append(character)
-            arrivals.append(arrive(window, arrivals))
+        arrivals, next_look = [_START], 0
+        for block in batched(characters, self.longest):
+            self._advance(arrivals, block)
             if len(arrivals) > next_look:
-                meeting = _convergence(window, arrivals)
+                meeting = _convergence(arrivals)
                 yield from _path_to(meeting, arrivals)
                 del arrivals[:meeting]
-                next_look = max(self.longest, 2 * len(arrivals))
+                next_look = 2 * len(arrivals)
         yield from _path_to(len(arrivals) - 1, arrivals)
 
+    def pieces_of_each(self, words: Iterable[str]) -> Iterator[Iterable[str]]:
+        """:meth:`pieces` for many texts. A short one resumes the search where it parts from the one before it."""
+        arrivals, read = [_START], ""
+        for word in words:
+            if len(word) > self.longest:
+                yield self.pieces(word)
+                continue
+            while not word.startswith(read):
+                read = read[:-1]
+            del arrivals[len(read) + 1 :]
+            self._advance(arrivals, word[len(read) :])
+            read = word
+            yield _path_to(len(word), arrivals)
+
+    def _advance(self, arrivals: list[Arrival], characters: Iterable[str]) -> None:
+        beginnings, window = self._beginnings, arrivals[-1][2]
+        for character in characters:
+            window = [longer for begun in window if (longer := begun + character) in beginnings]
+            window.append(character)
+            arrivals.append(self._arrive(window, arrivals))
+
     def _arrive(self, window: list[str], arrivals: list[Arrival]) -> Arrival:
-        """The best way to reach the new boundary. ``window`` has the text's ends that begin a piece, longest first."""
+        """The best way to reach the new boundary, by one of the ends in ``window``, which has the longest first."""
         ways = (
-            (piece, arrivals[-len(piece)][1] + self.scores.get(piece, self._unknown_score))
+            (piece, arrivals[-len(piece)][1] + self.scores.get(piece, self._unknown_score), window)
             for piece in window
             if len(piece) == 1 or piece in self.scores
         )
@@ -83,7 +102,7 @@ class MergeLattice(Lattice):
         for piece in window:
             if len(piece) == 1 or piece in self.scores and self._neighbours[arrivals[-len(piece)][0], piece]:
                 break
-        return piece, 0.0
+        return piece, 0.0, window
 
     def _history(self, piece: str) -> list[tuple[str, str, float]] | None:
         """The first part, last part and next merge's score at each step of merging a piece; None if it never forms."""
@@ -116,10 +135,10 @@ class MergeLattice(Lattice):
                 on_right += 1
 
 
-def _convergence(window: list[str], arrivals: list[Arrival]) -> int:
+def _convergence(arrivals: list[Arrival]) -> int:
     """The last boundary that lies on the paths back from all boundaries that are alive."""
     end = len(arrivals) - 1
-    alive = {end, *(end - len(begun) for begun in window)}
+    alive = {end, *(end - len(begun) for begun in arrivals[end][2])}
     while len(alive) > 1:
         alive.remove(last := max(alive))
         alive.add(last - len(arrivals[last][0]))
