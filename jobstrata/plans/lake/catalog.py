@@ -11,15 +11,15 @@ from jobstrata.schemas import DELIVERY_FIELDS, DELIVERY_ORDER
 from jobstrata.sources.tables import read_table, table_path
 from jobstrata.sources.topics import recorded_topic
 from jobstrata.storage.catalog import BRONZE_TABLE, BRONZE_VIEW, COMPANY_VIEW, FLAT_VIEW, SILVER_TABLE, LakeCatalog
-from jobstrata.storage.lake import Lake
+from jobstrata.storage.lake import Lake, has_live_silver
 from jobstrata.storage.workspace import job_folder
 from jobstrata.streaming.main_stream import MainStream
 
 
-def register_lake(catalog: LakeCatalog, bronze: str, silver: str) -> DataFrame:
-    """Registers the Bronze and Silver folders and both views, and describes each through its name."""
+def register_lake(catalog: LakeCatalog, bronze: str, data_dir: str) -> DataFrame:
+    """Registers a Bronze folder, a data folder's Silver and both views, and describes each through its name."""
     catalog.register_bronze(bronze)
-    catalog.register_silver(silver)
+    _register_silver(catalog, data_dir)
     catalog.register_views()
 
     def described(name: str) -> DataFrame:
@@ -38,7 +38,7 @@ def register_lake(catalog: LakeCatalog, bronze: str, silver: str) -> DataFrame:
 def lake_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Register the lake for SQL, without copying data, and check each table and view by a count."""
     lake = _lake_with_bronze(spark, data_dir, output_dir)
-    return register_lake(LakeCatalog(spark, lake.folder), lake.bronze, table_path(data_dir, "silver_jobs"))
+    return register_lake(LakeCatalog(spark, lake.folder), lake.bronze, data_dir)
 
 
 def bronze_external_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -95,5 +95,13 @@ def _lake_with_bronze(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def _silver_catalog(spark: SparkSession, data_dir: str, output_dir: str | None) -> LakeCatalog:
     catalog = LakeCatalog(spark, job_folder(spark, output_dir))
-    catalog.register_silver(table_path(data_dir, "silver_jobs"))
+    _register_silver(catalog, data_dir)
     return catalog
+
+
+def _register_silver(catalog: LakeCatalog, data_dir: str) -> None:
+    """One external table, or for a lake a view of the external tables over its parts."""
+    if has_live_silver(catalog.spark, data_dir):
+        Lake(catalog.spark, data_dir).show_silver_in(catalog)
+    else:
+        catalog.register_silver(table_path(data_dir, "silver_jobs"))

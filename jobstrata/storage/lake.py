@@ -15,6 +15,13 @@ from jobstrata.storage.workspace import job_folder
 _SQL_DATABASE = "sql_database"
 
 
+def has_live_silver(spark: SparkSession, folder: str) -> bool:
+    """Whether a data folder's Silver is a lake's, and not one plain Parquet table."""
+    stream_log = f"{table_path(folder, 'silver_jobs')}/_spark_metadata"
+    signs = (stream_log, f"{folder}/{SILVER_ADDITIONS}", f"{folder}/{SILVER_ORIGIN}")
+    return any(files.exists(spark, sign) for sign in signs)
+
+
 class Lake:
     """Bronze, dead letters, Silver, Gold and the streams' checkpoints under one folder.
 
@@ -52,7 +59,8 @@ class Lake:
     def register(self, database: str | None = None) -> LakeCatalog:
         """Gives all layers SQL names. The lake remembers where, so that whatever writes to it keeps them current."""
         catalog = LakeCatalog(self.spark, self.folder, database)
-        self._show_data(catalog)
+        self.show_silver_in(catalog)
+        self.gold.show_in(catalog)
         catalog.register_views()
         catalog.register_bronze(files.make_folder(self.spark, self.bronze))
         catalog.register_checked_bronze(self.bronze)
@@ -62,7 +70,14 @@ class Lake:
     def refresh_names(self) -> None:
         """Makes the SQL names of Silver and Gold, if the lake has any, show what is committed now."""
         if database := files.read_note(self.spark, self.path(_SQL_DATABASE)):
-            self._show_data(LakeCatalog(self.spark, self.folder, database))
+            catalog = LakeCatalog(self.spark, self.folder, database)
+            self.show_silver_in(catalog)
+            self.gold.show_in(catalog)
+
+    def show_silver_in(self, catalog: LakeCatalog) -> None:
+        """Points the name ``silver_jobs`` at all that :meth:`read_silver` reads."""
+        folders = (files.make_folder(self.spark, path) for path in (self.silver, self.path(SILVER_ADDITIONS)))
+        catalog.register_live_silver(*folders, files.read_note(self.spark, self.path(SILVER_ORIGIN)))
 
     def read_bronze(self) -> DataFrame:
         """Each Bronze line as a ``payload``."""
@@ -75,8 +90,3 @@ class Lake:
     def read_silver(self) -> DataFrame:
         """Silver's origin, what the stream wrote, and what batch jobs have added."""
         return read_table(self.spark, self.folder, "silver_jobs")
-
-    def _show_data(self, catalog: LakeCatalog) -> None:
-        folders = (files.make_folder(self.spark, path) for path in (self.silver, self.path(SILVER_ADDITIONS)))
-        catalog.register_live_silver(*folders, files.read_note(self.spark, self.path(SILVER_ORIGIN)))
-        self.gold.show_in(catalog)

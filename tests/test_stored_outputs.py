@@ -112,7 +112,8 @@ def test_replayed_jobs_join_silver_and_the_rest_stay_dead(spark, tmp_path):
     data_dir, lake = write_tables(tmp_path / "data", job_messages=sent), Lake(spark, str(tmp_path / "lake"))
     JOBS["silver_sink"](spark, data_dir, lake.folder)
     JOBS["dead_letter_replay"](spark, data_dir, lake.folder)
-    assert sorted(row.id for row in JOBS["job_history"](spark, lake.folder).collect()) == ["listed", "plain", "twice"]
+    for name in ("job_history", "silver_flat_view", "silver_external_table"):
+        assert sorted(row.id for row in JOBS[name](spark, lake.folder).collect()) == ["listed", "plain", "twice"]
     assert {row.raw for row in stored(spark, lake.path("dead_letters_remaining")).collect()} == {"[5]", None}
 
 
