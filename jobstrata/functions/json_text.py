@@ -29,7 +29,7 @@ _FITTING_START = {"double": r"\A[^s{\[tf]", "boolean": r"\A[tf]", "struct": r"\A
 
 # A number keeps its digits by travelling as a string with a mark of its own.
 _NUMBER_MARK = "#"
-_BEYOND_A_DOUBLE = r"[\d.](?:[\d.]{15}|[eE][+-]?\d{3})"
+_BEYOND_A_DOUBLE = r"[:,\[]\s*+-?(?:[\d.]{16}|[\d.]++[eE])"
 _UP_TO_NUMBER = r"""\G((?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'|[^"'\d+NI-]++)*+)([\w.+-]++)"""
 _MARKED_LITERAL = rf'"{_NUMBER_MARK}([^"]*+)"|("){_MARK}((?:[^"\\]++|\\.)*+")'
 
