@@ -28,6 +28,7 @@ from jobstrata.session import shuffle_partitions
 TEXT_BYTES_PER_STEP = 4 << 20
 # One counting pass splits a prefix into at most so many longer ones, and all prefixes into about so many.
 WIDEST_FAN, MOST_COUNTERS = 1 << 15, 1 << 21
+MOST_GROUPS = 1 << 19
 
 
 class Leaves(NamedTuple):
@@ -91,7 +92,8 @@ def deep_leaves(texts: DataFrame, window: int, group_suffixes: int) -> DataFrame
 def plan_groups(texts: DataFrame, alphabet: Alphabet, group_suffixes: int) -> PrefixGroups:
     """Lengthens every prefix that has more than ``group_suffixes``, by exact counts, and packs the rest into groups.
 
-    No group gets twice that many suffixes. Tasks are sent the plan, which is one long per group.
+    No group gets twice that many suffixes. Tasks are sent the plan, one long per group, so a corpus that would need
+    more than ``MOST_GROUPS`` gets larger groups instead.
     """
     crowded, span = np.zeros(1, np.int64), alphabet.base**alphabet.depth
     firsts, sizes = [], []
@@ -100,6 +102,7 @@ def plan_groups(texts: DataFrame, alphabet: Alphabet, group_suffixes: int) -> Pr
         while fan * alphabet.base <= min(span, WIDEST_FAN, MOST_COUNTERS // len(crowded)):
             fan *= alphabet.base
         counts = summed(texts, partial(_count_extensions, alphabet, crowded, span, fan), len(crowded) * fan)
+        group_suffixes = max(group_suffixes, counts.sum() // MOST_GROUPS + 1)
         span //= fan
         longer = (crowded[:, None] + np.arange(fan) * span).ravel()
         fits = (counts > 0) & (counts <= group_suffixes)
