@@ -6,7 +6,7 @@ mutual information. A term that discloses too large a share of any protected ent
 generalisation that does not, or else removed.
 
 Probabilities are shares of all documents. A term occurs with an entity if it stands near a mention. Documents with the
-same surroundings of a mention count once there, so that copying a page is no evidence.
+same surroundings of a mention count once there, so that copying a page is no evidence against other pages.
 """
 
 import re
@@ -14,25 +14,27 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from zlib import crc32
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from jobstrata.llm.frames import fields, packed, stored, unpacked
 from jobstrata.llm.identifiers import Span, find_identifiers, identity
 from jobstrata.llm.tasks import Batches, per_row
 from jobstrata.llm.words import utf8
-from jobstrata.operators.salting import lookup
+from jobstrata.operators.salting import lookup, with_group_totals
 from jobstrata.storage.workspace import materialise
 
 REMOVED = "[REMOVED]"
-# The filter that tasks get in place of the revealing terms has 256 bits for each, up to 16 MiB in all.
+# Tasks get a Bloom filter in place of the revealing terms, with four 64-bit words for each, up to 16 MiB in all.
 FILTER_WORDS_PER_TERM, MOST_FILTER_WORDS = 4, 1 << 21
-FEWEST_FILTER_WORDS = 1 << 15
 
+# A term's hash, Spark's xxhash64, names four bits by its low 24 bits and their word by the others.
+_HASH_SEED, _BIT_SHIFTS, _WORD_SHIFT = 42, (0, 6, 12, 18), 24
 _SANITISED = "text string, spans array<struct<kind string, start int, end int, replacement string>>"
 _SCREENED = f"done struct<{_SANITISED}>, terms array<string>"
 _OTHER_PUNCTUATION = re.compile(r"[^\x00-\x7f\w]")
@@ -45,8 +47,11 @@ class Policy:
 
     All identifiers are protected, and so are the terms in ``protected``. A term is revealing if it discloses
     ``max_disclosure`` or more of an entity's bits, on the evidence of at least ``min_support`` different surroundings,
-    which reach ``context_terms`` to either side. ``taxonomy`` maps a term to a broader one, which may have one in turn.
-    Any other term is generalised to its first ``stem_letters``, as a postcode is to its district.
+    which reach ``context_terms`` to either side. With less evidence it must disclose all of them, as a surname does
+    that occurs nowhere but beside one address.
+
+    ``taxonomy`` maps a term to a broader one, which may have one in turn. Any other term is generalised to its first
+    ``stem_letters``, as a postcode is to its district.
     """
 
     max_disclosure: float = 0.8
@@ -83,7 +88,7 @@ def sanitise_documents(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     without spans stays as it is, null included. Texts of any length are searched whole. Ids play no part, repeated rows
     get the same result, and no rows give no rows. Results replace columns of the same name.
 
-    Only documents that may hold a revealing term are shuffled; a bit filter of bounded size tells which.
+    Only documents that may hold a revealing term are shuffled; a Bloom filter of bounded size tells which.
     """
     replacements = stored(_replacements(stored(revealing_terms(docs, policy)), policy))
     screen = per_row(partial(_screen, policy, _bit_filter(replacements)), _SCREENED)
@@ -105,16 +110,22 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each revealing ``term`` or generalisation with its ``disclosure``, the largest share of any entity's bits."""
     texts = docs.select(utf8("text").alias("text"))
     find = per_row(partial(_surroundings, policy), "array<struct<entity string, terms array<string>>>")
-    contexts = stored(texts.select(find("text").alias("found")).select(F.inline("found")).distinct())
-    entities = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    pairs = contexts.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").count()
-    pairs = stored(pairs.where(F.col("count") >= policy.min_support))
+    found = texts.select(find("text").alias("found")).select(F.inline("found"))
+    contexts = stored(found.groupBy("entity", "terms").agg(F.count("*").alias("copies")))
+    pairs = (
+        with_group_totals(contexts, ["entity"], "terms", with_entity=(F.sum, F.lit(1)))
+        .withColumn("term", F.explode("terms"))
+        .groupBy("entity", "with_entity", "term")
+        .agg(F.count("*").alias("support"), F.sum("copies").alias("together"))
+    )
     counts = texts.mapInArrow(lambda batches: _count_terms(policy, batches), "term string, documents long")
     terms = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
-    counted = lookup(lookup(pairs, entities, ["entity"], spread_by="term"), terms, ["term"], spread_by="entity")
+    counted = lookup(stored(pairs.drop("entity").distinct()), terms, ["term"], spread_by="with_entity")
     bits = F.log2(texts.count() / F.col("with_entity"))
-    disclosure = F.try_divide(F.log2(F.col("count") / F.col("with_term")) + bits, bits)
+    attested = F.when(F.col("support") >= policy.min_support, F.col("support") / F.col("with_term"))
+    entity_given_term = F.when(F.col("together") == F.col("with_term"), 1.0).otherwise(attested)
+    disclosure = F.try_divide(F.log2(entity_given_term) + bits, bits)
     strongest = counted.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
     return strongest.where(F.col("disclosure") >= policy.max_disclosure)
 
@@ -128,10 +139,10 @@ def _replacements(revealing: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _bit_filter(terms: DataFrame) -> np.ndarray:
-    size = int(np.clip(FILTER_WORDS_PER_TERM * terms.count(), FEWEST_FILTER_WORDS, MOST_FILTER_WORDS))
-    hashed = terms.select(F.crc32(F.col("term").cast("binary")).alias("hash"))
-    set_bits = F.expr("bit_or(shiftleft(1L, int(hash % 64)))")
-    words = hashed.groupBy(F.shiftright("hash", 6) % size).agg(set_bits).toArrow()
+    size = min(FILTER_WORDS_PER_TERM * terms.count() + 1, MOST_FILTER_WORDS)
+    hashed = terms.select(F.xxhash64("term").alias("hash"))
+    own_bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in _BIT_SHIFTS))
+    words = hashed.groupBy(F.pmod(F.shiftright("hash", _WORD_SHIFT), F.lit(size))).agg(F.bit_or(own_bits)).toArrow()
     bits = np.zeros(size, np.int64)
     bits[words[0].to_numpy()] = words[1].to_numpy()
     return bits
@@ -180,8 +191,9 @@ def _screen(policy: Policy, bits: np.ndarray, raw: bytes) -> tuple:
     """The finished result, or else the terms that have to be looked at."""
     text, spans, blanked = _read(raw)
     terms = blanked.lower().encode().split()
-    hashes = np.fromiter(map(crc32, terms), np.int64, len(terms))
-    doubtful = {terms[place].decode() for place in np.flatnonzero(bits[(hashes >> 6) % len(bits)] >> hashes % 64 & 1)}
+    hashes = np.fromiter(map(xxh64_intdigest, terms, repeat(_HASH_SEED)), np.uint64, len(terms)).view(np.int64)
+    own_bits = bits[(hashes >> _WORD_SHIFT) % len(bits)] >> (hashes >> np.array(_BIT_SHIFTS)[:, None] & 63) & 1
+    doubtful = {terms[place].decode() for place in np.flatnonzero(own_bits.all(axis=0))}
     if doubtful:
         return None, list(doubtful)
     return (_swap_terms(policy, raw, []) if policy.protected else _rewrite(text, spans)), None
