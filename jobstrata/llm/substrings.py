@@ -5,7 +5,7 @@ against the real words, a page of the source at a time, and chained into maximal
 """
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
 from functools import partial
 from itertools import compress
 
@@ -23,6 +23,7 @@ from jobstrata.operators.salting import lookup, with_group_totals
 PAGE = 64
 
 _REPEAT = "start int, length int, source long, source_start int"
+_CHECKED = f"runs array<struct<{_REPEAT}>>, strays array<struct<words binary, starts array<int>>>"
 _WORD_AND_BLANKS = re.compile(rb"\S+\s*")
 
 
@@ -40,7 +41,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 13, group_suffixes
     doc = F.col("doc_id").cast("long")
     texts = docs.select(doc.alias("doc"), utf8("text").alias("text")).where("doc IS NOT NULL")
     checked = stored(_check_ties(texts, deep_leaves(texts, window, group_suffixes), window))
-    runs = checked.where("source < doc.doc").drop("words").unionByName(_settle(checked.where("words IS NOT NULL")))
+    confirmed = checked.select("doc", F.inline("runs"))
+    runs = confirmed.unionByName(_settle(checked.select("doc", F.inline("strays")), window)).where("source < doc.doc")
     run = F.struct("start", "length", "source", "source_start")
     per_doc = runs.groupBy("doc").agg(F.collect_set(run).alias("runs"))
 
@@ -52,7 +54,7 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 13, group_suffixes
 
 
 def _check_ties(texts: DataFrame, leaves: DataFrame, window: int) -> DataFrame:
-    """Runs of words that equal their source, and, with its ``words``, each window that only shares a path with it."""
+    """Per text, the ``runs`` of words that equal their source, and the ``strays`` that only share a path with it."""
     ties = stored(
         leaves.groupBy(
             "doc",
@@ -68,18 +70,18 @@ def _check_ties(texts: DataFrame, leaves: DataFrame, window: int) -> DataFrame:
 
     tie = F.struct("source", "shift", "page", "windows", "words")
     per_doc = lookup(ties, pages, ["source", "page"], "doc").groupBy("doc").agg(F.collect_list(tie).alias("ties"))
-    compare = per_row(lambda text, own: list(_compare(window, text, own)), f"array<struct<{_REPEAT}, words binary>>")
+    compare = per_row(partial(_compare, window), _CHECKED)
     compared = texts.join(per_doc.hint("merge"), "doc").select(
-        F.struct("doc", F.xxhash64("text").alias("text_hash")).alias("doc"), compare("text", "ties").alias("runs")
+        F.struct("doc", F.xxhash64("text").alias("text_hash")).alias("doc"), compare("text", "ties").alias("checked")
     )
-    return compared.select("doc", F.inline("runs"))
+    return compared.select("doc", "checked.*")
 
 
-def _settle(strays: DataFrame) -> DataFrame:
+def _settle(strays: DataFrame, window: int) -> DataFrame:
     """Windows that differ from their node's first leaf can equal only each other, so they are grouped by words."""
-    place = F.struct(F.col("doc.doc").alias("source"), F.col("start").alias("source_start"))
+    place = F.struct(F.col("doc.doc").alias("source"), F.array_min("starts").alias("source_start"))
     placed = with_group_totals(strays, ["words"], "doc", first=(F.min, place))
-    return placed.where("first.source < doc.doc").select("doc", "start", "length", "first.*")
+    return placed.select("doc", F.explode("starts").alias("start"), F.lit(window).alias("length"), "first.*")
 
 
 def _read_pages(window: int, text: bytes, pages: list[int]) -> list[tuple[int, bytes]]:
@@ -87,22 +89,23 @@ def _read_pages(window: int, text: bytes, pages: list[int]) -> list[tuple[int, b
     return [(page, b" ".join(words[page * PAGE : (page + 1) * PAGE + window - 1])) for page in pages]
 
 
-def _compare(window: int, text: bytes, ties: list[dict]) -> Iterator[tuple]:
-    words = text.split()
+def _compare(window: int, text: bytes, ties: list[dict]) -> tuple[list, list]:
+    words, runs, strays = text.split(), [], defaultdict(list)
     for tie in ties:
         page, page_start = tie["words"].split(), tie["page"] * PAGE
+        here = page_start + tie["shift"]
         lowest_bit_first = f"{tie['windows'] % 2**PAGE:b}"[::-1]
-        pending = [run.span() for run in re.finditer("1+", lowest_bit_first)]
-        while pending:
-            low, high = pending.pop()
-            start, length = page_start + low + tie["shift"], high - low + window - 1
-            own = words[start : start + length]
-            if len(own) == length and own == page[low : low + length]:
-                yield start, length, tie["source"], page_start + low, None
-            elif high - low > 1:
-                pending += [(low, (low + high) // 2), ((low + high) // 2, high)]
-            elif len(own) == length:
-                yield start, length, None, None, b" ".join(own)
+        for low, high in (run.span() for run in re.finditer("1+", lowest_bit_first)):
+            end = high + window - 1
+            if len(page) >= end and words[here + low : here + end] == page[low:end]:
+                runs.append((here + low, end - low, tie["source"], page_start + low))
+                continue
+            for at in range(low, min(high, len(words) - window - here + 1)):
+                if (own := words[here + at : here + at + window]) == page[at : at + window]:
+                    runs.append((here + at, window, tie["source"], page_start + at))
+                else:
+                    strays[b" ".join(own)].append(here + at)
+    return runs, list(strays.items())
 
 
 def _cut(window: int, text: bytes, runs: list[dict] | None) -> tuple:
