@@ -5,6 +5,8 @@ trees are then walked by ranking their Euler tours (Tarjan and Vishkin, 1985), i
 No step gathers a thread, the replies to one message or the uses of one passage in a task.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +48,12 @@ def link_quotations(messages: DataFrame, follow_unquoted: bool = True) -> DataFr
     links = links.join(_most_quoted(parsed), "message", "left")
     links = stored(links.select("message", "quote_level", parent.alias("parent")))
 
-    placed = rows.dropDuplicates(["message"]).join(links, "message").join(_walk(links), "message")
-    placed = placed.withColumn("text", per_row(own_text, "string")(F.col("row.text").cast("binary")))
+    stripped = F.col("row").withField("text", per_row(own_text, "string")(F.col("row.text").cast("binary")))
+    # With the type that Parquet gave the key, the joins can use the shuffle that drops the repeats.
+    once = rows.select(stripped.alias("row"), F.col("message").cast(links.schema["message"].dataType))
+    placed = once.dropDuplicates(["message"]).join(links, "message").join(_walk(links), "message")
     placed = placed.withColumn("reply_to", F.col("parent.turn"))
-    return unpacked(placed, "text", "reply_to", "quote_level", "conversation", "depth", "position")
+    return unpacked(placed, "reply_to", "quote_level", "conversation", "depth", "position")
 
 
 def format_conversations(linked: DataFrame, template: str = CHAT_TEMPLATE, turns_per_part: int = 512) -> DataFrame:
@@ -98,20 +102,30 @@ def _euler_tour(links: DataFrame) -> DataFrame:
 
 
 def _walk(links: DataFrame) -> DataFrame:
-    """Each stop sums what lies behind it, by taking over the sums and the pointer of the stop that it points to."""
+    """Each stop counts the messages that were ``entered`` and ``left`` up to it, which gives position and depth."""
     is_leaving = F.col("stop.leaving").cast("long")
-    sums = {"entered": 1 - is_leaving, "left": is_leaving, "conversation": F.xxhash64("stop.message")}
-    tour = stored(_euler_tour(links).withColumns(sums))
+    start = {"entered": 1 - is_leaving, "left": is_leaving, "conversation": F.xxhash64("stop.message")}
+    tour, finished = stored(_euler_tour(links).withColumns(start)), []
     while not tour.where("back IS NOT NULL AND NOT stop.leaving").isEmpty():
-        behind = tour.select(F.col("stop").alias("back"), F.struct("back", *sums).alias("behind"))
-        jumped = tour.join(behind.hint("merge"), "back").select(
-            "stop",
-            "behind.back",
-            *((F.col(name) + F.col("behind")[name]).alias(name) for name in ("entered", "left")),
-            "behind.conversation",
-        )
-        tour = stored(tour.where("back IS NULL").unionByName(jumped))
+        jumped = stored(_jump(tour))
+        finished.append(jumped.where("NOT is_needed").drop("is_needed"))
+        tour = jumped.where("is_needed").drop("is_needed")
     position = F.col("entered") - 1
-    return tour.where("NOT stop.leaving").select(
+    entering = reduce(DataFrame.union, finished, tour).where("NOT stop.leaving")
+    return entering.select(
         "stop.message", "conversation", (position - F.col("left")).alias("depth"), position.alias("position")
     )
+
+
+def _jump(tour: DataFrame) -> DataFrame:
+    """Each stop takes over the counts and the pointer of the one it points to, and so sees twice as far back.
+
+    A stop that has reached the start is needed only while another points to it, so short conversations soon drop out.
+    """
+    behind = tour.select(F.col("stop").alias("back"), F.struct(*tour.columns).alias("behind"))
+    pairs = behind.join(tour.where("back IS NOT NULL").hint("merge"), "back", "left")
+    sums = ((F.col(name) + F.col("behind")[name]).alias(name) for name in ("entered", "left"))
+    moved = F.struct("stop", "behind.back", *sums, "behind.conversation", F.lit(True).alias("is_needed"))
+    arrived = F.col("behind").withField("is_needed", F.isnotnull("stop"))
+    stops = F.array(F.when(F.isnotnull("stop"), moved), F.when(F.isnull("behind.back"), arrived))
+    return pairs.select(F.inline(F.array_compact(stops)))
