@@ -72,7 +72,7 @@ def hamming_links(fingerprints: DataFrame, distance: int, tile_side: int = TILE_
     if not 0 <= distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits")
     size = fingerprints.count()
-    partitions = _survey(fingerprints, size, distance)
+    partitions = _measured_partitions(fingerprints, size, distance)
     deal = partial(_entries_and_probes, partitions, distance, tile_side)
     rows = fingerprints.mapInArrow(lambda batches: deal(batches), "tile long, fingerprint long, is_probe boolean")
     shards = max(2 * len(partitions) * size // ROWS_PER_SHARD, 4 * shuffle_partitions(rows.sparkSession))
@@ -132,7 +132,7 @@ def group_correlated_bits(covariance: np.ndarray, widths: list[int]) -> list[lis
     return groups
 
 
-def _survey(fingerprints: DataFrame, size: int, distance: int) -> list[BitPartition]:
+def _measured_partitions(fingerprints: DataFrame, size: int, distance: int) -> list[BitPartition]:
     """Chooses the partitions and counts their values, each in one pass over all fingerprints."""
     together = summed(fingerprints, _count_bit_pairs, BITS * BITS).reshape(BITS, BITS) / max(size, 1)
     covariance = together - np.outer(np.diag(together), np.diag(together))
