@@ -7,7 +7,7 @@ against the real words, a page of the source at a time, and chained into maximal
 import re
 from collections import defaultdict
 from functools import partial
-from itertools import compress
+from itertools import compress, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -55,20 +55,19 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 13, group_suffixes
 
 def _check_ties(texts: DataFrame, leaves: DataFrame, window: int) -> DataFrame:
     """Per text, the ``runs`` of words that equal their source, and the ``strays`` that only share a path with it."""
+    page, shift = F.expr(f"int(source_start div {PAGE})"), F.col("start") - F.col("source_start")
     ties = stored(
-        leaves.groupBy(
-            "doc",
-            "source",
-            (F.col("start") - F.col("source_start")).alias("shift"),
-            F.expr(f"int(source_start div {PAGE})").alias("page"),
-        ).agg(F.expr(f"bit_or(shiftleft(1L, source_start % {PAGE}))").alias("windows"))
+        leaves.groupBy("doc", "source", page.alias("page"), shift.alias("shift"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, source_start % {PAGE}))").alias("windows"))
+        .groupBy("doc", "source", "page", "windows")
+        .agg(F.collect_list("shift").alias("shifts"))
     )
     wanted = ties.groupBy(F.col("source").alias("doc")).agg(F.collect_set("page").alias("pages"))
     read = per_row(partial(_read_pages, window), "array<struct<page int, words binary>>")
     pages = texts.join(wanted.hint("merge"), "doc").select("doc", read("text", "pages").alias("pages"))
     pages = pages.select(F.col("doc").alias("source"), F.inline("pages")).distinct()
 
-    tie = F.struct("source", "shift", "page", "windows", "words")
+    tie = F.struct("source", "shifts", "page", "windows", "words")
     per_doc = lookup(ties, pages, ["source", "page"], "doc").groupBy("doc").agg(F.collect_list(tie).alias("ties"))
     compare = per_row(partial(_compare, window), _CHECKED)
     compared = texts.join(per_doc.hint("merge"), "doc").select(
@@ -93,10 +92,9 @@ def _compare(window: int, text: bytes, ties: list[dict]) -> tuple[list, list]:
     words, runs, strays = text.split(), [], defaultdict(list)
     for tie in ties:
         page, page_start = tie["words"].split(), tie["page"] * PAGE
-        here = page_start + tie["shift"]
         lowest_bit_first = f"{tie['windows'] % 2**PAGE:b}"[::-1]
-        for low, high in (run.span() for run in re.finditer("1+", lowest_bit_first)):
-            end = high + window - 1
+        for (low, high), shift in product((run.span() for run in re.finditer("1+", lowest_bit_first)), tie["shifts"]):
+            here, end = page_start + shift, high + window - 1
             if len(page) >= end and words[here + low : here + end] == page[low:end]:
                 runs.append((here + low, end - low, tie["source"], page_start + low))
                 continue
