@@ -8,16 +8,17 @@ import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, pairwise
+from itertools import batched, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from jobstrata.llm.frames import fields, packed, unpacked
-from jobstrata.llm.tasks import per_batch
+from jobstrata.llm.tasks import ROWS_PER_SLICE, per_batch, per_row
 from jobstrata.llm.viterbi import Lattice, MergeLattice
 from jobstrata.llm.words import utf8
 
@@ -47,8 +48,8 @@ def decode_documents(encoded: DataFrame, model_file: str | None = None) -> DataF
     A null list gives null. Control ids give nothing, null and unknown ids the model's mark for them, and bytes that are
     not UTF-8 the replacement character.
     """
-    decode = per_batch(PieceDecoder(_load(model_file)).decode, "string")
-    return unpacked(packed(encoded, text=decode("token_ids")), "text")
+    decode = per_row(PieceDecoder(_load(model_file)).decode, "string")
+    return unpacked(packed(encoded, text=decode(F.transform("token_ids", lambda one: F.nvl(one, F.lit(-1))))), "text")
 
 
 class PieceEncoder:
@@ -63,10 +64,9 @@ class PieceEncoder:
         self.lattice = Lattice(scores) if _is_unigram(model) else MergeLattice(scores)
         self._words_are_apart = not any(one != " " == other for piece in scores for one, other in pairwise(piece))
 
-    def encode(self, texts: Iterable[str]) -> pa.ListArray:
-        """The ids of each text."""
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The ids of each text. They are looked up only when asked for, since they take more room than the texts."""
         words, first_words = self._words(texts)
-        words = words.dictionary_encode()
         order = pc.sort_indices(words.dictionary).to_numpy()
         ids, ends = array("i"), array("i", [0])
         for pieces in self.lattice.pieces_of_each(words.dictionary.take(order).to_numpy(zero_copy_only=False)):
@@ -75,21 +75,22 @@ class PieceEncoder:
             ids.extend(self._with_fallback(pieces) if None in known else known)
             ends.append(len(ids))
         searched = pa.ListArray.from_arrays(np.asarray(ends), np.asarray(ids))
-        encoded = searched.take(np.argsort(order).astype(np.int32)[words.indices.to_numpy()])
-        return pa.ListArray.from_arrays(encoded.offsets.take(first_words), encoded.values)
+        places, numbers = np.argsort(order), words.indices.to_numpy()
+        return (searched.take(places[numbers[first:end]]).values.to_numpy() for first, end in pairwise(first_words))
 
-    def _words(self, texts: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
+    def _words(self, texts: Iterable[str]) -> tuple[pa.DictionaryArray, list[int]]:
         """The normalised words, each with the spaces before it, and the number of them before and after each text."""
-        content, borders = bytearray(), [0]
-        for text in texts:
-            content += self._model.normalize(text).replace(_SPACE_MARK, " ").encode()
-            borders.append(len(content))
-        is_space, is_start = np.frombuffer(content, np.uint8) == ord(" "), np.zeros(len(content) + 1, bool)
-        is_start[1:-1] = self._words_are_apart and is_space[1:] > is_space[:-1]
-        is_start[borders] = True
-        starts = np.flatnonzero(is_start)
-        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))
-        return words, np.searchsorted(starts, borders)
+        slices, first_words = [], [0]
+        for some in batched(texts, ROWS_PER_SLICE):
+            normal = [self._model.normalize(text).replace(_SPACE_MARK, " ").encode() for text in some]
+            content, ends = b"".join(normal), np.cumsum(list(map(len, normal)))
+            is_space, is_start = np.frombuffer(content, np.uint8) == ord(" "), np.ones(len(content) + 1, bool)
+            is_start[1:-1] = self._words_are_apart and is_space[1:] > is_space[:-1]
+            is_start[ends] = True
+            starts = np.flatnonzero(is_start).astype(np.int32)
+            slices.append(pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content)))
+            first_words += (first_words[-1] + np.searchsorted(starts, ends)).tolist()
+        return pa.chunked_array(slices, pa.string()).dictionary_encode().combine_chunks(), first_words
 
     def _with_fallback(self, pieces: list[str]) -> Iterator[int]:
         for is_known, run in groupby(pieces, self._ids.__contains__):
@@ -115,23 +116,22 @@ class PieceDecoder:
             surfaces[number] = bytes([int(model.id_to_piece(number).strip("<>"), 16)])
         self._surfaces = pa.array(surfaces)
 
-    def decode(self, lists: pa.ListArray) -> pa.Array:
-        """The text of each list of ids."""
-        return pa.array([self._text(ids.values) if ids.is_valid else None for ids in lists], pa.string())
-
-    def _text(self, ids: pa.Array) -> str:
-        ids = (ids.fill_null(-1) if ids.null_count else ids).to_numpy()
+    def decode(self, ids: np.ndarray | list[int] | None) -> str | None:
+        """The text of one list of ids."""
+        if ids is None:
+            return None
+        ids = np.asarray(ids, np.int64)
         parts = self._surfaces.take(np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown))
         content = parts.buffers()[2][: parts.total_values_length].to_pybytes()
         return content.removeprefix(self._added_prefix).decode(errors="replace")
 
 
-def _encode_batch(encoder: PieceEncoder, decoder: PieceDecoder | None, texts: pa.Array) -> pa.Array:
-    ids = encoder.encode(text.as_py().decode(errors="replace") for text in texts)
-    results = {"token_ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}
-    if decoder:
-        results["round_trip"] = pc.equal(decoder.decode(ids).cast(texts.type), texts)
-    return pa.record_batch(results).to_struct_array()
+def _encode_batch(encoder: PieceEncoder, decoder: PieceDecoder | None, batch: pa.Array) -> Iterator[tuple]:
+    def texts() -> Iterator[str]:
+        return (text.as_py().decode(errors="replace") for text in batch)
+
+    for ids, text in zip(encoder.encode(texts()), texts()):
+        yield (ids, len(ids), decoder.decode(ids) == text) if decoder else (ids, len(ids))
 
 
 def _load(model_file: str | None) -> SentencePieceProcessor:

@@ -1,7 +1,7 @@
 """Running Python inside Spark's tasks, in slices small enough to keep a worker's memory flat."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,8 +16,8 @@ ROWS_PER_SLICE = 256
 Batches = Iterator[pa.RecordBatch]
 
 
-def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
-    """An Arrow-batched column function that applies ``function`` to the values of each row.
+def per_batch(function: Callable[..., Iterable], result_type: str) -> Callable[..., Column]:
+    """A column function. ``function`` takes an Arrow array per column and gives the result of each row in turn.
 
     It is declared non-deterministic only so that the optimizer does not run it a second time inside a filter.
     """
@@ -26,21 +26,20 @@ def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
 
     def apply(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
-            columns = batch if isinstance(batch, tuple) else (batch,)
-            for start in range(0, len(columns[0]), ROWS_PER_SLICE):
-                values = (column.slice(start, ROWS_PER_SLICE).to_pylist() for column in columns)
-                yield pa.array(list(map(function, *values)), arrow_type)
+            results = function(*batch) if isinstance(batch, tuple) else function(batch)
+            yield from (pa.array(some, arrow_type) for some in batched(results, ROWS_PER_SLICE))
 
     return F.arrow_udf(apply, spark_type).asNondeterministic()
 
 
-def per_batch(function: Callable[[pa.Array], pa.Array], result_type: str) -> Callable[[Column | str], Column]:
-    """Like :func:`per_row`, for a ``function`` of a whole Arrow batch of one column."""
+def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
+    """Like :func:`per_batch`, for a ``function`` of one row's values."""
 
-    def apply(values: pa.Array) -> pa.Array:
-        return function(values)
+    def each_row(*columns: pa.Array) -> Iterator:
+        for start in range(0, len(columns[0]), ROWS_PER_SLICE):
+            yield from map(function, *(column.slice(start, ROWS_PER_SLICE).to_pylist() for column in columns))
 
-    return F.arrow_udf(apply, DataType.fromDDL(result_type)).asNondeterministic()
+    return per_batch(each_row, result_type)
 
 
 def by_text_size(batches: Batches, size: int) -> Batches:

@@ -59,7 +59,7 @@ def test_ids_are_those_of_the_package(model):
     weights = [200] * 15 + [1] * (len(parts) - 15)
     texts = ["".join(draw.choices(parts, weights, k=draw.randrange(25))) for _ in range(2_000)]
     for batch in (texts, [""], []):
-        assert encoder.encode(batch).to_pylist() == [model.encode(text) for text in batch]
+        assert [ids.tolist() for ids in encoder.encode(batch)] == [model.encode(text) for text in batch]
 
 
 def test_a_unigram_model_is_searched_by_its_scores(model):
@@ -68,8 +68,8 @@ def test_a_unigram_model_is_searched_by_its_scores(model):
     encoder = PieceEncoder(unigram)
     assert type(encoder.lattice) is Lattice
     words = prose(0, 500).split()
-    for own, theirs in zip(encoder.encode(words).to_pylist(), unigram.encode(words)):
-        assert sum(map(model.get_score, own)) == sum(map(model.get_score, theirs))
+    for own, theirs in zip(encoder.encode(words), unigram.encode(words)):
+        assert sum(map(model.get_score, own.tolist())) == sum(map(model.get_score, theirs))
 
 
 def test_texts_come_back_exactly(spark):
