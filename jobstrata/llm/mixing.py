@@ -19,6 +19,7 @@ from jobstrata.llm.words import word_count
 from jobstrata.operators.ordered import row_number, scan_in_order
 
 CLASSES_PER_DOUBLING = 2
+RANK_BINS_PER_DOUBLING = 8
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
@@ -56,11 +57,8 @@ def mix_sources(
     )
     narrow = stored(units.drop("row"))
     designs = stored(_sample_designs(narrow, weights, total_share, max_copies))
-    ranked = attach(narrow, designs, ["stratum"], "draw").select("stratum", "sample_size", _rank().alias("rank"))
-    placed = scan_in_order(ranked.where("sample_size > 0"), ["stratum"], ["rank"], place=row_number())
-    last_ranks = placed.where("place = sample_size").select("stratum", F.col("rank").alias("last_rank"))
-
-    planned = attach(units, stored(designs.join(last_ranks, "stratum", "left")), ["stratum"], "draw")
+    cut_off = stored(designs.join(_last_ranks(narrow, designs), "stratum", "left"))
+    planned = attach(units, cut_off, ["stratum"], spread_by="draw")
     copies = F.col("certain") + F.when(_rank() <= F.col("last_rank"), 1).otherwise(0)
     return unpacked(planned, "size", "source_size", "target", inclusion=_inclusion(), copies=copies.cast("int"))
 
@@ -136,6 +134,21 @@ def _sample_size() -> Column:
     return F.aggregate(down_to_here, start, allot)["picks"].cast("long")
 
 
+def _last_ranks(units: DataFrame, designs: DataFrame) -> DataFrame:
+    """The highest rank in each sample. A histogram of all ranks shows its bin, and only that bin is sorted."""
+    ranked = (
+        attach(units, designs, ["stratum"], spread_by="draw")
+        .select("stratum", "sample_size", "draw", _rank().alias("rank"))
+        .withColumn("bin", F.floor(F.log2("rank") * RANK_BINS_PER_DOUBLING))
+    )
+    below = F.sum("count").over(Window.partitionBy("stratum").orderBy("bin")) - F.col("count")
+    bins = ranked.groupBy("stratum", "sample_size", "bin").count().withColumn("wanted", F.col("sample_size") - below)
+    last_bins = stored(bins.where("wanted BETWEEN 1 AND count").select("stratum", "bin", "wanted"))
+    close = stored(attach(ranked, last_bins, ["stratum", "bin"], spread_by="draw").where("wanted IS NOT NULL"))
+    placed = scan_in_order(close, ["stratum"], ["rank"], place=row_number())
+    return placed.where("place = wanted").select("stratum", F.col("rank").alias("last_rank"))
+
+
 def _inclusion() -> Column:
     tilted = F.col("fraction") + F.col("tilt") * (F.col("importance") - F.col("centre"))
     return F.when(F.col("size") > 0, F.least(F.greatest(tilted, F.lit(0.0)), F.lit(1.0))).otherwise(0.0)
