@@ -71,7 +71,7 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
 
 def source_targets(sources: DataFrame, weights: Weights, total_share: float, max_copies: int) -> DataFrame:
     """Adds the ``target`` to rows of ``source`` and ``source_size``, by raising the words per unit of weight."""
-    weighed = stored(sources.withColumn("weight", _weight(weights).cast("double")))
+    weighed = stored(_weighed(sources, weights))
     most, level = (max_copies * F.col("source_size")).cast("double"), 0.0
     while True:
         is_full = level * F.col("weight") >= most
@@ -82,12 +82,15 @@ def source_targets(sources: DataFrame, weights: Weights, total_share: float, max
         level = raised
 
 
-def _weight(weights: Weights) -> Column:
+def _weighed(sources: DataFrame, weights: Weights) -> DataFrame:
+    """Adds the ``weight``. Sources may be as many as hosts, so they are numbered in blocks and not by one task."""
     if isinstance(weights, Mapping):
         named = (F.when(F.col("source").eqNullSafe(source), weight) for source, weight in weights.items())
-        return F.coalesce(*named, F.lit(0))
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.get(F.array(*map(F.lit, weights)), place % len(weights))
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0)).cast("double"))
+    listed = stored(packed(sources, whole=F.lit(0), is_last=F.isnull("source"), source=F.col("source")))
+    placed = scan_in_order(listed, ["whole"], ["is_last", "source"], place=row_number())
+    turn = (F.col("place") - 1) % len(weights)
+    return unpacked(placed, weight=F.lit(list(map(float, weights)))[turn])
 
 
 def _sample_designs(units: DataFrame, weights: Weights, total_share: float, max_copies: int) -> DataFrame:

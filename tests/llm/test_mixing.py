@@ -1,5 +1,7 @@
 """Targets, certain copies and Pareto samples."""
 
+from itertools import cycle
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +32,14 @@ def test_the_excess_over_full_sources_is_shared_again(spark, weights, share, exp
     assert dict(targets.collect()) == pytest.approx(expected)
 
 
+def test_many_sources_get_their_weights_in_turn_across_blocks(spark, configure):
+    configure({"spark.jobstrata.smallestBlock": 50})
+    names = [*sorted(f"host{number}" for number in range(2_000)), None]
+    sources = frame(spark, "source string, source_size long", [(name, 10) for name in reversed(names)])
+    weighed = source_targets(sources, (5, 2, 1), 1.0, max_copies=3).select("source", "weight")
+    assert dict(weighed.collect()) == dict(zip(names, cycle((5, 2, 1))))
+
+
 def test_a_sample_has_a_fixed_size_even_where_a_source_is_split(spark, configure):
     configure({"spark.jobstrata.smallestBlock": 50, "spark.jobstrata.broadcastBytes": 1})
     mixed = mix_sources(units(spark, 1_000, F.lit(10)), [1], total_share=2.4, size=F.col("words"))
