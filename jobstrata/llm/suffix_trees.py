@@ -7,9 +7,12 @@ group's subtree is grown from the top down.
 Two things keep a suffix to about ten bytes in the shuffle. The tree is truncated at the depth that makes a repeat,
 since a longer repeat is a chain of such nodes along suffix links. And its alphabet is a small hash of the words, so
 that a whole path fits in one long. Equal words thus always share a path, but the caller must check the converse.
+
+One shuffle makes a bounded number of groups. A corpus that needs more is first dealt, in the same way, into wide ranges
+of prefixes, which are stored and then split one after the other. Neither a plan nor a group grows with the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -17,6 +20,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,11 +28,15 @@ from jobstrata.llm.frames import stored
 from jobstrata.llm.tasks import Batches, by_text_size, expand, summed
 from jobstrata.operators.salting import with_group_totals
 from jobstrata.session import shuffle_partitions
+from jobstrata.storage.workspace import job_folder
 
-TEXT_BYTES_PER_STEP = 4 << 20
+TEXT_BYTES_PER_STEP, PATH_BYTES_PER_STEP = 4 << 20, 8 << 20
 # One counting pass splits a prefix into at most so many longer ones, and all prefixes into about so many.
 WIDEST_FAN, MOST_COUNTERS = 1 << 15, 1 << 21
-MOST_GROUPS = 1 << 19
+MOST_GROUPS = 1 << 14
+
+_BLOCK = "prefixes long, paths binary, places binary"
+_DEEP_LEAF = "doc long, start int, source long, source_start int"
 
 
 class Leaves(NamedTuple):
@@ -39,6 +47,9 @@ class Leaves(NamedTuple):
     start: np.ndarray
 
 
+LeafReader = Callable[[Batches], Iterator[Leaves]]
+
+
 @dataclass(frozen=True)
 class Alphabet:
     """Spells the first ``window`` words of a suffix as a number of ``depth`` digits in ``base``."""
@@ -68,10 +79,14 @@ class Alphabet:
 
 
 class PrefixGroups(NamedTuple):
-    """The first path of each group but the first, and the whole paths that have too many leaves for any group."""
+    """The first path of each group but the first, and the whole paths that have too many leaves for any group.
+
+    Groups that ``are_wide`` do not fit in a task and must be split again.
+    """
 
     borders: np.ndarray
     crowded: np.ndarray
+    are_wide: bool
 
 
 def deep_leaves(texts: DataFrame, window: int, group_suffixes: int) -> DataFrame:
@@ -81,55 +96,73 @@ def deep_leaves(texts: DataFrame, window: int, group_suffixes: int) -> DataFrame
     long ``doc`` and a binary ``text``, both never null.
     """
     alphabet = Alphabet.for_window(window)
-    groups = plan_groups(texts, alphabet, group_suffixes)
-    blocks = texts.mapInArrow(lambda rows: _deal(alphabet, groups, rows), "prefixes long, paths binary, places binary")
-    found = blocks.groupBy("prefixes").applyInArrow(
-        lambda group: _search_subtree(alphabet, group), "doc long, start int, source long, source_start int"
-    )
-    return found.unionByName(_crowded_leaves(texts, alphabet, groups)) if len(groups.crowded) else found
+    return _search_range(texts, alphabet.leaves, alphabet, group_suffixes)
 
 
-def plan_groups(texts: DataFrame, alphabet: Alphabet, group_suffixes: int) -> PrefixGroups:
+def plan_groups(rows: DataFrame, read: LeafReader, alphabet: Alphabet, group_suffixes: int) -> PrefixGroups:
     """Lengthens every prefix that has more than ``group_suffixes``, by exact counts, and packs the rest into groups.
 
-    No group gets twice that many suffixes. Tasks are sent the plan, one long per group, so a corpus that would need
-    more than ``MOST_GROUPS`` gets larger groups instead.
+    ``read`` finds the suffixes in ``rows``. No group gets twice that many of them. Where that would take more than
+    ``MOST_GROUPS``, the groups are wide ones, each of which can be split into at most so many.
     """
     crowded, span = np.zeros(1, np.int64), alphabet.base**alphabet.depth
-    firsts, sizes = [], []
+    firsts, sizes, capacity = [], [], group_suffixes
     while len(crowded) and span > 1:
         fan = alphabet.base
         while fan * alphabet.base <= min(span, WIDEST_FAN, MOST_COUNTERS // len(crowded)):
             fan *= alphabet.base
-        counts = summed(texts, partial(_count_extensions, alphabet, crowded, span, fan), len(crowded) * fan)
-        group_suffixes = max(group_suffixes, counts.sum() // MOST_GROUPS + 1)
+        counts = summed(rows, partial(_count_extensions, read, crowded, span, fan), len(crowded) * fan)
+        while counts.sum() > capacity * MOST_GROUPS:
+            capacity *= MOST_GROUPS // 2
         span //= fan
         longer = (crowded[:, None] + np.arange(fan) * span).ravel()
-        fits = (counts > 0) & (counts <= group_suffixes)
+        fits = (counts > 0) & (counts <= capacity)
         firsts.append(longer[fits])
         sizes.append(counts[fits])
-        crowded = longer[counts > group_suffixes]
+        crowded = longer[counts > capacity]
 
     order = np.argsort(np.concatenate(firsts))
     firsts, sizes = np.concatenate(firsts)[order], np.concatenate(sizes)[order]
-    share = min(group_suffixes, sizes.sum() // (2 * shuffle_partitions(texts.sparkSession)) + 1)
-    group = (np.cumsum(sizes) - sizes) // share
-    return PrefixGroups(firsts[np.flatnonzero(np.diff(group)) + 1], crowded)
+    are_wide, to_fill_tasks = capacity > group_suffixes, sizes.sum() // (2 * shuffle_partitions(rows.sparkSession)) + 1
+    group = (np.cumsum(sizes) - sizes) // (capacity if are_wide else min(capacity, to_fill_tasks))
+    return PrefixGroups(firsts[np.flatnonzero(np.diff(group)) + 1], crowded, are_wide)
+
+
+def _search_range(rows: DataFrame, read: LeafReader, alphabet: Alphabet, group_suffixes: int) -> DataFrame:
+    groups = plan_groups(rows, read, alphabet, group_suffixes)
+    blocks = rows.mapInArrow(lambda batches: _deal(read, groups, batches), _BLOCK)
+    if groups.are_wide:
+        found = _search_wide_groups(blocks, len(groups.borders) + 1, alphabet, group_suffixes)
+    else:
+        found = blocks.groupBy("prefixes").applyInArrow(lambda group: _search_subtree(alphabet, group), _DEEP_LEAF)
+    return found.unionByName(_crowded_leaves(rows, read, groups)) if len(groups.crowded) else found
+
+
+def _search_wide_groups(blocks: DataFrame, count: int, alphabet: Alphabet, group_suffixes: int) -> DataFrame:
+    """Stores each group in a folder of its own, so that its search, which all executors share, reads no other."""
+    spark = blocks.sparkSession
+    by_group, results = job_folder(spark), job_folder(spark)
+    blocks.hint("rebalance", "prefixes").write.mode("append").parquet(by_group, partitionBy="prefixes")
+    blocks = spark.read.schema(_BLOCK).parquet(by_group)
+    for group in range(count):
+        found = _search_range(blocks.where(F.col("prefixes") == group), _unpack_blocks, alphabet, group_suffixes)
+        found.write.mode("append").parquet(results)
+    return spark.read.schema(_DEEP_LEAF).parquet(results)
 
 
 def _count_extensions(
-    alphabet: Alphabet, prefixes: np.ndarray, span: int, fan: int, batches: Batches
+    read: LeafReader, prefixes: np.ndarray, span: int, fan: int, batches: Batches
 ) -> Iterator[np.ndarray]:
     """A prefix is the range of ``span`` paths from its first one. Counts the suffixes in ``fan`` parts of each."""
-    for leaves in alphabet.leaves(batches):
+    for leaves in read(batches):
         prefix = np.searchsorted(prefixes, leaves.path, "right") - 1
         part = (leaves.path - prefixes[prefix]) // (span // fan)
         yield np.bincount((prefix * fan + part)[(prefix >= 0) & (part < fan)], minlength=len(prefixes) * fan)
 
 
-def _deal(alphabet: Alphabet, groups: PrefixGroups, batches: Batches) -> Batches:
+def _deal(read: LeafReader, groups: PrefixGroups, batches: Batches) -> Batches:
     """One row for all the suffixes that a slice of the corpus gives to one group."""
-    for leaves in alphabet.leaves(batches):
+    for leaves in read(batches):
         group = np.searchsorted(groups.borders, leaves.path, "right")
         order = np.argsort(group.astype(np.min_scalar_type(len(groups.borders))), kind="stable")
         order = order[~np.isin(leaves.path, groups.crowded)[order]]
@@ -156,6 +189,20 @@ def _unpack_places(packed: bytes, count: int) -> np.ndarray:
     return np.bitwise_xor.accumulate(planes.T.copy().view(np.int64).reshape(2, -1), axis=1)
 
 
+def _paths(blocks: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(b"".join(blocks["paths"].to_pylist()), np.int64)
+
+
+def _places(blocks: pa.Table | pa.RecordBatch) -> np.ndarray:
+    counts = (size // 8 for size in pc.binary_length(blocks["paths"]).to_pylist())
+    return np.hstack(list(map(_unpack_places, blocks["places"].to_pylist(), counts)))
+
+
+def _unpack_blocks(batches: Batches) -> Iterator[Leaves]:
+    for blocks in by_text_size(batches, PATH_BYTES_PER_STEP, "paths"):
+        yield Leaves(_paths(blocks), *_places(blocks))
+
+
 def _grow(alphabet: Alphabet, path: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Grows a subtree level by level. Returns the leaves that are still under an internal node at the end, and it."""
     leaf, node = np.arange(len(path)), np.zeros(len(path), np.int64)
@@ -171,9 +218,8 @@ def _grow(alphabet: Alphabet, path: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def _search_subtree(alphabet: Alphabet, blocks: pa.Table) -> pa.Table:
-    paths = [np.frombuffer(block, np.int64) for block in blocks["paths"].to_pylist()]
-    leaf, node = _grow(alphabet, np.concatenate(paths))
-    doc, start = np.hstack(list(map(_unpack_places, blocks["places"].to_pylist(), map(len, paths))))[:, leaf]
+    leaf, node = _grow(alphabet, _paths(blocks))
+    doc, start = _places(blocks)[:, leaf]
 
     in_corpus_order = np.lexsort((start, doc))
     node, doc, start = node[in_corpus_order], doc[in_corpus_order], start[in_corpus_order].astype(np.int32)
@@ -183,14 +229,14 @@ def _search_subtree(alphabet: Alphabet, blocks: pa.Table) -> pa.Table:
     return leaves.filter(spans_documents & (first != np.arange(len(node))))
 
 
-def _crowded_leaves(texts: DataFrame, alphabet: Alphabet, groups: PrefixGroups) -> DataFrame:
+def _crowded_leaves(rows: DataFrame, read: LeafReader, groups: PrefixGroups) -> DataFrame:
     """A crowded path is a deep node already. Its leaves stay spread out and are only told which of them is first."""
 
     def pick(batches: Batches) -> Batches:
-        for leaves in alphabet.leaves(batches):
+        for leaves in read(batches):
             yield pa.record_batch(leaves._asdict()).filter(np.isin(leaves.path, groups.crowded))
 
-    leaves = stored(texts.mapInArrow(pick, "path long, doc long, start long"))
+    leaves = stored(rows.mapInArrow(pick, "path long, doc long, start long"))
     leaves = leaves.select("path", F.struct("doc", F.col("start").cast("int").alias("start")).alias("leaf"))
     placed = with_group_totals(leaves, ["path"], "leaf", first=(F.min, "leaf"), last_doc=(F.max, "leaf.doc"))
     return placed.where("last_doc > first.doc AND leaf != first").select(

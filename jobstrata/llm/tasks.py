@@ -42,10 +42,10 @@ def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     return per_batch(each_row, result_type)
 
 
-def by_text_size(batches: Batches, size: int) -> Batches:
-    """The same rows in batches whose ``text`` column holds about ``size`` bytes, or one longer text."""
+def by_text_size(batches: Batches, size: int, column: str = "text") -> Batches:
+    """The same rows in batches whose ``column`` holds about ``size`` bytes, or one longer value."""
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64) // size
+        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
         cuts = [*np.flatnonzero(np.diff(filled, prepend=-1)), len(batch)]
         yield from (batch.slice(start, end - start) for start, end in pairwise(cuts))
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from jobstrata.llm import suffix_trees
 from jobstrata.llm.substrings import remove_repeated_substrings
 from jobstrata.llm.suffix_trees import Alphabet, plan_groups
 from tests.llm.corpus import column, documents, numbered, prose, rows_of
@@ -47,6 +48,24 @@ def test_removal_matches_brute_force(spark, window, group_suffixes):
     assert sorted(found, key=repr) == sorted(plain_removal(rows, window), key=repr)
 
 
+def test_groups_stay_small_where_one_shuffle_cannot_make_enough_of_them(spark, monkeypatch):
+    grow, group_suffixes = suffix_trees._grow, 400
+
+    def grow_if_it_fits(alphabet, path):
+        if len(path) >= 2 * group_suffixes:
+            raise MemoryError(f"A group of {len(path)} suffixes")
+        return grow(alphabet, path)
+
+    monkeypatch.setattr(suffix_trees, "_grow", grow_if_it_fits)
+    monkeypatch.setattr(suffix_trees, "MOST_GROUPS", 16)
+    rows = [*patchwork(0)[:30], (80, "same " * 300), (81, "same " * 300)]
+    expected = list(plain_removal(rows, 13))
+    assert sum(n_words - 12 for doc_id, n_words, *_ in expected if doc_id is not None) > 16 * group_suffixes
+    cleaned = remove_repeated_substrings(documents(spark, rows), 13, group_suffixes).collect()
+    found = [(row.doc_id, row.n_words, row.n_removed, row.text.split()) for row in cleaned]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
 def test_windows_that_only_share_a_path_are_told_apart(spark):
     stem = prose(0, 12)
     rows = [(number, f"{stem} end{number % 100}") for number in range(200)]
@@ -67,7 +86,7 @@ def test_common_words_get_longer_prefixes_so_that_every_group_fits(spark):
     texts = [" ".join(draw.choices(["the", "of", "rare", "words"], [12, 4, 1, 1], k=400)) for _ in range(100)]
     corpus = numbered(spark, texts).select(F.col("doc_id").alias("doc"), F.col("text").cast("binary"))
     alphabet = Alphabet.for_window(13)
-    groups = plan_groups(corpus, alphabet, group_suffixes=150)
+    groups = plan_groups(corpus, alphabet.leaves, alphabet, group_suffixes=150)
     paths = np.concatenate([leaves.path for leaves in alphabet.leaves(corpus.toArrow().to_batches())])
     sizes = np.bincount(np.searchsorted(groups.borders, paths[~np.isin(paths, groups.crowded)], "right"))
     assert len(paths) == 100 * 388 and sizes.max() < 300
