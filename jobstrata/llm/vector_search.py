@@ -4,7 +4,9 @@ The file holds, for every component, only the number of the cell that it falls i
 both sides, which rules out nearly all vectors. The others are read exactly in order of the lower bound of their
 distance, here the upper bound of their score, until no unread one can beat the k-th result.
 
-Blocks of the file meet blocks of the queries, so neither is ever gathered or broadcast.
+Blocks of the file meet blocks of the queries, so neither is ever gathered or broadcast. The file is scanned in waves
+of growing size, and each query takes the score that it is already sure of into the next. Its candidates thus grow with
+the logarithm of the number of blocks.
 """
 
 import math
@@ -15,18 +17,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobstrata.llm.frames import stored
 from jobstrata.llm.tasks import expand
 from jobstrata.operators.salting import lookup
-from jobstrata.session import shuffle_partitions
+from jobstrata.session import no_rows, shuffle_partitions
 
 COMPONENTS_PER_BLOCK = 1 << 20
 FEWEST_QUERIES_PER_BLOCK = 256
 BOUNDS_PER_STEP = 1 << 20
-READ_GROWTH = 8
+SCAN_GROWTH = READ_GROWTH = 8
 
 _FILE = "ids array<long>, cells binary, lows array<long>, highs array<long>"
+_BOUNDS = pa.schema(dict.fromkeys(["query_id", "vec_id", "low", "high"], pa.int64()))
+_LOWEST = np.iinfo(np.int64).min
 
 
 def integer_vectors(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -54,8 +59,7 @@ def exact_top_k(
         raise ValueError("Ask for at least one result, and for 1 to 256 cells")
     # Of equal vectors only the first k can win, or one more where the query is among them.
     contenders = _ranked(vectors, "vector", F.col("vec_id"), k + 1).drop("rank")
-    bounded = stored(_scan(contenders, _size(vectors), queries, k, cells, block_components))
-    unread = _may_beat(bounded, _ranked(bounded, "query_id", _standing("low"), k), "low", k)
+    unread = _scan(contenders, _size(vectors), queries, k, cells, block_components)
     unread = stored(_ranked(unread, "query_id", _standing("high")).withColumnRenamed("rank", "turn"))
 
     asked = queries.select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"))
@@ -91,26 +95,33 @@ def _block_of(blocks: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(blocks))
 
 
-def _each_of(blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1)))
+def _each_of(blocks: range) -> Column:
+    return F.explode(F.sequence(F.lit(blocks[0]).cast("long"), F.lit(blocks[-1])))
 
 
 def _scan(vectors: DataFrame, size: tuple[int, int], queries: DataFrame, k: int, cells: int, most: int) -> DataFrame:
-    """The vectors that their own block cannot rule out for a query, with a ``low`` and ``high`` bound of the score."""
+    """The vectors that the file cannot rule out for a query, with a ``low`` and ``high`` bound of the score."""
     blocks = size[1] // most + 1
     n_queries, query_components = _size(queries)
     to_fill_tasks = min(shuffle_partitions(queries.sparkSession) // blocks, n_queries // FEWEST_QUERIES_PER_BLOCK)
     query_blocks = max(query_components // most + 1, to_fill_tasks)
 
-    file = stored(approximation_file(vectors, blocks, cells)).withColumn("query_block", _each_of(query_blocks))
-    asked = queries.select("vec_id", "vector", _block_of(query_blocks).alias("query_block"))
-    asked = asked.withColumn("block", _each_of(blocks))
-    tiles = file.groupBy("block", "query_block").cogroup(asked.groupBy("block", "query_block"))
-    schema = pa.schema(dict.fromkeys(["query_id", "vec_id", "low", "high"], pa.int64()))
-    return tiles.applyInArrow(
-        lambda block, rows: pa.Table.from_batches(_bound_scores(block, rows, k), schema),
-        ", ".join(f"{name} long" for name in schema.names),
-    )
+    file = stored(approximation_file(vectors, blocks, cells)).withColumn("query_block", _each_of(range(query_blocks)))
+    asked = queries.select(F.col("vec_id").alias("query_id"), "vector", _block_of(query_blocks).alias("query_block"))
+    schema = from_arrow_schema(_BOUNDS)
+    bounded, wave = no_rows(queries.sparkSession, schema), range(min(SCAN_GROWTH, blocks))
+    while True:
+        leaders = _ranked(bounded, "query_id", _standing("low"), k)
+        candidates = _may_beat(bounded, leaders, "low", k)
+        if not wave:
+            return candidates
+        bars = leaders.where(F.col("rank") == k).select("query_id", F.col("low").alias("bar"))
+        barred = asked.join(bars, "query_id", "left").withColumn("block", _each_of(wave))
+        due = file.where(F.col("block").between(wave[0], wave[-1]))
+        tiles = due.groupBy("block", "query_block").cogroup(barred.groupBy("block", "query_block"))
+        found = tiles.applyInArrow(lambda block, rows: pa.Table.from_batches(_bounds(block, rows, k), _BOUNDS), schema)
+        bounded = stored(candidates.unionByName(found))
+        wave = range(wave.stop, min(wave.stop * SCAN_GROWTH, blocks))
 
 
 def _standing(score: str) -> Column:
@@ -151,35 +162,56 @@ def _approximate(rows: pa.Table, cells: int) -> pa.Table:
     return pa.Table.from_pylist([block | {"lows": lows.ravel(), "highs": highs.ravel()}])
 
 
-def _bound_scores(block: pa.Table, queries: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+def _bounds(block: pa.Table, queries: pa.Table, k: int) -> Iterator[pa.RecordBatch]:
+    """Bounds every score from above, and from below only those that reach their query's ``bar``."""
     if not len(block) or not len(queries):
         return
+    ids, query_ids = pc.list_flatten(block["ids"]).to_numpy(), queries["query_id"].to_numpy()
+    bars = queries["bar"].fill_null(_LOWEST).to_numpy()
+    edges, for_low, for_high = _factors(block, queries["vector"])
+
+    steps = min(math.ceil(len(queries) * len(ids) / BOUNDS_PER_STEP), len(queries))
+    for step in np.array_split(np.arange(len(queries)), steps):
+        high = for_high[step] @ edges.T
+        bar = np.maximum(bars[step], _sure_score(edges, for_low[step], high, k + 1))[:, None]
+        close = np.flatnonzero((high >= bar.astype(high.dtype)).any(axis=0))
+        low, high = (for_low[step] @ edges[close].T).astype(np.int64), high[:, close].astype(np.int64)
+        is_own = query_ids[step, None] == ids[close]
+        query, found = pairs = np.nonzero(_survivors(low, high, is_own, k) & (high >= bar))
+        yield pa.record_batch([query_ids[step][query], ids[close][found], low[pairs], high[pairs]], _BOUNDS)
+
+
+def _factors(block: pa.Table, queries: pa.ChunkedArray) -> list[np.ndarray]:
+    """Each vector's cell edges, and the two forms of each query whose products with them are the bounds."""
     ids, lows, highs = (pc.list_flatten(block[name]).to_numpy() for name in ("ids", "lows", "highs"))
     codes = np.frombuffer(block["cells"][0].as_py(), np.uint8).reshape(-1, len(ids))
-    lows, highs = (np.take_along_axis(edges.reshape(len(codes), -1), codes, axis=1) for edges in (lows, highs))
-    query_ids, asked = queries["vec_id"].to_numpy(), _matrix(queries["vector"], len(codes))[:, : len(codes)]
+    lows, highs = (np.take_along_axis(edges.reshape(len(codes), -1), codes, axis=1).T for edges in (lows, highs))
+    asked = _matrix(queries, len(codes))[:, : len(codes)]
 
     largest = np.abs(asked, dtype=float).sum(axis=1).max() * max(-float(lows.min()), float(highs.max()))
     if largest >= 2**61:
         raise OverflowError("Inner products of these vectors may not fit in a long; use a smaller scale")
-    # Doubles multiply much faster, and are exact for whole numbers of this size.
-    number = np.float64 if largest < 2**51 else np.int64
-    asked, sums, widths = asked.astype(number), (lows + highs).astype(number), (highs - lows).astype(number)
+    # Floats multiply much faster, and are exact for whole numbers of these sizes.
+    number = np.float32 if largest < 2**23 else np.float64 if largest < 2**52 else np.int64
+    positive, negative = np.maximum(asked, 0), np.minimum(asked, 0)
+    halves = ((lows, highs), (positive, negative), (negative, positive))
+    return [np.ascontiguousarray(np.hstack(pair), number) for pair in halves]
 
-    for step in np.array_split(np.arange(len(asked)), math.ceil(len(asked) * len(ids) / BOUNDS_PER_STEP)):
-        middle, slack = asked[step] @ sums, np.abs(asked[step]) @ widths
-        low, high = (middle - slack).astype(np.int64) >> 1, (middle + slack).astype(np.int64) >> 1
-        query, found = pairs = np.nonzero(_survivors(low, high, query_ids[step, None] == ids, k))
-        yield pa.record_batch(
-            {"query_id": query_ids[step][query], "vec_id": ids[found], "low": low[pairs], "high": high[pairs]}
-        )
+
+def _sure_score(edges: np.ndarray, for_low: np.ndarray, high: np.ndarray, count: int) -> np.ndarray:
+    """Per query, a score that ``count`` vectors reach, judged by the most promising one in each of so many slices."""
+    if len(edges) < count:
+        return np.full(len(high), _LOWEST)
+    width = len(edges) // count
+    promising = high[:, : count * width].reshape(-1, count, width).argmax(axis=2) + width * np.arange(count)
+    return np.partition(for_low @ edges[np.unique(promising)].T, -count, axis=1)[:, -count].astype(np.int64)
 
 
 def _survivors(low: np.ndarray, high: np.ndarray, is_own: np.ndarray, k: int) -> np.ndarray:
     """Marks, per query, the vectors that no ``k`` others are sure to beat. Vectors are in order of id."""
     if low.shape[1] <= k:
         return ~is_own
-    low = np.where(is_own, np.iinfo(np.int64).min, low)
+    low = np.where(is_own, _LOWEST, low)
     bar = np.partition(low, -k, axis=1)[:, [-k]]
     is_sure = low >= bar
     wins_ties = np.cumsum(is_sure, axis=1, dtype=np.int32) - is_sure < k

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from jobstrata.llm import vector_search
+from jobstrata.llm.frames import stored
 from jobstrata.llm.vector_search import exact_top_k, integer_vectors
 from jobstrata.operators.salting import lookup
 from tests.tables import frame
@@ -24,7 +25,10 @@ def search(spark, vectors, queries, k, **options):
     return sorted(map(tuple, exact_top_k(rows, rows.where(rows.vec_id.isin(*queries)), k, **options).collect()))
 
 
-@pytest.mark.parametrize(("cells", "block_components", "reach"), [(256, 1 << 20, 100), (3, 700, 3), (16, 2_000, 10**8)])
+@pytest.mark.parametrize(
+    ("cells", "block_components", "reach"),
+    [(256, 1 << 20, 100), (3, 700, 3), (16, 2_000, 10**8), (256, 80, 1), (8, 300, 10**5)],
+)
 def test_results_are_exact_with_copies_ties_and_ragged_vectors(spark, cells, block_components, reach):
     draw = random.Random(cells)
     made = [[draw.randint(-reach, reach) for _ in range(8)] for _ in range(400)]
@@ -55,6 +59,21 @@ def test_few_vectors_are_read_exactly(spark, monkeypatch):
     assert sum(reads) < 10 * 20
 
 
+def test_later_blocks_give_only_what_can_beat_the_earlier_ones(spark, monkeypatch):
+    candidates = []
+
+    def counted_stored(rows):
+        rows = stored(rows)
+        candidates.append(rows.count() if "high" in rows.columns else 0)
+        return rows
+
+    monkeypatch.setattr(vector_search, "stored", counted_stored)
+    draw, blocks = random.Random(0), 200
+    vectors = {number: [round(draw.gauss(0, 30)) for _ in range(8)] for number in range(20 * blocks)}
+    assert search(spark, vectors, range(10), 5, block_components=20 * 8) == list(brute_force(vectors, range(10), 5))
+    assert max(candidates) < 10 * 5 * blocks / 10
+
+
 def test_unusable_embeddings_take_no_part(spark):
     embeddings = [[0.5, -0.001], None, [1.0, None], [math.nan], [-math.inf], []]
     rows = [*enumerate(embeddings), (0, embeddings[0]), (0, [0.25]), (None, [1.0])]
