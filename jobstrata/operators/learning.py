@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, Model
@@ -52,7 +51,6 @@ def cross_predict(
     """
     hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=feature_slots, binary=True)
     rows = materialise(hasher.transform(examples).drop("tokens"))
-    kept = [name for name in examples.columns if name != "tokens"]
     fold, sizes = _deal(rows)
     training_rows = [sum(sizes.values()) - sizes.get(held_out, 0) for held_out in range(FOLDS)]
     best_trained = training_rows.index(max(training_rows))
@@ -68,15 +66,16 @@ def cross_predict(
         model.save(f"{folder}/fold-{held_out}")
         return type(model).load(f"{folder}/fold-{held_out}")
 
-    def predict(held_out: int, model: Model | None) -> DataFrame:
-        part = rows.where(F.coalesce(fold, F.lit(best_trained)) == held_out)
-        if model is None:
-            return part.select(*kept, F.lit(fallback).cast("double").alias("predicted"))
-        return model.transform(part).select(*kept, prediction.alias("predicted"))
-
     with ThreadPoolExecutor(FOLDS) as pool:
         fitting = [pool.submit(inheritable_thread_target(rows.sparkSession)(fit), number) for number in range(FOLDS)]
-    return reduce(DataFrame.union, (predict(held_out, done.result()) for held_out, done in enumerate(fitting)))
+
+    # The models are chained, so that one pass gives each row the prediction of its own fold's.
+    scored = rows.withColumn("predicted", F.lit(fallback).cast("double"))
+    for held_out, done in enumerate(fitting):
+        if model := done.result():
+            own = F.when(F.coalesce(fold, F.lit(best_trained)) == held_out, prediction).otherwise(F.col("predicted"))
+            scored = model.transform(scored).select(*rows.columns, own.alias("predicted"))
+    return scored.drop("features")
 
 
 def _deal(rows: DataFrame) -> tuple[Column, dict[int, int]]:

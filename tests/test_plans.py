@@ -63,3 +63,7 @@ def test_reports_leave_long_texts_unread(spark, odd_dir, name):
 )
 def test_joins_in_time_and_in_text_are_on_keys(spark, odd_dir, name):
     assert not re.search("CartesianProduct|NestedLoop", plan(JOBS[name](spark, odd_dir)))
+
+
+def test_the_models_of_all_folds_score_in_one_pass(spark, odd_dir):
+    assert plan(JOBS["remote_classifier"](spark, odd_dir)).count("Scan ExistingRDD") == 1
