@@ -9,13 +9,13 @@ chain needs only logarithmically many steps, each cheaper than the one before.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobstrata.operators.salting import lookup, with_group_totals
+from jobstrata.operators.salting import lookup, with_measured_totals
 from jobstrata.storage.workspace import materialise
 
 
 def star_links(members: DataFrame, group: str, node: str) -> DataFrame:
     """Links (``a``, ``b``) from each group's least node to its others: as connected as all pairs, but linear."""
-    centred = with_group_totals(members, [group], node, centre=(F.min, node))
+    centred = with_measured_totals(members, [group], node, centre=(F.min, node))
     return centred.select(F.col("centre").alias("a"), F.col(node).alias("b")).where(F.col("a") != F.col("b"))
 
 
@@ -51,6 +51,6 @@ def _ends(links: DataFrame, step: int) -> DataFrame:
 
 
 def _contract(ends: DataFrame) -> DataFrame:
-    renamed = with_group_totals(ends, ["node"], "link", chosen=(F.min, "choice"))
+    renamed = with_measured_totals(ends, ["node"], "link", chosen=(F.min, "choice"))
     links = renamed.groupBy("link").agg(F.min("chosen.name").alias("a"), F.max("chosen.name").alias("b"))
     return links.where(F.col("a") != F.col("b")).select("a", "b").distinct()

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from jobstrata.operators.dedupe import first_per_key
-from jobstrata.session import setting, shuffle_partitions
+from jobstrata.session import shuffle_partitions, smallest_block
 from jobstrata.storage.workspace import materialise
 
-SMALLEST_BLOCK = 10_000
 BLOCKS_PER_PARTITION = 16
 MOST_BLOCKS = 50_000
 DRAWS_PER_BLOCK = 8
@@ -87,8 +86,7 @@ class KeyOrder:
         self.keys = keys
         self.order = order
         spark, size = like.sparkSession, like.count()
-        smallest = int(setting(spark, "smallestBlock") or SMALLEST_BLOCK)
-        blocks = min(size // smallest, BLOCKS_PER_PARTITION * shuffle_partitions(spark), MOST_BLOCKS)
+        blocks = min(size // smallest_block(spark), BLOCKS_PER_PARTITION * shuffle_partitions(spark), MOST_BLOCKS)
         self._most_cuts = 2 * blocks
         self._cuts: DataFrame | None = None
         self._copies_fill_a_block = False

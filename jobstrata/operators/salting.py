@@ -10,10 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobstrata.session import setting, shuffle_partitions
+from jobstrata.session import setting, shuffle_partitions, smallest_block
 
 SLICES_PER_PARTITION = 8
 BROADCAST_BYTES = 8 << 20
+# A group counts as large from so many sampled rows on, and at most so many large groups are named in a plan.
+DRAWS_PER_LARGE_GROUP, MOST_LARGE_GROUPS = 32, 1_000
 
 Total = tuple[Callable[[Column | str], Column], Column | str]
 
@@ -31,6 +33,25 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **to
     return salted.join(whole.hint("merge"), [*keys, "_slice"]).drop("_slice")
 
 
+def with_measured_totals(rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Total) -> DataFrame:
+    """Like :func:`with_group_totals`, but salts only the groups that a sample shows to be large.
+
+    The others take one shuffle and a window. If large groups are too many to name, all are salted. The sample affects
+    only speed, never the result. It reads ``rows`` once more, so they should be cheap to read.
+    """
+    group = F.xxhash64(*keys)
+    drawn = rows.sample(min(DRAWS_PER_LARGE_GROUP / smallest_block(rows.sparkSession), 1.0), seed=0)
+    sizes = drawn.groupBy(group).count().where(F.col("count") >= DRAWS_PER_LARGE_GROUP)
+    large = [row[0] for row in sizes.limit(MOST_LARGE_GROUPS + 1).collect()]
+    if len(large) > MOST_LARGE_GROUPS:
+        return with_group_totals(rows, keys, spread_by, **totals).select(*rows.columns, *totals)
+    windows = {name: fold(value).over(Window.partitionBy(*keys)) for name, (fold, value) in totals.items()}
+    if not large:
+        return rows.withColumns(windows)
+    salted = with_group_totals(rows.where(group.isin(large)), keys, spread_by, **totals)
+    return rows.where(~group.isin(large)).withColumns(windows).unionByName(salted)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """Left-joins ``table``, which has one row per key, copying its rows only to the slices that ask for them."""
     salted = _salted(rows, spread_by)

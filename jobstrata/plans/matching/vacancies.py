@@ -7,7 +7,7 @@ from jobstrata.functions.text import comparison_form, trimmed_or_null
 from jobstrata.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND, micros_between, parse_iso
 from jobstrata.operators.components import connected_components, star_links
 from jobstrata.operators.ordered import remaining_min, running_max, scan_in_order
-from jobstrata.operators.salting import with_group_totals
+from jobstrata.operators.salting import with_measured_totals
 from jobstrata.sources.json_files import latest_adverts
 from jobstrata.sources.tables import read_table
 from jobstrata.storage.workspace import materialise
@@ -27,8 +27,8 @@ def repost_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     components = connected_components(star_links(complete, "trait", "id")).withColumnRenamed("node", "id")
 
     jobs = gold.select("id", "published").join(components, "id", "left")
-    return with_group_totals(
-        jobs.withColumn("component", F.coalesce("component", "id")),
+    return with_measured_totals(
+        materialise(jobs.withColumn("component", F.coalesce("component", "id"))),
         ["component"],
         spread_by="id",
         cluster_id=(F.min, "id"),

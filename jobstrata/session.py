@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType
 
 from jobstrata.functions.sharing import as_columns
 
+SMALLEST_BLOCK = 10_000
+
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -47,6 +49,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def smallest_block(spark: SparkSession) -> int:
+    """The fewest rows worth splitting off a large key."""
+    return int(setting(spark, "smallestBlock") or SMALLEST_BLOCK)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
     return spark.range(0).limit(0).select(as_columns(F.lit(None).cast(schema)))

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from jobstrata.operators import ordered
+from jobstrata.operators import ordered, salting
 from jobstrata.operators.components import connected_components
 from jobstrata.operators.quantiles import interpolated, nearest_rank, ranked_values
-from jobstrata.operators.salting import fits_broadcast, lookup, with_group_totals
+from jobstrata.operators.salting import fits_broadcast, lookup, with_group_totals, with_measured_totals
 from jobstrata.operators.set_similarity import nearest_sets
 from jobstrata.operators.skill_sets import count_pairs
 from tests.comparing import assert_same_rows, plan
@@ -99,6 +99,19 @@ def test_salted_totals_and_lookups_equal_plain_ones(skewed):
     assert_same_rows(lookup(skewed, sizes, ["key"], "number"), skewed.join(sizes, "key", "left"))
 
 
+@pytest.mark.parametrize(
+    ("smallest_block", "most_named", "steps"),
+    [(10_000, 1_000, []), (20, 1_000, ["Union", "SortMergeJoin"]), (20, 0, ["SortMergeJoin"])],
+)
+def test_only_groups_that_measure_large_are_salted(skewed, configure, monkeypatch, smallest_block, most_named, steps):
+    configure({"spark.jobstrata.smallestBlock": smallest_block})
+    monkeypatch.setattr(salting, "MOST_LARGE_GROUPS", most_named)
+    keyed = skewed.where(F.col("key").isNotNull())
+    totals = with_measured_totals(keyed, ["key"], "number", total=(F.sum, "value"))
+    assert [step for step in ("Union", "SortMergeJoin") if step in plan(totals)] == steps
+    assert_same_rows(totals, keyed.withColumn("total", F.sum("value").over(Window.partitionBy("key"))))
+
+
 def test_a_broadcast_is_judged_by_bytes_and_not_by_rows(spark):
     assert fits_broadcast(spark.range(1_000))
     assert not fits_broadcast(spark.range(10).select(F.repeat(F.lit("x"), 1 << 20)))
