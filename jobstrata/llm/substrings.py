@@ -7,7 +7,7 @@ against the real words, a page of the source at a time, and chained into maximal
 import re
 from collections import defaultdict
 from functools import partial
-from itertools import compress, product
+from itertools import product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from jobstrata.llm.frames import fields, packed, stored, unpacked
 from jobstrata.llm.suffix_trees import deep_leaves
 from jobstrata.llm.tasks import per_row
+from jobstrata.llm.word_arrays import word_bounds
 from jobstrata.llm.words import utf8
 from jobstrata.operators.salting import lookup, with_group_totals
 
@@ -24,7 +25,6 @@ PAGE = 64
 
 _REPEAT = "start int, length int, source long, source_start int"
 _CHECKED = f"runs array<struct<{_REPEAT}>>, strays array<struct<words binary, starts array<int>>>"
-_WORD_AND_BLANKS = re.compile(rb"\S+\s*")
 
 
 def remove_repeated_substrings(docs: DataFrame, window: int = 13, group_suffixes: int = 1_000_000) -> DataFrame:
@@ -107,14 +107,16 @@ def _compare(window: int, text: bytes, ties: list[dict]) -> tuple[list, list]:
 
 
 def _cut(window: int, text: bytes, runs: list[dict] | None) -> tuple:
+    starts, _ = word_bounds(text)
     if not runs:
-        return None, len(text.split()), 0, []
-    repeats = _maximal(window, runs)
-    words = _WORD_AND_BLANKS.findall(text)
-    is_kept = np.ones(len(words), bool)
+        return None, len(starts), 0, []
+    repeats, offsets = _maximal(window, runs), np.append(starts, len(text))
+    kept, done, n_removed = [], 0, 0
     for repeat in repeats:
-        is_kept[repeat["start"] : repeat["start"] + repeat["length"]] = False
-    return b"".join(compress(words, is_kept.tolist())).rstrip(), len(words), len(words) - is_kept.sum(), repeats
+        start, end = max(repeat["start"], done), max(repeat["start"] + repeat["length"], done)
+        kept.append(text[offsets[done] : offsets[start]])
+        done, n_removed = end, n_removed + end - start
+    return b"".join([*kept, text[offsets[done] :]]).rstrip(), len(starts), n_removed, repeats
 
 
 def _maximal(window: int, runs: list[dict]) -> list[dict]:

@@ -16,7 +16,6 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 
 from jobstrata.llm.frames import stored
 from jobstrata.llm.tasks import Batches, by_text_size, expand, summed
+from jobstrata.llm.word_arrays import word_hashes
 from jobstrata.operators.salting import with_group_totals
 from jobstrata.session import shuffle_partitions
 from jobstrata.storage.workspace import job_folder
@@ -67,9 +67,8 @@ class Alphabet:
     def leaves(self, batches: Batches) -> Iterator[Leaves]:
         """The suffixes of at least ``window`` words in batches of ``doc`` and ``text``."""
         for batch in by_text_size(batches, TEXT_BYTES_PER_STEP):
-            hashes = [np.fromiter(map(crc32, text.split()), np.uint32) for text in batch["text"].to_pylist()]
-            lengths = np.fromiter(map(len, hashes), np.int64)
-            symbols = np.concatenate([*hashes, np.zeros(self.depth, np.uint32)]) % self.base
+            hashes, lengths = word_hashes(batch["text"].to_pylist())
+            symbols = np.pad(hashes % self.base, (0, self.depth)).astype(np.int64)
             path = np.zeros(lengths.sum(), np.int64)
             for level in range(self.depth):
                 path *= self.base
