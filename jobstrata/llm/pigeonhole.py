@@ -10,7 +10,7 @@ The statistics have a fixed size, and they affect only the cost, never the resul
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations
 
@@ -28,8 +28,10 @@ BITS = 64
 PROBE_COST = 20
 # A threshold that needs more probes than this is not considered.
 MOST_PROBES = 600
-# A bucket with more fingerprints is cut into square tiles, which go to different tasks.
+# A bucket with more entries or probes is cut into tiles, which go to different tasks.
 TILE_SIDE = 4096
+# Searching around a crowded bucket floods its neighbours with probes, so it is the last resort.
+FLOODING_COST = 2.0**40
 SLOT_BITS = 17
 ROWS_PER_SHARD = 500_000
 PAIRS_PER_STEP = 1 << 20
@@ -41,25 +43,30 @@ class BitPartition:
     """Some of the bits, and how crowded their values are.
 
     ``flips[d]`` has the masks of ``d`` of these bits. Values are hashed into slots: ``surplus`` is what each slot
-    holds beyond an even share, and ``even_share`` what any value would hold if the bits were uniform.
+    holds beyond an even share, and ``even_share`` what any value would hold if the bits were uniform. ``influx`` has
+    the probes that each slot gets from crowded neighbours, where there can be any.
     """
 
     mask: np.uint64
     flips: list[np.ndarray]
     surplus: np.ndarray
     even_share: float
+    influx: np.ndarray | None = None
 
     def bucket_sizes(self, values: np.ndarray) -> np.ndarray:
         """The estimated number of fingerprints that have each of these values."""
         return self.surplus[_slot(values)] + self.even_share
 
+    def probe_counts(self, values: np.ndarray) -> np.ndarray:
+        """The estimated number of fingerprints that search the bucket of each of these values."""
+        return self.bucket_sizes(values) + (0 if self.influx is None else self.influx[_slot(values)])
+
     def costs(self, fingerprints: np.ndarray, tile_side: int) -> np.ndarray:
         """Per fingerprint, the estimated probes and candidates at the thresholds -1, 0, 1 and so on."""
         values = fingerprints & self.mask
         rings = [(self.bucket_sizes(values[:, None] ^ flips) + PROBE_COST).sum(axis=1) for flips in self.flips]
         costs = np.cumsum(np.column_stack([np.zeros(len(values)), *rings]), axis=1)
-        # A crowded bucket would flood its neighbours, which may be too small to be tiled, with probes.
-        costs[self.bucket_sizes(values) > tile_side, 2:] = np.inf
+        costs[self.bucket_sizes(values) > tile_side, 2:] += FLOODING_COST
         return costs
 
 
@@ -72,7 +79,7 @@ def hamming_links(fingerprints: DataFrame, distance: int, tile_side: int = TILE_
     if not 0 <= distance < BITS:
         raise ValueError(f"The distance must be from 0 to {BITS - 1} bits")
     size = fingerprints.count()
-    partitions = _measured_partitions(fingerprints, size, distance)
+    partitions = _measured_partitions(fingerprints, size, distance, tile_side)
     deal = partial(_entries_and_probes, partitions, distance, tile_side)
     rows = fingerprints.mapInArrow(lambda batches: deal(batches), "tile long, fingerprint long, is_probe boolean")
     shards = max(2 * len(partitions) * size // ROWS_PER_SHARD, 4 * shuffle_partitions(rows.sparkSession))
@@ -132,14 +139,14 @@ def group_correlated_bits(covariance: np.ndarray, widths: list[int]) -> list[lis
     return groups
 
 
-def _measured_partitions(fingerprints: DataFrame, size: int, distance: int) -> list[BitPartition]:
-    """Chooses the partitions and counts their values, each in one pass over all fingerprints."""
+def _measured_partitions(fingerprints: DataFrame, size: int, distance: int, tile_side: int) -> list[BitPartition]:
+    """Chooses the partitions and counts their values and their influx, each in one pass over all fingerprints."""
     together = summed(fingerprints, _count_bit_pairs, BITS * BITS).reshape(BITS, BITS) / max(size, 1)
     covariance = together - np.outer(np.diag(together), np.diag(together))
     groups = group_correlated_bits(covariance, partition_widths(size, distance))
     masks = [_masks(bits, len(bits))[0] for bits in groups]
     counts = summed(fingerprints, partial(_count_values, masks), len(masks) << SLOT_BITS).reshape(len(masks), -1)
-    return [
+    partitions = [
         BitPartition(
             mask,
             flips=[_masks(bits, flipped) for flipped in range(len(_ring_sizes(len(bits), distance)))],
@@ -148,6 +155,12 @@ def _measured_partitions(fingerprints: DataFrame, size: int, distance: int) -> l
         )
         for bits, mask, slots in zip(groups, masks, counts)
     ]
+    if len(partitions) > distance:
+        # Thresholds of 0 are valid then, so no fingerprint has to search around a crowded bucket.
+        return partitions
+    influx = summed(fingerprints, partial(_count_influx, partitions, distance, tile_side), counts.size)
+    influx = influx.reshape(counts.shape).astype(np.float32)
+    return [replace(part, influx=slots) for part, slots in zip(partitions, influx)]
 
 
 def _ring_sizes(width: int, distance: int) -> list[int]:
@@ -186,11 +199,32 @@ def _count_values(masks: list[np.uint64], batches: Batches) -> Iterator[np.ndarr
         yield np.concatenate([np.bincount(_slot(fingerprints & mask), minlength=1 << SLOT_BITS) for mask in masks])
 
 
+def _count_influx(
+    partitions: list[BitPartition], distance: int, tile_side: int, batches: Batches
+) -> Iterator[np.ndarray]:
+    for fingerprints in _unsigned(batches):
+        influx = np.zeros((len(partitions), 1 << SLOT_BITS), np.int64)
+        thresholds = _thresholds(partitions, distance, tile_side, fingerprints)
+        for part, threshold, slots in zip(partitions, thresholds, influx):
+            values = fingerprints & part.mask
+            crowded = part.bucket_sizes(values) > tile_side
+            for flipped, flips in enumerate(part.flips[1:], start=1):
+                np.add.at(slots, _slot(values[crowded & (threshold >= flipped), None] ^ flips), 1)
+        yield influx.ravel()
+
+
+def _thresholds(partitions: list[BitPartition], distance: int, tile_side: int, fingerprints: np.ndarray) -> np.ndarray:
+    """The thresholds of the fingerprints, one row per partition."""
+    thresholds, costs = allocate_thresholds([part.costs(fingerprints, tile_side) for part in partitions], distance)
+    if not np.isfinite(costs).all():
+        raise ValueError(f"No thresholds of {len(partitions)} partitions cover a distance of {distance} bits")
+    return thresholds.T
+
+
 def _entries_and_probes(partitions: list[BitPartition], distance: int, tile_side: int, batches: Batches) -> Batches:
     """Files every fingerprint in its own bucket of each partition, and sends it to the buckets it must search."""
     for fingerprints in _unsigned(batches):
-        thresholds, _ = allocate_thresholds([part.costs(fingerprints, tile_side) for part in partitions], distance)
-        for part, threshold in zip(partitions, thresholds.T):
+        for part, threshold in zip(partitions, _thresholds(partitions, distance, tile_side, fingerprints)):
             yield _to_tiles(part, tile_side, fingerprints & part.mask, fingerprints, is_probe=False)
             for flipped, flips in enumerate(part.flips[: threshold.max() + 1]):
                 asking = fingerprints[threshold >= flipped]
@@ -202,11 +236,13 @@ def _to_tiles(
     part: BitPartition, tile_side: int, values: np.ndarray, fingerprints: np.ndarray, is_probe: bool
 ) -> pa.RecordBatch:
     """An entry goes to one row of its bucket's tiles and a probe to one column, so that the two meet once."""
-    sides = (part.bucket_sizes(values) // tile_side).astype(np.int64) + 1
-    at, along = expand(sides)
-    own = (_scrambled(fingerprints[at]) >> 32).view(np.int64) % sides[at]
+    rows = (part.bucket_sizes(values) // tile_side).astype(np.int64) + 1
+    columns = (part.probe_counts(values) // tile_side).astype(np.int64) + 1
+    copies, choices = (rows, columns) if is_probe else (columns, rows)
+    at, along = expand(copies)
+    own = (_scrambled(fingerprints[at]) >> 32).view(np.int64) % choices[at]
     row, column = (along, own) if is_probe else (own, along)
-    tile = _scrambled(values[at] | ~part.mask).view(np.int64) + row * sides[at] + column
+    tile = _scrambled(values[at] | ~part.mask).view(np.int64) + row * columns[at] + column
     return pa.record_batch(
         {"tile": tile, "fingerprint": fingerprints[at].view(np.int64), "is_probe": np.full(len(at), is_probe)}
     )

@@ -4,6 +4,7 @@ import random
 from itertools import combinations, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,7 +60,7 @@ def test_a_bit_is_set_if_over_half_of_the_shingles_have_it(spark, text, shingles
 
 @pytest.mark.parametrize(
     ("distance", "tile_side", "widths"),
-    [(2, 4096, None), (2, 16, None), (2, 4096, [32, 32]), (5, 64, None), (0, 9, None)],
+    [(2, 4096, None), (2, 16, None), (2, 4096, [32, 32]), (2, 16, [32, 32]), (5, 64, None), (0, 9, None)],
 )
 def test_links_connect_what_all_near_pairs_do(spark, monkeypatch, distance, tile_side, widths):
     if widths:
@@ -70,6 +71,30 @@ def test_links_connect_what_all_near_pairs_do(spark, monkeypatch, distance, tile
     assert least_reachable(links) == least_reachable(pairs)
 
 
+def test_a_fingerprint_crowded_in_every_partition_keeps_its_links(spark, monkeypatch):
+    monkeypatch.setattr(pigeonhole, "group_correlated_bits", lambda *_: [list(range(32)), list(range(32, 64))])
+    core = 2**63 - 1
+    values = [core, *(core ^ 1 << bit for bit in range(63))]
+    links = hamming_links(frame(spark, "fingerprint long", zip(values)), 2, tile_side=16).collect()
+    assert least_reachable(links) == dict.fromkeys(values, min(values))
+
+
+def test_the_probes_of_a_crowded_bucket_are_spread_over_its_neighbours_tiles(spark, monkeypatch):
+    monkeypatch.setattr(pigeonhole, "group_correlated_bits", lambda *_: [list(range(32)), list(range(32, 64))])
+    halves = random.Random(0).sample(range(2**31), 100)
+    values = frame(spark, "fingerprint long", [(high << 32 | low,) for high, low in product(halves, halves)])
+    partitions = pigeonhole._measured_partitions(values, 100 * 100, 2, 16)
+    dealt = pigeonhole._entries_and_probes(partitions, 2, 16, values.toArrow().to_batches())
+    tiles = np.concatenate([batch["tile"].filter(batch["is_probe"]).to_numpy() for batch in dealt])
+    assert np.unique(tiles, return_counts=True)[1].max() < 3 * 16
+
+
+def test_thresholds_that_cannot_cover_the_distance_are_refused():
+    narrow = pigeonhole.BitPartition(np.uint64(1), [np.zeros(1, np.uint64)], np.zeros(1 << pigeonhole.SLOT_BITS), 1)
+    with pytest.raises(ValueError, match="No thresholds"):
+        list(pigeonhole._entries_and_probes([narrow], 2, 16, [pa.record_batch({"fingerprint": [1]})]))
+
+
 def test_thresholds_are_the_cheapest_valid_ones():
     draw = np.random.default_rng(0)
     costs = [np.cumsum(draw.pareto(1, (50, options)) * (np.arange(options) > 0), axis=1) for options in (5, 3, 2)]
