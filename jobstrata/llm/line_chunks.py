@@ -3,6 +3,8 @@
 A hash rolls over the hashes of a text's lines, and a chunk starts wherever it has a local minimum. Boundaries thus
 depend on nearby lines only: a shared block is cut alike wherever it stands, apart from its two ends. Chunks are first
 matched by hash, and only those that match have their bytes compared.
+
+Only lines with a word are hashed and counted. Blank lines go with the line before, or else with the first chunk.
 """
 
 from dataclasses import dataclass
@@ -23,7 +25,7 @@ _WORDS_ON_TWO_LINES = r"\S[^\S\n]*+\n\s*+\S"
 class Chunking:
     """The rolling hash covers ``window`` lines, and a minimum must beat ``radius`` neighbours on either side.
 
-    Chunks then have at least ``radius + 1`` lines, if the text has, and ``2 * radius + 1`` on average.
+    Chunks then have at least ``radius + 1`` lines with a word, if the text has, and ``2 * radius + 1`` on average.
     """
 
     window: int = 2
@@ -39,8 +41,11 @@ class Chunking:
         return let(F.split(text, "\n"), lambda lines: let(self._starts(lines), lambda starts: cut(lines, starts)))
 
     def _starts(self, lines: Column) -> Column:
-        rolling = let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolled)
-        return let(rolling, lambda hashes: F.filter(_places(hashes), lambda at: (at == 0) | self._is_cut(hashes, at)))
+        def cuts(worded: Column) -> Column:
+            rolling = let(F.transform(worded, lambda place: F.xxhash64(lines[place])), self._rolled)
+            return let(rolling, lambda hashes: F.filter(worded, lambda _, at: self._is_cut(hashes, at)))
+
+        return F.array_prepend(let(F.filter(_places(lines), lambda at: lines[at].rlike(r"\S")), cuts), 0)
 
     def _rolled(self, hashes: Column) -> Column:
         """A cyclic polynomial: each hash in the window is rotated by its age."""

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -16,9 +17,10 @@ from tests.llm.corpus import column, documents, numbered, prose, rows_of, sample
 
 def plain_chunks(text):
     lines = text.split("\n")
-    hashes = [xxh64_intdigest(line.encode(), 42) for line in lines]
+    worded = [at for at, line in enumerate(lines) if line.encode().split()]
+    hashes = [xxh64_intdigest(lines[at].encode(), 42) for at in worded]
     rolling = [(own ^ before << 1 ^ before >> 63 ^ 1 << 63) % 2**64 for before, own in zip([0, *hashes], hashes)]
-    cuts = [at for at in range(2, len(lines) - 1) if rolling[at] < min(rolling[at - 1], rolling[at + 1])]
+    cuts = [worded[at] for at in range(2, len(worded) - 1) if rolling[at] < min(rolling[at - 1], rolling[at + 1])]
     return [lines[start:end] for start, end in zip([0, *cuts], [*cuts, len(lines)])]
 
 
@@ -64,6 +66,22 @@ def test_a_shared_block_is_found_at_any_shift(spark):
         assert row["text"].startswith(prose(shift, 10 * shift)) and row["text"].endswith(prose(50 + shift))
 
 
+@pytest.mark.parametrize("gap", ["\n\n", "\r\n \t\r\n\r\n"])
+def test_a_copy_with_blank_lines_between_its_paragraphs_becomes_empty(spark, gap):
+    texts = [prose(lines, 10 * lines).replace("\n", gap) for lines in range(2, 30)]
+    texts += [f"\n{prose(50 + lines, 10 * lines)}\n".replace("\n", gap) for lines in range(2, 30)]
+    assert column(remove_repeated_chunks(numbered(spark, texts * 2)), "text") == texts + [""] * len(texts)
+
+
+def test_blank_lines_do_not_change_what_goes_of_a_shared_block(spark):
+    block = prose(99, 400)
+    texts = [f"{prose(shift, 10 * shift)}\n{block}\n{prose(50 + shift)}" for shift in range(1, 9)]
+    dense = column(remove_repeated_chunks(numbered(spark, texts)), "text")
+    spaced = column(remove_repeated_chunks(numbered(spark, [text.replace("\n", "\n\n") for text in texts])), "text")
+    assert spaced == [text.replace("\n", "\n\n") for text in dense]
+    assert not any(line in text for line in block.split("\n")[8:-8] for text in spaced[1:])
+
+
 def test_copies_nulls_and_single_lines(spark):
     rows = [(1, "a\nb"), (1, "a\nb"), (2, "a\nb"), (3, "one line\n"), (4, "one line\n"), (5, None), (None, "a\nb")]
     cleaned = remove_repeated_chunks(documents(spark, rows))
