@@ -5,8 +5,8 @@ carries ``-log p(c)`` bits of information, and a term t discloses ``log p(c | t)
 mutual information. A term that discloses too large a share of any protected entity is replaced by its nearest
 generalisation that does not, or else removed.
 
-Probabilities are shares of all documents. A term occurs with an entity if it stands near a mention. Documents with the
-same surroundings of a mention count once there, so that copying a page is no evidence against other pages.
+Probabilities are shares of the distinct texts, so that copying a page neither masks nor unmasks anything. A term occurs
+with an entity if it stands near a mention.
 """
 
 import re
@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 
 from jobstrata.llm.frames import fields, packed, stored, unpacked
 from jobstrata.llm.identifiers import Span, find_identifiers, identity
-from jobstrata.llm.tasks import Batches, per_row
+from jobstrata.llm.tasks import Batches, per_batch, per_row
 from jobstrata.llm.words import utf8
 from jobstrata.operators.salting import lookup, with_group_totals
 from jobstrata.storage.workspace import materialise
@@ -46,8 +46,8 @@ class Policy:
     """What is protected, and how strictly. A term is a run of letters and digits, in lower case.
 
     All identifiers are protected, and so are the terms in ``protected``. A term is revealing if it discloses
-    ``max_disclosure`` or more of an entity's bits, on the evidence of at least ``min_support`` different surroundings,
-    which reach ``context_terms`` to either side. With less evidence it must disclose all of them, as a surname does
+    ``max_disclosure`` or more of an entity's bits, on the evidence of at least ``min_support`` different texts,
+    within ``context_terms`` of a mention. With less evidence it must disclose all of them, as a surname does
     that occurs nowhere but beside one address.
 
     ``taxonomy`` maps a term to a broader one, which may have one in turn. Any other term is generalised to its first
@@ -88,10 +88,11 @@ def sanitise_documents(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     without spans stays as it is, null included. Texts of any length are searched whole. Ids play no part, repeated rows
     get the same result, and no rows give no rows. Results replace columns of the same name.
 
-    Only documents that may hold a revealing term are shuffled; a Bloom filter of bounded size tells which.
+    Only texts that may have a copy or hold a revealing term are shuffled; Bloom filters of bounded size tell which.
     """
     replacements = stored(_replacements(stored(revealing_terms(docs, policy)), policy))
-    screen = per_row(partial(_screen, policy, _bit_filter(replacements)), _SCREENED)
+    bits = _bit_filter(replacements.select(F.xxhash64("term").alias("hash")))
+    screen = per_row(partial(_screen, policy, bits), _SCREENED)
     screened = packed(docs, screened=screen(utf8("text"))).select("row", "screened.*")
 
     doubtful = materialise(screened.where("done IS NULL").withColumn("text_hash", F.xxhash64("row.text")))
@@ -108,15 +109,15 @@ def sanitise_documents(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each revealing ``term`` or generalisation with its ``disclosure``, the largest share of any entity's bits."""
-    texts = docs.select(utf8("text").alias("text"))
+    texts = _distinct_texts(docs)
     find = per_row(partial(_surroundings, policy), "array<struct<entity string, terms array<string>>>")
     found = texts.select(find("text").alias("found")).select(F.inline("found"))
-    contexts = stored(found.groupBy("entity", "terms").agg(F.count("*").alias("copies")))
+    contexts = stored(found.groupBy("entity", "terms").agg(F.count("*").alias("texts")))
     pairs = (
-        with_group_totals(contexts, ["entity"], "terms", with_entity=(F.sum, F.lit(1)))
+        with_group_totals(contexts, ["entity"], "terms", with_entity=(F.sum, "texts"))
         .withColumn("term", F.explode("terms"))
         .groupBy("entity", "with_entity", "term")
-        .agg(F.count("*").alias("support"), F.sum("copies").alias("together"))
+        .agg(F.sum("texts").alias("support"))
     )
     counts = texts.mapInArrow(lambda batches: _count_terms(policy, batches), "term string, documents long")
     terms = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
@@ -124,12 +125,22 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     counted = lookup(stored(pairs.drop("entity").distinct()), terms, ["term"], spread_by="with_entity")
     bits = F.log2(texts.count() / F.col("with_entity"))
     attested = F.when(F.col("support") >= policy.min_support, F.col("support") / F.col("with_term"))
-    entity_given_term = F.when(F.col("together") == F.col("with_term"), 1.0).otherwise(attested)
+    entity_given_term = F.when(F.col("support") == F.col("with_term"), 1.0).otherwise(attested)
     disclosure = F.try_divide(F.log2(entity_given_term) + bits, bits)
     strongest = counted.groupBy("term").agg(F.max(disclosure).alias("disclosure"))
     return strongest.where(F.col("disclosure") >= policy.max_disclosure)
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once, as bytes. Only those whose hash may be repeated are shuffled, to be compared in full."""
+    texts = docs.select(utf8("text").alias("text"))
+    bits = _bit_filter(stored(texts.groupBy(F.xxhash64("text").alias("hash")).count().where("count > 1")))
+    may_repeat = per_batch(lambda hashes: _may_hold(bits, hashes.to_numpy()).tolist(), "boolean")
+    marked = texts.withColumn("doubtful", may_repeat(F.xxhash64("text")))
+    compared = stored(marked.where("doubtful").select("text").distinct())
+    return marked.where("NOT doubtful").select("text").union(compared)
+
+
 def _replacements(revealing: DataFrame, policy: Policy) -> DataFrame:
     """For each revealing term, the first of its generalisations that is not revealing itself."""
     ladders = revealing.select("term", per_row(policy.generalisations, "array<string>")("term").alias("ladder"))
@@ -138,9 +149,8 @@ def _replacements(revealing: DataFrame, policy: Policy) -> DataFrame:
     return judged.where("disclosure IS NULL").groupBy("term").agg(F.min_by("option", "step").alias("replacement"))
 
 
-def _bit_filter(terms: DataFrame) -> np.ndarray:
-    size = min(FILTER_WORDS_PER_TERM * terms.count() + 1, MOST_FILTER_WORDS)
-    hashed = terms.select(F.xxhash64("term").alias("hash"))
+def _bit_filter(hashed: DataFrame) -> np.ndarray:
+    size = min(FILTER_WORDS_PER_TERM * hashed.count() + 1, MOST_FILTER_WORDS)
     own_bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in _BIT_SHIFTS))
     words = hashed.groupBy(F.pmod(F.shiftright("hash", _WORD_SHIFT), F.lit(size))).agg(F.bit_or(own_bits)).toArrow()
     bits = np.zeros(size, np.int64)
@@ -148,6 +158,11 @@ def _bit_filter(terms: DataFrame) -> np.ndarray:
     return bits
 
 
+def _may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    own_bits = bits[(hashes >> _WORD_SHIFT) % len(bits)] >> (hashes >> np.array(_BIT_SHIFTS)[:, None] & 63) & 1
+    return own_bits.all(axis=0)
+
+
 def _read(raw: bytes) -> tuple[str, list[Span], str]:
     """A text, its identifiers, and the text with a space for each character that is in one of them or in no term."""
     text = raw.decode(errors="replace")
@@ -192,8 +207,7 @@ def _screen(policy: Policy, bits: np.ndarray, raw: bytes) -> tuple:
     text, spans, blanked = _read(raw)
     terms = blanked.lower().encode().split()
     hashes = np.fromiter(map(xxh64_intdigest, terms, repeat(_HASH_SEED)), np.uint64, len(terms)).view(np.int64)
-    own_bits = bits[(hashes >> _WORD_SHIFT) % len(bits)] >> (hashes >> np.array(_BIT_SHIFTS)[:, None] & 63) & 1
-    doubtful = {terms[place].decode() for place in np.flatnonzero(own_bits.all(axis=0))}
+    doubtful = {terms[place].decode() for place in np.flatnonzero(_may_hold(bits, hashes))}
     if doubtful:
         return None, list(doubtful)
     return (_swap_terms(policy, raw, []) if policy.protected else _rewrite(text, spans)), None

@@ -93,6 +93,14 @@ def test_copies_are_no_evidence_but_a_term_seen_nowhere_else_needs_none(spark):
     assert revealing_terms(numbered(spark, texts)).collect() == [("quibble", 1.0)]
 
 
+@pytest.mark.parametrize("page", [0, 4, 5])
+def test_copying_a_page_never_unmasks_a_term(spark, page):
+    texts = clinic_corpus()
+    once = dict(revealing_terms(numbered(spark, texts)).collect())
+    assert "zorbington" in once
+    assert dict(revealing_terms(numbered(spark, texts + [texts[page]] * 999)).collect()) == once
+
+
 def test_the_samples_identifiers_are_all_listed(spark, sample_dir):
     for row, document in zip(rows_of(personal_data_spans(spark, sample_dir)), sample_rows(sample_dir), strict=True):
         spans = [":".join(map(str, span)) for span in plain_identifiers(document["text"])]
