@@ -6,11 +6,11 @@ mutual information. A term that discloses too large a share of any protected ent
 generalisation that does not, or else removed.
 
 Probabilities are shares of the distinct texts, so that copying a page neither masks nor unmasks anything. A term occurs
-with an entity if it stands near a mention.
+with an entity if it stands anywhere in a text that names the entity.
 """
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -46,9 +46,8 @@ class Policy:
     """What is protected, and how strictly. A term is a run of letters and digits, in lower case.
 
     All identifiers are protected, and so are the terms in ``protected``. A term is revealing if it discloses
-    ``max_disclosure`` or more of an entity's bits, on the evidence of at least ``min_support`` different texts,
-    within ``context_terms`` of a mention. With less evidence it must disclose all of them, as a surname does
-    that occurs nowhere but beside one address.
+    ``max_disclosure`` or more of an entity's bits, on the evidence of at least ``min_support`` different texts. With
+    less evidence it must disclose all of them, as a surname does that occurs only in texts with one address.
 
     ``taxonomy`` maps a term to a broader one, which may have one in turn. Any other term is generalised to its first
     ``stem_letters``, as a postcode is to its district.
@@ -56,7 +55,6 @@ class Policy:
 
     max_disclosure: float = 0.8
     min_support: int = 3
-    context_terms: int = 20
     stem_letters: int = 3
     protected: frozenset[str] = frozenset()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
@@ -110,20 +108,22 @@ def sanitise_documents(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each revealing ``term`` or generalisation with its ``disclosure``, the largest share of any entity's bits."""
     texts = _distinct_texts(docs)
-    find = per_row(partial(_surroundings, policy), "array<struct<entity string, terms array<string>>>")
-    found = texts.select(find("text").alias("found")).select(F.inline("found"))
-    contexts = stored(found.groupBy("entity", "terms").agg(F.count("*").alias("texts")))
-    pairs = (
-        with_group_totals(contexts, ["entity"], "terms", with_entity=(F.sum, "texts"))
-        .withColumn("term", F.explode("terms"))
-        .groupBy("entity", "with_entity", "term")
-        .agg(F.sum("texts").alias("support"))
-    )
+    size = texts.count()
+    find = per_row(partial(_entities_and_terms, policy), "entities array<string>, terms array<string>")
+    found = texts.select(find("text").alias("found")).select("found.*").where(F.size("entities") > 0)
+    found = stored(found.withColumn("text_no", F.monotonically_increasing_id()))
+    named = stored(_named_entities(found, size, policy))
     counts = texts.mapInArrow(lambda batches: _count_terms(policy, batches), "term string, documents long")
     terms = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
-    counted = lookup(stored(pairs.drop("entity").distinct()), terms, ["term"], spread_by="with_entity")
-    bits = F.log2(texts.count() / F.col("with_entity"))
+    may_reveal = F.col("with_term") <= F.col("most_with_term")
+    bounds = named.groupBy("text_no").agg(F.max("most_with_term").alias("most_with_term"))
+    held = found.join(bounds.hint("merge"), "text_no").select(*bounds.columns, F.explode("terms").alias("term"))
+    rare = stored(lookup(held, terms, ["term"], spread_by="text_no").where(may_reveal).drop("most_with_term"))
+    pairs = rare.join(named.hint("merge"), "text_no").where(may_reveal)
+    counted = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(F.count("*").alias("support"))
+
+    bits = F.log2(size / F.col("with_entity"))
     attested = F.when(F.col("support") >= policy.min_support, F.col("support") / F.col("with_term"))
     entity_given_term = F.when(F.col("support") == F.col("with_term"), 1.0).otherwise(attested)
     disclosure = F.try_divide(F.log2(entity_given_term) + bits, bits)
@@ -141,6 +141,24 @@ def _distinct_texts(docs: DataFrame) -> DataFrame:
     return marked.where("NOT doubtful").select("text").union(compared)
 
 
+def _named_entities(found: DataFrame, size: int, policy: Policy) -> DataFrame:
+    """Each ``entity`` of each text, with the number of texts that name it and the most that a revealing term can be in.
+
+    A term needs ``p(c | t) >= p(c) ** (1 - max_disclosure)``, and ``p(c | t)`` is at most ``with_entity / with_term``,
+    so the bound loses no term. Entities that only one text names have the same counts, so one stands for them all.
+    """
+    named = found.select("text_no", F.explode("entities").alias("entity"))
+    named = with_group_totals(named, ["entity"], "text_no", with_entity=(F.sum, F.lit(1)))
+    with_entity = F.col("with_entity")
+    attested = F.ceil(with_entity * F.pow(size / with_entity, 1 - policy.max_disclosure))
+    return named.withColumns(
+        {
+            "entity": F.when(with_entity > 1, F.col("entity")).otherwise(F.format_string("text:%d", "text_no")),
+            "most_with_term": F.when(with_entity >= policy.min_support, attested).otherwise(with_entity),
+        }
+    ).distinct()
+
+
 def _replacements(revealing: DataFrame, policy: Policy) -> DataFrame:
     """For each revealing term, the first of its generalisations that is not revealing itself."""
     ladders = revealing.select("term", per_row(policy.generalisations, "array<string>")("term").alias("ladder"))
@@ -184,22 +202,12 @@ def _count_terms(policy: Policy, batches: Batches) -> Batches:
         yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
 
 
-def _surroundings(policy: Policy, raw: bytes) -> list[tuple[str, list[str]]]:
-    _, spans, blanked = _read(raw)
-    if not spans and not policy.protected:
-        return []
-    text, terms, mentions, done = raw.decode(errors="replace"), [], [], 0
-    for span in spans:
-        terms += blanked[done : span.start].lower().split()
-        mentions.append((identity(text, span), len(terms)))
-        done = span.start
-    terms += blanked[done:].lower().split()
-    mentions += [(term, place) for place, term in enumerate(terms) if term in policy.protected]
-
-    near = defaultdict(set)
-    for entity, place in mentions:
-        near[entity].update(terms[max(place - policy.context_terms, 0) : place + policy.context_terms])
-    return [(entity, sorted(policy.with_generalisations(own - policy.protected))) for entity, own in near.items()]
+def _entities_and_terms(policy: Policy, raw: bytes) -> tuple[list[str], list[str]]:
+    """The entities that a text names and, if there are any, all its other terms."""
+    text, spans, blanked = _read(raw)
+    terms = set(blanked.lower().split()) if spans or policy.protected else set()
+    entities = {identity(text, span) for span in spans} | (terms & policy.protected)
+    return sorted(entities), sorted(policy.with_generalisations(terms - policy.protected)) if entities else []
 
 
 def _screen(policy: Policy, bits: np.ndarray, raw: bytes) -> tuple:

@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 import re
+from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -101,6 +103,39 @@ def test_copying_a_page_never_unmasks_a_term(spark, page):
     assert dict(revealing_terms(numbered(spark, texts + [texts[page]] * 999)).collect()) == once
 
 
+@pytest.mark.parametrize("distances", [(30, 300, 3_000), (2, 300)])
+def test_a_term_reveals_an_entity_from_anywhere_in_its_text(spark, distances):
+    bodies = [prose(seed, words) for seed, words in enumerate(distances)]
+    letters = [f"Quibble {body} ann@mail.example" for body in bodies]
+    others = [f"quick {body}" for body in bodies] + [f"quick {prose(100 + n)}" for n in range(40)]
+    texts = column(sanitise_documents(numbered(spark, letters + others)), "text")
+    assert texts == [f"qui* {body} [EMAIL]" for body in bodies] + others
+
+
+@pytest.mark.parametrize("max_disclosure", [0.3, 0.8])
+def test_revealing_terms_are_those_of_all_pairs(spark, max_disclosure):
+    draw, texts = random.Random(0), set()
+    for _ in range(300):
+        people = [int(draw.paretovariate(0.5)) for _ in range(draw.randrange(4))]
+        terms = [f"w{draw.randrange(99)}" for _ in range(50)]
+        names = [f"n{person}" for person in people if draw.random() < 0.9]
+        texts.add(" ".join([*names, *terms, *(f"{person}@mail.example" for person in people if draw.random() < 0.8)]))
+    holders = defaultdict(set)
+    for text in texts:
+        for word in text.split():
+            holders[word].add(text)
+    entities, expected = {word for word in holders if "@" in word}, {}
+    for entity, term in product(entities, holders.keys() - entities):
+        both = len(holders[entity] & holders[term])
+        if both >= 3 or both == len(holders[term]):
+            share = 1 + math.log(both / len(holders[term])) / math.log(len(texts) / len(holders[entity]))
+            if share >= max_disclosure:
+                expected[term] = max(share, expected.get(term, 0))
+    docs = numbered(spark, sorted(texts) + sorted(texts)[::7])
+    found = revealing_terms(docs, Policy(max_disclosure=max_disclosure, stem_letters=99))
+    assert min(expected.values()) < 1 and dict(found.collect()) == pytest.approx(expected)
+
+
 def test_the_samples_identifiers_are_all_listed(spark, sample_dir):
     for row, document in zip(rows_of(personal_data_spans(spark, sample_dir)), sample_rows(sample_dir), strict=True):
         spans = [":".join(map(str, span)) for span in plain_identifiers(document["text"])]
