@@ -5,15 +5,24 @@ sets of similarity ``s`` agree with probability ``s ** width`` whatever their si
 
 The search has three levels. Wide bands, whose buckets are small, find the close neighbours. Only a set that still
 lacks enough of those goes on to narrower bands, down to those that find everything at the threshold.
+
+The pairs of a bucket grow with the square of its size, so they never leave the task that measures them. It passes on
+only each set's best few. That loses nothing: a match that is beaten so often in one bucket is beaten overall.
 """
 
 import math
-
-from pyspark.sql import Column, DataFrame
+import sys
+from bisect import bisect_left
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobstrata.operators.ranking import top_per_group
-from jobstrata.operators.salting import lookup
+from jobstrata.operators.salting import fits_broadcast, lookup
 from jobstrata.session import shuffle_partitions
 from jobstrata.storage.workspace import materialise
 
@@ -22,8 +31,11 @@ LEVELS = (4, 2, 1)
 # Bands are made about so selective for a pair at their level's similarity.
 AGREEMENT = 1 / 8
 WIDEST_LAST_BAND = 6
-# A bucket with more sets is cut into square tiles, which go to different tasks.
-TILE_SIDE = 1_000
+# A bucket with more sets is cut into square tiles, which go to different tasks. Each cut copies the bucket's sets
+# once more, so a tile is as large as a task can compare in seconds.
+TILE_SIDE = 20_000
+# A tile is compared in strips whose matrices have about so many cells.
+STRIP_CELLS = 1 << 21
 
 
 def nearest_sets(
@@ -38,37 +50,54 @@ def nearest_sets(
         raise ValueError("The threshold and the chance of a miss must lie between 0 and 1")
     # A set is its own best match, so one more is kept until the end.
     keep = count + 1
+    partitions = shuffle_partitions(sets.sparkSession)
     sets = materialise(sets)
+    # Sets are numbered in the order of their first holders, so that even in a tie the best sets have the best holders.
     distinct = materialise(
         top_per_group(sets, ["members"], ["id"], keep)
         .groupBy("members")
-        .agg(F.min("id").alias("set_id"), F.collect_list("id").alias("holders"))
-        .withColumn("hashes", F.transform("members", lambda member: F.xxhash64(member)))
-        .repartition(shuffle_partitions(sets.sparkSession), "set_id")
+        .agg(F.sort_array(F.collect_list("id")).alias("holders"))
+        .where(F.size("holders") > 0)
+        .repartitionByRange(partitions, "holders")
+        .sortWithinPartitions("holders")
+        .withColumn("set_id", F.monotonically_increasing_id())
     )
+    weighted = distinct.select("set_id", "members", F.size("holders").alias("copies"))
     narrowest = min(range(1, WIDEST_LAST_BAND + 1), key=lambda width: abs(threshold**width - AGREEMENT))
     bands = math.ceil(math.log(miss_chance) / math.log(1 - threshold**narrowest)) if threshold < 1 else 1
 
-    best = distinct.select("set_id", F.explode("holders").alias("neighbour"), F.lit(1.0).alias("similarity"))
+    order = [F.desc("similarity"), "other"]
+    filled = F.sum("copies").over(Window.partitionBy("set_id").orderBy(*order)) >= keep
+    best = weighted.select("set_id", F.col("set_id").alias("other"), "copies", F.lit(1.0).alias("similarity"))
     searched_down_to = 1.0
     for level in LEVELS:
-        close = best.where(F.col("similarity") >= searched_down_to).groupBy("set_id").count()
-        askers = close.where(F.col("count") < keep).select("set_id", F.lit(True).alias("asks"))
-        found = _meet(distinct.join(askers, "set_id", "left"), bands, level * narrowest, tile_side, threshold)
-        order = [F.desc("similarity"), "neighbour"]
-        best = materialise(top_per_group(best.union(found).distinct(), ["set_id"], order, keep).drop("place"))
+        # A set that still asks has a bar: the similarity in its last place, or the threshold while that is vacant.
+        last = best.select("set_id", F.when(filled, F.col("similarity")).alias("last"))
+        last = last.groupBy("set_id").agg(F.max("last").alias("last"))
+        askers = last.where(F.col("last").isNull() | (F.col("last") < searched_down_to))
+        bars = askers.select("set_id", F.coalesce("last", F.lit(threshold)).alias("bar"))
+        tiles = _tiles(weighted.join(bars.hint("merge"), "set_id", "left"), bands, level * narrowest, tile_side)
+        found = best.union(_meet(tiles, keep)).repartition(partitions, "set_id").distinct()
+        best = materialise(top_per_group(found, ["set_id"], order, keep).drop("place"))
         searched_down_to = threshold ** (1 / level)
 
+    held = lookup(best, distinct.select(F.col("set_id").alias("other"), "holders"), ["other"], spread_by="set_id")
+    neighbours = held.select("set_id", F.explode("holders").alias("neighbour"), "similarity")
+    nearest = top_per_group(neighbours, ["set_id"], [F.desc("similarity"), "neighbour"], keep)
     match = F.struct((-F.col("similarity")).alias("rank"), "neighbour", "similarity")
-    lists = best.groupBy("set_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
+    lists = nearest.groupBy("set_id").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     matched = lookup(sets, distinct.select("set_id", "members").join(lists, "set_id"), ["members"], spread_by="id")
     others = F.slice(F.filter("matches", lambda other: other["neighbour"] != F.col("id")), 1, count)
     listed = matched.select("id", F.posexplode(others).alias("index", "match"))
     return listed.select("id", (F.col("index") + 1).alias("place"), "match.neighbour", "match.similarity")
 
 
-def _meet(sets: DataFrame, bands: int, width: int, tile_side: int, threshold: float) -> DataFrame:
-    """For each set that ``asks``, the holders of the similar sets that share a bucket with it, once per bucket."""
+def _tiles(sets: DataFrame, bands: int, width: int, tile_side: int) -> DataFrame:
+    """Each set once for every ``tile`` in which it has a ``bar``, is ``offered``, or both.
+
+    A bucket is one tile unless it is crowded. Then it is a grid, in which a set asks along one row and is offered
+    down one column.
+    """
 
     def bucket(band: Column) -> Column:
         def least(row: int) -> Column:
@@ -76,26 +105,103 @@ def _meet(sets: DataFrame, bands: int, width: int, tile_side: int, threshold: fl
 
         return F.xxhash64(*map(least, range(width)))
 
-    signed = materialise(sets.withColumn("buckets", F.transform(F.sequence(F.lit(1), F.lit(bands)), bucket)))
-    filed = signed.select("set_id", "members", "holders", "asks", F.explode("buckets").alias("bucket"))
-    buckets = filed.groupBy("bucket").agg(F.count("*").alias("offers"), F.count("asks").alias("askers"))
-    filed = filed.join(buckets.where("askers > 0 AND offers > 1").hint("merge"), "bucket")
-
-    def tiled(rows: DataFrame, split_by: str, copied_to: str) -> DataFrame:
-        own, others = (F.ceil(F.col(name) / tile_side) for name in (split_by, copied_to))
-        split = rows.withColumn(split_by, F.pmod(F.xxhash64("set_id"), own))
-        return split.withColumn(copied_to, F.explode(F.sequence(F.lit(0), others - 1)))
-
-    tile = ["bucket", "askers", "offers"]
-    asking = tiled(filed.where("asks"), "askers", "offers").select(*tile, "set_id", "members")
-    offered = tiled(filed, "offers", "askers").select(*tile, F.col("members").alias("theirs"), "holders")
-    shared = F.size(F.array_intersect("members", "theirs"))
-    similarity = F.col("shared") / (F.size("members") + F.size("theirs") - F.col("shared"))
-    could_reach = F.size("theirs").between(F.size("members") * threshold - 0.5, F.size("members") / threshold + 0.5)
+    hashed = sets.withColumn("hashes", F.transform("members", lambda member: F.xxhash64(member)))
+    buckets = F.transform(F.sequence(F.lit(1), F.lit(bands)), bucket)
+    signed = materialise(hashed.withColumn("buckets", buckets))
+    filed = signed.select("set_id", "members", "copies", "bar", F.explode("buckets").alias("bucket"))
+    rows, cols = (F.ceil(F.count(name) / tile_side) for name in ("bar", "set_id"))
+    crowded = materialise(filed.groupBy("bucket").agg(rows.alias("rows"), cols.alias("cols")).where("cols > 1"))
+    filed = filed.join(crowded.hint("broadcast" if fits_broadcast(crowded) else "merge"), "bucket", "left")
+
+    own_row, own_col = (F.pmod(F.xxhash64("set_id"), F.col(name)) for name in ("rows", "cols"))
+    all_rows, all_cols = (F.sequence(F.lit(0), F.col(name) - 1) for name in ("rows", "cols"))
     return (
-        asking.join(offered.hint("merge"), tile)
-        .where(could_reach & (F.col("members") != F.col("theirs")))
-        .withColumn("shared", F.explode(F.array(shared)))
-        .where(similarity >= threshold)
-        .select("set_id", F.explode("holders").alias("neighbour"), similarity.alias("similarity"))
+        filed.fillna(1, ["rows", "cols"])
+        .where("rows > 0")
+        .withColumn("row", F.explode(all_rows))
+        .withColumn("bar", F.when(F.col("row") == own_row, F.col("bar")))
+        .withColumn("col", F.explode(F.when(F.col("bar").isNull(), F.array(own_col)).otherwise(all_cols)))
+        .withColumns({"tile": F.xxhash64("bucket", "row", "col"), "offered": F.col("col") == own_col})
+        .select("tile", "set_id", "members", "copies", "bar", "offered")
+    )
+
+
+def _meet(tiles: DataFrame, keep: int) -> DataFrame:
+    """For each set with a ``bar``, the ``keep`` most similar ``other`` sets of each tile that reach it."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_best_matches(batch, keep) for batch in _whole_tiles(batches))
+
+    dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile").sortWithinPartitions("tile")
+    return dealt.mapInArrow(compare, "set_id long, other long, copies int, similarity double")
+
+
+def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows, which are sorted by ``tile``, in pieces that end only where a tile does."""
+    waiting = []
+    for batch in filter(len, batches):
+        tiles = batch["tile"].to_numpy()
+        cut = np.searchsorted(tiles, tiles[-1])
+        if cut or (waiting and waiting[0]["tile"][0].as_py() != tiles[-1]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _best_matches(sets: pa.Table, keep: int) -> pa.RecordBatch:
+    """What :func:`_meet` returns for some whole tiles. Ties go to the smaller ``set_id``."""
+    sets = sets.sort_by([("tile", "ascending"), ("set_id", "ascending")])
+    tile, set_id, copies, bar, offered = (
+        sets[name].to_numpy() for name in ("tile", "set_id", "copies", "bar", "offered")
     )
+    members = sets["members"].combine_chunks()
+    sizes = members.value_lengths().to_numpy()
+    codes = members.flatten().dictionary_encode(null_encoding="encode").indices.to_numpy().astype(np.intp)
+
+    def side(chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The chosen sets, where the members of each start, and the owner and the code of each member."""
+        rows = np.flatnonzero(chosen)
+        owners = np.repeat(np.arange(len(rows)), sizes[rows])
+        return rows, np.r_[0, np.cumsum(sizes[rows])], owners, codes[np.repeat(chosen, sizes)]
+
+    askers, ask_starts, ask_owners, ask_codes = side(~np.isnan(bar))
+    offers, offer_starts, offer_owners, offer_codes = side(offered)
+    names, firsts = np.unique(tile[askers], return_index=True)
+    lows, highs = (np.searchsorted(tile[offers], names, end) for end in ("left", "right"))
+    spans = np.c_[firsts, np.searchsorted(tile[askers], names, "right"), lows, highs]
+    has_pairs = (highs > lows) & np.isin(names, tile[1:][tile[1:] == tile[:-1]])
+
+    slots = np.zeros(len(codes), np.intp)
+    picks, scores = np.zeros((len(askers), keep), np.intp), np.zeros((len(askers), keep))
+    for first, end, low, high in spans[has_pairs].tolist():
+        theirs = slice(offer_starts[low], offer_starts[high])
+        strip_members, stop = STRIP_CELLS // (high - low + end - first), first
+        while stop < end:
+            start, stop = stop, bisect_left(ask_starts, ask_starts[stop] + strip_members, stop + 1, end)
+            # The product of two incidence matrices counts shared members. Slot 0 takes those that no asker has.
+            own = slice(ask_starts[start], ask_starts[stop])
+            used = np.unique(ask_codes[own])
+            slots[used] = np.arange(1, len(used) + 1)
+            asking = np.zeros((stop - start, len(used) + 1), np.float32)
+            offering = np.zeros((len(used) + 1, high - low), np.float32)
+            asking[ask_owners[own] - start, slots[ask_codes[own]]] = 1
+            offering[slots[offer_codes[theirs]], offer_owners[theirs] - low] = 1
+            slots[used] = 0
+            shared = asking @ offering
+            similarity = shared / (sizes[askers[start:stop], None] + sizes[offers[low:high]] - shared)
+            each = np.arange(stop - start)
+            for place in range(min(keep, high - low)):
+                pick = similarity.argmax(axis=1)
+                picks[start:stop, place], scores[start:stop, place] = low + pick, similarity[each, pick]
+                similarity[each, pick] = 0
+
+    reached = scores >= bar[askers, None]
+    asker, other = askers[reached.nonzero()[0]], offers[picks[reached]]
+    matches = {"set_id": set_id[asker], "other": set_id[other], "copies": copies[other], "similarity": scores[reached]}
+    return pa.record_batch(matches).filter(asker != other)
+
+
+# Tasks carry this module's code with them, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

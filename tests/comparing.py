@@ -86,3 +86,18 @@ def _exact_part(row: tuple) -> str:
 def _is_close(one: object, other: object) -> bool:
     both_floats = isinstance(one, float) and isinstance(other, float)
     return math.isclose(one, other, rel_tol=1e-9, abs_tol=1e-12) if both_floats else one == other
+
+
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows the shuffles of a frame wrote when it was computed."""
+    total, steps = 0, [rows._jdf.queryExecution().executedPlan()]
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.nodeName() == "Exchange":
+            total += step.metrics().apply("shuffleRecordsWritten").value()
+        steps += map(step.children().apply, range(step.children().size()))
+    return total

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from jobstrata.operators import ordered, salting
+from jobstrata.operators import ordered, salting, set_similarity
 from jobstrata.operators.components import connected_components
 from jobstrata.operators.quantiles import interpolated, nearest_rank, ranked_values
 from jobstrata.operators.salting import fits_broadcast, lookup, with_group_totals, with_measured_totals
 from jobstrata.operators.set_similarity import nearest_sets
 from jobstrata.operators.skill_sets import count_pairs
-from tests.comparing import assert_same_rows, plan
+from jobstrata.storage.workspace import materialise
+from tests.comparing import assert_same_rows, plan, shuffled_rows
 from tests.tables import frame
 
 
@@ -155,3 +156,35 @@ def test_long_sets_find_each_other_among_any_number_of_others(spark, easy_sets):
     sets = [list(range(18)), list(range(2, 20)), list(range(100, 400)), list(range(190, 490))] + [[99]] * easy_sets
     found = nearest_sets(frame(spark, "id long, members array<int>", enumerate(sets)), 5, 0.5)
     assert found.count() == 5 * easy_sets + 4
+
+
+def test_shuffles_grow_with_the_similar_sets_and_not_with_their_pairs(spark, monkeypatch):
+    steps = []
+
+    def noting(rows):
+        steps.append(rows)
+        return materialise(rows)
+
+    def shuffled(size):
+        steps.clear()
+        sets = [(n, [*range(6), 6 + n]) for n in range(size)]
+        found = nearest_sets(frame(spark, "id long, members array<int>", sets), 5, 0.5)
+        assert [row.similarity for row in found.collect()] == [0.75] * 5 * size
+        return sum(map(shuffled_rows, [*steps, found]))
+
+    monkeypatch.setattr(set_similarity, "materialise", noting)
+    assert shuffled(800) < 4.4 * shuffled(200)
+
+
+def test_tied_neighbours_are_the_smallest_ids_however_the_work_is_cut(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 17, "spark.jobstrata.broadcastBytes": 1})
+    monkeypatch.setattr(set_similarity, "STRIP_CELLS", 200)
+    draw = random.Random(0)
+    sets = {f"job-{n}": set(draw.sample("abcdefgh", draw.randint(2, 6))) for n in range(200)}
+    expected = []
+    for name, own in sets.items():
+        ranked = sorted((-len(own & theirs) / len(own | theirs), n) for n, theirs in sets.items() if n != name)
+        expected += [(name, place, n, -rank) for place, (rank, n) in enumerate(ranked[:5], 1) if -rank >= 0.5]
+    rows = frame(spark, "id string, members array<string>", [(name, sorted(own)) for name, own in sets.items()])
+    found = nearest_sets(rows, 5, 0.5, miss_chance=1e-6, tile_side=25)
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
