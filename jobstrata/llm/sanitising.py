@@ -11,10 +11,10 @@ with an entity if it stands anywhere in a text that names the entity.
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import repeat
+from itertools import batched, chain, compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,9 @@ from jobstrata.storage.workspace import materialise
 REMOVED = "[REMOVED]"
 # Tasks get a Bloom filter in place of the revealing terms, with four 64-bit words for each, up to 16 MiB in all.
 FILTER_WORDS_PER_TERM, MOST_FILTER_WORDS = 4, 1 << 21
+# Where a false alarm shuffles one count and not a whole text, a byte for each term will do.
+COUNTING_WORDS_PER_TERM = 1 / 8
+TERMS_PER_SLICE = 10_000
 
 # A term's hash, Spark's xxhash64, names four bits by its low 24 bits and their word by the others.
 _HASH_SEED, _BIT_SHIFTS, _WORD_SHIFT = 42, (0, 6, 12, 18), 24
@@ -109,16 +112,16 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     """Each revealing ``term`` or generalisation with its ``disclosure``, the largest share of any entity's bits."""
     texts = _distinct_texts(docs)
     size = texts.count()
-    find = per_row(partial(_entities_and_terms, policy), "entities array<string>, terms array<string>")
+    find = per_row(partial(_entities_and_terms, policy), "entities array<string>, terms string")
     found = texts.select(find("text").alias("found")).select("found.*").where(F.size("entities") > 0)
     found = stored(found.withColumn("text_no", F.monotonically_increasing_id()))
     named = stored(_named_entities(found, size, policy))
-    counts = texts.mapInArrow(lambda batches: _count_terms(policy, batches), "term string, documents long")
+    held = _candidate_terms(found, named, policy)
+    wanted = _sized_filter(held.select(F.xxhash64("term").alias("hash")), COUNTING_WORDS_PER_TERM)
+    counts = texts.mapInArrow(lambda batches: _count_terms(policy, wanted, batches), "term string, documents long")
     terms = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
     may_reveal = F.col("with_term") <= F.col("most_with_term")
-    bounds = named.groupBy("text_no").agg(F.max("most_with_term").alias("most_with_term"))
-    held = found.join(bounds.hint("merge"), "text_no").select(*bounds.columns, F.explode("terms").alias("term"))
     rare = stored(lookup(held, terms, ["term"], spread_by="text_no").where(may_reveal).drop("most_with_term"))
     pairs = rare.join(named.hint("merge"), "text_no").where(may_reveal)
     counted = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(F.count("*").alias("support"))
@@ -159,6 +162,14 @@ def _named_entities(found: DataFrame, size: int, policy: Policy) -> DataFrame:
     ).distinct()
 
 
+def _candidate_terms(found: DataFrame, named: DataFrame, policy: Policy) -> DataFrame:
+    """Each ``term`` of each text that may be rare enough to reveal one of the text's entities."""
+    bounds = named.groupBy("text_no").agg(F.max("most_with_term").alias("most_with_term"))
+    uncommon = per_batch(partial(_uncommon_terms, policy), "array<string>")("terms", "most_with_term")
+    listed = found.join(bounds.hint("merge"), "text_no").select(*bounds.columns, uncommon.alias("terms"))
+    return stored(listed).select(*bounds.columns, F.explode("terms").alias("term"))
+
+
 def _replacements(revealing: DataFrame, policy: Policy) -> DataFrame:
     """For each revealing term, the first of its generalisations that is not revealing itself."""
     ladders = revealing.select("term", per_row(policy.generalisations, "array<string>")("term").alias("ladder"))
@@ -168,7 +179,11 @@ def _replacements(revealing: DataFrame, policy: Policy) -> DataFrame:
 
 
 def _bit_filter(hashed: DataFrame) -> np.ndarray:
-    size = min(FILTER_WORDS_PER_TERM * hashed.count() + 1, MOST_FILTER_WORDS)
+    return _sized_filter(hashed, FILTER_WORDS_PER_TERM)
+
+
+def _sized_filter(hashed: DataFrame, words_per_hash: float) -> np.ndarray:
+    size = min(int(words_per_hash * hashed.count()) + 1, MOST_FILTER_WORDS)
     own_bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(hash, {shift}) & 63))" for shift in _BIT_SHIFTS))
     words = hashed.groupBy(F.pmod(F.shiftright("hash", _WORD_SHIFT), F.lit(size))).agg(F.bit_or(own_bits)).toArrow()
     bits = np.zeros(size, np.int64)
@@ -181,6 +196,10 @@ def _may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return own_bits.all(axis=0)
 
 
+def _hashes(terms: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh64_intdigest, terms, repeat(_HASH_SEED)), np.uint64, len(terms)).view(np.int64)
+
+
 def _read(raw: bytes) -> tuple[str, list[Span], str]:
     """A text, its identifiers, and the text with a space for each character that is in one of them or in no term."""
     text = raw.decode(errors="replace")
@@ -193,29 +212,45 @@ def _read(raw: bytes) -> tuple[str, list[Span], str]:
     return text, spans, "".join([*parts, plain[done:]]).encode().translate(_BLANK_ASCII_PUNCTUATION).decode()
 
 
-def _count_terms(policy: Policy, batches: Batches) -> Batches:
+def _count_terms(policy: Policy, wanted: np.ndarray, batches: Batches) -> Batches:
+    """How many texts of each batch hold a term, for the terms that pass the filter ``wanted``."""
     schema = pa.schema({"term": pa.string(), "documents": pa.int64()})
     for batch in batches:
         counts = Counter()
         for raw in batch["text"]:
             counts.update(policy.with_generalisations(set(_read(raw.as_py())[2].lower().split())))
-        yield pa.record_batch([list(counts), list(counts.values())], schema=schema)
+        for some in batched(counts, TERMS_PER_SLICE):
+            terms = list(compress(some, _may_hold(wanted, _hashes([term.encode() for term in some]))))
+            yield pa.record_batch([terms, [counts[term] for term in terms]], schema=schema)
 
 
-def _entities_and_terms(policy: Policy, raw: bytes) -> tuple[list[str], list[str]]:
-    """The entities that a text names and, if there are any, all its other terms."""
+def _entities_and_terms(policy: Policy, raw: bytes) -> tuple[list[str], str]:
+    """The entities that a text names and, if there are any, all its other terms with spaces between them."""
     text, spans, blanked = _read(raw)
     terms = set(blanked.lower().split()) if spans or policy.protected else set()
     entities = {identity(text, span) for span in spans} | (terms & policy.protected)
-    return sorted(entities), sorted(policy.with_generalisations(terms - policy.protected)) if entities else []
+    return sorted(entities), " ".join(sorted(terms - policy.protected)) if entities else ""
+
+
+def _uncommon_terms(policy: Policy, texts: pa.Array, bounds: pa.Array) -> Iterator[list[str]]:
+    """Each text's terms and generalisations, less those that more texts of the batch hold than its bound allows.
+
+    The corpus holds a term at least as often as a batch does, so no way of cutting the batches loses a rare term.
+    """
+
+    def terms_of(text: pa.Scalar) -> set[str]:
+        return policy.with_generalisations(set(text.as_py().split()))
+
+    in_batch = Counter(chain.from_iterable(map(terms_of, texts)))
+    for text, bound in zip(texts, bounds.to_pylist()):
+        yield sorted(term for term in terms_of(text) if in_batch[term] <= bound)
 
 
 def _screen(policy: Policy, bits: np.ndarray, raw: bytes) -> tuple:
     """The finished result, or else the terms that have to be looked at."""
     text, spans, blanked = _read(raw)
     terms = blanked.lower().encode().split()
-    hashes = np.fromiter(map(xxh64_intdigest, terms, repeat(_HASH_SEED)), np.uint64, len(terms)).view(np.int64)
-    doubtful = {terms[place].decode() for place in np.flatnonzero(_may_hold(bits, hashes))}
+    doubtful = {terms[place].decode() for place in np.flatnonzero(_may_hold(bits, _hashes(terms)))}
     if doubtful:
         return None, list(doubtful)
     return (_swap_terms(policy, raw, []) if policy.protected else _rewrite(text, spans)), None

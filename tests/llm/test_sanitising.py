@@ -4,7 +4,7 @@ import hashlib
 import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 
 import numpy as np
@@ -14,7 +14,8 @@ from jobstrata.llm import sanitising
 from jobstrata.llm.identifiers import find_identifiers
 from jobstrata.llm.queries import personal_data_spans
 from jobstrata.llm.sanitising import Policy, revealing_terms, sanitise_documents
-from tests.llm.corpus import column, numbered, prose, rows_of, sample_rows
+from jobstrata.operators.salting import lookup
+from tests.llm.corpus import column, documents, numbered, prose, rows_of, sample_rows
 
 
 def plain_identifiers(text):
@@ -136,6 +137,43 @@ def test_revealing_terms_are_those_of_all_pairs(spark, max_disclosure):
     assert min(expected.values()) < 1 and dict(found.collect()) == pytest.approx(expected)
 
 
+def test_only_terms_that_may_reveal_something_are_shuffled(spark, monkeypatch):
+    joined = []
+
+    def watched_lookup(rows, table, *others, **options):
+        joined.extend({row.term for row in side.collect()} for side in (rows, table))
+        return lookup(rows, table, *others, **options)
+
+    monkeypatch.setattr(sanitising, "lookup", watched_lookup)
+    names = {f"n{number}" for number in range(60)}
+    texts = [f"{prose(0)} {name} {name}@mail.example" for name in sorted(names)] + [prose(n) for n in range(1, 41)]
+    assert dict(revealing_terms(numbered(spark, texts)).collect()) == dict.fromkeys(names, 1.0)
+    asked, counted = joined
+    assert asked == names
+    assert names <= counted and len(counted) < len(set(" ".join(texts).split())) / 4
+
+
+@pytest.mark.parametrize(("rows_per_batch", "filter_words"), [(1, 1 << 21), (2, 1), (10_000, 1 << 21)])
+def test_odd_rows_are_masked_alike_whatever_the_batches_and_filters(
+    spark, configure, monkeypatch, rows_per_batch, filter_words
+):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch})
+    monkeypatch.setattr(sanitising, "MOST_FILTER_WORDS", filter_words)
+    rows = [
+        (1, "dear Ærø ann@mail.example", "dear small island [EMAIL]"),
+        (1, "dear Ærø ann@mail.example", "dear small island [EMAIL]"),
+        (1, "ÆRØ, dear ann@mail.example", "small island, dear [EMAIL]"),
+        (None, "dear Bo bob@mail.example", "dear [REMOVED] [EMAIL]"),
+        (2, "eve@mail.example", "[EMAIL]"),
+        (3, "dear Fanø", "dear Fanø"),
+        (4, "", ""),
+        (None, None, None),
+    ]
+    policy = Policy(taxonomy=dict.fromkeys(["ærø", "fanø"], "small island"))
+    result = sanitise_documents(documents(spark, (row[:2] for row in rows)), policy).select("doc_id", "text")
+    assert Counter(map(tuple, result.collect())) == Counter(row[::2] for row in rows)
+
+
 def test_the_samples_identifiers_are_all_listed(spark, sample_dir):
     for row, document in zip(rows_of(personal_data_spans(spark, sample_dir)), sample_rows(sample_dir), strict=True):
         spans = [":".join(map(str, span)) for span in plain_identifiers(document["text"])]
