@@ -8,6 +8,7 @@ from jobstrata.jobs import JOBS
 from jobstrata.operators.dedupe import last_per_key
 from jobstrata.schemas import DELIVERY_ORDER
 from jobstrata.sources.tables import read_table
+from jobstrata.storage.versioned import SnapshotTable
 from tests.comparing import plan
 
 
@@ -40,6 +41,20 @@ def test_deduplication_reduces_each_task_before_its_one_shuffle(spark, odd_dir):
     assert text.count("Exchange") == 1 and "partial_max_by" in text and "Window" not in text
 
 
+def test_compaction_shuffles_once_and_sorts_only_to_group(spark, odd_dir, monkeypatch):
+    plans = []
+
+    def explained(table, rows):
+        plans.append(plan(rows))
+        return rows
+
+    monkeypatch.setattr(SnapshotTable, "replace", explained)
+    JOBS["silver_compaction"](spark, odd_dir)
+    [text] = plans
+    assert text.count("Exchange") == 1 and "partial_min" in text
+    assert text.count("Sort [") == text.count("SortAggregate")
+
+
 def test_the_last_row_per_key_is_chosen_in_each_task_before_the_shuffle(spark, odd_dir):
     text = plan(last_per_key(read_table(spark, odd_dir, "silver_jobs"), ["id"], DELIVERY_ORDER).select("id", "title"))
     assert re.search("Exchange .*\n.*WindowGroupLimit .* 1, Partial", text) and "description" not in text

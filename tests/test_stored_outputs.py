@@ -18,7 +18,7 @@ from jobstrata.storage.versioned import SnapshotTable
 from jobstrata.streaming.main_stream import MainStream
 from tests.comparing import assert_same_rows, defined_result
 from tests.side_by_side import run_selected
-from tests.tables import delivery, message, message_frame, messages, table_frame, write_tables
+from tests.tables import at, delivery, message, message_frame, messages, table_frame, write_tables
 
 
 def stored(spark, folder):
@@ -90,6 +90,25 @@ def test_all_job_fields_are_stored(spark, odd_dir, tmp_path, name, table):
     assert_same_rows(stored(spark, tmp_path / table).select(state).distinct(), every_state)
 
 
+def test_compaction_merges_odd_rows_into_one_file_in_order_of_date(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 50})
+    rows = [
+        delivery(6, "a", hours=49),
+        delivery(5, "b", hours=25, title=""),
+        delivery(4, "b", hours=24),
+        delivery(3, "a", country="za"),
+        delivery(2, "a"),
+        *[delivery(1, "a", company={"name": None})] * 2,
+    ]
+    JOBS["silver_compaction"](spark, write_tables(tmp_path / "data", files=7, silver_jobs=rows), str(tmp_path))
+    [part] = tmp_path.glob("silver_compacted/*/*.parquet")
+    kept = pq.read_table(part).to_pylist()
+    assert [row["ingestion_date"] for row in kept] == [at(hours).date() for hours in (0, 0, 24, 24, 48)]
+    assert {row["delivery_id"]: row["copies"] for row in kept} == {1: 3, 3: 1, 4: 1, 5: 1, 6: 1}
+    [merged] = (row for row in kept if row["copies"] > 1)
+    assert merged["company"] == {"name": None} and merged["last_ingested_at"].hour == 2
+
+
 def test_reloading_a_date_leaves_the_other_dates_files_alone(spark, tmp_path):
     def load(*rows):
         load_partitions(table_frame(spark, "silver_jobs", list(rows)), str(tmp_path))
