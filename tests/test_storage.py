@@ -18,7 +18,7 @@ from jobstrata.storage.versioned import BatchLog, KeyedTable, SnapshotTable, sup
 from jobstrata.storage.workspace import materialise, shared_folder
 from jobstrata.streaming.main_stream import MainStream
 from tests.comparing import plan, rows_scanned
-from tests.tables import at, frame, message, message_frame
+from tests.tables import at, frame, message, message_frame, messages
 
 PAIR = "name string, amount long"
 
@@ -111,6 +111,40 @@ def test_an_empty_batch_commits_nothing(spark, tmp_path):
     assert lake.gold.table.versions() == lake.gold_rejects.versions() == []
 
 
+@pytest.mark.parametrize(
+    ("sent", "jobs", "rejects"),
+    [
+        ([], 0, 0),
+        ([None, "", {"id": None, "title": "x"}], 0, 0),
+        ([{"id": "a"}, {"id": "a"}], 0, 2),
+        ([{"id": "", "title": ""}, {"id": "", "title": ""}], 1, 0),
+        ([{"id": "a", "title": "x"}, {"id": "a"}, None], 1, 1),
+    ],
+)
+def test_a_batch_commits_only_to_the_tables_that_it_has_rows_for(spark, tmp_path, sent, jobs, rejects):
+    # The broken and incomplete payloads are made up for the test.
+    lake = Lake(spark, str(tmp_path))
+    MainStream(None, lake).upsert_gold(message_frame(spark, messages(*sent)), 0)
+    for table, rows in ((lake.gold.table, jobs), (lake.gold_rejects, rejects)):
+        assert table.read().count() == rows and len(table.versions()) == min(rows, 1)
+
+
+def test_a_batch_is_counted_once(spark, tmp_path, monkeypatch):
+    batch, actions = message_frame(spark, messages({"id": "a", "title": "x"}, {"id": "b"})), []
+
+    def recorded(action):
+        def run(rows):
+            actions.append(action.__name__)
+            return action(rows)
+
+        return run
+
+    for name in ("count", "collect", "isEmpty"):
+        monkeypatch.setattr(type(batch), name, recorded(getattr(type(batch), name)))
+    MainStream(None, Lake(spark, str(tmp_path))).upsert_gold(batch, 0)
+    assert len(actions) == 1
+
+
 @pytest.mark.parametrize("kind", [derby, CatalogDatabase])
 def test_database_tables_are_replaced_or_appended_to(spark, tmp_path, kind):
     database = kind(spark, f"{tmp_path}/database")
